@@ -7,6 +7,7 @@ Used by the command line runner and by the tests; each job takes
 from __future__ import annotations
 
 from . import helpdesk_jobs as hj
+from . import target_jobs as tj
 
 JOBS = {
     "ticket_sla_report": hj.ticket_sla_report,
@@ -19,6 +20,12 @@ JOBS = {
     "ticket_ingest": hj.ticket_ingest,
     "enrich_ticket_employees": hj.enrich_ticket_employees,
     "mirror_status_columns": hj.mirror_status_columns,
+    "hierarchy_closure": tj.hierarchy_closure,
+    "monthly_targets": tj.monthly_targets,
+    "achieved_rollup": tj.achieved_rollup,
+    "target_variance_report": tj.target_variance_report,
+    "target_variance_current_month": tj.target_variance_current_month,
+    "target_variance_summary": tj.target_variance_summary,
 }
 
 REFERENCE_SQL = {
@@ -32,4 +39,10 @@ REFERENCE_SQL = {
     "ticket_ingest": hj.TICKET_INGEST_SQL,
     "enrich_ticket_employees": hj.ENRICH_TICKET_EMPLOYEES_SQL,
     "mirror_status_columns": hj.MIRROR_STATUS_COLUMNS_SQL,
+    "hierarchy_closure": tj.HIERARCHY_CLOSURE_SQL,
+    "monthly_targets": tj.MONTHLY_TARGETS_SQL,
+    "achieved_rollup": tj.ACHIEVED_ROLLUP_SQL,
+    "target_variance_report": tj.TARGET_VARIANCE_REPORT_SQL,
+    "target_variance_current_month": tj.TARGET_VARIANCE_CURRENT_MONTH_SQL,
+    "target_variance_summary": tj.TARGET_VARIANCE_SUMMARY_SQL,
 }

@@ -25,3 +25,8 @@ HR_ROLES = ("HR User", "HR Manager")
 HEAD_OFFICE_BRANCH = "Headquarters"
 
 ORGANISATION = "Example Org"
+
+# Target reports: period cut, measure and the item group of the summary.
+PERIOD = "Quarterly"
+TARGET_ON = "Amount"
+SUMMARY_ITEM_GROUP = "All Item Groups"
