@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from . import helpdesk_jobs as hj
 from . import target_jobs as tj
+from . import sales_jobs as sj
+from . import document_jobs as dj
 
 JOBS = {
     "ticket_sla_report": hj.ticket_sla_report,
@@ -26,6 +28,26 @@ JOBS = {
     "target_variance_report": tj.target_variance_report,
     "target_variance_current_month": tj.target_variance_current_month,
     "target_variance_summary": tj.target_variance_summary,
+    "lead_totals_report": sj.lead_totals_report,
+    "invoice_audit_report": sj.invoice_audit_report,
+    "open_invoice_statements": sj.open_invoice_statements,
+    "nest_order_lines": sj.nest_order_lines,
+    "dormant_customer_sweep": sj.dormant_customer_sweep,
+    "sales_owner_lookup": sj.sales_owner_lookup,
+    "lead_owner_sync": sj.lead_owner_sync,
+    "phone_number_allocation": sj.phone_number_allocation,
+    "opportunity_quote_totals": sj.opportunity_quote_totals,
+    "opportunity_conversion": sj.opportunity_conversion,
+    "lost_quote_cascade": sj.lost_quote_cascade,
+    "lead_followup_sync": sj.lead_followup_sync,
+    "change_log_ingest": dj.change_log_ingest,
+    "document_snapshot_merge": dj.document_snapshot_merge,
+    "asset_custody": dj.asset_custody,
+    "request_order_dates": dj.request_order_dates,
+    "material_request_sla_report": dj.material_request_sla_report,
+    "request_order_dates_after_cancel": dj.request_order_dates_after_cancel,
+    "supplier_quote_comparison_report": dj.supplier_quote_comparison_report,
+    "payment_register_report": dj.payment_register_report,
 }
 
 REFERENCE_SQL = {
@@ -45,4 +67,24 @@ REFERENCE_SQL = {
     "target_variance_report": tj.TARGET_VARIANCE_REPORT_SQL,
     "target_variance_current_month": tj.TARGET_VARIANCE_CURRENT_MONTH_SQL,
     "target_variance_summary": tj.TARGET_VARIANCE_SUMMARY_SQL,
+    "lead_totals_report": sj.LEAD_TOTALS_REPORT_SQL,
+    "invoice_audit_report": sj.INVOICE_AUDIT_REPORT_SQL,
+    "open_invoice_statements": sj.OPEN_INVOICE_STATEMENTS_SQL,
+    "nest_order_lines": sj.NEST_ORDER_LINES_SQL,
+    "dormant_customer_sweep": sj.DORMANT_CUSTOMER_SWEEP_SQL,
+    "sales_owner_lookup": sj.SALES_OWNER_LOOKUP_SQL,
+    "lead_owner_sync": sj.LEAD_OWNER_SYNC_SQL,
+    "phone_number_allocation": sj.PHONE_NUMBER_ALLOCATION_SQL,
+    "opportunity_quote_totals": sj.OPPORTUNITY_QUOTE_TOTALS_SQL,
+    "opportunity_conversion": sj.OPPORTUNITY_CONVERSION_SQL,
+    "lost_quote_cascade": sj.LOST_QUOTE_CASCADE_SQL,
+    "lead_followup_sync": sj.LEAD_FOLLOWUP_SYNC_SQL,
+    "change_log_ingest": dj.CHANGE_LOG_INGEST_SQL,
+    "document_snapshot_merge": dj.DOCUMENT_SNAPSHOT_MERGE_SQL,
+    "asset_custody": dj.ASSET_CUSTODY_SQL,
+    "request_order_dates": dj.REQUEST_ORDER_DATES_SQL,
+    "material_request_sla_report": dj.MATERIAL_REQUEST_SLA_REPORT_SQL,
+    "request_order_dates_after_cancel": dj.REQUEST_ORDER_DATES_AFTER_CANCEL_SQL,
+    "supplier_quote_comparison_report": dj.SUPPLIER_QUOTE_COMPARISON_REPORT_SQL,
+    "payment_register_report": dj.PAYMENT_REGISTER_REPORT_SQL,
 }

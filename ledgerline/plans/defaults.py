@@ -30,3 +30,6 @@ ORGANISATION = "Example Org"
 PERIOD = "Quarterly"
 TARGET_ON = "Amount"
 SUMMARY_ITEM_GROUP = "All Item Groups"
+
+# Day of the payment register.
+PAYMENT_DATE = "2024-11-26"
