@@ -10,6 +10,7 @@ from . import helpdesk_jobs as hj
 from . import target_jobs as tj
 from . import sales_jobs as sj
 from . import document_jobs as dj
+from . import people_jobs as pj
 
 JOBS = {
     "ticket_sla_report": hj.ticket_sla_report,
@@ -48,6 +49,17 @@ JOBS = {
     "request_order_dates_after_cancel": dj.request_order_dates_after_cancel,
     "supplier_quote_comparison_report": dj.supplier_quote_comparison_report,
     "payment_register_report": dj.payment_register_report,
+    "employee_birthdays": pj.employee_birthdays,
+    "work_anniversaries": pj.work_anniversaries,
+    "review_todos": pj.review_todos,
+    "probation_leave": pj.probation_leave,
+    "first_year_leave": pj.first_year_leave,
+    "monthly_leave": pj.monthly_leave,
+    "yearly_leave": pj.yearly_leave,
+    "loan_cap_violations": pj.loan_cap_violations,
+    "apply_role_restrictions": pj.apply_role_restrictions,
+    "rebuild_user_permissions": pj.rebuild_user_permissions,
+    "blocked_modules": pj.blocked_modules,
 }
 
 REFERENCE_SQL = {
@@ -87,4 +99,15 @@ REFERENCE_SQL = {
     "request_order_dates_after_cancel": dj.REQUEST_ORDER_DATES_AFTER_CANCEL_SQL,
     "supplier_quote_comparison_report": dj.SUPPLIER_QUOTE_COMPARISON_REPORT_SQL,
     "payment_register_report": dj.PAYMENT_REGISTER_REPORT_SQL,
+    "employee_birthdays": pj.EMPLOYEE_BIRTHDAYS_SQL,
+    "work_anniversaries": pj.WORK_ANNIVERSARIES_SQL,
+    "review_todos": pj.REVIEW_TODOS_SQL,
+    "probation_leave": pj.PROBATION_LEAVE_SQL,
+    "first_year_leave": pj.FIRST_YEAR_LEAVE_SQL,
+    "monthly_leave": pj.MONTHLY_LEAVE_SQL,
+    "yearly_leave": pj.YEARLY_LEAVE_SQL,
+    "loan_cap_violations": pj.LOAN_CAP_VIOLATIONS_SQL,
+    "apply_role_restrictions": pj.APPLY_ROLE_RESTRICTIONS_SQL,
+    "rebuild_user_permissions": pj.REBUILD_USER_PERMISSIONS_SQL,
+    "blocked_modules": pj.BLOCKED_MODULES_SQL,
 }

@@ -11,7 +11,7 @@ REPORT_FROM = "2022-01-01"
 REPORT_TO = "2026-12-31"
 
 # Business date of the daily, monthly and yearly rules.
-AS_OF = "2024-11-15"
+AS_OF = "2024-05-14"
 
 # Fiscal year "2024" is calendar 2024.
 FISCAL_YEAR = "2024"
