@@ -11,6 +11,7 @@ from . import target_jobs as tj
 from . import sales_jobs as sj
 from . import document_jobs as dj
 from . import people_jobs as pj
+from . import project_jobs as prj
 
 JOBS = {
     "ticket_sla_report": hj.ticket_sla_report,
@@ -60,6 +61,19 @@ JOBS = {
     "apply_role_restrictions": pj.apply_role_restrictions,
     "rebuild_user_permissions": pj.rebuild_user_permissions,
     "blocked_modules": pj.blocked_modules,
+    "task_progress": prj.task_progress,
+    "unlink_removed_tasks": prj.unlink_removed_tasks,
+    "customer_project_status": prj.customer_project_status,
+    "weekly_overdue_tasks": prj.weekly_overdue_tasks,
+    "backfill_project_tasks": prj.backfill_project_tasks,
+    "sync_project_tasks": prj.sync_project_tasks,
+    "project_defaults": prj.project_defaults,
+    "failed_message_requeue": prj.failed_message_requeue,
+    "clean_recipient_lists": prj.clean_recipient_lists,
+    "daily_work_items": prj.daily_work_items,
+    "daily_work_digest": prj.daily_work_digest,
+    "constraint_violations": prj.constraint_violations,
+    "derive_documents": prj.derive_documents,
 }
 
 REFERENCE_SQL = {
@@ -110,4 +124,11 @@ REFERENCE_SQL = {
     "apply_role_restrictions": pj.APPLY_ROLE_RESTRICTIONS_SQL,
     "rebuild_user_permissions": pj.REBUILD_USER_PERMISSIONS_SQL,
     "blocked_modules": pj.BLOCKED_MODULES_SQL,
+    "task_progress": prj.TASK_PROGRESS_SQL,
+    "unlink_removed_tasks": prj.UNLINK_REMOVED_TASKS_SQL,
+    "customer_project_status": prj.CUSTOMER_PROJECT_STATUS_SQL,
+    "weekly_overdue_tasks": prj.WEEKLY_OVERDUE_TASKS_SQL,
+    "failed_message_requeue": prj.FAILED_MESSAGE_REQUEUE_SQL,
+    "clean_recipient_lists": prj.CLEAN_RECIPIENT_LISTS_SQL,
+    "constraint_violations": prj.CONSTRAINT_VIOLATIONS_SQL,
 }

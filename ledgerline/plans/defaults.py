@@ -33,3 +33,6 @@ SUMMARY_ITEM_GROUP = "All Item Groups"
 
 # Day of the payment register.
 PAYMENT_DATE = "2024-11-26"
+
+# Copied on Saturday digests when an employee's manager is missing or has left.
+DIGEST_FALLBACK_CC = "operations@example.test"
