@@ -12,6 +12,7 @@ from . import sales_jobs as sj
 from . import document_jobs as dj
 from . import people_jobs as pj
 from . import project_jobs as prj
+from . import stream_jobs as stj
 
 JOBS = {
     "ticket_sla_report": hj.ticket_sla_report,
@@ -74,6 +75,10 @@ JOBS = {
     "daily_work_digest": prj.daily_work_digest,
     "constraint_violations": prj.constraint_violations,
     "derive_documents": prj.derive_documents,
+    "stream_quote_totals": stj.stream_quote_totals,
+    "stream_current_holder": stj.stream_current_holder,
+    "stream_ticket_state": stj.stream_ticket_state,
+    "stream_change_log_ingest": stj.stream_change_log_ingest,
 }
 
 REFERENCE_SQL = {
@@ -131,4 +136,8 @@ REFERENCE_SQL = {
     "failed_message_requeue": prj.FAILED_MESSAGE_REQUEUE_SQL,
     "clean_recipient_lists": prj.CLEAN_RECIPIENT_LISTS_SQL,
     "constraint_violations": prj.CONSTRAINT_VIOLATIONS_SQL,
+    "stream_quote_totals": stj.STREAM_QUOTE_TOTALS_SQL,
+    "stream_current_holder": stj.STREAM_CURRENT_HOLDER_SQL,
+    "stream_ticket_state": stj.STREAM_TICKET_STATE_SQL,
+    "stream_change_log_ingest": stj.STREAM_CHANGE_LOG_INGEST_SQL,
 }
