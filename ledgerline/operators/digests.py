@@ -7,7 +7,7 @@ table (``sources.outbox``) that skips messages stored by earlier runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
@@ -176,14 +176,44 @@ def daily_work_digest(items: DataFrame, employees: DataFrame, as_of, fallback_cc
     )
 
 
+def next_contact_events(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Calendar events implied by next-contact fields: one per lead and opportunity with both set.
+
+    ``opportunities``: current states with ``name, contact_by, contact_date``.
+    An event at midnight is an all-day event.
+    """
+    def events(df: DataFrame, kind: str, title: F.Column) -> DataFrame:
+        return df.where(is_set("contact_by") & F.col("contact_date").isNotNull()).select(
+            F.col("contact_by").alias("user"), F.lit(kind).alias("reference_type"), F.col("name").alias("reference_name"),
+            F.concat(F.lit("Contact "), title).alias("subject"),
+            F.col("contact_date").cast("timestamp_ntz").alias("starts_on"),
+            F.lit(None).cast("timestamp_ntz").alias("ends_on"),
+            (F.date_format("contact_date", "HH:mm:ss") == "00:00:00").cast("int").alias("all_day"),
+        )
+
+    lead_title = F.coalesce(F.when(is_set("lead_name"), F.col("lead_name")), F.col("name"))
+    return events(leads, "Lead", lead_title).unionByName(events(opportunities, "Opportunity", F.col("name")))
+
+
 def event_reminders(events: DataFrame, users: DataFrame, as_of) -> DataFrame:
-    """Today's calendar events per enabled user, labelled ``hh:mm a`` or All Day.
+    """Today's calendar events per enabled system user, labelled ``hh:mm a`` or All Day.
 
-    ``events``: ``user, subject, starts_on, ends_on, all_day``; an event is
-    today's when ``as_of`` lies between its start and end dates.
+    ``events``: ``user, reference_type, reference_name, subject, starts_on,
+    ends_on, all_day``; an event is today's when ``as_of`` lies between its
+    start and end dates (its start date when it has no end). ``position``
+    orders a user's events by start, then reference. Long form: a digest is
+    rendered from these rows, never collected into one list.
     """
     day = F.lit(as_of).cast("date")
-    today = events.where((F.to_date("starts_on") <= day) & (F.coalesce(F.to_date("ends_on"), F.to_date("starts_on")) >= day))
+    today = events.where(
+        (F.to_date("starts_on") <= day) & (F.coalesce(F.to_date("ends_on"), F.to_date("starts_on")) >= day)
+    )
     label = F.when(F.col("all_day") == 1, F.lit("All Day")).otherwise(F.date_format("starts_on", "hh:mm a"))
-    enabled = users.where(F.col("enabled") == 1).select(F.col("name").alias("user"))
-    return today.join(enabled, "user", "left_semi").select("user", "subject", "starts_on", label.alias("label"))
+    enabled = users.where((F.col("enabled") == 1) & (F.col("user_type") == "System User")).select(
+        F.col("name").alias("user"), "full_name"
+    )
+    order = Window.partitionBy("user").orderBy("starts_on", "reference_type", "reference_name")
+    return today.join(enabled, "user").select(
+        "user", "full_name", "reference_type", "reference_name", "subject", "starts_on", label.alias("label"),
+        F.row_number().over(order).alias("position"),
+    )

@@ -13,6 +13,7 @@ from . import document_jobs as dj
 from . import people_jobs as pj
 from . import project_jobs as prj
 from . import stream_jobs as stj
+from . import batches as bt
 
 JOBS = {
     "ticket_sla_report": hj.ticket_sla_report,
@@ -79,6 +80,10 @@ JOBS = {
     "stream_current_holder": stj.stream_current_holder,
     "stream_ticket_state": stj.stream_ticket_state,
     "stream_change_log_ingest": stj.stream_change_log_ingest,
+    "event_digest": prj.event_digest,
+    "daily_scheduled_run": bt.daily_scheduled_run,
+    "sales_order_submit_cascade": bt.sales_order_submit_cascade,
+    "notification_outbox": bt.notification_outbox,
 }
 
 REFERENCE_SQL = {
@@ -140,4 +145,5 @@ REFERENCE_SQL = {
     "stream_current_holder": stj.STREAM_CURRENT_HOLDER_SQL,
     "stream_ticket_state": stj.STREAM_TICKET_STATE_SQL,
     "stream_change_log_ingest": stj.STREAM_CHANGE_LOG_INGEST_SQL,
+    "event_digest": prj.EVENT_DIGEST_SQL,
 }

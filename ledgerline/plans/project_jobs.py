@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import digests as dg
 from ..operators import projects as pj
 from ..operators import quality as ql
+from ..sources.changelog import latest_states
 from ..sources.tables import Tables
 from . import defaults as D
 
@@ -157,3 +158,30 @@ SELECT DISTINCT * FROM (
 def derive_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ql.derive_documents(t.employee, t.erp_customer, t.doc_change)
+
+
+def event_digest(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
+    """Calendar events of one day per enabled system user, from next-contact dates."""
+    t = Tables(spark, folder)
+    opportunities = latest_states(t.doc_change, "opportunity", ["contact_by", "contact_date"])
+    events = dg.next_contact_events(t.crm_lead, opportunities)
+    return dg.event_reminders(events, t.app_user, as_of)
+
+
+EVENT_DIGEST_SQL = f"""
+WITH {_state_cte("opp", "opportunity")},
+ev AS (
+  SELECT contact_by AS usr, 'Lead' AS reference_type, name AS reference_name,
+         'Contact ' || CASE WHEN lead_name <> '' THEN lead_name ELSE name END AS subject, contact_date AS starts_on
+  FROM crm_lead WHERE contact_by <> '' AND contact_date IS NOT NULL
+  UNION ALL
+  SELECT contact_by, 'Opportunity', name, 'Contact ' || name, CAST(contact_date AS TIMESTAMP)
+  FROM opp WHERE contact_by <> '' AND contact_date IS NOT NULL
+)
+SELECT e.usr AS user, u.full_name, reference_type, reference_name, subject, starts_on,
+       CASE WHEN strftime(starts_on, '%H:%M:%S') = '00:00:00' THEN 'All Day' ELSE strftime(starts_on, '%I:%M %p') END
+         AS label,
+       row_number() OVER (PARTITION BY e.usr ORDER BY starts_on, reference_type, reference_name) AS position
+FROM ev e JOIN app_user u ON u.name = e.usr AND u.enabled = 1 AND u.user_type = 'System User'
+WHERE CAST(starts_on AS DATE) = DATE '{D.AS_OF}'
+"""
