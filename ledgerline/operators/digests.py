@@ -142,9 +142,16 @@ def daily_work_items(doc_change: DataFrame, leads: DataFrame, tickets: DataFrame
 def daily_work_digest(items: DataFrame, employees: DataFrame, as_of, fallback_cc: str) -> DataFrame:
     """One digest per user who is an employee's user, with the manager copied on Saturdays.
 
+    Long form: one row per recipient and item, ``position`` numbering the
+    items in feed order, then by each feed's sort key, with the digest's
+    header (``cc``, ``subject``, ``item_count``) on every row and
+    ``digests_sent``, the number of digests of the run. A renderer joins
+    the lines in ``position`` order; no user's items are gathered into one
+    value, so a user with a large share of the work stays a sorted
+    partition, not one huge row.
+
     The manager is the employee's ``reports_to``; when missing, Left, or
-    without an address, ``fallback_cc`` is copied instead. The body lists
-    items in feed order, then by each feed's sort key.
+    without an address, ``fallback_cc`` is copied instead.
     """
     day = F.lit(as_of).cast("date")
     emp = employees.where(F.col("user_id").isNotNull()).select(
@@ -154,24 +161,30 @@ def daily_work_digest(items: DataFrame, employees: DataFrame, as_of, fallback_cc
         F.col("name").alias("reports_to"), F.col("status").alias("_mstatus"),
         F.coalesce(F.when(is_set("company_email"), F.col("company_email")), F.col("user_id")).alias("_maddr"),
     )
-    per_user = items.groupBy("user").agg(
-        F.count(F.lit(1)).alias("item_count"),
-        F.array_sort(F.collect_list(F.struct("feed_rank", "sort_key", "item", "line"))).alias("_items"),
-    )
     saturday = F.dayofweek(day) == 7
     manager_ok = F.col("_mstatus").isNotNull() & (F.col("_mstatus") != "Left") & F.col("_maddr").isNotNull()
     cc = F.when(saturday, F.array(F.when(manager_ok, F.col("_maddr")).otherwise(F.lit(fallback_cc)))).otherwise(
         F.array().cast("array<string>")
     )
-    return (
-        per_user.join(emp, "user")
+    header = (
+        items.groupBy("user").agg(F.count(F.lit(1)).alias("item_count"))
+        .join(emp, "user")
         .join(mgr, "reports_to", "left")
         .select(
-            F.col("user").alias("recipient"), "employee", cc.alias("cc"),
+            "user", "employee", cc.alias("cc"),
             F.concat(F.lit("Pending work for "), F.trim("employee_name"), F.lit(" on "), F.date_format(day, "dd-MM-yyyy"))
             .alias("subject"),
             "item_count",
-            F.array_join(F.col("_items.line"), "\n").alias("body"),
+        )
+    )
+    digests_sent = header.select(F.count(F.lit(1))).scalar()
+    order = Window.partitionBy("user").orderBy("feed_rank", "sort_key", "item")
+    return (
+        items.select("user", "feed_rank", "sort_key", "item", "line")
+        .join(header, "user")
+        .select(
+            F.col("user").alias("recipient"), "employee", "cc", "subject", "item_count",
+            digests_sent.alias("digests_sent"), F.row_number().over(order).alias("position"), "line",
         )
     )
 
