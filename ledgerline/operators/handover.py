@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
+from ..session import materialize
 
 CHANGE_COLUMNS = ["table_name", "name", "column_name", "old_value", "new_value", "decided_by"]
 
@@ -36,53 +37,65 @@ HANDOVER_COLUMNS = [
 
 # Walk of the pointer table; each step is an equi-join on the pointer.
 _WALK_SQL = """
-WITH RECURSIVE walk(origin, holder, at_seq, decided_by, hops) AS (
-  SELECT holder, holder, at_seq, CAST(NULL AS BIGINT), 0 FROM {starts}
+WITH RECURSIVE walk(kind, origin, holder, at_seq, decided_by, hops) AS (
+  SELECT kind, holder, holder, at_seq, CAST(NULL AS BIGINT), 0 FROM {starts}
   UNION ALL
-  SELECT w.origin, h.to_holder, h.to_seq, h.to_seq, w.hops + 1
-  FROM walk w JOIN {hops} h ON h.holder = w.holder AND h.at_seq = w.at_seq
+  SELECT w.kind, w.origin, h.to_holder, h.to_seq, h.to_seq, w.hops + 1
+  FROM walk w JOIN {hops} h ON h.kind = w.kind AND h.holder = w.holder AND h.at_seq = w.at_seq
 )
-SELECT origin, max_by(holder, hops) AS final_holder, max_by(decided_by, hops) AS decided_by
-FROM walk GROUP BY origin
+SELECT kind, origin, max_by(holder, hops) AS final_holder, max_by(decided_by, hops) AS decided_by
+FROM walk GROUP BY kind, origin
 """
 
 
 def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
     """Final holder of whatever each holder had before the first move.
 
-    ``moves``: ``(from_holder, to_holder, seq)``, applied in ``seq`` order;
-    each move takes everything ``from_holder`` has at that moment. Returns
-    ``(origin, final_holder, decided_by)`` for every holder that moves
-    anything, ``decided_by`` being the ``seq`` of the last move on the way.
+    ``moves``: ``(from_holder, to_holder, seq)`` and optionally ``kind``
+    (separate chains per kind, such as users and sales persons), applied in
+    ``seq`` order; each move takes everything ``from_holder`` has at that
+    moment. Returns ``(kind, origin, final_holder, decided_by)`` for every
+    holder that moves anything, ``decided_by`` being the ``seq`` of the
+    last move on the way.
 
     Every arrival at a holder (and the start, at seq -1) is paired with that
     holder's first departure after it by one window per holder, in seq
     order; no arrival is paired with every departure. The recursive CTE
-    then follows these pointers, one equi-join per step.
+    then follows these pointers, one equi-join per step. The moves, the
+    pointers and the result (all sized by the number of moves, not by the
+    tables they are applied to) are materialised once, so neither the
+    recursion nor the joins that use the result recompute them; the call
+    therefore runs Spark jobs before it returns.
     """
-    moves = moves.where(F.col("from_holder").isNotNull() & F.col("to_holder").isNotNull()).select(
-        "from_holder", "to_holder", F.col("seq").cast("bigint").alias("seq")
-    ).dropDuplicates(["from_holder", "to_holder", "seq"])
-    starts = moves.select(F.col("from_holder").alias("holder")).distinct().withColumn("at_seq", F.lit(-1).cast("bigint"))
-    arrivals = moves.select(F.col("to_holder").alias("holder"), F.col("seq").alias("at_seq"))
+    kind = F.col("kind") if "kind" in moves.columns else F.lit("")
+    moves = materialize(
+        moves.where(F.col("from_holder").isNotNull() & F.col("to_holder").isNotNull())
+        .select(kind.cast("string").alias("kind"), "from_holder", "to_holder", F.col("seq").cast("bigint").alias("seq"))
+        .dropDuplicates(["kind", "from_holder", "to_holder", "seq"])
+    )
+    starts = moves.select("kind", F.col("from_holder").alias("holder")).distinct().withColumn(
+        "at_seq", F.lit(-1).cast("bigint"))
+    arrivals = moves.select("kind", F.col("to_holder").alias("holder"), F.col("seq").alias("at_seq"))
     tokens = starts.unionByName(arrivals).distinct().select(
-        "holder", F.col("at_seq").alias("pos"), F.lit(1).alias("is_token"), "at_seq",
+        "kind", "holder", F.col("at_seq").alias("pos"), F.lit(1).alias("is_token"), "at_seq",
         F.lit(None).cast("struct<to_seq:bigint,to_holder:string>").alias("departure"),
     )
     departures = moves.select(
-        F.col("from_holder").alias("holder"), F.col("seq").alias("pos"), F.lit(0).alias("is_token"),
+        "kind", F.col("from_holder").alias("holder"), F.col("seq").alias("pos"), F.lit(0).alias("is_token"),
         F.lit(None).cast("bigint").alias("at_seq"),
         F.struct(F.col("seq").alias("to_seq"), F.col("to_holder")).alias("departure"),
     )
     # Departures sort before tokens of the same seq, so a token only sees later ones.
-    after = Window.partitionBy("holder").orderBy("pos", "is_token").rowsBetween(1, Window.unboundedFollowing)
-    hops = (
+    after = Window.partitionBy("kind", "holder").orderBy("pos", "is_token").rowsBetween(1, Window.unboundedFollowing)
+    hops = materialize(
         tokens.unionByName(departures)
         .withColumn("next", F.first("departure", ignorenulls=True).over(after))
         .where((F.col("is_token") == 1) & F.col("next").isNotNull())
-        .select("holder", "at_seq", F.col("next.to_holder").alias("to_holder"), F.col("next.to_seq").alias("to_seq"))
+        .select("kind", "holder", "at_seq", F.col("next.to_holder").alias("to_holder"),
+                F.col("next.to_seq").alias("to_seq"))
     )
-    return spark.sql(_WALK_SQL, starts=starts, hops=hops).where(F.col("decided_by").isNotNull())
+    walked = spark.sql(_WALK_SQL, starts=starts, hops=hops)
+    return materialize(walked.where(F.col("decided_by").isNotNull()))
 
 
 def _submitted(handovers: DataFrame) -> DataFrame:
@@ -109,8 +122,10 @@ def _names(users: DataFrame) -> DataFrame:
 
 def _apply_moves(spark: SparkSession, user_moves: DataFrame, person_moves: DataFrame, leads: DataFrame,
                  opportunities: DataFrame, users: DataFrame, permissions: DataFrame | None) -> DataFrame:
-    by_user = resolve_chains(spark, user_moves).join(_names(users), "final_holder", "left")
-    by_person = resolve_chains(spark, person_moves)
+    chains = resolve_chains(spark, user_moves.withColumn("kind", F.lit("user"))
+                            .unionByName(person_moves.withColumn("kind", F.lit("person"))))
+    by_user = chains.where(F.col("kind") == "user").drop("kind").join(_names(users), "final_holder", "left")
+    by_person = chains.where(F.col("kind") == "person").drop("kind")
     final_name = F.coalesce(F.col("_final_name"), F.col("final_holder"))
     parts = [
         _cell_changes(leads, "crm_lead", "name", "lead_owner", by_user),
@@ -153,7 +168,7 @@ def ownership_handover(spark: SparkSession, handovers: DataFrame, leads: DataFra
     the hash of all of them). The successor also takes the leaver's role
     profile; the latest handover to a successor decides it.
     """
-    sub = _submitted(handovers).where(F.col("docstatus") == 1)
+    sub = materialize(_submitted(handovers).where(F.col("docstatus") == 1))
     user_moves = sub.select(F.col("existing_user_id").alias("from_holder"), F.col("new_user_id").alias("to_holder"), "seq")
     both = is_set("existing_sales_person") & is_set("new_sales_person")
     person_moves = sub.where(both).select(
@@ -180,7 +195,7 @@ def ownership_handover_reversal(spark: SparkSession, handovers: DataFrame, leads
     the ``seq`` of that cancel. Leads are matched on their account manager
     by the successor's sales person. The role profile stays.
     """
-    cancelled = _submitted(handovers).where(F.col("docstatus") == 2)
+    cancelled = materialize(_submitted(handovers).where(F.col("docstatus") == 2))
     user_moves = cancelled.select(F.col("new_user_id").alias("from_holder"),
                                   F.col("existing_user_id").alias("to_holder"), "seq")
     both = is_set("existing_sales_person") & is_set("new_sales_person")

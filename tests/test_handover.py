@@ -32,7 +32,9 @@ def test_chains_match_replay(spark):
     # Repeated delivery of one move must not change anything.
     moves.append(moves[0])
     df = spark.createDataFrame(moves, "from_holder string, to_holder string, seq long")
-    final = {r["origin"]: r["final_holder"] for r in ho.resolve_chains(spark, df).collect()}
+    chains = ho.resolve_chains(spark, df)
+    assert {r["kind"] for r in chains.collect()} == {""}
+    final = {r["origin"]: r["final_holder"] for r in chains.collect()}
     got = {item: final.get(holder, holder) for item, holder in owners.items()}
     assert got == _replay(moves, owners)
 
