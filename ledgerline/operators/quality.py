@@ -1,4 +1,4 @@
-"""Table quality: form rules as an audit, and drafts derived from source documents."""
+"""Table quality: form rules as an audit, drafts derived from source documents, mirrored columns."""
 
 from __future__ import annotations
 
@@ -103,3 +103,29 @@ def derive_documents(employees: DataFrame, customers: DataFrame, doc_change: Dat
         date=F.col("doc_date"),
     )
     return exit_forms.unionByName(visas).unionByName(activities).unionByName(returns)
+
+
+def mirror_document_columns(doc_change: DataFrame) -> DataFrame:
+    """Columns that documents copy from their own fields on save, as ``(table_name, name, column_name, value)``.
+
+    A project's current status goes to ``project_status``; each task named
+    in a current project grid takes that grid line's status as
+    ``task_status`` (the latest grid wins when two name it); a loan
+    application whose applicant type is Employee copies the applicant to
+    ``employee``. Each is one aggregation per document over the change log.
+    """
+    projects = latest_states(doc_change, "project", ["status", "lines"])
+    project_rows = projects.select(
+        F.lit("project").alias("table_name"), "name", F.lit("project_status").alias("column_name"),
+        F.col("status").alias("value"),
+    )
+    lines = projects.select("state_seq", F.explode("lines").alias("ln")).where(F.col("ln.task_id").isNotNull())
+    task_rows = lines.groupBy(F.col("ln.task_id").alias("name")).agg(
+        F.max_by(F.col("ln.status"), F.struct("state_seq", F.col("ln.idx"))).alias("value")
+    ).select(F.lit("task").alias("table_name"), "name", F.lit("task_status").alias("column_name"), "value")
+    loans = latest_states(doc_change, "loan_application", ["kind", "party"]).where(F.col("kind") == "Employee")
+    loan_rows = loans.select(
+        F.lit("loan_application").alias("table_name"), "name", F.lit("employee").alias("column_name"),
+        F.col("party").alias("value"),
+    )
+    return project_rows.unionByName(task_rows).unionByName(loan_rows)

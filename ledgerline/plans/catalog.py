@@ -84,6 +84,7 @@ JOBS = {
     "daily_scheduled_run": bt.daily_scheduled_run,
     "sales_order_submit_cascade": bt.sales_order_submit_cascade,
     "notification_outbox": bt.notification_outbox,
+    "mirror_document_columns": prj.mirror_document_columns,
 }
 
 REFERENCE_SQL = {
@@ -146,4 +147,5 @@ REFERENCE_SQL = {
     "stream_ticket_state": stj.STREAM_TICKET_STATE_SQL,
     "stream_change_log_ingest": stj.STREAM_CHANGE_LOG_INGEST_SQL,
     "event_digest": prj.EVENT_DIGEST_SQL,
+    "mirror_document_columns": prj.MIRROR_DOCUMENT_COLUMNS_SQL,
 }

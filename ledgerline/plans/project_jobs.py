@@ -185,3 +185,21 @@ SELECT e.usr AS user, u.full_name, reference_type, reference_name, subject, star
 FROM ev e JOIN app_user u ON u.name = e.usr AND u.enabled = 1 AND u.user_type = 'System User'
 WHERE CAST(starts_on AS DATE) = DATE '{D.AS_OF}'
 """
+
+
+def mirror_document_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Project and task status mirrors and the employee of employee loan applications."""
+    return ql.mirror_document_columns(Tables(spark, folder).doc_change)
+
+
+MIRROR_DOCUMENT_COLUMNS_SQL = f"""
+WITH {_state_cte("prj", "project")},
+{_state_cte("loan", "loan_application")},
+grid AS (SELECT seq, unnest(lines) AS ln FROM prj)
+SELECT 'project' AS table_name, name, 'project_status' AS column_name, status AS value FROM prj
+UNION ALL
+SELECT 'task', ln.task_id, 'task_status', ln.status FROM grid WHERE ln.task_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ln.task_id ORDER BY seq DESC, ln.idx DESC) = 1
+UNION ALL
+SELECT 'loan_application', name, 'employee', party FROM loan WHERE kind = 'Employee'
+"""
