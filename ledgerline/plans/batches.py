@@ -90,7 +90,7 @@ def sales_order_submit_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notification_outbox(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
-    """Outbox messages of one run: weekly invoice statements and today's birthday greetings."""
+    """Outbox messages of one run: weekly invoice statements and today's birthday and anniversary greetings."""
     t = Tables(spark, folder)
     statements = sales.open_invoice_statements(t.sales_invoice).where(F.col("recipients") != "")
     msgs = sinks.outbox_messages(
@@ -108,6 +108,14 @@ def notification_outbox(spark: SparkSession, folder: str, as_of=D.AS_OF) -> Data
         subject=F.concat(F.lit("Happy birthday, "), F.trim("employee_name")),
         body=F.concat(F.lit("Best wishes from all of us, "), F.trim("employee_name"), F.lit(".")),
     ))
+    emails = t.employee.select(F.col("name").alias("employee"), "company_email")
+    anniversaries = workforce.work_anniversaries(t.employee, as_of).join(emails, "employee").where(is_set("company_email"))
+    msgs = msgs.unionByName(sinks.outbox_messages(
+        anniversaries, "anniversary_greeting", as_of,
+        recipients=F.array("company_email"),
+        subject=F.concat(F.lit("Happy work anniversary, "), F.trim("employee_name")),
+        body=F.format_string("Congratulations on %d years with us.", F.col("years")),
+    ))
     return msgs
 
 

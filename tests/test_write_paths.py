@@ -71,3 +71,89 @@ def test_daily_run_and_cascade_produce_change_sets(spark, sf001):
     steps = {r["step"] for r in cascade.select("step").distinct().collect()}
     assert {1, 2} <= steps
     assert cascade.where("step = 2").count() == cascade.where("step = 2").select("name").distinct().count()
+
+
+def test_sweeps_update_versioned_tables(spark, sf001):
+    from ledgerline.operators import crm, helpdesk
+    from ledgerline.plans import writes
+
+    root = _scratch()
+    customers = os.path.join(root, "customers")
+    assert writes.apply_dormant_customer_sweep(spark, sf001, customers, as_of="2024-05-14") == 2
+    stored = sinks.read_snapshot(spark, customers)
+    source = spark.read.parquet(f"{sf001}/erp_customer.parquet")
+    swept = {r[0] for r in crm.dormant_customers(source, spark.read.parquet(f"{sf001}/sales_order.parquet"),
+                                                 "2024-05-14").select("customer").collect()}
+    assert swept
+    assert stored.count() == source.count()
+    changed = stored.join(source.select("name", F.col("disabled").alias("before")), "name").where("disabled != before")
+    assert {r[0] for r in changed.select("name").collect()} == swept
+    assert stored.where(F.col("name").isin(list(swept)) & (F.col("disabled") != 1)).count() == 0
+
+    statuses = os.path.join(root, "tickets")
+    writes.apply_overdue_ticket_sweep(spark, sf001, statuses, as_of="2024-05-14")
+    tickets = spark.read.parquet(f"{sf001}/ticket.parquet")
+    overdue = {r[0] for r in helpdesk.overdue_tickets(tickets, "2024-05-14").select("ticket").collect()}
+    now = sinks.read_snapshot(spark, statuses)
+    assert {r[0] for r in now.where("status = 'Overdue'").join(
+        tickets.where("status = 'Overdue'").select("name"), "name", "left_anti").select("name").collect()} == overdue
+    assert now.count() == tickets.select("name").distinct().count()
+
+
+def test_leave_allocations_are_written_once(spark, sf001):
+    from ledgerline.operators import workforce
+    from ledgerline.plans import writes
+
+    path = os.path.join(_scratch(), "allocations")
+    for _ in range(2):
+        writes.grant_leave(spark, sf001, path, as_of="2024-05-14", rules=("monthly", "yearly"))
+    stored = spark.read.parquet(path)
+    employees = spark.read.parquet(f"{sf001}/employee.parquet")
+    want = workforce.monthly_leave(employees, "2024-05-14").unionByName(workforce.yearly_leave(employees, "2024-05-14"))
+    assert stored.count() == want.count() > 0
+    assert stored.where("docstatus != 1").count() == 0
+
+
+def test_ticket_ingest_splits_clean_and_quarantine(spark):
+    from ledgerline.plans import writes
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    clean, quarantine = writes.write_ticket_ingest(spark, odd, os.path.join(_scratch(), "ingest"))
+    good, bad = spark.read.parquet(clean), spark.read.parquet(quarantine)
+    assert good.where(F.col("problem").isNotNull()).count() == 0
+    assert bad.count() > 0 and bad.where(F.col("problem").isNull()).count() == 0
+    assert good.count() + bad.count() == spark.read.parquet(f"{odd}/ticket.parquet").distinct().count()
+
+
+def test_permission_rebuild_replaces_changed_users(spark, sf001):
+    from ledgerline.operators import access
+    from ledgerline.plans import writes
+
+    root = _scratch()
+    perms, violations = os.path.join(root, "permissions"), os.path.join(root, "violations")
+    assert writes.rebuild_permission_table(spark, sf001, perms, violations) == 2
+    users = spark.read.parquet(f"{sf001}/app_user.parquet")
+    grants = spark.read.parquet(f"{sf001}/role_grant.parquet")
+    employees = spark.read.parquet(f"{sf001}/employee.parquet")
+    changed = access.changed_role_users(users).select(F.col("name").alias("user"))
+    stored = sinks.read_snapshot(spark, perms)
+    rebuilt = access.rebuild_user_permissions(users, grants, employees)
+    assert rows_of_spark(stored.join(changed, "user", "left_semi")) == rows_of_spark(rebuilt.select(*stored.columns))
+    seed = access.apply_role_restrictions(grants, users, employees)
+    assert rows_of_spark(stored.join(changed, "user", "left_anti")) == rows_of_spark(
+        seed.join(changed, "user", "left_anti").select(*stored.columns))
+    assert spark.read.parquet(violations).where("rule != 'missing_employee'").count() == 0
+
+
+def test_weekly_digests_one_per_business_line(spark, sf001):
+    from ledgerline.plans import writes
+
+    lines = {"Services": ("Managed Services", "Telephony"), "Projects": ("Internal", "External")}
+    # The address is made up for the test.
+    msgs = writes.weekly_overdue_digests(spark, sf001, lines, ["ops@example.test"], as_of="2024-05-14")
+    rows = {r["subject"]: r for r in msgs.collect()}
+    assert len(rows) == 2
+    path = os.path.join(_scratch(), "outbox")
+    for _ in range(2):
+        writes.send_weekly_overdue_digests(spark, sf001, path, lines, ["ops@example.test"], as_of="2024-05-14")
+    assert spark.read.parquet(path).count() == 2
