@@ -126,7 +126,7 @@ def daily_work_items(doc_change: DataFrame, leads: DataFrame, tickets: DataFrame
     feeds.append(tickets.dropDuplicates(["name"]).where((F.col("status") == "Open") & is_set("assigned_to")).select(
         F.col("assigned_to").alias("user"), F.lit("Ticket").alias("feed"), F.col("name").alias("item"),
         F.col("subject").alias("title"), F.col("opening_date").alias("item_date"), F.col("name").alias("sort_key"),
-        F.concat_ws(" | ", F.col("name"), _dash(F.substring("subject", 1, 140)), _fmt_date(F.col("opening_date")))
+        F.concat_ws(" | ", F.col("name"), _dash(F.col("subject")), _fmt_date(F.col("opening_date")))
         .alias("line"),
     ))
 
