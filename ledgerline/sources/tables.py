@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 ERP_TABLES = (
     "erp_customer", "employee", "app_user", "role_grant", "holiday", "tree_node",
@@ -71,3 +72,28 @@ def scan_documents(df: DataFrame, fields=None, filters: dict | None = None,
     if limit is not None:
         df = df.limit(limit)
     return df
+
+
+def nest_children(parents: DataFrame, children: DataFrame, into: str, parent_key: str = "name",
+                  child_key: str = "parent", order: str = "idx") -> DataFrame:
+    """Parents with their child rows as an array of structs in ``order`` (nest_children).
+
+    Children are grouped per parent (a document's own rows, so each group
+    is bounded by one document) and left-joined; a parent without children
+    gets an empty array.
+    """
+    fields = [c for c in children.columns if c != child_key]
+    if order in fields:
+        fields = [order] + [c for c in fields if c != order]
+    nested = children.groupBy(F.col(child_key).alias(parent_key)).agg(
+        F.array_sort(F.collect_list(F.struct(*fields))).alias(into)
+    )
+    element = children.select(F.struct(*fields).alias("s")).schema["s"].dataType
+    return parents.join(nested, parent_key, "left").withColumn(
+        into, F.coalesce(F.col(into), F.array().cast(ArrayType(element)))
+    )
+
+
+def unnest_children(nested: DataFrame, column: str, parent_key: str = "name", child_key: str = "parent") -> DataFrame:
+    """The inverse of :func:`nest_children`: one row per child with its parent's key."""
+    return nested.select(F.col(parent_key).alias(child_key), F.explode(column).alias("_c")).select(child_key, "_c.*")

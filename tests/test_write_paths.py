@@ -157,3 +157,40 @@ def test_weekly_digests_one_per_business_line(spark, sf001):
     for _ in range(2):
         writes.send_weekly_overdue_digests(spark, sf001, path, lines, ["ops@example.test"], as_of="2024-05-14")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_nest_and_unnest_children_round_trip(spark):
+    from ledgerline.sources.tables import nest_children, unnest_children
+
+    parents = spark.createDataFrame([("SO1", "C1"), ("SO2", "C2"), ("SO3", None)], "name string, customer string")
+    children = spark.createDataFrame([
+        ("SO1", 2, "B", None), ("SO1", 1, "A", 1.5), ("SO2", 1, None, 2.0),
+    ], "parent string, idx int, item string, qty double")
+    nested = nest_children(parents, children, "items")
+    got = {r["name"]: [c["item"] for c in r["items"]] for r in nested.collect()}
+    assert got == {"SO1": ["A", "B"], "SO2": [None], "SO3": []}
+    back = unnest_children(nested, "items").select(*children.columns)
+    assert rows_of_spark(back) == rows_of_spark(children)
+
+
+def test_cell_changes_patch_latest_values(spark):
+    import datetime as dt
+
+    path = os.path.join(_scratch(), "leads")
+    base = spark.createDataFrame([
+        ("L1", "a@x", "SP A", dt.date(2024, 1, 1)), ("L2", "b@x", None, None), ("L3", "c@x", "SP C", None),
+    ], "name string, lead_owner string, sales_account_manager string, contact_date date")
+    sinks.write_next_version(spark, path, base)
+    changes = spark.createDataFrame([
+        ("crm_lead", "L1", "lead_owner", "old", "b@x", 1), ("crm_lead", "L1", "lead_owner", "b@x", "c@x", 2),
+        ("crm_lead", "L1", "sales_account_manager", "SP A", None, 3),
+        ("crm_lead", "L2", "contact_date", None, "2024-06-30", 1),
+        ("crm_lead", "L2", "no_such_column", None, "x", 1), ("opportunity", "L3", "lead_owner", None, "z@x", 1),
+    ], "table_name string, name string, column_name string, old_value string, new_value string, decided_by long")
+    assert sinks.apply_cell_changes(spark, path, changes, "crm_lead") == 2
+    got = {r["name"]: tuple(r)[1:] for r in sinks.read_snapshot(spark, path).collect()}
+    assert got == {
+        "L1": ("c@x", None, dt.date(2024, 1, 1)),
+        "L2": ("b@x", None, dt.date(2024, 6, 30)),
+        "L3": ("c@x", "SP C", None),
+    }
