@@ -9,7 +9,9 @@ working day after day d is then the working day whose ordinal is
 The day dimension holds one row per company and calendar day between the
 first opening date and the last one plus a margin, so its size grows with
 the number of companies and the date span, never with the number of
-tickets. The joins are plain equi-joins; adaptive execution broadcasts the
+tickets. Callers materialise it once (it is read by two lookups), so the
+ticket table is scanned once for the date spans and once for the tickets.
+The lookups are plain equi-joins; adaptive execution broadcasts the
 dimension when its measured size is small and shuffles it otherwise.
 """
 
@@ -50,21 +52,28 @@ def working_day_calendar(tickets: DataFrame, holidays: DataFrame, weekend_days:
     return cal.withColumn("ordinal", F.sum(F.col("is_working").cast("int")).over(ordinal))
 
 
+def with_day_ordinal(opened: DataFrame, calendar: DataFrame, company_col: str = "company",
+                     date_col: str = "opening_date") -> DataFrame:
+    """Add ``is_holiday`` and the working-day ordinal ``_k`` of each row's day."""
+    start = calendar.select(
+        F.col("company").alias(company_col), F.col("day").alias(date_col), "is_holiday", F.col("ordinal").alias("_k")
+    )
+    return opened.join(start, [company_col, date_col], "left")
+
+
 def nth_working_day_after(opened: DataFrame, calendar: DataFrame, n_col: str = "n",
                           company_col: str = "company", date_col: str = "opening_date") -> DataFrame:
     """Add ``due_date``: the ``n``-th working day strictly after ``date_col``.
 
-    ``n = 0`` gives the opening date itself. ``opened`` also gains
-    ``is_holiday`` of the opening day. A lookup that runs past the calendar's
-    horizon fails the job instead of returning a wrong date.
+    ``n = 0`` gives the opening date itself. Rows that already carry ``_k``
+    (from :func:`with_day_ordinal`) are not looked up again; otherwise they
+    gain ``is_holiday`` of the opening day too. A lookup that runs past the
+    calendar's horizon fails the job instead of returning a wrong date.
     """
-    start = calendar.select(
-        F.col("company").alias(company_col), F.col("day").alias(date_col), "is_holiday", F.col("ordinal").alias("_k")
-    )
+    with_k = opened if "_k" in opened.columns else with_day_ordinal(opened, calendar, company_col, date_col)
     target = calendar.where("is_working").select(
         F.col("company").alias("_tc"), F.col("ordinal").alias("_target"), F.col("day").alias("_due")
     )
-    with_k = opened.join(start, [company_col, date_col], "left")
     joined = with_k.join(
         target,
         (F.col(company_col) == F.col("_tc")) & (F.col("_k") + F.col(n_col) == F.col("_target")) & (F.col(n_col) > 0),

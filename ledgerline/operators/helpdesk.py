@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import SATURDAY, SUNDAY, nth_working_day_after, working_day_calendar
+from ..functions.calendar import SATURDAY, SUNDAY, nth_working_day_after, with_day_ordinal, working_day_calendar
 from ..functions.columns import (
     date_in_range,
     is_set,
@@ -21,6 +21,7 @@ from ..functions.columns import (
     text_date,
     time_seconds,
 )
+from ..session import materialize
 from ..sources.changelog import events_of
 
 TICKET_STATUSES = ("Open", "Replied", "Hold", "Closed", "Overdue")
@@ -124,10 +125,8 @@ def support_due_dates(tickets: DataFrame, holidays: DataFrame) -> DataFrame:
         tickets.where((F.col("desk") == "support") & is_set("engineer_group"))
         .select("name", "company", "issue_level", "opening_date", "opening_time")
     )
-    cal = working_day_calendar(t, holidays, (SATURDAY, SUNDAY))
-    t = t.join(
-        cal.select("company", F.col("day").alias("opening_date"), "is_holiday"), ["company", "opening_date"], "left"
-    )
+    cal = materialize(working_day_calendar(t, holidays, (SATURDAY, SUNDAY)))
+    t = with_day_ordinal(t, cal)
     b = (F.col("is_holiday") | (F.dayofweek("opening_date") == SATURDAY)).cast("int")
     remote = F.col("issue_level") == "Remote Support Team"
     secs = F.when(remote & F.col("is_holiday"), F.lit(8 * 3600)).otherwise(time_seconds("opening_time"))
@@ -154,10 +153,8 @@ def hr_due_dates(tickets: DataFrame, holidays: DataFrame) -> DataFrame:
     t = distinct_tickets(
         tickets.where(F.col("desk") == "hr").select("name", "company", "opening_date", "opening_time")
     )
-    cal = working_day_calendar(t, holidays, (SATURDAY,))
-    t = t.join(
-        cal.select("company", F.col("day").alias("opening_date"), "is_holiday"), ["company", "opening_date"], "left"
-    )
+    cal = materialize(working_day_calendar(t, holidays, (SATURDAY,)))
+    t = with_day_ordinal(t, cal)
     b = (F.col("is_holiday") | (F.dayofweek("opening_date") == SATURDAY)).cast("int")
     secs = F.when(F.col("is_holiday"), F.lit(8 * 3600)).otherwise(time_seconds("opening_time"))
     late = secs >= 18 * 3600
