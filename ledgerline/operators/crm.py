@@ -74,7 +74,11 @@ def lost_quote_cascade(doc_change: DataFrame) -> DataFrame:
 
 
 def lead_followup_sync(doc_change: DataFrame, leads: DataFrame) -> DataFrame:
-    """Opportunities raised from leads copy their next contact back and pass on Lost."""
+    """Opportunities raised from leads copy their next contact back and pass on Lost.
+
+    ``contact_date`` is returned as a zoned timestamp, read in the session's
+    time zone like every other event time.
+    """
     ev = doc_change.where(
         (F.col("table_name") == "opportunity") & (F.col("action") == "save") & (F.col("kind") == "Lead")
         & is_set("link_name")
@@ -85,7 +89,7 @@ def lead_followup_sync(doc_change: DataFrame, leads: DataFrame) -> DataFrame:
         F.bool_or(F.col("status") == "Lost").alias("lost"),
     )
     return out.join(leads.select(F.col("name").alias("lead")), "lead", "left_semi").select(
-        "lead", F.col("c.contact_by").alias("contact_by"), F.col("c.contact_date").alias("contact_date"),
+        "lead", F.col("c.contact_by").alias("contact_by"), F.col("c.contact_date").cast("timestamp").alias("contact_date"),
         F.coalesce("lost", F.lit(False)).alias("lost"),
     )
 

@@ -218,7 +218,7 @@ WITH o AS (SELECT DISTINCT seq, link_name, contact_by, contact_date, status FROM
            WHERE table_name = 'opportunity' AND action = 'save' AND kind = 'Lead' AND coalesce(link_name, '') <> ''),
 ok AS (SELECT * FROM o WHERE contact_date IS NOT NULL AND coalesce(contact_by, '') <> ''
        QUALIFY row_number() OVER (PARTITION BY link_name ORDER BY seq DESC) = 1)
-SELECT l.link_name AS lead, ok.contact_by, ok.contact_date, l.lost
+SELECT l.link_name AS lead, ok.contact_by, CAST(ok.contact_date AS TIMESTAMPTZ) AS contact_date, l.lost
 FROM (SELECT link_name, coalesce(bool_or(status = 'Lost'), FALSE) AS lost FROM o GROUP BY link_name) l
 LEFT JOIN ok ON ok.link_name = l.link_name
 WHERE l.link_name IN (SELECT name FROM crm_lead)

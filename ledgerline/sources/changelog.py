@@ -50,8 +50,12 @@ def latest_states(doc_change: DataFrame, table_name: str, columns: list[str] | N
 
 
 def first_line_link(lines_col: str = "lines") -> F.Column:
-    """``link_name`` of the line with the lowest ``idx`` (NULL if none or unset)."""
+    """``link_name`` of the line with the lowest ``idx`` (NULL if none or unset).
+
+    ``try_element_at``: an order without lines gives NULL instead of failing,
+    wherever the optimizer places this expression relative to other filters.
+    """
     ordered = F.array_sort(
         F.transform(F.col(lines_col), lambda ln: F.struct(ln["idx"].alias("idx"), ln["link_name"].alias("link_name")))
     )
-    return F.element_at(ordered, 1)["link_name"]
+    return F.try_element_at(ordered, F.lit(1))["link_name"]
