@@ -1,0 +1,25 @@
+"""Join helpers: broadcasting a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a configuration-sized side may have to be broadcast. Role
+# grants and module lists are a few rows per role; a table past this bound is
+# no longer configuration and takes the ordinary shuffle (or AQE's own
+# run-time broadcast, which measures the side first).
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows (a bounded scan of the
+    side, not of the table it joins), so the hint is only ever given to a
+    side of proven size. Beyond the bound ``df`` comes back unchanged and the
+    planner chooses a shuffled join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,8 +1,9 @@
 """Entitlements: user permissions implied by role restrictions, and blocked modules.
 
 These compute entitlement tables; they do not enforce access. ``role_grant``
-is a configuration table of fixed size (a few rows per role), so it is
-broadcast to the user side, which grows with the number of users.
+is a configuration table (a few rows per role). Its restriction and module
+rows are broadcast to the user side, which grows with the number of users,
+once a bounded count has shown they are small; otherwise the join shuffles.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import broadcast_if_small
+
 BUILT_IN_USERS = ("Administrator", "Guest")
 
 # Modules every user can be blocked from besides those named in module grants.
@@ -23,7 +26,7 @@ PERMISSION_COLUMNS = ["user", "allow", "for_value", "is_default", "apply_to_all_
 
 
 def _restrictions(role_grants: DataFrame) -> DataFrame:
-    return F.broadcast(
+    return broadcast_if_small(
         role_grants.where(F.col("kind") == "restriction").select(
             "role", "allow", "for_value", "is_default", "apply_to_all_doctypes", "applicable_for", "hide_descendants"
         )
@@ -107,7 +110,7 @@ def blocked_modules(users: DataFrame, role_grants: DataFrame, extra_modules=EXTR
     ).scalar()
     people = users.where(~F.col("name").isin(*BUILT_IN_USERS))
     allowed = (
-        user_roles(people).join(F.broadcast(grants), "role")
+        user_roles(people).join(broadcast_if_small(grants), "role")
         .groupBy("user").agg(F.collect_set("module").alias("allowed"))
     )
     return (

@@ -1,0 +1,22 @@
+"""The size-checked broadcast hint."""
+
+from ledgerline.functions.joins import broadcast_if_small
+
+
+def _physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_within_the_bound(spark):
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(small, max_rows=3), "k")
+        plain = big.join(broadcast_if_small(small, max_rows=2), "k")
+        assert "BroadcastHashJoin" in _physical_plan(hinted)
+        assert "BroadcastHashJoin" not in _physical_plan(plain)
+        assert sorted(r.k for r in hinted.collect()) == sorted(r.k for r in plain.collect()) == [1, 2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
