@@ -75,30 +75,61 @@ def invoice_audit(sales_orders: DataFrame, invoices: DataFrame, customer: str |
     )
 
 
+def _first_seen_list(rows: DataFrame, keys: list[str], value: str, order: str) -> DataFrame:
+    """``keys`` plus the distinct non-NULL ``value`` s joined by commas, by first ``order``.
+
+    Each value's first position is a partial ``min`` per (keys, value), so the
+    list gathered per key holds one entry per distinct value, not per row.
+    """
+    firsts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.min(order).alias("_first"))
+    return firsts.groupBy(*keys).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_first", value))), lambda e: e[value]), ",")
+        .alias(value)
+    )
+
+
 def open_invoice_statements(invoices: DataFrame) -> DataFrame:
     """Weekly statement per customer and currency of Unpaid and Overdue invoices.
 
     Invoices ordered by due date (missing last), then name. Recipients are
     the notification address, else the contact email, distinct in
-    first-seen order. ``collect_list`` is aggregated partially on the map
-    side, so a hot customer's invoices are combined before the shuffle.
+    first-seen order; contacts likewise.
+
+    One customer may hold a large share of the open invoices, and its row
+    carries all of their names. The ordering is therefore spread out: the
+    invoices are range-partitioned on (customer, currency, order), each
+    partition joins its sorted stretch of a customer's names into one chunk,
+    and the row only concatenates the chunks by their first position. No
+    task sorts or gathers a whole customer's invoices. Counts and totals are
+    partial aggregates, and the recipient and contact lists hold one entry
+    per distinct address.
     """
-    sel = invoices.where(F.col("status").isin("Unpaid", "Overdue") & (F.col("dont_send_email") == 0))
+    keys = ["customer", "currency"]
     recipient = F.when(is_set("notification_mail"), F.col("notification_mail")).otherwise(F.col("contact_email"))
-    entry = F.struct(
-        F.col("due_date").isNull().alias("no_due"), "due_date", "name",
-        recipient.alias("recipient"), F.col("contact_display").alias("contact"),
+    sel = invoices.where(F.col("status").isin("Unpaid", "Overdue") & (F.col("dont_send_email") == 0)).select(
+        *keys, "outstanding_amount", recipient.alias("recipients"), F.col("contact_display").alias("contacts"),
+        F.struct(F.col("due_date").isNull().alias("no_due"), "due_date", "name").alias("_pos"),
     )
-    grouped = sel.groupBy("customer", "currency").agg(
+    totals = sel.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("outstanding_amount").cast("decimal(38,6)").alias("total_outstanding"),
-        F.array_sort(F.collect_list(entry)).alias("items"),
     )
-    return grouped.select(
-        "customer", "currency", "invoice_count", "total_outstanding",
-        F.array_join(F.col("items.name"), ",").alias("invoices"),
-        F.coalesce(F.array_join(F.array_distinct(F.filter(F.col("items.recipient"), lambda r: r.isNotNull())), ","),
-                   F.lit("")).alias("recipients"),
-        F.coalesce(F.array_join(F.array_distinct(F.filter(F.col("items.contact"), lambda r: r.isNotNull())), ","),
-                   F.lit("")).alias("contacts"),
+    chunks = (
+        sel.select(*keys, "_pos")
+        .repartitionByRange(*keys, "_pos")
+        .groupBy(*keys, F.spark_partition_id().alias("_part"))
+        .agg(F.min("_pos").alias("_first"),
+             F.array_join(F.array_sort(F.collect_list("_pos")).getField("name"), ",").alias("_chunk"))
+    )
+    names = chunks.groupBy(*keys).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_first", "_chunk"))), lambda c: c["_chunk"]), ",")
+        .alias("invoices")
+    )
+    return (
+        totals.join(names, keys)
+        .join(_first_seen_list(sel, keys, "recipients", "_pos"), keys, "left")
+        .join(_first_seen_list(sel, keys, "contacts", "_pos"), keys, "left")
+        .select(*keys, "invoice_count", "total_outstanding", "invoices",
+                F.coalesce("recipients", F.lit("")).alias("recipients"),
+                F.coalesce("contacts", F.lit("")).alias("contacts"))
     )
