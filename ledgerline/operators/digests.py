@@ -7,10 +7,11 @@ table (``sources.outbox``) that skips messages stored by earlier runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
+from ..functions.ordering import ordinal_within
 from ..sources.changelog import latest_states
 from .projects import grid_lines, project_states
 
@@ -146,9 +147,9 @@ def daily_work_digest(items: DataFrame, employees: DataFrame, as_of, fallback_cc
     items in feed order, then by each feed's sort key, with the digest's
     header (``cc``, ``subject``, ``item_count``) on every row and
     ``digests_sent``, the number of digests of the run. A renderer joins
-    the lines in ``position`` order; no user's items are gathered into one
-    value, so a user with a large share of the work stays a sorted
-    partition, not one huge row.
+    the lines in ``position`` order. No user's items are gathered into one
+    value, and ``position`` comes from ``ordinal_within``, so a user with a
+    large share of the work is numbered in several tasks, not sorted in one.
 
     The manager is the employee's ``reports_to``; when missing, Left, or
     without an address, ``fallback_cc`` is copied instead.
@@ -178,14 +179,11 @@ def daily_work_digest(items: DataFrame, employees: DataFrame, as_of, fallback_cc
         )
     )
     digests_sent = header.select(F.count(F.lit(1))).scalar()
-    order = Window.partitionBy("user").orderBy("feed_rank", "sort_key", "item")
-    return (
-        items.select("user", "feed_rank", "sort_key", "item", "line")
-        .join(header, "user")
-        .select(
-            F.col("user").alias("recipient"), "employee", "cc", "subject", "item_count",
-            digests_sent.alias("digests_sent"), F.row_number().over(order).alias("position"), "line",
-        )
+    rows = items.select("user", "feed_rank", "sort_key", "item", "line").join(header, "user")
+    numbered = ordinal_within(rows, ["user"], [F.col("feed_rank"), F.col("sort_key"), F.col("item")])
+    return numbered.select(
+        F.col("user").alias("recipient"), "employee", "cc", "subject", "item_count",
+        digests_sent.alias("digests_sent"), "position", "line",
     )
 
 
@@ -225,8 +223,7 @@ def event_reminders(events: DataFrame, users: DataFrame, as_of) -> DataFrame:
     enabled = users.where((F.col("enabled") == 1) & (F.col("user_type") == "System User")).select(
         F.col("name").alias("user"), "full_name"
     )
-    order = Window.partitionBy("user").orderBy("starts_on", "reference_type", "reference_name")
-    return today.join(enabled, "user").select(
-        "user", "full_name", "reference_type", "reference_name", "subject", "starts_on", label.alias("label"),
-        F.row_number().over(order).alias("position"),
+    rows = today.join(enabled, "user").select(
+        "user", "full_name", "reference_type", "reference_name", "subject", "starts_on", label.alias("label")
     )
+    return ordinal_within(rows, ["user"], [F.col("starts_on"), F.col("reference_type"), F.col("reference_name")])
