@@ -9,6 +9,11 @@ job. ``ordinal_within`` gives the same numbers from pieces of bounded size:
 2. each (key, partition) stretch is numbered on its own;
 3. a stretch's offset is the row count of the key's earlier stretches, a
    running sum over a table with about one row per key and partition.
+
+The numbered stretches are read twice (for their counts and for the final
+rows), so they are written once as a table under the shared checkpoint folder.
+Both reads then see the same partition ids, and the input plan runs once
+instead of once per reader.
 """
 
 from __future__ import annotations
@@ -16,20 +21,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import write_through
+
 
-def ordinal_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position") -> DataFrame:
+def ordinal_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
+                   size_name: str | None = None) -> DataFrame:
     """``df`` plus ``name``: 1, 2, ... within each key in ``order``.
 
     Equal to ``row_number()`` over ``partitionBy(keys).orderBy(order)`` when
     ``order`` is a total order within a key (ties would be numbered in an
-    arbitrary order either way). Key columns must not be NULL.
+    arbitrary order either way). Key columns must not be NULL. With
+    ``size_name``, each row also carries its key's row count, read off the
+    same small table of stretch counts.
     """
     part, local, count, offset = "_ord_part", "_ord_local", "_ord_count", "_ord_offset"
     ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn(part, F.spark_partition_id())
-    numbered = ranged.withColumn(local, F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order)))
+    numbered = write_through(
+        ranged.withColumn(local, F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order))), "ordinal_within"
+    )
     counts = numbered.groupBy(*keys, part).agg(F.max(local).alias(count))
     earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, part, F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(offset))
+    extra = [F.sum(count).over(Window.partitionBy(*keys)).cast("bigint").alias(size_name)] if size_name else []
+    offsets = counts.select(*keys, part, F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(offset), *extra)
     return numbered.join(offsets, [*keys, part]).select(
-        *df.columns, (F.col(offset) + F.col(local)).cast("int").alias(name)
+        *df.columns, (F.col(offset) + F.col(local)).cast("int").alias(name), *([size_name] if size_name else [])
     )

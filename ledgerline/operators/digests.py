@@ -168,19 +168,17 @@ def daily_work_digest(items: DataFrame, employees: DataFrame, as_of, fallback_cc
         F.array().cast("array<string>")
     )
     header = (
-        items.groupBy("user").agg(F.count(F.lit(1)).alias("item_count"))
-        .join(emp, "user")
-        .join(mgr, "reports_to", "left")
+        emp.join(mgr, "reports_to", "left")
         .select(
             "user", "employee", cc.alias("cc"),
             F.concat(F.lit("Pending work for "), F.trim("employee_name"), F.lit(" on "), F.date_format(day, "dd-MM-yyyy"))
             .alias("subject"),
-            "item_count",
         )
     )
-    digests_sent = header.select(F.count(F.lit(1))).scalar()
     rows = items.select("user", "feed_rank", "sort_key", "item", "line").join(header, "user")
-    numbered = ordinal_within(rows, ["user"], [F.col("feed_rank"), F.col("sort_key"), F.col("item")])
+    numbered = ordinal_within(rows, ["user"], [F.col("feed_rank"), F.col("sort_key"), F.col("item")],
+                              size_name="item_count")
+    digests_sent = numbered.where(F.col("position") == 1).select(F.count(F.lit(1))).scalar()
     return numbered.select(
         F.col("user").alias("recipient"), "employee", "cc", "subject", "item_count",
         digests_sent.alias("digests_sent"), "position", "line",

@@ -84,3 +84,16 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd"))
     return df.checkpoint(eager=True)
+
+
+def write_through(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
+
+    One job computes and writes the rows; every later reader scans the
+    table instead of re-running the plan, and the files outlive a lost
+    executor. Used where one intermediate result feeds several branches of
+    a plan.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
