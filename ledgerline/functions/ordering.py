@@ -1,19 +1,19 @@
-"""Numbering rows within a key when one key may hold a large share of the rows.
+"""Ordered work within a key when one key may hold a large share of the rows.
 
-``row_number()`` over a window partitioned by the key sorts each key's rows
-in one task; a key with a third of the table makes that task a third of the
-job. ``ordinal_within`` gives the same numbers from pieces of bounded size:
+A window partitioned by the key sorts each key's rows in one task; a key
+with a third of the table makes that task a third of the job. Here the
+same results come from pieces of bounded size:
 
 1. the rows are range-partitioned on (key, order), so a hot key's rows are
    cut into consecutive stretches held by different partitions;
-2. each (key, partition) stretch is numbered on its own;
-3. a stretch's offset is the row count of the key's earlier stretches, a
-   running sum over a table with about one row per key and partition.
-
-The numbered stretches are read twice (for their counts and for the final
-rows), so they are written once as a table under the shared checkpoint folder.
-Both reads then see the same partition ids, and the input plan runs once
-instead of once per reader.
+2. each (key, partition) stretch is worked on its own (``stretches``);
+3. what a stretch needs from the key's earlier rows (a row count, a last
+   value) comes from a summary with about one row per key and stretch.
+
+The stretches are read twice (for their summary and for the final rows), so
+they are written once as a table under the shared checkpoint folder. Both
+reads then see the same stretch ids, and the input plan runs once instead
+of once per reader.
 """
 
 from __future__ import annotations
@@ -23,6 +23,31 @@ from pyspark.sql import functions as F
 
 from ..session import write_through
 
+STRETCH = "_stretch"
+INDEX = "_index"
+
+
+def stretches(df: DataFrame, keys: list[str], order: list[Column], with_columns=None,
+              purpose: str = "stretches") -> DataFrame:
+    """``df`` cut into consecutive stretches of each key, written once.
+
+    Adds ``_stretch`` (increasing along ``order`` within a key) and
+    ``_index`` (1, 2, ... within the stretch). ``with_columns`` maps names to
+    columns computed over the stretch before the write; a window passed in
+    should be ``stretch_window(keys, order)``.
+    """
+    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn(STRETCH, F.spark_partition_id())
+    w = stretch_window(keys, order)
+    cut = ranged.withColumn(INDEX, F.row_number().over(w))
+    if with_columns:
+        cut = cut.withColumns(with_columns)
+    return write_through(cut, purpose)
+
+
+def stretch_window(keys: list[str], order: list[Column]):
+    """The window of one stretch of one key, in ``order``."""
+    return Window.partitionBy(*keys, STRETCH).orderBy(*order)
+
 
 def ordinal_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "position",
                    size_name: str | None = None) -> DataFrame:
@@ -34,15 +59,12 @@ def ordinal_within(df: DataFrame, keys: list[str], order: list[Column], name: st
     ``size_name``, each row also carries its key's row count, read off the
     same small table of stretch counts.
     """
-    part, local, count, offset = "_ord_part", "_ord_local", "_ord_count", "_ord_offset"
-    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn(part, F.spark_partition_id())
-    numbered = write_through(
-        ranged.withColumn(local, F.row_number().over(Window.partitionBy(*keys, part).orderBy(*order))), "ordinal_within"
-    )
-    counts = numbered.groupBy(*keys, part).agg(F.max(local).alias(count))
-    earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    count, offset = "_ord_count", "_ord_offset"
+    cut = stretches(df, keys, order, purpose="ordinal_within")
+    counts = cut.groupBy(*keys, STRETCH).agg(F.max(INDEX).alias(count))
+    earlier = Window.partitionBy(*keys).orderBy(STRETCH).rowsBetween(Window.unboundedPreceding, -1)
     extra = [F.sum(count).over(Window.partitionBy(*keys)).cast("bigint").alias(size_name)] if size_name else []
-    offsets = counts.select(*keys, part, F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(offset), *extra)
-    return numbered.join(offsets, [*keys, part]).select(
-        *df.columns, (F.col(offset) + F.col(local)).cast("int").alias(name), *([size_name] if size_name else [])
+    offsets = counts.select(*keys, STRETCH, F.coalesce(F.sum(count).over(earlier), F.lit(0)).alias(offset), *extra)
+    return cut.join(offsets, [*keys, STRETCH]).select(
+        *df.columns, (F.col(offset) + F.col(INDEX)).cast("int").alias(name), *([size_name] if size_name else [])
     )

@@ -21,6 +21,7 @@ from ..functions.columns import (
     text_date,
     time_seconds,
 )
+from ..functions.ordering import STRETCH, stretch_window, stretches
 from ..session import materialize
 from ..sources.changelog import events_of
 
@@ -183,26 +184,62 @@ def overdue_tickets(tickets: DataFrame, as_of) -> DataFrame:
     )
 
 
+def _stamp_marker(status: F.Column, previous: F.Column) -> F.Column:
+    """``struct(seq, stamp)`` where an event sets or clears the resolution time, else NULL.
+
+    Entering Closed (previous event absent or not Closed) sets the stamp to
+    the event time; Open clears it (a marker whose stamp is NULL).
+    """
+    entering_closed = (status == "Closed") & (previous.isNull() | (previous != "Closed"))
+    return (
+        F.when(entering_closed, F.struct(F.col("seq"), F.col("event_time").alias("stamp")))
+        .when(status == "Open", F.struct(F.col("seq"), F.lit(None).cast("timestamp").alias("stamp")))
+    )
+
+
 def ticket_resolution_stamps(doc_change: DataFrame) -> DataFrame:
     """Resolution time across status changes of HR and admin tickets.
 
     Per ticket in ``seq`` order: entering Closed (previous event not Closed)
-    stamps the event time, Open clears it, anything else keeps it. The
-    stamp is carried forward with a running ``last(..., ignorenulls)`` over
-    a marker that is set on stamp and clear events only.
+    stamps the event time, Open clears it, anything else keeps it. Each row
+    takes the last marker (a set or a clear) at or before it.
+
+    A ticket's events are cut into consecutive stretches (``stretches``), so
+    no task scans all events of a ticket with a long history. Within a
+    stretch every row but the first knows its previous status, hence its
+    marker and the running last marker. A summary per stretch (first event,
+    last status, last marker) then supplies, from the ticket's earlier
+    stretches, the previous status of each stretch's first row and the
+    marker in force when the stretch begins.
     """
     ev = events_of(doc_change, ["hr_issue", "admin_issue"]).select("seq", "name", "status", "event_time")
-    w = Window.partitionBy("name").orderBy("seq")
-    prev = F.lag("status").over(w)
-    entering_closed = (F.col("status") == "Closed") & (prev.isNull() | (prev != "Closed"))
-    marker = (
-        F.when(entering_closed, F.struct(F.col("event_time").alias("stamp")))
-        .when(F.col("status") == "Open", F.struct(F.lit(None).cast("timestamp").alias("stamp")))
-    )
-    ev = ev.withColumn("_m", marker)
-    running = F.last("_m", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return ev.select(
-        "seq", F.col("name").alias("ticket"), "status", running["stamp"].alias("resolution_date")
+    order = [F.col("seq")]
+    w = stretch_window(["name"], order)
+    inner = F.when(F.row_number().over(w) > 1, _stamp_marker(F.col("status"), F.lag("status").over(w)))
+    cut = stretches(ev, ["name"], order, {
+        "_running": F.last(inner, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    }, purpose="ticket_resolution_stamps")
+    summary = cut.groupBy("name", STRETCH).agg(
+        F.min_by(F.struct("seq", "status", "event_time"), "seq").alias("_first"),
+        F.max_by("status", "seq").alias("_last_status"),
+        F.max_by("_running", "seq").alias("_last_inner"),
+    )
+    by_stretch = Window.partitionBy("name").orderBy(STRETCH)
+    first = F.col("_first")
+    first_marker = F.when(
+        (first["status"] == "Closed") & (F.col("_carry_status").isNull() | (F.col("_carry_status") != "Closed")),
+        F.struct(first["seq"].alias("seq"), first["event_time"].alias("stamp")),
+    ).when(first["status"] == "Open", F.struct(first["seq"].alias("seq"), F.lit(None).cast("timestamp").alias("stamp")))
+    carried = (
+        summary.withColumn("_carry_status", F.lag("_last_status").over(by_stretch))
+        .withColumn("_first_marker", first_marker)
+        .withColumn("_carry_marker", F.last(F.coalesce("_last_inner", "_first_marker"), ignorenulls=True).over(
+            by_stretch.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("name", STRETCH, "_first_marker", "_carry_marker")
+    )
+    resolved = F.coalesce("_running", "_first_marker", "_carry_marker")
+    return cut.join(carried, ["name", STRETCH]).select(
+        "seq", F.col("name").alias("ticket"), "status", resolved["stamp"].alias("resolution_date")
     )
 
 
