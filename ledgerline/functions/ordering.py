@@ -68,3 +68,32 @@ def ordinal_within(df: DataFrame, keys: list[str], order: list[Column], name: st
     return cut.join(offsets, [*keys, STRETCH]).select(
         *df.columns, (F.col(offset) + F.col(INDEX)).cast("int").alias(name), *([size_name] if size_name else [])
     )
+
+
+def ordered_join(rows: DataFrame, keys: list[str], order: list[Column], values: dict[str, Column],
+                 sep: str = ",") -> DataFrame:
+    """``keys`` plus, for each name in ``values``, that column's non-NULL values joined by ``sep`` in ``order``.
+
+    For reports whose output is a list per key (a customer's invoices, an
+    order's subscriptions). The rows are range-partitioned on (keys, order),
+    each partition joins its stretch of a key into one chunk per list, and
+    the key's row concatenates its chunks by their first position. So the
+    sorting is spread over many tasks even when one key holds most rows;
+    only the finished text meets in the key's row. A chunk with no values
+    for a list stays NULL and is skipped, so no separator is doubled; an
+    empty text value still counts as a value. A key whose list is empty
+    gets ``''``.
+    """
+    entry = F.struct(F.struct(*order).alias("_pos"), *[c.alias(n) for n, c in values.items()])
+    ranged = rows.select(*keys, entry.alias("_e")).repartitionByRange(*[F.col(k) for k in keys], F.col("_e._pos"))
+
+    def chunk(name: str) -> Column:
+        items = F.col("_items").getField(name)
+        return F.when(F.size(F.filter(items, lambda x: x.isNotNull())) > 0, F.array_join(items, sep)).alias(name)
+
+    chunks = ranged.groupBy(*keys, F.spark_partition_id().alias("_part")).agg(
+        F.min("_e._pos").alias("_first"), F.array_sort(F.collect_list("_e")).alias("_items")
+    ).select(*keys, "_first", *[chunk(n) for n in values])
+    joined = chunks.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_first", *values))).alias("_chunks"))
+    return joined.select(*keys, *[F.coalesce(F.array_join(F.col("_chunks").getField(n), sep), F.lit("")).alias(n)
+                                  for n in values])

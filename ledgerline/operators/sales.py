@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_in_range, is_set
+from ..functions.ordering import ordered_join
 
 
 def lead_totals(leads: DataFrame, from_date, to_date) -> DataFrame:
@@ -34,10 +35,11 @@ def lead_totals(leads: DataFrame, from_date, to_date) -> DataFrame:
 def invoice_audit(sales_orders: DataFrame, invoices: DataFrame, customer: str | None = None) -> DataFrame:
     """Per open order: planned, actual and pending invoices, with invoice and subscription lists.
 
-    Invoices are pre-aggregated per order (one shuffle on ``sales_order``)
-    and left-joined to the open orders. An invoice with two subscriptions
-    is listed twice but counted once; the subscription and date lists skip
-    invoices without a subscription.
+    Counts are partial aggregates per order; the three lists come from
+    ``ordered_join``, so an order with a very large share of the invoices is
+    sorted in many tasks. Both are left-joined to the open orders. An
+    invoice with two subscriptions is listed twice but counted once; the
+    subscription and date lists skip invoices without a subscription.
     """
     orders = sales_orders.where(
         (F.col("docstatus") < 2) & ~F.col("status").isin("Completed", "Closed")
@@ -50,28 +52,25 @@ def invoice_audit(sales_orders: DataFrame, invoices: DataFrame, customer: str |
     pairs = counted.select("sales_order", "name", F.explode_outer("subscriptions").alias("s")).select(
         "sales_order", "name", F.col("s.subscription").alias("subscription"), F.col("s.next_schedule_date").alias("next_date")
     )
-    per_order = pairs.groupBy("sales_order").agg(
-        F.count_distinct("name").alias("actual"),
-        F.array_sort(F.collect_list(F.struct("name", "subscription", "next_date"))).alias("pairs"),
-    )
-    with_sub = F.filter("pairs", lambda p: p["subscription"].isNotNull())
+    actual = pairs.groupBy("sales_order").agg(F.count_distinct("name").alias("actual"))
+    has_sub = F.col("subscription").isNotNull()
+    lists = ordered_join(pairs, ["sales_order"], [F.col("name"), F.col("subscription")], {
+        "invoices": F.col("name"),
+        "subscriptions": F.col("subscription"),
+        "next_invoice_dates": F.when(has_sub, F.coalesce(F.date_format("next_date", "yyyy-MM-dd"), F.lit(""))),
+    })
     out = orders.select(
         "customer", F.col("name").alias("sales_order"), F.col("contract_start_date").alias("start_date"),
         F.col("contract_end_date").alias("end_date"), F.size("payment_schedule").alias("planned"),
-    ).join(per_order, "sales_order", "left")
+    ).join(actual, "sales_order", "left").join(lists, "sales_order", "left")
     return out.select(
         "customer", "sales_order", "start_date", "end_date",
         F.col("planned").cast("int").alias("planned"),
         F.coalesce("actual", F.lit(0)).cast("int").alias("actual"),
-        F.coalesce(F.array_join(F.col("pairs.name"), ","), F.lit("")).alias("invoices"),
+        F.coalesce("invoices", F.lit("")).alias("invoices"),
         (F.col("planned") - F.coalesce("actual", F.lit(0))).cast("int").alias("pending"),
-        F.coalesce(F.array_join(F.transform(with_sub, lambda p: p["subscription"]), ","), F.lit("")).alias("subscriptions"),
-        F.coalesce(
-            F.array_join(
-                F.transform(with_sub, lambda p: F.coalesce(F.date_format(p["next_date"], "yyyy-MM-dd"), F.lit(""))), ","
-            ),
-            F.lit(""),
-        ).alias("next_invoice_dates"),
+        F.coalesce("subscriptions", F.lit("")).alias("subscriptions"),
+        F.coalesce("next_invoice_dates", F.lit("")).alias("next_invoice_dates"),
     )
 
 
@@ -96,13 +95,11 @@ def open_invoice_statements(invoices: DataFrame) -> DataFrame:
     first-seen order; contacts likewise.
 
     One customer may hold a large share of the open invoices, and its row
-    carries all of their names. The ordering is therefore spread out: the
-    invoices are range-partitioned on (customer, currency, order), each
-    partition joins its sorted stretch of a customer's names into one chunk,
-    and the row only concatenates the chunks by their first position. No
-    task sorts or gathers a whole customer's invoices. Counts and totals are
-    partial aggregates, and the recipient and contact lists hold one entry
-    per distinct address.
+    carries all of their names. The list is built by ``ordered_join``: sorted
+    stretches of a customer's invoices are joined in separate tasks and
+    the row concatenates the chunks. No task sorts or gathers a whole
+    customer's invoices. Counts and totals are partial aggregates, and the
+    recipient and contact lists hold one entry per distinct address.
     """
     keys = ["customer", "currency"]
     recipient = F.when(is_set("notification_mail"), F.col("notification_mail")).otherwise(F.col("contact_email"))
@@ -114,17 +111,7 @@ def open_invoice_statements(invoices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("outstanding_amount").cast("decimal(38,6)").alias("total_outstanding"),
     )
-    chunks = (
-        sel.select(*keys, "_pos")
-        .repartitionByRange(*keys, "_pos")
-        .groupBy(*keys, F.spark_partition_id().alias("_part"))
-        .agg(F.min("_pos").alias("_first"),
-             F.array_join(F.array_sort(F.collect_list("_pos")).getField("name"), ",").alias("_chunk"))
-    )
-    names = chunks.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_first", "_chunk"))), lambda c: c["_chunk"]), ",")
-        .alias("invoices")
-    )
+    names = ordered_join(sel, keys, [F.col("_pos")], {"invoices": F.col("_pos.name")})
     return (
         totals.join(names, keys)
         .join(_first_seen_list(sel, keys, "recipients", "_pos"), keys, "left")

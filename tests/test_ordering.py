@@ -42,3 +42,26 @@ def test_digest_positions_number_each_recipient_from_one(spark):
         bad = per.where("n != d OR lo != 1 OR hi != n OR items != n")
         assert per.count() > 0
         assert bad.count() == 0, bad.take(3)
+
+
+def test_ordered_join_matches_python_with_a_hot_key(spark):
+    from ledgerline.functions.ordering import ordered_join
+
+    rng = random.Random(3)
+    # Made-up rows: key "hot" holds most; some values are NULL and some are empty text.
+    rows = [("hot" if i % 6 else f"k{i % 9}", f"n{rng.randrange(10**5):05d}-{i}",
+             rng.choice([None, "", f"v{i}"])) for i in range(3000)]
+    rows += [("only-null", "a", None), ("only-null", "b", None)]
+    df = spark.createDataFrame(rows, "k string, name string, v string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = dict((r.k, (r.names, r.vs)) for r in ordered_join(
+            df, ["k"], [F.col("name")], {"names": F.col("name"), "vs": F.col("v")}).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    want = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        want[k] = (",".join(r[1] for r in mine), ",".join(r[2] for r in mine if r[2] is not None))
+    assert got == want
