@@ -92,14 +92,14 @@ def document_snapshot(doc_change: DataFrame, columns: list[str] | None = None) -
 def nest_order_lines(sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Orders with their distinct lines in ``idx`` order; orders without lines included.
 
-    The line side is partitioned once on ``parent``: the de-duplication on
-    ``(parent, idx)``, the per-order aggregate and the join to the orders all
-    reuse it. ``lines`` keeps the nested view; the summary columns are
-    ``line_count``, ``item_codes`` and ``net_total``.
+    Repeated lines are dropped first, so copies collapse map-side (a
+    partial de-duplication) before any shuffle, however many copies one
+    line has; the per-order aggregate then shuffles distinct lines only.
+    ``lines`` keeps the nested view (one order's own lines); the summary
+    columns are ``line_count``, ``item_codes`` and ``net_total``.
     """
     per_order = (
         order_lines.select("parent", "idx", "item_code", "item_name", "item_group", "stock_qty", "base_net_amount")
-        .repartition("parent")
         .dropDuplicates(["parent", "idx"])
         .groupBy("parent")
         .agg(

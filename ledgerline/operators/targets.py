@@ -7,9 +7,10 @@ member under P, weighted by the member's allocated percentage.
 
 Plan shape of the achieved side (the expensive part):
 
-1. order lines are hash-partitioned once on ``parent``; de-duplication on
-   ``(parent, idx)``, the per ``(parent, item_group)`` pre-aggregate and the
-   join to the orders all reuse that partitioning;
+1. order lines of the year's submitted orders are de-duplicated on
+   ``(parent, idx)`` with a map-side partial step, so repeated copies of a
+   line never travel together, then pre-aggregated per ``(parent,
+   item_group)`` before the join to the orders' sales teams;
 2. orders of the fiscal year explode their sales team, and the join yields
    share-weighted sums aggregated to ``(member, item_group, month)`` - a
    table bounded by people x groups x 12, independent of the order count;
@@ -130,7 +131,6 @@ def member_sales(sales_orders: DataFrame, order_lines: DataFrame, fiscal_year) -
     lines = (
         order_lines.select("parent", "idx", "item_group", "stock_qty", "base_net_amount")
         .join(orders.select("parent"), "parent", "left_semi")
-        .repartition("parent")
         .dropDuplicates(["parent", "idx"])
         .groupBy("parent", "item_group")
         .agg(F.sum("stock_qty").alias("qty"), F.sum("base_net_amount").alias("amount"))
