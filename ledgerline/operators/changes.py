@@ -74,16 +74,19 @@ SNAPSHOT_COLUMNS = ["action", "docstatus", "status", "party", "link_name", "doc_
 def document_snapshot(doc_change: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current state of every document: its highest-seq event, ``last_seq`` and distinct ``events``.
 
-    Repartitioning on the document key once lets the distinct count and the
-    ``max_by`` run in one shuffle.
+    Redelivered events (equal ``seq``) are dropped first, with a map-side
+    partial step, so copies never travel together. The per-document
+    ``max``, ``count`` and ``max_by`` are then partial aggregates too: a
+    document with a very long history is reduced on the map side to one row
+    per task before the shuffle on the document key.
     """
     columns = columns or SNAPSHOT_COLUMNS
     packed = F.struct(*[F.col(c) for c in columns])
     return (
         doc_change.select("table_name", "name", "seq", *columns)
-        .repartition("table_name", "name")
+        .dropDuplicates(["seq"])
         .groupBy("table_name", "name")
-        .agg(F.max("seq").alias("last_seq"), F.count_distinct("seq").alias("events"),
+        .agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("events"),
              F.max_by(packed, F.col("seq")).alias("_s"))
         .select("table_name", "name", "last_seq", "events", *[F.col(f"_s.{c}").alias(c) for c in columns])
     )
