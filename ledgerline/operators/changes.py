@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.changelog import DOCSTATUS_OF_ACTION
+from ..sources.tables import drop_copies
 
 # Width of the seq ranges used for the running maximum of event times. Each
 # range is one window partition; the per-range maxima (one row per range)
@@ -60,7 +61,7 @@ def change_log_events(doc_change: DataFrame, after_seq: int | None = None,
     ev = doc_change.select("seq", "table_name", "name", "action", "docstatus", "event_time")
     if after_seq is not None:
         ev = ev.where(F.col("seq") > after_seq)
-    ev = ev.dropDuplicates(["seq"])
+    ev = drop_copies(ev, ["seq"])
     expected = _expected_docstatus(F.col("action"))
     ev = ev.withColumn("valid", F.coalesce(expected.isNotNull() & (F.col("docstatus") == expected), F.lit(False)))
     floor = F.lit(known_max_time).cast("timestamp") if known_max_time is not None else None
@@ -84,7 +85,7 @@ def document_snapshot(doc_change: DataFrame, columns: list[str] | None = None) -
     packed = F.struct(*[F.col(c) for c in columns])
     return (
         doc_change.select("table_name", "name", "seq", *columns)
-        .dropDuplicates(["seq"])
+        .transform(lambda d: drop_copies(d, ["seq"]))
         .groupBy("table_name", "name")
         .agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("events"),
              F.max_by(packed, F.col("seq")).alias("_s"))
@@ -103,7 +104,7 @@ def nest_order_lines(sales_orders: DataFrame, order_lines: DataFrame) -> DataFra
     """
     per_order = (
         order_lines.select("parent", "idx", "item_code", "item_name", "item_group", "stock_qty", "base_net_amount")
-        .dropDuplicates(["parent", "idx"])
+        .transform(lambda d: drop_copies(d, ["parent", "idx"]))
         .groupBy("parent")
         .agg(
             F.array_sort(F.collect_list(F.struct("idx", "item_code", "item_name", "item_group", "stock_qty",

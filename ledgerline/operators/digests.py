@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import is_set
 from ..functions.ordering import ordinal_within
 from ..sources.changelog import latest_states
+from ..sources.tables import drop_copies
 from .projects import grid_lines, project_states
 
 LEAD_FOLLOW_UP_STATUSES = ("Lead", "Open", "Get Details", "Call Back", "On Hold")
@@ -124,7 +125,7 @@ def daily_work_items(doc_change: DataFrame, leads: DataFrame, tickets: DataFrame
                     F.coalesce(F.col("s.amount").cast("string"), F.lit("-"))).alias("line"),
     ))
 
-    feeds.append(tickets.dropDuplicates(["name"]).where((F.col("status") == "Open") & is_set("assigned_to")).select(
+    feeds.append(drop_copies(tickets, ["name"]).where((F.col("status") == "Open") & is_set("assigned_to")).select(
         F.col("assigned_to").alias("user"), F.lit("Ticket").alias("feed"), F.col("name").alias("item"),
         F.col("subject").alias("title"), F.col("opening_date").alias("item_date"), F.col("name").alias("sort_key"),
         F.concat_ws(" | ", F.col("name"), _dash(F.col("subject")), _fmt_date(F.col("opening_date")))
@@ -155,9 +156,10 @@ def daily_work_digest(items: DataFrame, employees: DataFrame, as_of, fallback_cc
     without an address, ``fallback_cc`` is copied instead.
     """
     day = F.lit(as_of).cast("date")
-    emp = employees.where(F.col("user_id").isNotNull()).select(
-        F.col("user_id").alias("user"), F.col("name").alias("employee"), "employee_name", "reports_to"
-    ).dropDuplicates(["user"])
+    # A user linked to several employees takes the one with the lowest id.
+    emp = employees.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("user")).agg(
+        F.min_by(F.struct("name", "employee_name", "reports_to"), "name").alias("_e")
+    ).select("user", F.col("_e.name").alias("employee"), "_e.employee_name", "_e.reports_to")
     mgr = employees.select(
         F.col("name").alias("reports_to"), F.col("status").alias("_mstatus"),
         F.coalesce(F.when(is_set("company_email"), F.col("company_email")), F.col("user_id")).alias("_maddr"),

@@ -21,9 +21,10 @@ from ..functions.columns import (
     text_date,
     time_seconds,
 )
-from ..functions.ordering import STRETCH, stretch_window, stretches
 from ..session import materialize
 from ..sources.changelog import events_of
+from ..sources.tables import drop_copies
+from .changes import SEQ_BLOCK
 
 TICKET_STATUSES = ("Open", "Replied", "Hold", "Closed", "Overdue")
 
@@ -36,7 +37,7 @@ BARRED_HOLD_ROLES = (
 
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
-    return tickets.dropDuplicates(["name"])
+    return drop_copies(tickets, ["name"])
 
 
 # ---------------------------------------------------------------- SLA reports
@@ -197,48 +198,48 @@ def _stamp_marker(status: F.Column, previous: F.Column) -> F.Column:
     )
 
 
-def ticket_resolution_stamps(doc_change: DataFrame) -> DataFrame:
+def ticket_resolution_stamps(doc_change: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     """Resolution time across status changes of HR and admin tickets.
 
     Per ticket in ``seq`` order: entering Closed (previous event not Closed)
     stamps the event time, Open clears it, anything else keeps it. Each row
     takes the last marker (a set or a clear) at or before it.
 
-    A ticket's events are cut into consecutive stretches (``stretches``), so
-    no task scans all events of a ticket with a long history. Within a
-    stretch every row but the first knows its previous status, hence its
-    marker and the running last marker. A summary per stretch (first event,
-    last status, last marker) then supplies, from the ticket's earlier
-    stretches, the previous status of each stretch's first row and the
-    marker in force when the stretch begins.
+    A ticket's events are cut into ``seq`` blocks of width ``block``, so one
+    window partition holds at most ``block`` events however long a ticket's
+    history is. Within a block every row but the first knows its previous
+    status, hence its marker and the running last marker. A summary per
+    (ticket, block) - first event, last status, last marker - then gives,
+    from the ticket's earlier blocks, the previous status of each block's
+    first row and the marker in force when the block begins. Blocks are a
+    function of ``seq``, so the window, the summary and the final join
+    share one shuffle of the events.
     """
     ev = events_of(doc_change, ["hr_issue", "admin_issue"]).select("seq", "name", "status", "event_time")
-    order = [F.col("seq")]
-    w = stretch_window(["name"], order)
+    ev = ev.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)).cast("long"))
+    w = Window.partitionBy("name", "_blk").orderBy("seq")
     inner = F.when(F.row_number().over(w) > 1, _stamp_marker(F.col("status"), F.lag("status").over(w)))
-    cut = stretches(ev, ["name"], order, {
-        "_running": F.last(inner, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-    }, purpose="ticket_resolution_stamps")
-    summary = cut.groupBy("name", STRETCH).agg(
+    cut = ev.withColumn("_running", F.last(inner, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = cut.groupBy("name", "_blk").agg(
         F.min_by(F.struct("seq", "status", "event_time"), "seq").alias("_first"),
         F.max_by("status", "seq").alias("_last_status"),
         F.max_by("_running", "seq").alias("_last_inner"),
     )
-    by_stretch = Window.partitionBy("name").orderBy(STRETCH)
+    by_block = Window.partitionBy("name").orderBy("_blk")
     first = F.col("_first")
     first_marker = F.when(
         (first["status"] == "Closed") & (F.col("_carry_status").isNull() | (F.col("_carry_status") != "Closed")),
         F.struct(first["seq"].alias("seq"), first["event_time"].alias("stamp")),
     ).when(first["status"] == "Open", F.struct(first["seq"].alias("seq"), F.lit(None).cast("timestamp").alias("stamp")))
     carried = (
-        summary.withColumn("_carry_status", F.lag("_last_status").over(by_stretch))
+        summary.withColumn("_carry_status", F.lag("_last_status").over(by_block))
         .withColumn("_first_marker", first_marker)
         .withColumn("_carry_marker", F.last(F.coalesce("_last_inner", "_first_marker"), ignorenulls=True).over(
-            by_stretch.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("name", STRETCH, "_first_marker", "_carry_marker")
+            by_block.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("name", "_blk", "_first_marker", "_carry_marker")
     )
     resolved = F.coalesce("_running", "_first_marker", "_carry_marker")
-    return cut.join(carried, ["name", STRETCH]).select(
+    return cut.join(carried, ["name", "_blk"]).select(
         "seq", F.col("name").alias("ticket"), "status", resolved["stamp"].alias("resolution_date")
     )
 

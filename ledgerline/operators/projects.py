@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
 from ..sources.changelog import latest_states
+from ..sources.tables import drop_copies
 
 DONE_STATUSES = ("Closed", "Completed")
 
@@ -142,7 +143,7 @@ def sync_project_tasks(doc_change: DataFrame) -> DataFrame:
     project has no earlier event. A change of assignee alone is no update.
     Nothing is deleted.
     """
-    ev = doc_change.where(F.col("table_name") == "project").dropDuplicates(["seq"]).select(
+    ev = drop_copies(doc_change.where(F.col("table_name") == "project"), ["seq"]).select(
         F.col("name").alias("project"), "seq", "lines"
     )
     w = Window.partitionBy("project").orderBy(F.desc("seq"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hierarchy import descendants_of
+from ..sources.tables import drop_copies
 
 PERIODS = {"Monthly": 1, "Quarterly": 3, "Half-Yearly": 6, "Yearly": 12}
 
@@ -131,7 +132,7 @@ def member_sales(sales_orders: DataFrame, order_lines: DataFrame, fiscal_year) -
     lines = (
         order_lines.select("parent", "idx", "item_group", "stock_qty", "base_net_amount")
         .join(orders.select("parent"), "parent", "left_semi")
-        .dropDuplicates(["parent", "idx"])
+        .transform(lambda d: drop_copies(d, ["parent", "idx"]))
         .groupBy("parent", "item_group")
         .agg(F.sum("stock_qty").alias("qty"), F.sum("base_net_amount").alias("amount"))
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import drop_copies
+
 ACTIONS = ("save", "submit", "cancel", "update_after_submit")
 DOCSTATUS_OF_ACTION = {"save": 0, "submit": 1, "cancel": 2, "update_after_submit": 1}
 
@@ -26,7 +28,7 @@ def events_of(doc_change: DataFrame, table_name: str | list[str],
     df = doc_change.where(F.col("table_name").isin(names))
     if actions:
         df = df.where(F.col("action").isin(list(actions)))
-    return df.dropDuplicates(["seq"])
+    return drop_copies(df, ["seq"])
 
 
 def latest_states(doc_change: DataFrame, table_name: str, columns: list[str] | None = None,

@@ -44,6 +44,22 @@ class Tables:
         return self[name]
 
 
+def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``, for tables whose rows equal in ``keys`` are copies.
+
+    The change log repeats redelivered events under one ``seq``, the ticket
+    export repeats a ticket under one ``name`` and order lines repeat under
+    one ``(parent, idx)``; each repeat is a full copy. So each column's
+    ``max`` over a group is the row itself. Unlike ``dropDuplicates``
+    (planned with ``first``, which Spark treats as non-deterministic) this
+    is deterministic, so when the result feeds several branches of a plan
+    they share one shuffle; and it aggregates partially, so copies collapse
+    on the map side however many there are.
+    """
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
+
+
 def scan_documents(df: DataFrame, fields=None, filters: dict | None = None,
                    not_in: dict | None = None, order_by=None, limit: int | None = None) -> DataFrame:
     """A field list with ``=``, list (``IN``) and ``NOT IN`` filters, order and limit.

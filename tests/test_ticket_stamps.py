@@ -24,7 +24,7 @@ def _replay(events):
     return sorted(out.values())
 
 
-def test_long_ticket_history_split_over_partitions(spark):
+def test_long_ticket_history_split_into_seq_blocks(spark):
     schema = spark.read.parquet(os.path.join(data_root(), "sf0.001", "doc_change.parquet")).schema
     rng = random.Random(5)
     start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -42,12 +42,8 @@ def test_long_ticket_history_split_over_partitions(spark):
                    action="save", actor="agent@example.com", docstatus=0, status=status)
         rows.append(row)
     df = spark.createDataFrame(rows, schema)
-    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = sorted(tuple(r) for r in ticket_resolution_stamps(df).collect())
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    # Small seq blocks: the long ticket spans about fifty of them.
+    got = sorted(tuple(r) for r in ticket_resolution_stamps(df, block=64).collect())
     want = [(s, n, st, None if at is None else at.replace(tzinfo=None)) for s, n, st, at in _replay(events)]
     got = [(s, n, st, None if at is None else at.replace(tzinfo=None)) for s, n, st, at in got]
     assert got == want
