@@ -199,11 +199,24 @@ def _stamp_marker(status: F.Column, previous: F.Column) -> F.Column:
 
 
 def ticket_resolution_stamps(doc_change: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
-    """Resolution time across status changes of HR and admin tickets.
+    """Resolution time across status changes of HR and admin tickets, one row per event.
 
     Per ticket in ``seq`` order: entering Closed (previous event not Closed)
-    stamps the event time, Open clears it, anything else keeps it. Each row
-    takes the last marker (a set or a clear) at or before it.
+    stamps the event time, Open clears it, anything else keeps it.
+    """
+    ev = events_of(doc_change, ["hr_issue", "admin_issue"]).select("seq", "name", "status", "event_time")
+    return resolution_stamps(ev, block)
+
+
+def resolution_stamps(events: DataFrame, block: int = SEQ_BLOCK, seed: DataFrame | None = None) -> DataFrame:
+    """Replay the resolution-time rule over ``events`` (``seq, name, status, event_time``, one row per seq).
+
+    Each row takes the last marker (a set or a clear) at or before it.
+    ``seed`` (``ticket, status, resolution_date, last_seq``) is the state of
+    each ticket before these events, as a stream keeps it between batches;
+    every event of a seeded ticket must lie above its ``last_seq``. The seed
+    acts as a first event whose status is the stored status and whose marker
+    restores the stored resolution time. Seed rows are not returned.
 
     A ticket's events are cut into ``seq`` blocks of width ``block``, so one
     window partition holds at most ``block`` events however long a ticket's
@@ -215,19 +228,26 @@ def ticket_resolution_stamps(doc_change: DataFrame, block: int = SEQ_BLOCK) -> D
     function of ``seq``, so the window, the summary and the final join
     share one shuffle of the events.
     """
-    ev = events_of(doc_change, ["hr_issue", "admin_issue"]).select("seq", "name", "status", "event_time")
+    ev = events.select("seq", "name", "status", "event_time", F.lit(False).alias("_seed"))
+    if seed is not None:
+        ev = ev.unionByName(seed.select(
+            F.col("last_seq").alias("seq"), F.col("ticket").alias("name"), "status",
+            F.col("resolution_date").alias("event_time"), F.lit(True).alias("_seed"),
+        ))
     ev = ev.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)).cast("long"))
     w = Window.partitionBy("name", "_blk").orderBy("seq")
     inner = F.when(F.row_number().over(w) > 1, _stamp_marker(F.col("status"), F.lag("status").over(w)))
     cut = ev.withColumn("_running", F.last(inner, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     summary = cut.groupBy("name", "_blk").agg(
-        F.min_by(F.struct("seq", "status", "event_time"), "seq").alias("_first"),
+        F.min_by(F.struct("seq", "status", "event_time", "_seed"), "seq").alias("_first"),
         F.max_by("status", "seq").alias("_last_status"),
         F.max_by("_running", "seq").alias("_last_inner"),
     )
     by_block = Window.partitionBy("name").orderBy("_blk")
     first = F.col("_first")
     first_marker = F.when(
+        first["_seed"], F.struct(first["seq"].alias("seq"), first["event_time"].alias("stamp"))
+    ).when(
         (first["status"] == "Closed") & (F.col("_carry_status").isNull() | (F.col("_carry_status") != "Closed")),
         F.struct(first["seq"].alias("seq"), first["event_time"].alias("stamp")),
     ).when(first["status"] == "Open", F.struct(first["seq"].alias("seq"), F.lit(None).cast("timestamp").alias("stamp")))
@@ -239,9 +259,10 @@ def ticket_resolution_stamps(doc_change: DataFrame, block: int = SEQ_BLOCK) -> D
         .select("name", "_blk", "_first_marker", "_carry_marker")
     )
     resolved = F.coalesce("_running", "_first_marker", "_carry_marker")
-    return cut.join(carried, ["name", "_blk"]).select(
-        "seq", F.col("name").alias("ticket"), "status", resolved["stamp"].alias("resolution_date")
-    )
+    out = cut.join(carried, ["name", "_blk"])
+    if seed is not None:
+        out = out.where(~F.col("_seed"))
+    return out.select("seq", F.col("name").alias("ticket"), "status", resolved["stamp"].alias("resolution_date"))
 
 
 def hold_violations(doc_change: DataFrame, users: DataFrame, barred_roles=BARRED_HOLD_ROLES) -> DataFrame:
