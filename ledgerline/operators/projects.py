@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
+from ..functions.ordering import ordinal_within
 from ..sources.changelog import latest_states
 from ..sources.tables import drop_copies
 
@@ -105,7 +106,9 @@ def backfill_project_tasks(doc_change: DataFrame) -> DataFrame:
     """Tasks that point at a project (listed by an earlier grid) but are missing from its grid.
 
     They are appended after the current lines, ordered by start date, then
-    status, with new ``idx`` values continuing the grid.
+    status, with new ``idx`` values continuing the grid. The numbering runs
+    over range-partitioned stretches of each project, so a project with a
+    very long task list is not sorted in one task.
     """
     states = project_states(doc_change)
     ev = doc_change.where(F.col("table_name") == "project").select(
@@ -120,11 +123,11 @@ def backfill_project_tasks(doc_change: DataFrame) -> DataFrame:
     missing = latest_version.join(current, ["project", "task_id"], "left_anti")
     base = states.select(F.col("name").alias("project"),
                          F.coalesce(F.array_max("lines.idx"), F.lit(0)).alias("max_idx"))
-    order = Window.partitionBy("project").orderBy(F.col("v.ln.start_date").asc_nulls_last(), F.col("v.ln.status"),
-                                                  "task_id")
-    return missing.join(base, "project").select(
+    order = [F.col("v.ln.start_date").asc_nulls_last(), F.col("v.ln.status"), F.col("task_id")]
+    numbered = ordinal_within(missing, ["project"], order, name="_pos")
+    return numbered.join(base, "project").select(
         "project", "task_id",
-        (F.col("max_idx") + F.row_number().over(order)).cast("int").alias("idx"),
+        (F.col("max_idx") + F.col("_pos")).cast("int").alias("idx"),
         F.col("v.ln.title").alias("title"), F.col("v.ln.status").alias("status"),
         F.col("v.ln.start_date").alias("start_date"), F.col("v.ln.end_date").alias("end_date"),
         F.col("v.ln.assigned_to").alias("assigned_to"),
