@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import ordered_join
 from ..operators import access, crm, helpdesk, projects, workforce
 from ..sources import sinks
 from ..sources.tables import Tables
@@ -128,19 +129,20 @@ def weekly_overdue_digests(spark: SparkSession, folder: str, business_lines: dic
         lines = tasks if lines is None else lines.unionByName(tasks)
     text = F.concat_ws(" | ", F.coalesce("assignee_name", "assigned_to", F.lit("Unassigned")), "project", "title",
                        F.date_format("end_date", "dd-MM-yyyy"), "status")
-    per_line = lines.groupBy("business_line").agg(
-        F.count(F.lit(1)).alias("task_count"),
-        F.array_sort(F.collect_list(F.struct(
-            F.col("assigned_to").isNull().alias("_unassigned"), "assigned_to", "end_date", "project", "line_idx",
-            text.alias("line")))).alias("_tasks"),
-    )
+    # The body is built from range-partitioned chunks of each line's task list, so one
+    # business line holding most overdue tasks is not sorted in one task.
+    order = [F.col("assigned_to").isNull().alias("_unassigned"), F.col("assigned_to"), F.col("end_date"),
+             F.col("project"), F.col("line_idx")]
+    bodies = ordered_join(lines, ["business_line"], order, {"_lines": text}, sep="\n")
+    counts = lines.groupBy("business_line").agg(F.count(F.lit(1)).alias("task_count"))
+    per_line = counts.join(bodies, "business_line")
     return sinks.outbox_messages(
         per_line, "weekly_overdue_tasks", as_of,
         recipients=F.array(*[F.lit(r) for r in recipients]),
         subject=F.concat(F.lit("Overdue tasks, "), F.col("business_line"), F.lit(", "),
                          F.date_format(F.lit(as_of).cast("date"), "dd-MM-yyyy")),
         body=F.concat(F.col("task_count").cast("string"), F.lit(" overdue tasks\n"),
-                      F.array_join(F.col("_tasks.line"), "\n")),
+                      F.col("_lines")),
     )
 
 

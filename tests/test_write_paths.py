@@ -153,6 +153,23 @@ def test_weekly_digests_one_per_business_line(spark, sf001):
     msgs = writes.weekly_overdue_digests(spark, sf001, lines, ["ops@example.test"], as_of="2024-05-14")
     rows = {r["subject"]: r for r in msgs.collect()}
     assert len(rows) == 2
+    from ledgerline.operators import projects
+    from ledgerline.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+
+    def nulls_first(v):
+        return (v is not None, v)
+
+    for line, types in lines.items():
+        tasks = projects.weekly_overdue_tasks(t.doc_change, t.app_user, "2024-05-14", types).collect()
+        tasks.sort(key=lambda r: (r["assigned_to"] is None, nulls_first(r["assigned_to"]), nulls_first(r["end_date"]),
+                                  nulls_first(r["project"]), nulls_first(r["line_idx"])))
+        body = [r for r in rows.values() if line in r["subject"]][0]["body"]
+        head, _, listed = body.partition("\n")
+        assert head == f"{len(tasks)} overdue tasks"
+        names = [(x.split(" | ")[1], x.split(" | ")[2]) for x in listed.split("\n")] if tasks else []
+        assert names == [(r["project"], r["title"]) for r in tasks]
     path = os.path.join(_scratch(), "outbox")
     for _ in range(2):
         writes.send_weekly_overdue_digests(spark, sf001, path, lines, ["ops@example.test"], as_of="2024-05-14")
