@@ -35,17 +35,32 @@ HANDOVER_COLUMNS = [
     "existing_sales_person", "new_sales_person", "existing_role_profile",
 ]
 
-# Walk of the pointer table; each step is an equi-join on the pointer.
-_WALK_SQL = """
-WITH RECURSIVE walk(kind, origin, holder, at_seq, decided_by, hops) AS (
-  SELECT kind, holder, holder, at_seq, CAST(NULL AS BIGINT), 0 FROM {starts}
-  UNION ALL
-  SELECT w.kind, w.origin, h.to_holder, h.to_seq, h.to_seq, w.hops + 1
-  FROM walk w JOIN {hops} h ON h.kind = w.kind AND h.holder = w.holder AND h.at_seq = w.at_seq
-)
-SELECT kind, origin, max_by(holder, hops) AS final_holder, max_by(decided_by, hops) AS decided_by
-FROM walk GROUP BY kind, origin
-"""
+def _follow_to_end(pointers: DataFrame) -> DataFrame:
+    """Move every pointer to the end of its chain by pointer doubling.
+
+    ``pointers``: ``(kind, holder, at_seq) -> (to_holder, to_seq)``, at most
+    one per key. Each round replaces a pointer by its target's pointer when
+    the target has one, so after ``r`` rounds a pointer has jumped up to
+    ``2^r`` steps: a chain of ``n`` steps ends in about ``log2(n) + 1``
+    rounds, each one equi-join of the pointer table with itself. Targets
+    always lie at a higher seq, so there are no cycles. Every round is
+    materialised, which keeps the plan short however many rounds run.
+    """
+    current = pointers
+    while True:
+        step = current.select(
+            "kind", F.col("holder").alias("to_holder"), F.col("at_seq").alias("to_seq"),
+            F.col("to_holder").alias("_next_holder"), F.col("to_seq").alias("_next_seq"),
+        )
+        jumped = materialize(current.join(step, ["kind", "to_holder", "to_seq"], "left").select(
+            "kind", "holder", "at_seq",
+            F.coalesce("_next_holder", "to_holder").alias("to_holder"),
+            F.coalesce("_next_seq", "to_seq").alias("to_seq"),
+            F.col("_next_seq").isNotNull().alias("_moved"),
+        ))
+        if not jumped.where(F.col("_moved")).take(1):
+            return jumped.drop("_moved")
+        current = jumped.drop("_moved")
 
 
 def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
@@ -60,12 +75,13 @@ def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
 
     Every arrival at a holder (and the start, at seq -1) is paired with that
     holder's first departure after it by one window per holder, in seq
-    order; no arrival is paired with every departure. The recursive CTE
-    then follows these pointers, one equi-join per step. The moves, the
-    pointers and the result (all sized by the number of moves, not by the
-    tables they are applied to) are materialised once, so neither the
-    recursion nor the joins that use the result recompute them; the call
-    therefore runs Spark jobs before it returns.
+    order; no arrival is paired with every departure. Pointer doubling then
+    takes each start to the end of its chain in a logarithmic number of
+    self-joins, with no limit on chain length and no row per (start, step).
+    The moves, the pointers and the result (all sized by the number of
+    moves, not by the tables they are applied to) are materialised, so the
+    joins that use the result do not recompute them; the call therefore
+    runs Spark jobs before it returns.
     """
     kind = F.col("kind") if "kind" in moves.columns else F.lit("")
     moves = materialize(
@@ -94,8 +110,11 @@ def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
         .select("kind", "holder", "at_seq", F.col("next.to_holder").alias("to_holder"),
                 F.col("next.to_seq").alias("to_seq"))
     )
-    walked = spark.sql(_WALK_SQL, starts=starts, hops=hops)
-    return materialize(walked.where(F.col("decided_by").isNotNull()))
+    ends = _follow_to_end(hops)
+    return materialize(starts.join(ends, ["kind", "holder", "at_seq"]).select(
+        "kind", F.col("holder").alias("origin"), F.col("to_holder").alias("final_holder"),
+        F.col("to_seq").alias("decided_by"),
+    ))
 
 
 def _submitted(handovers: DataFrame) -> DataFrame:

@@ -39,6 +39,17 @@ def test_chains_match_replay(spark):
     assert got == _replay(moves, owners)
 
 
+def test_long_chain_resolves_past_any_step_limit(spark):
+    # A relay of 300 handovers, each successor leaving in turn, plus a second holder joining late.
+    moves = [(f"u{i}", f"u{i + 1}", i + 1) for i in range(300)]
+    moves.append(("late", "u150", 500))
+    df = spark.createDataFrame(moves, "from_holder string, to_holder string, seq long")
+    got = {r["origin"]: (r["final_holder"], r["decided_by"]) for r in ho.resolve_chains(spark, df).collect()}
+    want = {f"u{i}": ("u300", 300) for i in range(300)}
+    want["late"] = ("u150", 500)
+    assert got == want
+
+
 def _frames(spark):
     handovers = spark.createDataFrame([
         # A -> B saved then submitted, then B -> C submitted: A's and B's work ends with C.
