@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from .schemas import TABLE_SCHEMAS
+
 ERP_TABLES = (
     "erp_customer", "employee", "app_user", "role_grant", "holiday", "tree_node",
     "ticket", "crm_lead", "sales_order", "sales_order_line", "sales_invoice", "doc_change",
@@ -22,7 +24,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """One table of ``folder``; ERP tables are read with their declared schema."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 class Tables:
