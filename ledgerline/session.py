@@ -19,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams emit on arrival (update-mode aggregates, de-duplication) and run as
+    # incremental availableNow jobs; a trailing batch without data would only evict
+    # watermarked state, which the next run's first batch evicts as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
