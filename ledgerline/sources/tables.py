@@ -55,15 +55,16 @@ def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
 
     The change log repeats redelivered events under one ``seq``, the ticket
     export repeats a ticket under one ``name`` and order lines repeat under
-    one ``(parent, idx)``; each repeat is a full copy. So each column's
-    ``max`` over a group is the row itself. Unlike ``dropDuplicates``
-    (planned with ``first``, which Spark treats as non-deterministic) this
-    is deterministic, so when the result feeds several branches of a plan
-    they share one shuffle; and it aggregates partially, so copies collapse
-    on the map side however many there are.
+    one ``(parent, idx)``; each repeat is a full copy, so removing repeated
+    rows leaves one row per key. ``keys`` names the key that promise is
+    about; the de-duplication itself is on whole rows. ``distinct`` runs as
+    a hash aggregate whatever the column types (a per-column ``max`` over
+    string columns would force a sort-based aggregate), collapses copies on
+    the map side however many one key has, and is deterministic (unlike
+    ``dropDuplicates``, planned with ``first``), so when the result feeds
+    several branches of a plan they share one shuffle.
     """
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
+    return df.distinct()
 
 
 def scan_documents(df: DataFrame, fields=None, filters: dict | None = None,
