@@ -60,7 +60,9 @@ def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     (planned with ``first``, which Spark treats as non-deterministic) this
     is deterministic, so when the result feeds several branches of a plan
     they share one shuffle; and it aggregates partially, so copies collapse
-    on the map side however many there are.
+    on the map side however many there are. A whole-row ``distinct`` would
+    group on every column, so Catalyst could not prune the columns a caller
+    drops afterwards; with per-column ``max`` they fall away before the scan.
     """
     others = [c for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
