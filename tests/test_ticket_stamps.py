@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from ledgerline.operators.helpdesk import resolution_stamps, ticket_resolution_stamps
 
 from .conftest import data_root
@@ -49,14 +51,14 @@ def test_long_ticket_history_split_into_seq_blocks(spark):
     assert got == want
 
 
-def test_seeded_replay_equals_full_replay(spark):
+@pytest.mark.parametrize("cut, block", [(200, 16), (37, 1), (250, 3), (399, 64)])
+def test_seeded_replay_equals_full_replay(spark, cut, block):
     """Replaying later events from a stored state gives what replaying all events gives."""
     rng = random.Random(11)
     start = dt.datetime(2024, 1, 1)
     # Made-up events of a few tickets; the cut leaves some tickets Replied or Hold with a stamp kept.
     events = [(seq, f"HR-{rng.randrange(4)}", rng.choice(STATUSES), start + dt.timedelta(minutes=seq))
               for seq in range(1, 401)]
-    cut = 200
     before = _replay([e for e in events if e[0] <= cut])
     stored = {}
     for seq, name, status, stamp in before:
@@ -65,6 +67,6 @@ def test_seeded_replay_equals_full_replay(spark):
     ev = spark.createDataFrame(later, "seq long, name string, status string, event_time timestamp")
     seed = spark.createDataFrame(list(stored.values()),
                                  "ticket string, status string, resolution_date timestamp, last_seq long")
-    got = sorted(tuple(r) for r in resolution_stamps(ev, block=16, seed=seed).collect())
+    got = sorted(tuple(r) for r in resolution_stamps(ev, block=block, seed=seed).collect())
     want = [r for r in _replay(events) if r[0] > cut]
     assert got == want
