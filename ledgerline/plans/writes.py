@@ -30,7 +30,7 @@ from . import defaults as D
 
 
 def _seed(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    if not sinks.committed_versions(spark, path):
+    if sinks.latest_version(spark, path) is None:
         sinks.write_next_version(spark, path, rows)
 
 
