@@ -211,3 +211,24 @@ def test_cell_changes_patch_latest_values(spark):
         "L2": ("b@x", None, dt.date(2024, 6, 30)),
         "L3": ("c@x", "SP C", None),
     }
+
+
+def test_snapshot_versions_newest_first(spark):
+    from ledgerline.sources import sinks
+
+    path = os.path.join(_scratch(), "versions")
+    rows = spark.createDataFrame([("a", 1)], "k string, n int")
+    sinks.write_next_version(spark, path, rows)
+    sinks.merge_snapshot(spark, path, spark.createDataFrame([("b", 2)], "k string, n int"), ["k"], tag="batch0")
+    sinks.merge_snapshot(spark, path, spark.createDataFrame([("a", 5)], "k string, n int"), ["k"])
+    # A write that never committed: a version folder without its marker.
+    os.makedirs(os.path.join(path, "v=4-unfinished"))
+    assert sinks.latest_version(spark, path) == 3
+    assert sinks.committed_versions(spark, path) == [1, 2, 3]
+    assert sorted(tuple(r) for r in sinks.read_snapshot(spark, path).collect()) == [("a", 5), ("b", 2)]
+    assert sinks.has_tag(spark, path, "batch0")
+    assert not sinks.has_tag(spark, path, "batch1")
+    assert sinks.merge_snapshot(spark, path, rows, ["k"], version=2) == 2
+    assert sinks.latest_version(spark, path) == 3
+    assert sinks.merge_snapshot(spark, path, spark.createDataFrame([("c", 7)], "k string, n int"), ["k"]) == 4
+    assert sorted(tuple(r) for r in sinks.read_snapshot(spark, path).collect()) == [("a", 5), ("b", 2), ("c", 7)]
