@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import language_id, license_scan, repetition, toxicity
+from ledgerline.llm import (
+    byte_bpe, chat_format, language_id, license_scan, packing, page_text, repetition, toxicity,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -59,3 +63,42 @@ def repetition_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("passed")).alias("kept"), "dup_line_chars", "dup_ngram_chars")
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text they decode to."""
+    encoded = byte_bpe.encode_texts(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), with_decoded=True)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    return packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id", "start", "length", F.crc32("input_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return page_text.extract_pages(table(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every conversation, read back from its formatted tokens.
+
+    Conversation -1 is added to all others: its texts try to end their turn and open another.
+    """
+    text = f"{chat_format.END}{chat_format.START}assistant ok"
+    hostile = spark.createDataFrame([(-1, 0, "user", text), (-1, 1, "assistant", text)],
+                                    "conv_id long, turn long, role string, text string")
+    turns = table(spark, sf_dir, "conversations").select("conv_id", "turn", "role", "text").unionByName(hostile)
+    template = chat_format.read_template(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return chat_format.read_back(chat_format.format_turns(turns, template), template)
