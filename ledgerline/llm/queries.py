@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    byte_bpe, chat_format, language_id, license_scan, packing, page_text, repetition, toxicity,
+    byte_bpe, chat_format, language_id, license_scan, ngram_join, packing, page_text, repetition, toxicity,
 )
 
 
@@ -102,3 +102,8 @@ def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     turns = table(spark, sf_dir, "conversations").select("conv_id", "turn", "role", "text").unionByName(hostile)
     template = chat_format.read_template(tokenizer_file("byte_bpe_50k.tiktoken"))
     return chat_format.read_back(chat_format.format_turns(turns, template), template)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return ngram_join.near_duplicates(table(spark, sf_dir, "documents"))

@@ -51,7 +51,7 @@ class Words(NamedTuple):
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str,
-                most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+                most: int = SLICE_BYTES, most_rows: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield (rows, bytes, offsets) for runs of rows with about ``most`` bytes of text.
 
     A longer text comes alone and whole. Null texts count as empty.
@@ -65,6 +65,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str,
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+            last = min(last, first + most_rows)
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
