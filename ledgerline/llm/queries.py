@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    byte_bpe, chat_format, language_id, license_scan, ngram_join, packing, page_text, repetition, toxicity,
+    byte_bpe, chat_format, embedding_dedup, language_id, license_scan, ngram_join, packing, page_text, repetition,
+    toxicity,
 )
 
 
@@ -107,3 +108,9 @@ def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class of near duplicates."""
     return ngram_join.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates, its class, and whether it stays."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, sf_dir, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))

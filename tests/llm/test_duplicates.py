@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.llm import ngram_join
+from ledgerline.llm import embedding_dedup, ngram_join
 from ledgerline.llm.components import connected_components
 from tests.llm.rows import odd_documents, odd_texts, prose
 
@@ -79,3 +80,37 @@ def test_near_duplicates_of_odd_and_empty_tables(spark):
     got = ngram_join.near_duplicates(docs)
     assert got.count() == len(odd_texts()) and got.filter("doc_id = 7 and component_id = 6").count() == 1
     assert ngram_join.near_duplicates(docs.filter(F.lit(False))).collect() == []
+
+
+def test_near_duplicate_vectors_match_all_pairs(spark, sf0001):
+    rng = np.random.default_rng(3)
+    rows = [(r.vec_id + 1000, r.embedding, r.label) for r in spark.read.parquet(f"{sf0001}/embeddings.parquet").collect()]
+    for group in range(6):  # near copies around the threshold
+        base = rng.normal(size=64)
+        rows += [(10_000 + 100 * group + i, (base + rng.normal(size=64) * s).tolist(), group % 2)
+                 for i, s in enumerate(np.linspace(0, 0.3, 30))]
+    rows += [(1, None, 1), (2, [0.0] * 64, 1), (3, [float("nan")] * 64, 1), (4, [None] + [1.0] * 63, 1), (5, [1.0, 2.0], 1),
+             (6, [2.0, 4.0], 1), (7, [1.0, 2.0], None), (8, [], 1), (9, [1.0, 2.0], 1), (9, [1.0, 2.0], 1), (10, [float("inf"), 1.0], 1)]
+    docs = spark.createDataFrame([(*r, 5, "k") for r in rows], "vec_id long, embedding array<double>, label int, id int, key string")
+    got = sorted(map(tuple, embedding_dedup.near_duplicate_vectors(docs).collect()))
+    good = [(k, i, l, np.array(v)) for k, (i, v, l) in enumerate(rows)
+            if l is not None and v and None not in v and np.isfinite(v).all() and np.any(v)]
+    links, edges = [0] * len(rows), []
+    for a, (k, i, l, v) in enumerate(good):
+        for k2, i2, l2, v2 in good[:a]:
+            if l == l2 and len(v) == len(v2) and v @ v2 / (np.linalg.norm(v) * np.linalg.norm(v2)) >= 0.98:
+                links[k] += 1
+                links[k2] += 1
+                edges.append((i, i2))
+    tops = components({r[0] for r in rows}, edges)
+    assert got == sorted((r[0], n, tops[r[0]]) for r, n in zip(rows, links))
+    assert embedding_dedup.near_duplicate_vectors(docs.limit(0)).collect() == []
+
+
+def test_rounded_products_settle_every_pair():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(300, 24))
+    y = x[rng.permutation(300)] + rng.normal(size=(300, 24)) * rng.uniform(0, 0.5, (300, 1))
+    cosine = (x @ y.T) / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
+    for threshold in (0.5, 0.9, 0.98):
+        assert (embedding_dedup.linked(x, y, threshold) == (cosine >= threshold)).all()
