@@ -8,7 +8,7 @@ n-gram's position in it.
 Lists are read with two kinds of skipping. Within a list, size and position of two entries
 bound their overlap, and entries that cannot reach the threshold are passed over. Across
 sets, answers are derived from those of similar sets: first, every set is compared with the
-leader it shares most lists with, and takes over the leader's class if they match. Lists
+leader of its size that it shares most lists with, and takes over the leader's class if they match. Lists
 whose sets all belong to one class are finished. Only in the rest are pairs of different
 classes compared. A large group of near copies so costs one comparison per copy, and no
 link that would join two classes is lost. Equal sets count as one throughout.
@@ -39,7 +39,7 @@ SLICE_ROWS = 1 << 12
 #: Shared n-grams that the indexed part must show: one in twenty of the set.
 SHARED_PART = 20
 #: Comparisons with a leader before the remaining pairs of classes are compared.
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 1
 
 
 def sets_of(data: np.ndarray, offsets: np.ndarray, words: int, frequency: np.ndarray | None = None) -> tuple:
@@ -120,8 +120,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     entries = texts.mapInArrow(index, "h long, s long, n long, p long").repartition("h").distinct()
     lists = write_through(in_lists(entries), "ngram-lists")
-    able = lists.groupBy("s", "n").count().filter(F.col("count") >= shows("n")).select("s")
-    lists = write_through(in_lists(lists.join(able, "s", "left_semi")), "ngram-lists")
+    # k: how much of a set's first part others have too; its share is highest for the text that copies were made from
+    able = lists.groupBy("s", "n").count().filter(F.col("count") >= shows("n")).select("s", F.col("count").alias("k"))
+    lists = write_through(in_lists(lists.join(able, "s")), "ngram-lists")
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text", most_rows=SLICE_ROWS):
@@ -148,9 +149,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
         return pairs.select("a", "b").join(y, "b").join(x, "a").mapInArrow(similar, "a long, b long")
 
+    # similar sets share all of the first part that ends first, but for the n-grams that one may lack of the other
+    spare = "greatest(1, floor({0} / %d)) - ceil(%d * {0} / 100)" % (SHARED_PART, percent)
+    needed = f"least({spare.format('n')}, {spare.format('m')}) + ceil({percent} * (n + m) / {100 + percent})"
     # bounds on the overlap of two sets that share an n-gram at positions p and q
-    can_match = F.expr(f"""100 * least(n, m) >= {percent} * greatest(n, m)
+    can_match = F.expr(f"""least(k, l) >= {needed} and 100 * least(n, m) >= {percent} * greatest(n, m)
         and {100 + percent} * (least(p, q) + 1 + least(n - p, m - q) - 1) >= {percent} * (n + m)""")
+    # all n-grams that the sets share up to the last one listed are counted; behind it the shorter rest is the most
+    can_still_match = F.expr(f"count >= {needed} and {100 + percent} * (count + least(n - p, m - q) - 1) >= {percent} * (n + m)")
     links, classes = None, None
     for turn in range(LEADER_ROUNDS + 1):
         open_ = lists.withColumn("c", F.col("s"))
@@ -158,14 +164,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             open_ = lists.join(classes.toDF("s", "own"), "s", "left").withColumn("c", F.coalesce("own", "s")).drop("own")
             ends = open_.groupBy("h").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low <> high")
             open_ = write_through(open_.join(ends.select("h"), "h", "left_semi"), "ngram-lists")
-        other = F.struct(F.col("n").alias("m"), F.col("s").alias("b"), F.col("p").alias("q"), F.col("c").alias("d"))
-        if turn < LEADER_ROUNDS:
-            leader = open_.groupBy("h").agg((F.max if turn % 2 else F.min)(other).alias("o")).select("h", "o.*")
-        else:
-            leader = open_.select("h", other.alias("o")).select("h", "o.*")
-        pairs = (open_.join(leader, "h").filter(F.col("c") != F.col("d") if turn < LEADER_ROUNDS else F.col("c") < F.col("d"))
-                 .filter(can_match).groupBy(F.col("s").alias("a"), "b", "n", "m").count()
-                 .filter(F.col("count") >= F.least(shows("n"), shows("m"))))
+        keys, other = ["h"], [F.col("n").alias("m"), F.col("s").alias("b"), F.col("p").alias("q"), F.col("k").alias("l"), F.col("c").alias("d")]
+        leader = open_.select("h", *other)
+        if turn < LEADER_ROUNDS:  # one leader for sets of about one size, the same in most lists of a group of copies
+            keys = ["h", "about"]
+            open_ = open_.withColumn("about", F.floor(F.log("n") / np.log(1.25) + turn / LEADER_ROUNDS))
+            leader = open_.groupBy(keys).agg(F.max(F.struct(F.round(F.col("k") / F.col("n") * 20), F.xxhash64("s", F.lit(turn)), *other)).alias("o")).select(*keys, "o.*")
+        pairs = (open_.join(leader, keys).filter(F.col("c") != F.col("d") if turn < LEADER_ROUNDS else F.col("c") < F.col("d"))
+                 .filter(can_match).groupBy(F.col("s").alias("a"), "b", "n", "m")
+                 .agg(F.count("*").alias("count"), F.max("p").alias("p"), F.max("q").alias("q"))
+                 .filter(can_still_match))
         if turn < LEADER_ROUNDS:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
         found = write_through(verified(pairs), "ngram-links")
