@@ -90,22 +90,28 @@ def sales_order_submit_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notification_outbox(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
-    """Outbox messages of one run: weekly invoice statements and today's birthday and anniversary greetings."""
+    """Outbox messages of one run: weekly invoice statements and today's birthday and anniversary greetings.
+
+    Subjects name the statement's week and the greeting's year: a rerun repeats
+    a stored message, and the next week's or year's run sends a new one.
+    """
     t = Tables(spark, folder)
+    day = F.lit(as_of).cast("date")
+    year = F.date_format(day, " (yyyy)")
     statements = sales.open_invoice_statements(t.sales_invoice).where(F.col("recipients") != "")
     msgs = sinks.outbox_messages(
         statements, "invoice_statement", as_of,
         recipients=F.split("recipients", ","),
         subject=F.concat(F.lit("Statement of open invoices: "), F.col("customer"), F.lit(" ("), F.col("currency"),
-                         F.lit(")")),
+                         F.lit("), week of "), F.date_format(F.date_trunc("week", day), "dd-MM-yyyy")),
         body=F.concat(F.lit("Invoices: "), F.col("invoices"), F.lit("\nTotal outstanding: "),
-                      F.format_number(F.col("total_outstanding").cast("double"), 2)),
+                      F.format_number("total_outstanding", 2)),
     )
     greetings = workforce.employee_birthdays(t.employee, as_of).where(is_set("company_email"))
     msgs = msgs.unionByName(sinks.outbox_messages(
         greetings, "birthday_greeting", as_of,
         recipients=F.array("company_email"),
-        subject=F.concat(F.lit("Happy birthday, "), F.trim("employee_name")),
+        subject=F.concat(F.lit("Happy birthday, "), F.trim("employee_name"), year),
         body=F.concat(F.lit("Best wishes from all of us, "), F.trim("employee_name"), F.lit(".")),
     ))
     emails = t.employee.select(F.col("name").alias("employee"), "company_email")
@@ -113,7 +119,7 @@ def notification_outbox(spark: SparkSession, folder: str, as_of=D.AS_OF) -> Data
     msgs = msgs.unionByName(sinks.outbox_messages(
         anniversaries, "anniversary_greeting", as_of,
         recipients=F.array("company_email"),
-        subject=F.concat(F.lit("Happy work anniversary, "), F.trim("employee_name")),
+        subject=F.concat(F.lit("Happy work anniversary, "), F.trim("employee_name"), year),
         body=F.format_string("Congratulations on %d years with us.", F.col("years")),
     ))
     return msgs

@@ -34,26 +34,36 @@ def _seed(spark: SparkSession, path: str, rows: DataFrame) -> None:
         sinks.write_next_version(spark, path, rows)
 
 
-def _set_column(column: str, value) -> callable:
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.withColumn(column, F.lit(value).cast(old.schema[column].dataType))
-    return combine
+def _sweep(spark: SparkSession, path: str, source: DataFrame, selected: DataFrame, column: str, value) -> int:
+    """Bring the versioned table at ``path`` up to its source, then set ``column`` on the selected names.
+
+    Source rows that are new, or modified after the stored row, replace it;
+    all others keep what earlier sweeps set. Returns the version written.
+    """
+    rows, stored = source, sinks.read_snapshot(spark, path)
+    if stored is not None:
+        known = stored.select("name", F.col("modified").alias("_stored"))
+        newer = source.join(known, "name", "left").where(F.col("_stored").isNull() | (F.col("modified") > F.col("_stored")))
+        newer = newer.select(*stored.columns)
+        rows = stored.join(newer.select("name"), "name", "left_anti").unionByName(newer)
+    swept = rows.join(selected.select("name", F.lit(True).alias("_swept")).distinct(), "name", "left").withColumn(
+        column, F.when(F.col("_swept"), F.lit(value).cast(source.schema[column].dataType)).otherwise(F.col(column)))
+    return sinks.write_next_version(spark, path, swept.select(*source.columns))
 
 
 def apply_dormant_customer_sweep(spark: SparkSession, folder: str, customer_path: str, as_of=D.AS_OF) -> int:
     """Set ``disabled = 1`` on dormant customers in the versioned customer table; returns the version."""
     t = Tables(spark, folder)
-    _seed(spark, customer_path, t.erp_customer)
     selected = crm.dormant_customers(t.erp_customer, t.sales_order, as_of).select(F.col("customer").alias("name"))
-    return sinks.merge_snapshot(spark, customer_path, selected, ["name"], combine=_set_column("disabled", 1))
+    return _sweep(spark, customer_path, t.erp_customer, selected, "disabled", 1)
 
 
 def apply_overdue_ticket_sweep(spark: SparkSession, folder: str, ticket_status_path: str, as_of=D.AS_OF) -> int:
-    """Write status Overdue for the swept tickets into the versioned ticket status table ``(name, desk, status)``."""
+    """Write status Overdue for the swept tickets into the versioned table ``(name, desk, status, modified)``."""
     t = Tables(spark, folder)
-    _seed(spark, ticket_status_path, helpdesk.distinct_tickets(t.ticket.select("name", "desk", "status")))
+    source = helpdesk.distinct_tickets(t.ticket.select("name", "desk", "status", "modified"))
     selected = helpdesk.overdue_tickets(t.ticket, as_of).select(F.col("ticket").alias("name"))
-    return sinks.merge_snapshot(spark, ticket_status_path, selected, ["name"], combine=_set_column("status", "Overdue"))
+    return _sweep(spark, ticket_status_path, source, selected, "status", "Overdue")
 
 
 # The rules grant without checking each other's allocations (monthly and yearly
@@ -114,7 +124,10 @@ def rebuild_permission_table(spark: SparkSession, folder: str, permission_path:
     changed = access.changed_role_users(t.app_user).select(F.col("name").alias("user"))
     rebuilt = access.rebuild_user_permissions(t.app_user, t.role_grant, t.employee, hr_roles)
     merged = current.join(changed, "user", "left_anti").unionByName(rebuilt.select(*current.columns))
-    access.users_lacking_employee(t.app_user, t.role_grant, t.employee).write.mode("append").parquet(violations_path)
+    violations = access.users_lacking_employee(t.app_user, t.role_grant, t.employee)
+    if sinks.path_exists(spark, violations_path):
+        violations = violations.exceptAll(spark.read.schema(violations.schema).parquet(violations_path))
+    violations.write.mode("append").parquet(violations_path)
     return sinks.write_next_version(spark, permission_path, merged)
 
 

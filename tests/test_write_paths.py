@@ -79,7 +79,7 @@ def test_sweeps_update_versioned_tables(spark, sf001):
 
     root = _scratch()
     customers = os.path.join(root, "customers")
-    assert writes.apply_dormant_customer_sweep(spark, sf001, customers, as_of="2024-05-14") == 2
+    assert writes.apply_dormant_customer_sweep(spark, sf001, customers, as_of="2024-05-14") == 1
     stored = sinks.read_snapshot(spark, customers)
     source = spark.read.parquet(f"{sf001}/erp_customer.parquet")
     swept = {r[0] for r in crm.dormant_customers(source, spark.read.parquet(f"{sf001}/sales_order.parquet"),
@@ -232,3 +232,29 @@ def test_snapshot_versions_newest_first(spark):
     assert sinks.latest_version(spark, path) == 3
     assert sinks.merge_snapshot(spark, path, spark.createDataFrame([("c", 7)], "k string, n int"), ["k"]) == 4
     assert sorted(tuple(r) for r in sinks.read_snapshot(spark, path).collect()) == [("a", 5), ("b", 2), ("c", 7)]
+
+
+def test_recurring_messages_recur(spark, sf001):
+    from ledgerline.plans import batches
+
+    outbox = os.path.join(_scratch(), "outbox")
+    stored = []
+    for day in ("2024-05-14", "2024-05-15", "2024-05-21", "2025-05-14"):
+        batches.send_notifications(spark, sf001, outbox, as_of=day)
+        rows = spark.read.parquet(outbox)
+        stored.append((rows.where("kind = 'invoice_statement'").count(), rows.where("kind = 'birthday_greeting'").count()))
+    due = batches.notification_outbox(spark, sf001, "2024-05-21").where("kind = 'invoice_statement'").count()
+    born = batches.notification_outbox(spark, sf001, "2024-05-14").where("kind = 'birthday_greeting'").count()
+    assert [n for n, _ in stored] == [due, due, 2 * due, 3 * due] and due
+    assert stored[3][1] >= stored[2][1] + born
+
+
+def test_sweeps_cover_rows_added_later(spark, tmp_path):
+    from ledgerline.plans import writes
+
+    source = spark.createDataFrame([("A", 0, 1), ("B", 0, 1)], "name string, disabled int, modified int")
+    path = str(tmp_path / "customers")
+    writes._sweep(spark, path, source, source.where("name = 'A'"), "disabled", 1)
+    later = spark.createDataFrame([("A", 0, 1), ("B", 0, 2), ("C", 0, 2), ("D", 1, 2)], "name string, disabled int, modified int")
+    writes._sweep(spark, path, later, later.where("name = 'C'"), "disabled", 1)
+    assert {tuple(r) for r in sinks.read_snapshot(spark, path).collect()} == {("A", 1, 1), ("B", 0, 2), ("C", 1, 2), ("D", 1, 2)}
