@@ -38,8 +38,8 @@ HANDOVER_COLUMNS = [
 def _follow_to_end(pointers: DataFrame) -> DataFrame:
     """Move every pointer to the end of its chain by pointer doubling.
 
-    ``pointers``: ``(kind, holder, at_seq) -> (to_holder, to_seq)``, at most
-    one per key. Each round replaces a pointer by its target's pointer when
+    ``pointers``: ``(kind, holder, at_seq) -> (to_holder, to_seq, label)``, at
+    most one per key; the last label set on the way stays. Each round replaces a pointer by its target's pointer when
     the target has one, so after ``r`` rounds a pointer has jumped up to
     ``2^r`` steps: a chain of ``n`` steps ends in about ``log2(n) + 1``
     rounds, each one equi-join of the pointer table with itself. Targets
@@ -51,11 +51,13 @@ def _follow_to_end(pointers: DataFrame) -> DataFrame:
         step = current.select(
             "kind", F.col("holder").alias("to_holder"), F.col("at_seq").alias("to_seq"),
             F.col("to_holder").alias("_next_holder"), F.col("to_seq").alias("_next_seq"),
+            F.col("label").alias("_next_label"),
         )
         jumped = materialize(current.join(step, ["kind", "to_holder", "to_seq"], "left").select(
             "kind", "holder", "at_seq",
             F.coalesce("_next_holder", "to_holder").alias("to_holder"),
             F.coalesce("_next_seq", "to_seq").alias("to_seq"),
+            F.coalesce("_next_label", "label").alias("label"),
             F.col("_next_seq").isNotNull().alias("_moved"),
         ))
         if not jumped.where(F.col("_moved")).take(1):
@@ -71,7 +73,8 @@ def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
     ``seq`` order; each move takes everything ``from_holder`` has at that
     moment. Returns ``(kind, origin, final_holder, decided_by)`` for every
     holder that moves anything, ``decided_by`` being the ``seq`` of the
-    last move on the way.
+    last move on the way. If moves have a ``label``, the last one set on the
+    way is returned too.
 
     Every arrival at a holder (and the start, at seq -1) is paired with that
     holder's first departure after it by one window per holder, in seq
@@ -84,9 +87,11 @@ def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
     runs Spark jobs before it returns.
     """
     kind = F.col("kind") if "kind" in moves.columns else F.lit("")
+    labelled = "label" in moves.columns
+    label = (F.col("label") if labelled else F.lit(None)).cast("string").alias("label")
     moves = materialize(
         moves.where(F.col("from_holder").isNotNull() & F.col("to_holder").isNotNull())
-        .select(kind.cast("string").alias("kind"), "from_holder", "to_holder", F.col("seq").cast("bigint").alias("seq"))
+        .select(kind.cast("string").alias("kind"), "from_holder", "to_holder", F.col("seq").cast("bigint").alias("seq"), label)
         .dropDuplicates(["kind", "from_holder", "to_holder", "seq"])
     )
     starts = moves.select("kind", F.col("from_holder").alias("holder")).distinct().withColumn(
@@ -94,12 +99,12 @@ def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
     arrivals = moves.select("kind", F.col("to_holder").alias("holder"), F.col("seq").alias("at_seq"))
     tokens = starts.unionByName(arrivals).distinct().select(
         "kind", "holder", F.col("at_seq").alias("pos"), F.lit(1).alias("is_token"), "at_seq",
-        F.lit(None).cast("struct<to_seq:bigint,to_holder:string>").alias("departure"),
+        F.lit(None).cast("struct<to_seq:bigint,to_holder:string,label:string>").alias("departure"),
     )
     departures = moves.select(
         "kind", F.col("from_holder").alias("holder"), F.col("seq").alias("pos"), F.lit(0).alias("is_token"),
         F.lit(None).cast("bigint").alias("at_seq"),
-        F.struct(F.col("seq").alias("to_seq"), F.col("to_holder")).alias("departure"),
+        F.struct(F.col("seq").alias("to_seq"), F.col("to_holder"), F.col("label")).alias("departure"),
     )
     # Departures sort before tokens of the same seq, so a token only sees later ones.
     after = Window.partitionBy("kind", "holder").orderBy("pos", "is_token").rowsBetween(1, Window.unboundedFollowing)
@@ -108,12 +113,12 @@ def resolve_chains(spark: SparkSession, moves: DataFrame) -> DataFrame:
         .withColumn("next", F.first("departure", ignorenulls=True).over(after))
         .where((F.col("is_token") == 1) & F.col("next").isNotNull())
         .select("kind", "holder", "at_seq", F.col("next.to_holder").alias("to_holder"),
-                F.col("next.to_seq").alias("to_seq"))
+                F.col("next.to_seq").alias("to_seq"), F.col("next.label").alias("label"))
     )
     ends = _follow_to_end(hops)
     return materialize(starts.join(ends, ["kind", "holder", "at_seq"]).select(
         "kind", F.col("holder").alias("origin"), F.col("to_holder").alias("final_holder"),
-        F.col("to_seq").alias("decided_by"),
+        F.col("to_seq").alias("decided_by"), *(["label"] if labelled else []),
     ))
 
 
@@ -142,7 +147,7 @@ def _names(users: DataFrame) -> DataFrame:
 def _apply_moves(spark: SparkSession, user_moves: DataFrame, person_moves: DataFrame, leads: DataFrame,
                  opportunities: DataFrame, users: DataFrame, permissions: DataFrame | None) -> DataFrame:
     chains = resolve_chains(spark, user_moves.withColumn("kind", F.lit("user"))
-                            .unionByName(person_moves.withColumn("kind", F.lit("person"))))
+                            .unionByName(person_moves.withColumn("kind", F.lit("person")), allowMissingColumns=True))
     by_user = chains.where(F.col("kind") == "user").drop("kind").join(_names(users), "final_holder", "left")
     by_person = chains.where(F.col("kind") == "person").drop("kind")
     final_name = F.coalesce(F.col("_final_name"), F.col("final_holder"))
@@ -166,8 +171,12 @@ def _apply_moves(spark: SparkSession, user_moves: DataFrame, person_moves: DataF
             moved,
             moved.select("table_name", "name", F.lit("apply_for_all_roles").alias("column_name"),
                          F.lit(None).cast("string").alias("old_value"), F.lit("0").alias("new_value"), "decided_by"),
-            _cell_changes(perm.where(F.col("allow") == "Sales Person"), "user_permission", "permission", "for_value",
-                          by_person),
+            # only the moved user's own permissions, whatever sales person they named
+            perm.where(F.col("allow") == "Sales Person").join(by_user, F.col("user") == F.col("origin"))
+            .where(F.col("label").isNotNull()).select(
+                F.lit("user_permission").alias("table_name"), F.col("permission").alias("name"),
+                F.lit("for_value").alias("column_name"), F.col("for_value").alias("old_value"),
+                F.col("label").alias("new_value"), "decided_by"),
         ]
     out = parts[0]
     for p in parts[1:]:
@@ -188,8 +197,9 @@ def ownership_handover(spark: SparkSession, handovers: DataFrame, leads: DataFra
     profile; the latest handover to a successor decides it.
     """
     sub = materialize(_submitted(handovers).where(F.col("docstatus") == 1))
-    user_moves = sub.select(F.col("existing_user_id").alias("from_holder"), F.col("new_user_id").alias("to_holder"), "seq")
     both = is_set("existing_sales_person") & is_set("new_sales_person")
+    user_moves = sub.select(F.col("existing_user_id").alias("from_holder"), F.col("new_user_id").alias("to_holder"), "seq",
+                            F.when(both, F.col("new_sales_person")).alias("label"))
     person_moves = sub.where(both).select(
         F.col("existing_sales_person").alias("from_holder"), F.col("new_sales_person").alias("to_holder"), "seq"
     )
@@ -215,9 +225,10 @@ def ownership_handover_reversal(spark: SparkSession, handovers: DataFrame, leads
     by the successor's sales person. The role profile stays.
     """
     cancelled = materialize(_submitted(handovers).where(F.col("docstatus") == 2))
-    user_moves = cancelled.select(F.col("new_user_id").alias("from_holder"),
-                                  F.col("existing_user_id").alias("to_holder"), "seq")
     both = is_set("existing_sales_person") & is_set("new_sales_person")
+    user_moves = cancelled.select(F.col("new_user_id").alias("from_holder"),
+                                  F.col("existing_user_id").alias("to_holder"), "seq",
+                                  F.when(both, F.col("existing_sales_person")).alias("label"))
     person_moves = cancelled.where(both).select(
         F.col("new_sales_person").alias("from_holder"), F.col("existing_sales_person").alias("to_holder"), "seq"
     )

@@ -68,7 +68,8 @@ def _frames(spark):
     users = spark.createDataFrame([
         ("a@x", "Ann", None), ("b@x", "Bob", "Old"), ("c@x", "Cy", None), ("d@x", "Dee", None), ("e@x", "Eve", None),
     ], "name string, full_name string, role_profile_name string")
-    perms = spark.createDataFrame([("a@x", "Sales Person", "SP Ann"), ("d@x", "Company", "X")],
+    perms = spark.createDataFrame([("a@x", "Sales Person", "SP Other"), ("d@x", "Company", "X"), ("e@x", "Sales Person", "Q"),
+                                   ("m@x", "Sales Person", "SP Ann"), ("m@x", "Sales Person", "SP Eve")],
                                   "user string, allow string, for_value string")
     return handovers, leads, opportunities, users, perms
 
@@ -95,7 +96,7 @@ def test_handover_moves_chained_work(spark):
     assert ("app_user", "e@x", "role_profile_name") not in cells
     moved = {k: v for k, v in cells.items() if k[0] == "user_permission"}
     assert sorted(v for k, v in moved.items() if k[2] == "user") == [("a@x", "c@x")]
-    assert sorted(v for k, v in moved.items() if k[2] == "for_value") == [("SP Ann", "SP Bob")]
+    assert sorted(v for k, v in moved.items() if k[2] == "for_value") == [("SP Other", "SP Bob")]  # not the manager m@x's
     assert sorted(v for k, v in moved.items() if k[2] == "apply_for_all_roles") == [(None, "0")]
 
 
@@ -103,7 +104,9 @@ def test_reversal_moves_everything_back(spark):
     handovers, leads, opportunities, users, perms = _frames(spark)
     cells = _cells(ho.ownership_handover_reversal(spark, handovers, leads, opportunities, users, perms))
     # Only HO-3 is cancelled: all that Eve holds goes to Dee, whoever held it first.
-    assert cells == {
+    moved = {k[2]: v for k, v in cells.items() if k[0] == "user_permission"}
+    assert moved == {"user": ("e@x", "d@x"), "apply_for_all_roles": (None, "0"), "for_value": ("Q", "SP Dee")}
+    assert {k: v for k, v in cells.items() if k[0] != "user_permission"} == {
         ("opportunity", "O3", "contact_by"): ("e@x", "d@x"),
         ("opportunity", "O3", "contact_by_name"): (None, "Dee"),
     }
