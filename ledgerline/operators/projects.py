@@ -34,15 +34,14 @@ def grid_lines(states: DataFrame) -> DataFrame:
 def task_progress(doc_change: DataFrame) -> DataFrame:
     """Progress 100 for done grid lines (Closed or Completed), 0 for Open; others keep theirs.
 
-    When a task sits in several current grids, the latest saved project wins.
+    When a task sits in several current grids, the latest saved project wins,
+    whatever status it gives the task.
     """
-    lines = grid_lines(project_states(doc_change)).where(
-        F.col("ln.task_id").isNotNull() & F.col("ln.status").isin("Open", *DONE_STATUSES)
-    )
+    lines = grid_lines(project_states(doc_change)).where(F.col("ln.task_id").isNotNull())
     won = lines.groupBy(F.col("ln.task_id").alias("task_id")).agg(
         F.max(F.struct("state_seq", F.col("ln.idx").alias("idx"), "project", F.col("ln.status").alias("status"))).alias("w")
     )
-    return won.select(
+    return won.where(F.col("w.status").isin("Open", *DONE_STATUSES)).select(
         "task_id", F.col("w.project").alias("project"),
         F.when(F.col("w.status") == "Open", 0).otherwise(100).alias("progress"),
     )
@@ -142,8 +141,9 @@ def sync_project_tasks(doc_change: DataFrame) -> DataFrame:
 
     A line without ``task_id`` inserts a task. A line with one updates the
     task only when title, status, a date or the description differs from the
-    same task's line in the project's previous event (null-safe), or when the
-    project has no earlier event. A change of assignee alone is no update.
+    same task's line in the project's previous event (null-safe), or when that
+    event has no tasks or does not exist. A task that is new to a grid which had
+    others is left alone, and so is a change of assignee alone.
     Nothing is deleted.
     """
     ev = drop_copies(doc_change.where(F.col("table_name") == "project"), ["seq"]).select(
@@ -155,7 +155,7 @@ def sync_project_tasks(doc_change: DataFrame) -> DataFrame:
     prev = ranked.where(F.col("_r") == 2).select("project", F.explode("lines").alias("old")).where(
         F.col("old.task_id").isNotNull()
     ).select("project", F.col("old.task_id").alias("task_id"), "old")
-    has_prev = ranked.where(F.col("_r") == 2).select("project", F.lit(True).alias("_had"))
+    has_prev = prev.select("project", F.lit(True).alias("_had")).distinct()
     joined = cur.withColumn("task_id", F.col("ln.task_id")).join(prev, ["project", "task_id"], "left").join(
         has_prev, "project", "left"
     )
@@ -164,14 +164,14 @@ def sync_project_tasks(doc_change: DataFrame) -> DataFrame:
         differs = differs | ~F.col(f"ln.{c}").eqNullSafe(F.col(f"old.{c}"))
     action = (
         F.when(F.col("task_id").isNull(), "insert")
-        .when(F.col("_had").isNull() | F.col("old").isNull() | differs, "update")
+        .when(F.col("_had").isNull() | (F.col("old").isNotNull() & differs), "update")
     )
     return joined.select(
         "project", F.col("ln.idx").alias("line_idx"), "task_id", action.alias("action"),
         F.col("ln.title").alias("title"), F.col("ln.status").alias("status"),
         F.col("ln.start_date").alias("start_date"), F.col("ln.end_date").alias("end_date"),
         F.col("ln.description").alias("description"),
-        F.coalesce(F.col("ln.assigned_to"), F.col("old.assigned_to")).alias("assigned_to"),
+        F.when(is_set("ln.assigned_to"), F.col("ln.assigned_to")).otherwise(F.col("old.assigned_to")).alias("assigned_to"),
     ).where(F.col("action").isNotNull())
 
 
@@ -180,7 +180,8 @@ def project_defaults(doc_change: DataFrame, sales_orders: DataFrame) -> DataFram
 
     The project's sales order is its customer's latest submitted order
     (``party`` is the customer); the template for a type is the one most
-    recently used by a project of that type.
+    recently used by a project of that type. A type that is filled in brings its
+    own template, even where the project had one.
     """
     states = project_states(doc_change)
     needs = ~is_set("kind") | (F.col("kind") == "External")
@@ -197,7 +198,8 @@ def project_defaults(doc_change: DataFrame, sales_orders: DataFrame) -> DataFram
     return filled.join(templates, "project_type", "left").select(
         F.col("name").alias("project"), F.col("kind").alias("old_project_type"), "project_type",
         F.col("o.sales_order").alias("sales_order"),
-        F.coalesce(F.col("link_name"), F.col("template")).alias("project_template"),
+        F.when(needs & ~F.col("project_type").eqNullSafe(F.col("kind")), F.col("template"))
+        .otherwise(F.coalesce(F.col("link_name"), F.col("template"))).alias("project_template"),
         needs.alias("type_filled"),
     )
 

@@ -30,19 +30,19 @@ def test_sync_project_tasks_matches_python(spark, name):
     want = set()
     for project, evs in _project_events(spark, folder).items():
         cur, prev = evs[-1], (evs[-2] if len(evs) > 1 else None)
-        old = {ln["task_id"]: ln for ln in (prev["lines"] or [])} if prev is not None else {}
+        old = {ln["task_id"]: ln for ln in (prev["lines"] or []) if ln["task_id"] is not None} if prev is not None else {}
         for ln in cur["lines"] or []:
             if ln["task_id"] is None:
                 action = "insert"
             else:
                 o = old.get(ln["task_id"])
                 fields = ("title", "status", "start_date", "end_date", "description")
-                if prev is None or o is None or any(ln[f] != o[f] for f in fields):
+                if not old or (o is not None and any(ln[f] != o[f] for f in fields)):
                     action = "update"
                 else:
                     continue
             assignee = ln["assigned_to"]
-            if assignee is None and ln["task_id"] is not None and old.get(ln["task_id"]) is not None:
+            if not assignee and ln["task_id"] is not None and old.get(ln["task_id"]) is not None:
                 assignee = old[ln["task_id"]]["assigned_to"]
             want.add((project, ln["idx"], ln["task_id"], action, assignee))
     got = JOBS["sync_project_tasks"](spark, folder).select(
@@ -114,3 +114,23 @@ def test_daily_work_items_match_python(spark, name):
     got = JOBS["daily_work_items"](spark, folder).select("user", "feed", "item").collect()
     assert len(got) == len(want)
     assert {tuple(r) for r in got} == want
+
+
+def _project(seq, name, kind, template, lines, party="C1"):
+    line = lambda task, status: (1, None, None, None, None, None, "t", status, None, None, task, None, None)
+    return (seq, "project", name, kind, party, template, None, None, 0, "Open", [line(*x) for x in lines])
+
+
+def test_progress_and_template_follow_the_deciding_project(spark):
+    from ledgerline.operators import projects
+    from tests.test_meetings_templates import CHANGE_SCHEMA
+
+    log = spark.createDataFrame([
+        _project(1, "P1", "Cloud", "T-cloud", [("K1", "Closed"), ("K2", "Open")]),
+        _project(2, "P2", "External", "T-old", [("K1", "Working")]),
+    ], CHANGE_SCHEMA)
+    assert [tuple(r) for r in projects.task_progress(log).collect()] == [("K2", "P1", 0)]
+    orders = spark.createDataFrame([("SO-1", "C1", 1, "2024-01-01", "Cloud")],
+                                   "name string, customer string, docstatus int, transaction_date string, project_type string")
+    got = {r.project: (r.project_type, r.project_template) for r in projects.project_defaults(log, orders).collect()}
+    assert got == {"P1": ("Cloud", "T-cloud"), "P2": ("Cloud", "T-cloud")}
