@@ -62,22 +62,19 @@ def meeting_invitations(meetings: DataFrame, agenda: DataFrame, company: DataFra
     text = planned.join(_ordered_text(agenda, numbered, "agenda").withColumnRenamed("parent", "name"), "name", "left")
     text = text.select(
         F.col("name").alias("parent"),
-        F.concat(F.lit("Invitation: '"), F.col("title"), F.lit("' on date: "),
-                 F.date_format("date", "dd-MM-yyyy")).alias("subject"),
+        F.concat(F.date_format("date", "d MMM yyyy"), F.lit(", "), _hhmm("from_time"), F.lit(": "),
+                 F.col("title")).alias("subject"),
         F.concat_ws(
             "\n",
-            F.lit("We request you to confirm the invitation of the meeting as described below:"),
-            F.concat(F.lit("Planned Date: "), F.coalesce(F.date_format("planned_date", "dd-MM-yyyy"), F.lit("-"))),
-            F.concat(F.lit("Meeting Date: "), F.date_format("date", "dd-MM-yyyy")),
-            F.concat(F.lit("From: "), _hhmm("from_time")),
-            F.concat(F.lit("To: "), _hhmm("to_time")),
-            F.lit("Agenda as below:"),
-            F.coalesce("agenda", F.lit("")),
+            F.concat(F.lit("you are invited to "), F.col("title"), F.lit(", "), F.date_format("date", "EEEE d MMMM yyyy"),
+                     F.lit(", "), _hhmm("from_time"), F.lit("-"), _hhmm("to_time"), F.lit(".")),
+            F.concat(F.lit("It was first planned for "), F.date_format("planned_date", "d MMMM yyyy"), F.lit(".")),
+            F.concat(F.lit("Topics:\n"), F.col("agenda")),
         ).alias("_text"),
     )
     return _attendees(company, customer).join(text, "parent").select(
         F.col("parent").alias("meeting"), "recipient", "attendee_name", "attendee_kind", "subject",
-        F.concat(F.lit("Dear "), F.col("attendee_name"), F.lit("\n"), F.col("_text")).alias("body"),
+        F.concat(F.lit("Hello "), F.col("attendee_name"), F.lit(",\n"), F.col("_text")).alias("body"),
         F.lit("Invitation Sent").alias("new_status"),
     )
 
@@ -95,18 +92,18 @@ def meeting_minutes(meetings: DataFrame, company: DataFrame, customer: DataFrame
     text = due.join(_ordered_text(actions, row, "action_rows").withColumnRenamed("parent", "name"), "name", "left")
     text = text.select(
         F.col("name").alias("parent"), "title",
-        F.concat(F.col("title"), F.lit(" - Minutes: "), F.date_format("date", "dd-MM-yyyy")).alias("subject"),
-        F.date_format("date", "EEEE dd-MMM-yyyy").alias("_day"), "minutes", "action_rows",
+        F.concat(F.lit("What was decided: "), F.col("title"), F.lit(", "), F.date_format("date", "d MMM yyyy")).alias("subject"),
+        F.date_format("date", "d MMMM yyyy").alias("_day"), "minutes", "action_rows",
     )
     actions_block = F.when(
         F.col("action_rows").isNotNull(),
-        F.concat(F.lit("\nActionable | Responsibility | Expected Completion Date\n"), F.col("action_rows")),
+        F.concat(F.lit("\n\nNext steps (what | who | by when)\n"), F.col("action_rows")),
     ).otherwise(F.lit(""))
     return _attendees(company, customer).join(text, "parent").select(
         F.col("parent").alias("meeting"), "recipient", "attendee_name", "attendee_kind", "subject",
         F.concat(
-            F.lit("Dear "), F.col("attendee_name"), F.lit(",\nThank you for sparing time for "), F.col("title"),
-            F.lit(" on "), F.col("_day"), F.lit(".\nPlease have minutes of meeting as below:\n"), F.col("minutes"),
+            F.lit("Hello "), F.col("attendee_name"), F.lit(",\nthese are the notes of "), F.col("title"),
+            F.lit(", held on "), F.col("_day"), F.lit(":\n\n"), F.col("minutes"),
             actions_block,
         ).alias("body"),
         F.lit("Completed").alias("new_status"),

@@ -40,10 +40,10 @@ def test_invitations_one_per_addressed_attendee(spark):
     assert sorted((r["meeting"], r["recipient"], r["attendee_kind"]) for r in rows) == [
         ("M1", "ann@x.test", "internal"), ("M1", "bo@y.test", "external")]
     bo = next(r for r in rows if r["recipient"] == "bo@y.test")
-    assert bo["subject"] == "Invitation: 'Review' on date: 06-05-2024"
-    assert bo["body"].startswith("Dear Bo Chen\n")
-    assert "From: 09:30\nTo: 10:15" in bo["body"]
-    assert bo["body"].endswith("Agenda as below:\n1. Scope\n2. Budget")
+    assert bo["subject"] == "6 May 2024, 09:30: Review"
+    assert bo["body"].startswith("Hello Bo Chen,\n")
+    assert "Monday 6 May 2024, 09:30-10:15" in bo["body"]
+    assert bo["body"].endswith("Topics:\n1. Scope\n2. Budget")
     assert bo["new_status"] == "Invitation Sent"
 
 
@@ -53,9 +53,9 @@ def test_minutes_carry_ordered_actions(spark):
     assert sorted((r["meeting"], r["recipient"]) for r in rows) == [("M2", "ann@x.test"), ("M2", "bo@y.test")]
     contact = next(r for r in rows if r["recipient"] == "bo@y.test")
     assert contact["attendee_name"] == "C1"
-    assert contact["subject"] == "Wrap-up - Minutes: 07-05-2024"
-    assert "on Tuesday 07-May-2024." in contact["body"]
-    assert contact["body"].endswith("All agreed.\nActionable | Responsibility | Expected Completion Date\n"
+    assert contact["subject"] == "What was decided: Wrap-up, 7 May 2024"
+    assert "held on 7 May 2024" in contact["body"]
+    assert contact["body"].endswith("All agreed.\n\nNext steps (what | who | by when)\n"
                                     "Book room | ann@x.test | 20-05-2024\nSend report | - | -")
 
 
