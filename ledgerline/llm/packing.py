@@ -30,6 +30,8 @@ CAPACITY = 4096
 END_OF_DOCUMENT = 2
 #: Rests shorter than this share of the capacity are not cut again.
 SHORTEST_CUT = 1 / 16
+#: Words given to the tokenizer at once.
+ENCODED_WORDS = 10_000
 #: Ids of unfinished bins that one task packs again.
 REPACK_IDS = 2_000_000
 #: Sequence numbers: a task's number stands above these bits, repacked ones from the top bit on.
@@ -52,8 +54,13 @@ class WordTokenizer:
         self.word_ids = WordIds(self.encode_words)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        return np.array([i for of in ids for i in of], np.int32), np.array([len(of) for of in ids], np.int64)
+        ids, length = [], []
+        for first in range(0, len(words), ENCODED_WORDS):
+            run = [w.decode() for w in words[first:first + ENCODED_WORDS]]
+            own = [e.ids for e in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+            ids.append(np.array([i for of in own for i in of], np.int32))
+            length.append(np.array([len(of) for of in own], np.int64))
+        return np.concatenate(ids), np.concatenate(length)
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text. The tokenizer ignores case and white space, so words are lower-cased and split first."""
