@@ -23,15 +23,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.llm.text_arrays import text_slices
-from ledgerline.llm.word_ids import WordIds
+from ledgerline.llm.word_ids import WordIds, ranges
 from ledgerline.session import write_through
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 2
 #: Rests shorter than this share of the capacity are not cut again.
 SHORTEST_CUT = 1 / 16
+#: Words whose ids a worker remembers, about 200 bytes each.
+TOKENIZED_WORDS = 1_200_000
 #: Words given to the tokenizer at once.
-ENCODED_WORDS = 10_000
+ENCODED_WORDS = 5_000
 #: Ids of unfinished bins that one task packs again.
 REPACK_IDS = 2_000_000
 #: Sequence numbers: a task's number stands above these bits, repacked ones from the top bit on.
@@ -51,16 +53,37 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.word_ids = WordIds(self.encode_words)
+        vocabulary = self.tokenizer.get_vocab()
+        self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.word_ids = WordIds(self.encode_words, TOKENIZED_WORDS)
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, length = [], []
-        for first in range(0, len(words), ENCODED_WORDS):
-            run = [w.decode() for w in words[first:first + ENCODED_WORDS]]
-            own = [e.ids for e in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
-            ids.append(np.array([i for of in own for i in of], np.int32))
-            length.append(np.array([len(of) for of in own], np.int64))
-        return np.concatenate(ids), np.concatenate(length)
+        """Ids of distinct words. A comma or full stop behind letters is a token of its own."""
+        first, second = [], []
+        for word in map(bytes.decode, words):
+            ended = word[-1] in ",." and word[:-1].isalpha()
+            first.append(word[:-1] if ended else word)
+            second.append(word[-1] if ended else "")
+        items = list(dict.fromkeys([*first, ",", "."]))
+        letters = [x for x in items if x.isalpha()]
+        other = [x for x in items if not x.isalpha()]
+        runs = [self.encode_run(of[i:i + ENCODED_WORDS], of is letters) for of in (letters, other) for i in range(0, len(of), ENCODED_WORDS)]
+        ids, length = (np.concatenate(x) for x in zip(*runs))
+        start, place = np.cumsum(length) - length, dict(zip([*letters, *other], range(len(items)))) | {"": -1}
+        at = np.array([[place[x], place[y]] for x, y in zip(first, second)], np.int64)
+        size = np.where(at >= 0, length[at], 0)
+        return ids[ranges(start[at].ravel(), size.ravel())], size.sum(1)
+
+    def encode_run(self, words: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words; those of letters alone go as one text, as each ends with a word-end token."""
+        if letters:
+            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.int32)
+            ends = np.flatnonzero(self.word_end[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        own = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for of in own for i in of], np.int32), np.array([len(of) for of in own], np.int64)
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text. The tokenizer ignores case and white space, so words are lower-cased and split first."""
