@@ -12,6 +12,7 @@ from . import sales_jobs as sj
 from . import document_jobs as dj
 from . import people_jobs as pj
 from . import project_jobs as prj
+from . import staff_jobs as sfj
 from . import stream_jobs as stj
 from . import batches as bt
 
@@ -55,6 +56,9 @@ JOBS = {
     "employee_birthdays": pj.employee_birthdays,
     "work_anniversaries": pj.work_anniversaries,
     "review_todos": pj.review_todos,
+    "due_todos": sfj.due_todos,
+    "asset_handover_drafts": sfj.asset_handover_drafts,
+    "ticket_raisers": sfj.ticket_raisers,
     "probation_leave": pj.probation_leave,
     "first_year_leave": pj.first_year_leave,
     "monthly_leave": pj.monthly_leave,
@@ -127,6 +131,9 @@ REFERENCE_SQL = {
     "employee_birthdays": pj.EMPLOYEE_BIRTHDAYS_SQL,
     "work_anniversaries": pj.WORK_ANNIVERSARIES_SQL,
     "review_todos": pj.REVIEW_TODOS_SQL,
+    "due_todos": sfj.DUE_TODOS_SQL,
+    "asset_handover_drafts": sfj.ASSET_HANDOVER_DRAFTS_SQL,
+    "ticket_raisers": sfj.TICKET_RAISERS_SQL,
     "probation_leave": pj.PROBATION_LEAVE_SQL,
     "first_year_leave": pj.FIRST_YEAR_LEAVE_SQL,
     "monthly_leave": pj.MONTHLY_LEAVE_SQL,

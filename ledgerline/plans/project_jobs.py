@@ -8,6 +8,7 @@ from ..operators import digests as dg
 from ..operators import projects as pj
 from ..operators import quality as ql
 from ..sources.changelog import latest_states
+from ..operators import staff_records as sr
 from ..sources.tables import Tables
 from . import defaults as D
 
@@ -110,14 +111,18 @@ FROM st
 """
 
 
+def _todos(t: Tables, as_of) -> DataFrame:
+    return sr.todo_feed(sr.due_todos(t.staff_document, t.employee, as_of), t.employee)
+
+
 def daily_work_items(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
     t = Tables(spark, folder)
-    return dg.daily_work_items(t.doc_change, t.crm_lead, t.ticket, as_of)
+    return dg.daily_work_items(t.doc_change, t.crm_lead, t.ticket, as_of, _todos(t, as_of))
 
 
 def daily_work_digest(spark: SparkSession, folder: str, as_of=D.AS_OF, fallback_cc=D.DIGEST_FALLBACK_CC) -> DataFrame:
     t = Tables(spark, folder)
-    items = dg.daily_work_items(t.doc_change, t.crm_lead, t.ticket, as_of)
+    items = dg.daily_work_items(t.doc_change, t.crm_lead, t.ticket, as_of, _todos(t, as_of))
     return dg.daily_work_digest(items, t.employee, as_of, fallback_cc)
 
 

@@ -111,6 +111,11 @@ def test_daily_work_items_match_python(spark, name):
     for r in spark.read.parquet(f"{folder}/ticket.parquet").collect():
         if r["status"] == "Open" and is_set(r["assigned_to"]):
             want.add((r["assigned_to"], "Ticket", r["name"]))
+    logins = {}
+    for r in spark.read.parquet(f"{folder}/employee.parquet").select("company_email", "user_id").collect():
+        if r.user_id:
+            logins[r.company_email] = min(r.user_id, logins.get(r.company_email, r.user_id))
+    want |= {(logins.get(r.owner, r.owner), "To-do", r.todo) for r in JOBS["due_todos"](spark, folder).collect()}
     got = JOBS["daily_work_items"](spark, folder).select("user", "feed", "item").collect()
     assert len(got) == len(want)
     assert {tuple(r) for r in got} == want
