@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 
 BUILT_IN_USERS = ("Administrator", "Guest")
 
@@ -26,10 +25,8 @@ PERMISSION_COLUMNS = ["user", "allow", "for_value", "is_default", "apply_to_all_
 
 
 def _restrictions(role_grants: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        role_grants.where(F.col("kind") == "restriction").select(
-            "role", "allow", "for_value", "is_default", "apply_to_all_doctypes", "applicable_for", "hide_descendants"
-        )
+    return role_grants.where(F.col("kind") == "restriction").select(
+        "role", "allow", "for_value", "is_default", "apply_to_all_doctypes", "applicable_for", "hide_descendants"
     )
 
 
@@ -86,6 +83,19 @@ def rebuild_user_permissions(users: DataFrame, role_grants: DataFrame, employees
     return perms.where(~(F.col("allow") == "Employee") | F.col("allow").isNull()).unionByName(employee_perms)
 
 
+def synced_permissions(stored: DataFrame, users: DataFrame, role_grants: DataFrame, employees: DataFrame,
+                       hr_roles=("HR User", "HR Manager")) -> DataFrame:
+    """The stored permissions once those of users with changed roles are replaced.
+
+    All rows of changed users go, also those entered by hand; the ones that
+    their roles imply are added without a name. Other rows stay as they are.
+    """
+    changed = changed_role_users(users).select(F.col("name").alias("user"))
+    new = rebuild_user_permissions(users, role_grants, employees, hr_roles)
+    return stored.join(changed, "user", "left_anti").select("name", *PERMISSION_COLUMNS).unionByName(
+        new.withColumn("name", F.lit(None).cast("string")))
+
+
 def users_lacking_employee(users: DataFrame, role_grants: DataFrame, employees: DataFrame) -> DataFrame:
     """Violations: changed users whose roles need an Employee permission but who have no employee."""
     changed = changed_role_users(users)
@@ -106,11 +116,11 @@ def blocked_modules(users: DataFrame, role_grants: DataFrame, extra_modules=EXTR
     """
     grants = role_grants.where(F.col("kind") == "module").select("role", "module")
     all_modules = grants.select(
-        F.array_union(F.array_distinct(F.collect_list("module")), F.array(*[F.lit(m) for m in extra_modules]))
+        F.array_union(F.collect_set("module"), F.array(*[F.lit(m) for m in extra_modules]))
     ).scalar()
     people = users.where(~F.col("name").isin(*BUILT_IN_USERS))
     allowed = (
-        user_roles(people).join(broadcast_if_small(grants), "role")
+        user_roles(people).join(grants, "role")
         .groupBy("user").agg(F.collect_set("module").alias("allowed"))
     )
     return (

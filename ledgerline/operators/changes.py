@@ -3,6 +3,7 @@
 * ``change_log_events``: one row per distinct event with ``valid`` and
   ``late`` flags, ready to append to a partitioned event table.
 * ``document_snapshot``: the current state of every document.
+* ``document_status_periods``: the status history of every document.
 * ``nest_order_lines``: orders with their ordered lines (parent + child).
 """
 
@@ -93,24 +94,23 @@ def document_snapshot(doc_change: DataFrame, columns: list[str] | None = None) -
     )
 
 
-def nest_order_lines(sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+LINE_FIELDS = ("item_code", "item_name", "item_group", "stock_qty", "base_net_amount")
+
+
+def nest_order_lines(sales_orders: DataFrame, order_lines: DataFrame, fields=LINE_FIELDS) -> DataFrame:
     """Orders with their distinct lines in ``idx`` order; orders without lines included.
 
-    Repeated lines are dropped first, so copies collapse map-side (a
-    partial de-duplication) before any shuffle, however many copies one
-    line has; the per-order aggregate then shuffles distinct lines only.
-    ``lines`` keeps the nested view (one order's own lines); the summary
-    columns are ``line_count``, ``item_codes`` and ``net_total``.
+    The lines are shuffled once, on their order; repeated lines are dropped
+    and orders put together where they land. ``lines`` is the nested view
+    with ``fields`` of each line (``item_code`` among them), and only these
+    columns are read; the summary columns are ``line_count``, ``item_codes``
+    and ``net_total``.
     """
+    columns = dict.fromkeys(["parent", "idx", *fields, "base_net_amount"])
     per_order = (
-        order_lines.select("parent", "idx", "item_code", "item_name", "item_group", "stock_qty", "base_net_amount")
-        .transform(lambda d: drop_copies(d, ["parent", "idx"]))
+        drop_copies(order_lines.select(*columns).repartition("parent"), ["parent", "idx"])
         .groupBy("parent")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("idx", "item_code", "item_name", "item_group", "stock_qty",
-                                                 "base_net_amount"))).alias("lines"),
-            F.sum("base_net_amount").alias("net_total"),
-        )
+        .agg(F.array_sort(F.collect_list(F.struct("idx", *fields))).alias("lines"), F.sum("base_net_amount").alias("net_total"))
     )
     return sales_orders.select(F.col("name").alias("sales_order"), "customer").join(
         per_order, F.col("sales_order") == F.col("parent"), "left"
@@ -142,3 +142,25 @@ def asset_custody(doc_change: DataFrame) -> DataFrame:
     )
     return won.select("asset", F.col("w.holder").alias("in_possession_with"), F.col("w.employee").alias("employee"),
                       F.col("w.handover_date").alias("handover_date"))
+
+
+def document_status_periods(doc_change: DataFrame) -> DataFrame:
+    """Which status each document had, from when to when.
+
+    Neighbouring events with one status form a period. Event times can run backwards, so an
+    event's moment is the latest time seen in its document so far. Repeated deliveries are
+    dropped after the shuffle on the document, which all later steps share.
+    """
+    document = ["table_name", "name"]
+    events = drop_copies(doc_change.select(*document, "seq", "status", "event_time").repartition(*document), [*document, "seq"])
+    in_order = Window.partitionBy(*document).orderBy("seq")
+    periods = (
+        events.withColumn("_new", F.coalesce(F.col("status") != F.lag("status").over(in_order), F.lit(True)).cast("int"))
+        .withColumn("_moment", F.max("event_time").over(in_order))
+        .withColumn("period", F.sum("_new").over(in_order).cast("int"))
+        .groupBy(*document, "period")
+        .agg(F.max("status").alias("status"), F.min("seq").alias("first_seq"), F.count("*").alias("events"),
+             F.min("_moment").alias("entered_at"))
+    )
+    return periods.select(*document, "period", "status", "first_seq", "events", "entered_at",
+                          F.lead("entered_at").over(Window.partitionBy(*document).orderBy("period")).alias("left_at"))

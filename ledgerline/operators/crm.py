@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
 from ..sources.changelog import events_of, latest_states
+from ..sources.tables import drop_copies
 
 
 def opportunity_quote_totals(doc_change: DataFrame) -> DataFrame:
@@ -153,3 +154,36 @@ def sales_owner_lookup(tree_nodes: DataFrame, employees: DataFrame) -> DataFrame
     sp = tree_nodes.where(F.col("tree") == "sales_person").select(F.col("name").alias("sales_person"), "employee")
     emp = employees.select(F.col("name").alias("employee"), "user_id", "employee_name")
     return sp.join(emp, "employee", "left").select("sales_person", "employee", "user_id", "employee_name")
+
+
+def lead_conversion_funnel(leads: DataFrame, doc_change: DataFrame, sales_orders: DataFrame,
+                           order_lines: DataFrame) -> DataFrame:
+    """Leads per creation month and sales person that reached an opportunity, a quotation and an order.
+
+    Each stage counts on its own. A submitted quotation belongs to the lead it was made for, or
+    to the lead of its opportunity; a submitted order's lines belong to the lead of their
+    quotation. Lines are summed per quotation before any lead is joined, so a quotation that
+    many lines name stays one row.
+    """
+    opportunities = latest_states(doc_change, "opportunity", ["kind", "link_name"]).where(F.col("kind") == "Lead").select(
+        F.col("name").alias("opportunity"), F.col("link_name").alias("opportunity_lead"))
+    quotations = latest_states(doc_change, "quotation", ["kind", "party", "link_name", "docstatus"]).where(F.col("docstatus") == 1)
+    quotations = quotations.join(opportunities, F.col("link_name") == F.col("opportunity"), "left").select(
+        F.col("name").alias("quotation"), F.when(F.col("kind") == "Lead", F.col("party")).otherwise(F.col("opportunity_lead")).alias("lead"))
+    lines = drop_copies(order_lines.where(F.col("prevdoc_docname").isNotNull())
+                        .select("parent", "idx", "prevdoc_docname", "base_net_amount"), ["parent", "idx"])
+    submitted = sales_orders.where(F.col("docstatus") == 1).select(F.col("name").alias("parent"))
+    ordered = lines.join(submitted, "parent", "left_semi").groupBy(F.col("prevdoc_docname").alias("quotation")).agg(
+        F.sum("base_net_amount").alias("amount"))
+    quoted = quotations.join(ordered, "quotation", "left").groupBy("lead").agg(
+        F.count("amount").alias("orders"), F.sum("amount").alias("amount"))
+    with_opportunity = opportunities.select(F.col("opportunity_lead").alias("lead"), F.lit(True).alias("reached")).distinct()
+    return (
+        leads.select(F.col("name").alias("lead"), F.trunc("creation", "month").alias("month"),
+                     F.when(F.col("sales_person") != "", F.col("sales_person")).alias("sales_person"))
+        .join(with_opportunity, "lead", "left").join(quoted, "lead", "left")
+        .groupBy("month", "sales_person").agg(
+            F.count("*").alias("leads"), F.count("reached").alias("with_opportunity"), F.count("orders").alias("with_quotation"),
+            F.count_if(F.col("orders") > 0).alias("with_order"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,6)").alias("ordered_amount"))
+    )

@@ -1,7 +1,7 @@
 """Ownership handover: move a leaver's work to a successor, and move it back on cancel.
 
 A handover row names a leaver (``existing_user_id``), a successor
-(``new_user_id``), their display names, optionally both sales persons and
+(``new_user_id``), optionally both sales persons and
 the leaver's role profile. Submitting it gives the successor the leaver's
 leads (owner), opportunities (next contact), user permissions and role
 profile; when both sales persons are named, the leads' account manager and
@@ -31,10 +31,19 @@ from ..session import materialize
 CHANGE_COLUMNS = ["table_name", "name", "column_name", "old_value", "new_value", "decided_by"]
 
 HANDOVER_COLUMNS = [
-    "seq", "name", "docstatus", "existing_user_id", "new_user_id", "existing_employee_name", "new_employee_name",
-    "existing_sales_person", "new_sales_person", "existing_role_profile",
+    "seq", "name", "docstatus", "existing_user_id", "new_user_id", "existing_sales_person", "new_sales_person",
+    "existing_role_profile",
 ]
 
+
+def handovers_of(staff_documents: DataFrame) -> DataFrame:
+    """The handovers among staff documents, as :data:`HANDOVER_COLUMNS`."""
+    return staff_documents.where(F.col("kind") == "Handover").select(
+        "seq", "name", "docstatus", F.col("leaver").alias("existing_user_id"), F.col("successor").alias("new_user_id"),
+        F.col("leaver_sales_person").alias("existing_sales_person"),
+        F.col("successor_sales_person").alias("new_sales_person"), F.col("role_profile").alias("existing_role_profile"))
+
+
 def _follow_to_end(pointers: DataFrame) -> DataFrame:
     """Move every pointer to the end of its chain by pointer doubling.
 
@@ -128,72 +137,62 @@ def _submitted(handovers: DataFrame) -> DataFrame:
     return latest.select("h.*")
 
 
-def _cell_changes(rows: DataFrame, table: str, key: str, column: str, mapping: DataFrame,
-                  new_value: F.Column | None = None) -> DataFrame:
-    """Change rows for ``rows.column`` values that ``mapping`` (origin -> final_holder) moves."""
-    joined = rows.select(F.col(key).alias("name"), F.col(column).alias("old_value")).join(
-        mapping.withColumnRenamed("origin", "old_value"), "old_value"
-    )
-    return joined.select(
-        F.lit(table).alias("table_name"), "name", F.lit(column).alias("column_name"), "old_value",
-        (new_value if new_value is not None else F.col("final_holder")).alias("new_value"), "decided_by",
-    )
+def _cell(column: str, old: F.Column | None, new: F.Column, decided_by: F.Column) -> F.Column:
+    """A changed cell; it counts only where ``decided_by`` is set."""
+    return F.struct(F.lit(column).alias("column_name"), (F.lit(None) if old is None else old).cast("string").alias("old_value"),
+                    new.cast("string").alias("new_value"), decided_by.alias("decided_by"))
 
 
-def _names(users: DataFrame) -> DataFrame:
-    return users.select(F.col("name").alias("final_holder"), F.col("full_name").alias("_final_name"))
+def _changed_cells(rows: DataFrame, table: str, *cells: F.Column) -> DataFrame:
+    changed = F.filter(F.array(*cells), lambda c: c["decided_by"].isNotNull())
+    return rows.select(F.lit(table).alias("table_name"), "name", F.explode(changed).alias("_c")).select(
+        "table_name", "name", "_c.*")
 
 
 def _apply_moves(spark: SparkSession, user_moves: DataFrame, person_moves: DataFrame, leads: DataFrame,
-                 opportunities: DataFrame, users: DataFrame, permissions: DataFrame | None) -> DataFrame:
+                 opportunities: DataFrame, users: DataFrame, permissions: DataFrame) -> DataFrame:
+    """The cells that the moves change, with each target table read once."""
     chains = resolve_chains(spark, user_moves.withColumn("kind", F.lit("user"))
                             .unionByName(person_moves.withColumn("kind", F.lit("person")), allowMissingColumns=True))
-    by_user = chains.where(F.col("kind") == "user").drop("kind").join(_names(users), "final_holder", "left")
-    by_person = chains.where(F.col("kind") == "person").drop("kind")
-    final_name = F.coalesce(F.col("_final_name"), F.col("final_holder"))
-    parts = [
-        _cell_changes(leads, "crm_lead", "name", "lead_owner", by_user),
-        _cell_changes(leads, "crm_lead", "name", "lead_owner", by_user, final_name).withColumn(
-            "column_name", F.lit("lead_owner_name")).withColumn("old_value", F.lit(None).cast("string")),
-        _cell_changes(leads, "crm_lead", "name", "sales_account_manager", by_person),
-        _cell_changes(opportunities, "opportunity", "name", "contact_by", by_user),
-        _cell_changes(opportunities, "opportunity", "name", "contact_by", by_user, final_name).withColumn(
-            "column_name", F.lit("contact_by_name")).withColumn("old_value", F.lit(None).cast("string")),
-    ]
-    if permissions is not None:
-        perm = permissions.select(
-            F.sha2(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in permissions.columns]),
-                   256).alias("permission"),
-            "user", "allow", "for_value",
-        )
-        moved = _cell_changes(perm, "user_permission", "permission", "user", by_user)
-        parts += [
-            moved,
-            moved.select("table_name", "name", F.lit("apply_for_all_roles").alias("column_name"),
-                         F.lit(None).cast("string").alias("old_value"), F.lit("0").alias("new_value"), "decided_by"),
-            # only the moved user's own permissions, whatever sales person they named
-            perm.where(F.col("allow") == "Sales Person").join(by_user, F.col("user") == F.col("origin"))
-            .where(F.col("label").isNotNull()).select(
-                F.lit("user_permission").alias("table_name"), F.col("permission").alias("name"),
-                F.lit("for_value").alias("column_name"), F.col("for_value").alias("old_value"),
-                F.col("label").alias("new_value"), "decided_by"),
-        ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*CHANGE_COLUMNS)
+    names = users.select(F.col("name").alias("final_holder"), "full_name")
+    user = chains.where(F.col("kind") == "user").join(names, "final_holder", "left").select(
+        F.col("origin").alias("_user"), F.struct(
+            F.col("final_holder").alias("to"), F.coalesce("full_name", "final_holder").alias("to_name"),
+            "decided_by", "label").alias("u"))
+    person = chains.where(F.col("kind") == "person").select(
+        F.col("origin").alias("_person"), F.struct(F.col("final_holder").alias("to"), "decided_by").alias("p"))
+    by = F.col("u.decided_by")
+
+    moved_leads = (leads.select("name", "lead_owner", "sales_account_manager")
+                   .join(user, F.col("lead_owner") == F.col("_user"), "left")
+                   .join(person, F.col("sales_account_manager") == F.col("_person"), "left"))
+    moved_opportunities = opportunities.join(user, F.col("contact_by") == F.col("_user"))
+    moved_permissions = permissions.select("name", "user", "allow", "for_value").join(user, F.col("user") == F.col("_user"))
+    # only the moved user's own permissions, whatever sales person they named
+    own_person = F.when((F.col("allow") == "Sales Person") & F.col("u.label").isNotNull(), by)
+    return _changed_cells(
+        moved_leads, "crm_lead",
+        _cell("lead_owner", F.col("lead_owner"), F.col("u.to"), by), _cell("lead_owner_name", None, F.col("u.to_name"), by),
+        _cell("sales_account_manager", F.col("sales_account_manager"), F.col("p.to"), F.col("p.decided_by")),
+    ).unionByName(_changed_cells(
+        moved_opportunities, "opportunity",
+        _cell("contact_by", F.col("contact_by"), F.col("u.to"), by), _cell("contact_by_name", None, F.col("u.to_name"), by),
+    )).unionByName(_changed_cells(
+        moved_permissions, "user_permission",
+        _cell("user", F.col("user"), F.col("u.to"), by), _cell("apply_for_all_roles", None, F.lit("0"), by),
+        _cell("for_value", F.col("for_value"), F.col("u.label"), own_person),
+    )).select(*CHANGE_COLUMNS)
 
 
 def ownership_handover(spark: SparkSession, handovers: DataFrame, leads: DataFrame, opportunities: DataFrame,
-                       users: DataFrame, permissions: DataFrame | None = None) -> DataFrame:
+                       users: DataFrame, permissions: DataFrame) -> DataFrame:
     """Changes that the submitted handovers make, chained in ``seq`` order.
 
     ``handovers`` has :data:`HANDOVER_COLUMNS` (several rows per handover
     document as it is saved, submitted, cancelled; the highest ``seq`` is
     its state and only submitted ones, ``docstatus = 1``, apply).
-    ``opportunities``: ``(name, contact_by)``; ``permissions``: rows with
-    ``user, allow, for_value`` and any other columns (a permission's key is
-    the hash of all of them). The successor also takes the leaver's role
+    ``opportunities``: ``(name, contact_by)``; ``permissions``: ``(name,
+    user, allow, for_value)``. The successor also takes the leaver's role
     profile; the latest handover to a successor decides it.
     """
     sub = materialize(_submitted(handovers).where(F.col("docstatus") == 1))
@@ -217,7 +216,7 @@ def ownership_handover(spark: SparkSession, handovers: DataFrame, leads: DataFra
 
 def ownership_handover_reversal(spark: SparkSession, handovers: DataFrame, leads: DataFrame,
                                 opportunities: DataFrame, users: DataFrame,
-                                permissions: DataFrame | None = None) -> DataFrame:
+                                permissions: DataFrame) -> DataFrame:
     """Changes that cancelling handovers makes: all the successor owns goes back to the leaver.
 
     A handover whose current state is cancelled (``docstatus = 2``) moves at

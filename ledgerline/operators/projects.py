@@ -204,20 +204,16 @@ def project_defaults(doc_change: DataFrame, sales_orders: DataFrame) -> DataFram
     )
 
 
-TEMPLATE_TASK_COLUMNS = ["template", "idx", "subject", "start", "duration", "description", "task_weight", "assign_to"]
-
-
-def expand_project_templates(doc_change: DataFrame, template_tasks: DataFrame, templates: DataFrame, as_of) -> DataFrame:
+def expand_project_templates(doc_change: DataFrame, templates: DataFrame, as_of) -> DataFrame:
     """Open tasks created from the template of each project that has one and no tasks yet.
 
-    ``template_tasks`` has :data:`TEMPLATE_TASK_COLUMNS` (``start`` and
-    ``duration`` in days); ``templates`` is ``(template, project_type)``.
-    A project has tasks when a line of its current grid names a task. Each
-    new task starts ``start`` days after the project's start date (``as_of``
-    when it has none) and ends ``duration`` days after that; a blank project
-    type is filled from the template's. The join is on the template name,
-    a key many projects share: the task table is small per template and
-    AQE broadcasts or splits it at run time.
+    ``templates``: ``(name, project_type, tasks)`` with the task lines as an
+    array; ``start`` and ``duration`` are in days. A project has tasks when a
+    line of its current grid names a task. Each new task starts ``start``
+    days after the project's start date (``as_of`` when it has none) and ends
+    ``duration`` days after that; a blank project type is filled from the
+    template's. Projects meet one template row each, and the lines are
+    exploded after the join, so a template that many projects use costs no more.
     """
     states = project_states(doc_change).where(is_set("link_name"))
     has_tasks = F.exists(F.coalesce(F.col("lines"), F.array()), lambda ln: ln["task_id"].isNotNull())
@@ -225,12 +221,11 @@ def expand_project_templates(doc_change: DataFrame, template_tasks: DataFrame, t
         F.col("name").alias("project"), F.col("link_name").alias("template"),
         F.coalesce(F.col("doc_date"), F.lit(as_of).cast("date")).alias("_start"), F.col("kind").alias("_type"),
     )
-    tasks = todo.join(template_tasks, "template").join(templates, "template", "left")
-    start = F.date_add(F.col("_start"), F.coalesce(F.col("start"), F.lit(0)).cast("int"))
+    tasks = todo.join(templates.withColumnRenamed("name", "template"), "template").withColumn("_t", F.explode("tasks"))
+    start = F.date_add(F.col("_start"), F.coalesce(F.col("_t.start"), F.lit(0)))
     return tasks.select(
-        "project", "template", "idx", "subject", F.lit("Open").alias("status"),
-        start.alias("exp_start_date"),
-        F.date_add(start, F.coalesce(F.col("duration"), F.lit(0)).cast("int")).alias("exp_end_date"),
-        "description", "task_weight", F.col("assign_to").alias("assigned_to"),
+        "project", "template", "_t.idx", "_t.subject", F.lit("Open").alias("status"),
+        start.alias("exp_start_date"), F.date_add(start, F.coalesce(F.col("_t.duration"), F.lit(0))).alias("exp_end_date"),
+        "_t.description", "_t.task_weight", F.col("_t.assign_to").alias("assigned_to"),
         F.when(is_set("_type"), F.col("_type")).otherwise(F.col("project_type")).alias("project_type"),
     )

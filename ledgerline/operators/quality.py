@@ -10,53 +10,39 @@ from ..sources.changelog import latest_states
 from .helpdesk import TICKET_STATUSES, distinct_tickets
 
 
-def _violation(df: DataFrame, table_name: str, rule: str) -> DataFrame:
-    return df.select(F.lit(table_name).alias("table_name"), F.col("name"), F.lit(rule).alias("rule"))
+def _broken_rules(rows: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
+    broken = F.array_compact(F.array(*[F.when(is_broken, F.lit(rule)) for rule, is_broken in rules.items()]))
+    return rows.select(F.lit(table).alias("table_name"), "name", F.explode(broken).alias("rule"))
 
 
 def constraint_violations(tickets: DataFrame, leads: DataFrame, sales_orders: DataFrame, employees: DataFrame,
                           users: DataFrame, customers: DataFrame, tree_nodes: DataFrame) -> DataFrame:
     """One row per broken form rule: ``(table_name, name, rule)``.
 
-    Domain and required-field rules are row predicates; dangling links are
-    anti joins against the linked table's keys. ``''`` counts as unset.
+    Each table is read once: its rows look up the keys they link to, then
+    list the rules that they break. ``''`` counts as unset.
     """
+    def known(keys: DataFrame, column: str) -> DataFrame:
+        return keys.select(F.col("name").alias(column), F.lit(True).alias(f"{column}_known"))
+
     t = distinct_tickets(tickets.select("name", "status", "subject", "employee", "assigned_to"))
-    rules = [
-        _violation(t.where(~F.coalesce(F.col("status").isin(*TICKET_STATUSES), F.lit(False))), "ticket", "status_domain"),
-        _violation(t.where(F.col("subject").isNull() | (F.trim("subject") == "")), "ticket", "subject_required"),
-        _violation(
-            t.where(is_set("employee")).join(employees.select(F.col("name").alias("employee")), "employee", "left_anti"),
-            "ticket", "employee_link",
-        ),
-        _violation(
-            t.where(is_set("assigned_to")).join(users.select(F.col("name").alias("assigned_to")), "assigned_to",
-                                                "left_anti"),
-            "ticket", "assignee_link",
-        ),
-        _violation(
-            leads.where(is_set("sales_person")).join(
-                tree_nodes.where(F.col("tree") == "sales_person").select(F.col("name").alias("sales_person")),
-                "sales_person", "left_anti",
-            ),
-            "crm_lead", "sales_person_link",
-        ),
-        _violation(
-            sales_orders.join(customers.select(F.col("name").alias("customer")), "customer", "left_anti"),
-            "sales_order", "customer_link",
-        ),
-    ]
+    t = t.join(known(employees, "employee"), "employee", "left").join(known(users, "assigned_to"), "assigned_to", "left")
+    sales_persons = tree_nodes.where(F.col("tree") == "sales_person")
     share = F.aggregate(
         "sales_team", F.lit(0).cast("decimal(38,6)"),
         lambda acc, m: acc + F.coalesce(m["allocated_percentage"], F.lit(0)).cast("decimal(38,6)"),
     )
-    rules.append(_violation(
-        sales_orders.where((F.size("sales_team") > 0) & (share != 100)), "sales_order", "team_share"
-    ))
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out.distinct()
+    return _broken_rules(t, "ticket", {
+        "status_domain": ~F.coalesce(F.col("status").isin(*TICKET_STATUSES), F.lit(False)),
+        "subject_required": F.col("subject").isNull() | (F.trim("subject") == ""),
+        "employee_link": is_set("employee") & F.col("employee_known").isNull(),
+        "assignee_link": is_set("assigned_to") & F.col("assigned_to_known").isNull(),
+    }).unionByName(_broken_rules(leads.join(known(sales_persons, "sales_person"), "sales_person", "left"), "crm_lead", {
+        "sales_person_link": is_set("sales_person") & F.col("sales_person_known").isNull(),
+    })).unionByName(_broken_rules(sales_orders.join(known(customers, "customer"), "customer", "left"), "sales_order", {
+        "customer_link": F.col("customer_known").isNull(),
+        "team_share": (F.size("sales_team") > 0) & (share != 100),
+    }))
 
 
 def derive_documents(employees: DataFrame, customers: DataFrame, doc_change: DataFrame) -> DataFrame:

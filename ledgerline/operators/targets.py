@@ -21,6 +21,8 @@ Plan shape of the achieved side (the expensive part):
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,13 +121,15 @@ def monthly_targets(tree_nodes: DataFrame, fiscal_year) -> DataFrame:
     )
 
 
-def member_sales(sales_orders: DataFrame, order_lines: DataFrame, fiscal_year) -> DataFrame:
-    """Share-weighted sales per (member, item_group, month) of one fiscal year.
+def member_sales(sales_orders: DataFrame, order_lines: DataFrame, fiscal_year, month: int | None = None) -> DataFrame:
+    """Share-weighted sales per (member, item_group, month) of one fiscal year, or of one month of it.
 
     Distinct lines (parent, idx) of submitted orders dated in the year,
     times each sales-team member's allocated percentage / 100.
     """
     start, end = _year_bounds(fiscal_year)
+    if month is not None:
+        start, end = F.add_months(start, month - 1), F.add_months(start, month)
     orders = sales_orders.where(
         (F.col("docstatus") == 1) & (F.col("transaction_date") >= start) & (F.col("transaction_date") < end)
     ).select(F.col("name").alias("parent"), F.month("transaction_date").alias("month"), "sales_team")
@@ -150,15 +154,16 @@ def member_sales(sales_orders: DataFrame, order_lines: DataFrame, fiscal_year) -
 
 
 def achieved_rollup(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines: DataFrame, fiscal_year,
-                    targets: DataFrame | None = None) -> DataFrame:
+                    targets: DataFrame | None = None, month: int | None = None) -> DataFrame:
     """Achieved quantity and amount per target (P, G) and month 1..12.
 
-    Sales under no target appear nowhere; months without sales give 0.
+    Sales under no target appear nowhere; months without sales give 0. With
+    ``month``, only that month's orders are read.
     """
     targets = (targets if targets is not None else sales_targets(tree_nodes, fiscal_year)).select(
         "sales_person", "item_group"
     ).distinct()
-    sales = member_sales(sales_orders, order_lines, fiscal_year)
+    sales = member_sales(sales_orders, order_lines, fiscal_year, month)
     persons = descendants_of(tree_nodes, "sales_person", targets.select(F.col("sales_person").alias("ancestor")))
     groups = descendants_of(tree_nodes, "item_group", targets.select(F.col("item_group").alias("ancestor")))
     rolled = (
@@ -177,8 +182,9 @@ def achieved_rollup(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines:
 
 
 def monthly_variance(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines: DataFrame, fiscal_year,
-                     target_on: str, sales_person: str | None = None, item_group: str | None = None) -> DataFrame:
-    """Long form ``(sales_person, item_group, month, target, achieved)`` for one measure."""
+                     target_on: str, sales_person: str | None = None, item_group: str | None = None,
+                     month: int | None = None) -> DataFrame:
+    """Long form ``(sales_person, item_group, month, target, achieved)`` for one measure, of all months or one."""
     measure = MEASURES[target_on]
     monthly = monthly_targets(tree_nodes, fiscal_year)
     targets = sales_targets(tree_nodes, fiscal_year)
@@ -188,7 +194,9 @@ def monthly_variance(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines
     if item_group is not None:
         monthly = monthly.where(F.col("item_group") == item_group)
         targets = targets.where(F.col("item_group") == item_group)
-    achieved = achieved_rollup(tree_nodes, sales_orders, order_lines, fiscal_year, targets)
+    if month is not None:
+        monthly = monthly.where(F.col("month") == month)
+    achieved = achieved_rollup(tree_nodes, sales_orders, order_lines, fiscal_year, targets, month)
     return monthly.join(achieved, ["sales_person", "item_group", "month"], "left").select(
         "sales_person", "item_group", "month",
         F.col(f"target_{measure}").alias("target"),
@@ -216,8 +224,8 @@ def target_variance(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines:
 def target_variance_current_month(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines: DataFrame,
                                   as_of, fiscal_year, target_on: str) -> DataFrame:
     """The month of ``as_of``, taken by name within ``fiscal_year``; no year totals."""
-    month = F.month(F.lit(as_of).cast("date"))
-    long = monthly_variance(tree_nodes, sales_orders, order_lines, fiscal_year, target_on).where(F.col("month") == month)
+    month = date.fromisoformat(str(as_of)[:10]).month
+    long = monthly_variance(tree_nodes, sales_orders, order_lines, fiscal_year, target_on, month=month)
     return long.select(
         "sales_person", "item_group", "target", "achieved", (F.col("target") - F.col("achieved")).alias("variance")
     )

@@ -89,6 +89,14 @@ JOBS = {
     "sales_order_submit_cascade": bt.sales_order_submit_cascade,
     "notification_outbox": bt.notification_outbox,
     "mirror_document_columns": prj.mirror_document_columns,
+    "lead_conversion_funnel": sj.lead_conversion_funnel,
+    "document_status_periods": dj.document_status_periods,
+    "stored_permission_sync": pj.stored_permission_sync,
+    "expand_project_templates": prj.expand_project_templates,
+    "ownership_handover": sfj.ownership_handover,
+    "ownership_handover_reversal": sfj.ownership_handover_reversal,
+    "meeting_invitations": sfj.meeting_invitations,
+    "meeting_minutes": sfj.meeting_minutes,
 }
 
 REFERENCE_SQL = {
@@ -155,4 +163,8 @@ REFERENCE_SQL = {
     "stream_change_log_ingest": stj.STREAM_CHANGE_LOG_INGEST_SQL,
     "event_digest": prj.EVENT_DIGEST_SQL,
     "mirror_document_columns": prj.MIRROR_DOCUMENT_COLUMNS_SQL,
+    "lead_conversion_funnel": sj.LEAD_CONVERSION_FUNNEL_SQL,
+    "document_status_periods": dj.DOCUMENT_STATUS_PERIODS_SQL,
+    "stored_permission_sync": pj.STORED_PERMISSION_SYNC_SQL,
+    "expand_project_templates": prj.EXPAND_PROJECT_TEMPLATES_SQL,
 }

@@ -160,3 +160,19 @@ SELECT NULL, NULL, NULL, NULL, NULL,
        TRUE
 FROM sel
 """
+
+
+def document_status_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.document_status_periods(Tables(spark, folder).doc_change)
+
+
+DOCUMENT_STATUS_PERIODS_SQL = """
+WITH ev AS (SELECT DISTINCT table_name, name, seq, status, event_time FROM doc_change),
+marked AS (SELECT *, max(event_time) OVER w AS moment,
+                  status IS DISTINCT FROM lag(status) OVER w OR row_number() OVER w = 1 AS starts
+           FROM ev WINDOW w AS (PARTITION BY table_name, name ORDER BY seq)),
+numbered AS (SELECT *, CAST(sum(starts::INT) OVER (PARTITION BY table_name, name ORDER BY seq) AS INT) AS period FROM marked),
+periods AS (SELECT table_name, name, period, any_value(status) AS status, min(seq) AS first_seq, count(*) AS events,
+                   arg_min(moment, seq) AS entered_at FROM numbered GROUP BY ALL)
+SELECT *, lead(entered_at) OVER (PARTITION BY table_name, name ORDER BY period) AS left_at FROM periods
+"""

@@ -170,3 +170,19 @@ WHERE u.name NOT IN ('Administrator', 'Guest')
   AND NOT EXISTS (SELECT 1 FROM role_grant g WHERE g.kind = 'module' AND g.module = m.module
                   AND list_contains(u.roles, g.role))
 """
+
+
+def stored_permission_sync(spark: SparkSession, folder: str, hr_roles=D.HR_ROLES) -> DataFrame:
+    """The stored permissions after the sync; ``writes.rebuild_permission_table`` stores them."""
+    t = Tables(spark, folder)
+    return access.synced_permissions(t.user_permission, t.app_user, t.role_grant, t.employee, hr_roles)
+
+
+STORED_PERMISSION_SYNC_SQL = f"""
+SELECT name, user, allow, for_value, is_default, apply_to_all_doctypes, applicable_for, hide_descendants
+FROM user_permission WHERE user NOT IN (
+    SELECT name FROM app_user WHERE name NOT IN ('Administrator', 'Guest')
+    AND list_sort(list_distinct(roles)) IS DISTINCT FROM list_sort(list_distinct(previous_roles)))
+UNION ALL SELECT NULL, user, allow, for_value, is_default, apply_to_all_doctypes, applicable_for, hide_descendants
+FROM ({REBUILD_USER_PERMISSIONS_SQL})
+"""

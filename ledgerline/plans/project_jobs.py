@@ -208,3 +208,21 @@ QUALIFY row_number() OVER (PARTITION BY ln.task_id ORDER BY seq DESC, ln.idx DES
 UNION ALL
 SELECT 'loan_application', name, 'employee', party FROM loan WHERE kind = 'Employee'
 """
+
+
+def expand_project_templates(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
+    """Tasks for projects that have a template and no tasks yet."""
+    t = Tables(spark, folder)
+    return pj.expand_project_templates(t.doc_change, t.project_template, as_of)
+
+
+EXPAND_PROJECT_TEMPLATES_SQL = f"""
+WITH {_state_cte('p', 'project')},
+task AS (SELECT name, project_type, unnest(tasks) AS t FROM project_template)
+SELECT p.name AS project, task.name AS template, t.idx, t.subject, 'Open' AS status,
+       coalesce(p.doc_date, DATE '{D.AS_OF}') + coalesce(t.start, 0) AS exp_start_date,
+       coalesce(p.doc_date, DATE '{D.AS_OF}') + coalesce(t.start, 0) + coalesce(t.duration, 0) AS exp_end_date,
+       t.description, t.task_weight, t.assign_to AS assigned_to, coalesce(nullif(p.kind, ''), task.project_type) AS project_type
+FROM p JOIN task ON task.name = p.link_name
+WHERE p.link_name <> '' AND len(list_filter(coalesce(p.lines, []), lambda ln: ln.task_id IS NOT NULL)) = 0
+"""

@@ -91,7 +91,7 @@ FROM g LEFT JOIN r USING (customer, currency) LEFT JOIN c USING (customer, curre
 
 def nest_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return ch.nest_order_lines(t.sales_order, t.sales_order_line).drop("lines")
+    return ch.nest_order_lines(t.sales_order, t.sales_order_line, ["item_code"]).drop("lines")
 
 
 NEST_ORDER_LINES_SQL = """
@@ -223,3 +223,27 @@ FROM (SELECT link_name, coalesce(bool_or(status = 'Lost'), FALSE) AS lost FROM o
 LEFT JOIN ok ON ok.link_name = l.link_name
 WHERE l.link_name IN (SELECT name FROM crm_lead)
 """
+
+
+def lead_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return crm.lead_conversion_funnel(t.crm_lead, t.doc_change, t.sales_order, t.sales_order_line)
+
+
+LEAD_CONVERSION_FUNNEL_SQL = """
+WITH state AS (SELECT * FROM doc_change WHERE table_name IN ('opportunity', 'quotation')
+               QUALIFY row_number() OVER (PARTITION BY table_name, name ORDER BY seq DESC) = 1),
+opp AS (SELECT name, link_name AS lead FROM state WHERE table_name = 'opportunity' AND kind = 'Lead'),
+quo AS (SELECT q.name, CASE WHEN q.kind = 'Lead' THEN q.party ELSE opp.lead END AS lead
+        FROM state q LEFT JOIN opp ON opp.name = q.link_name WHERE q.table_name = 'quotation' AND q.docstatus = 1),
+line AS (SELECT DISTINCT l.parent, l.idx, quo.lead, l.base_net_amount
+         FROM sales_order_line l JOIN quo ON quo.name = l.prevdoc_docname
+         WHERE l.parent IN (SELECT name FROM sales_order WHERE docstatus = 1))
+SELECT CAST(date_trunc('month', creation) AS DATE) AS month, nullif(sales_person, '') AS sales_person, count(*) AS leads,
+       count(*) FILTER (name IN (SELECT lead FROM opp WHERE lead IS NOT NULL)) AS with_opportunity,
+       count(*) FILTER (name IN (SELECT lead FROM quo WHERE lead IS NOT NULL)) AS with_quotation,
+       count(*) FILTER (name IN (SELECT lead FROM line WHERE lead IS NOT NULL)) AS with_order,
+       coalesce(sum(amount), 0) AS ordered_amount
+FROM crm_lead LEFT JOIN (SELECT lead, sum(base_net_amount) AS amount FROM line GROUP BY lead) o ON o.lead = crm_lead.name
+GROUP BY ALL
+"""

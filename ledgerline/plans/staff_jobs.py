@@ -1,10 +1,13 @@
-"""Runnable jobs over staff records, with DuckDB reference SQL."""
+"""Runnable jobs over staff records, handovers and meetings, with DuckDB reference SQL where the result is fixed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import handover as ho
+from ..operators import meetings as mt
 from ..operators import staff_records as sr
+from ..sources.changelog import latest_states
 from ..sources.tables import Tables
 from . import defaults as D
 
@@ -46,3 +49,27 @@ FROM (SELECT DISTINCT name, desk, raised_by FROM ticket WHERE desk IN ('hr', 'ad
 LEFT JOIN (SELECT name, table_name, arg_min(actor, seq) AS actor FROM doc_change WHERE action = 'save' GROUP BY ALL) s
   ON s.name = t.name AND s.table_name = t.desk || '_issue'
 """
+
+
+def _handover_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
+    t = Tables(spark, folder)
+    opportunities = latest_states(t.doc_change, "opportunity", ["contact_by"]).select("name", "contact_by")
+    return ho.handovers_of(t.staff_document), t.crm_lead, opportunities, t.app_user, t.user_permission
+
+
+def ownership_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """What the submitted handovers change."""
+    return ho.ownership_handover(spark, *_handover_inputs(spark, folder))
+
+
+def ownership_handover_reversal(spark: SparkSession, folder: str) -> DataFrame:
+    """What the cancelled handovers move back."""
+    return ho.ownership_handover_reversal(spark, *_handover_inputs(spark, folder))
+
+
+def meeting_invitations(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.meeting_invitations(Tables(spark, folder).meeting)
+
+
+def meeting_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.meeting_minutes(Tables(spark, folder).meeting)

@@ -115,15 +115,12 @@ def rebuild_permission_table(spark: SparkSession, folder: str, permission_path:
                              hr_roles=D.HR_ROLES) -> int:
     """Replace the permissions of users whose roles changed; record users lacking an employee.
 
-    Seeded with the permissions every enabled user's roles give. Returns
-    the version written.
+    Seeded with the stored permissions. Returns the version written.
     """
     t = Tables(spark, folder)
-    _seed(spark, permission_path, access.apply_role_restrictions(t.role_grant, t.app_user, t.employee))
+    _seed(spark, permission_path, t.user_permission)
     current = sinks.read_snapshot(spark, permission_path)
-    changed = access.changed_role_users(t.app_user).select(F.col("name").alias("user"))
-    rebuilt = access.rebuild_user_permissions(t.app_user, t.role_grant, t.employee, hr_roles)
-    merged = current.join(changed, "user", "left_anti").unionByName(rebuilt.select(*current.columns))
+    merged = access.synced_permissions(current, t.app_user, t.role_grant, t.employee, hr_roles)
     violations = access.users_lacking_employee(t.app_user, t.role_grant, t.employee)
     if sinks.path_exists(spark, violations_path):
         violations = violations.exceptAll(spark.read.schema(violations.schema).parquet(violations_path))

@@ -16,7 +16,7 @@ from .schemas import TABLE_SCHEMAS
 ERP_TABLES = (
     "erp_customer", "employee", "app_user", "role_grant", "holiday", "tree_node",
     "ticket", "crm_lead", "sales_order", "sales_order_line", "sales_invoice", "doc_change",
-    "staff_document",
+    "staff_document", "user_permission", "project_template", "meeting",
 )
 
 

@@ -6,7 +6,7 @@ from ledgerline.operators import handover as ho
 
 HANDOVER_SCHEMA = (
     "seq long, name string, docstatus int, existing_user_id string, new_user_id string, "
-    "existing_employee_name string, new_employee_name string, existing_sales_person string, "
+    "existing_sales_person string, "
     "new_sales_person string, existing_role_profile string"
 )
 
@@ -53,12 +53,12 @@ def test_long_chain_resolves_past_any_step_limit(spark):
 def _frames(spark):
     handovers = spark.createDataFrame([
         # A -> B saved then submitted, then B -> C submitted: A's and B's work ends with C.
-        (10, "HO-1", 0, "a@x", "b@x", "Ann", "Bob", "SP Ann", "SP Bob", "Sales"),
-        (11, "HO-1", 1, "a@x", "b@x", "Ann", "Bob", "SP Ann", "SP Bob", "Sales"),
-        (20, "HO-2", 1, "b@x", "c@x", "Bob", "Cy", None, "SP Cy", "Support"),
+        (10, "HO-1", 0, "a@x", "b@x", "SP Ann", "SP Bob", "Sales"),
+        (11, "HO-1", 1, "a@x", "b@x", "SP Ann", "SP Bob", "Sales"),
+        (20, "HO-2", 1, "b@x", "c@x", None, "SP Cy", "Support"),
         # D -> E was submitted and later cancelled: it does not apply.
-        (30, "HO-3", 1, "d@x", "e@x", "Dee", "Eve", "SP Dee", "SP Eve", "HR"),
-        (31, "HO-3", 2, "d@x", "e@x", "Dee", "Eve", "SP Dee", "SP Eve", "HR"),
+        (30, "HO-3", 1, "d@x", "e@x", "SP Dee", "SP Eve", "HR"),
+        (31, "HO-3", 2, "d@x", "e@x", "SP Dee", "SP Eve", "HR"),
     ], HANDOVER_SCHEMA)
     leads = spark.createDataFrame([
         ("L1", "a@x", "SP Ann"), ("L2", "b@x", "SP Bob"), ("L3", "d@x", "SP Dee"), ("L4", None, None),
@@ -68,9 +68,9 @@ def _frames(spark):
     users = spark.createDataFrame([
         ("a@x", "Ann", None), ("b@x", "Bob", "Old"), ("c@x", "Cy", None), ("d@x", "Dee", None), ("e@x", "Eve", None),
     ], "name string, full_name string, role_profile_name string")
-    perms = spark.createDataFrame([("a@x", "Sales Person", "SP Other"), ("d@x", "Company", "X"), ("e@x", "Sales Person", "Q"),
-                                   ("m@x", "Sales Person", "SP Ann"), ("m@x", "Sales Person", "SP Eve")],
-                                  "user string, allow string, for_value string")
+    perms = spark.createDataFrame([("P1", "a@x", "Sales Person", "SP Other"), ("P2", "d@x", "Company", "X"), ("P3", "e@x", "Sales Person", "Q"),
+                                   ("P4", "m@x", "Sales Person", "SP Ann"), ("P5", "m@x", "Sales Person", "SP Eve")],
+                                  "name string, user string, allow string, for_value string")
     return handovers, leads, opportunities, users, perms
 
 
@@ -110,3 +110,18 @@ def test_reversal_moves_everything_back(spark):
         ("opportunity", "O3", "contact_by"): ("e@x", "d@x"),
         ("opportunity", "O3", "contact_by_name"): (None, "Dee"),
     }
+
+
+def test_stored_handovers_match_a_replay(spark, sf001):
+    from ledgerline.plans.staff_jobs import ownership_handover
+    from ledgerline.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    before = dict(t.crm_lead.select("name", "lead_owner").toPandas().itertuples(index=False))
+    after = dict(before)
+    for h in t.staff_document.where("kind = 'Handover' AND docstatus = 1").orderBy("seq").collect():
+        after.update({lead: h["successor"] for lead, owner in after.items() if owner == h["leaver"]})
+    out = ownership_handover(spark, sf001).where("table_name = 'crm_lead' AND column_name = 'lead_owner'").collect()
+    got = {r["name"]: r["new_value"] for r in out if r["old_value"] != r["new_value"]}
+    assert len(out) == len({r["name"] for r in out})
+    assert got == {lead: owner for lead, owner in after.items() if owner != before[lead]} and got

@@ -138,9 +138,10 @@ def test_permission_rebuild_replaces_changed_users(spark, sf001):
     changed = access.changed_role_users(users).select(F.col("name").alias("user"))
     stored = sinks.read_snapshot(spark, perms)
     rebuilt = access.rebuild_user_permissions(users, grants, employees)
-    assert rows_of_spark(stored.join(changed, "user", "left_semi")) == rows_of_spark(rebuilt.select(*stored.columns))
-    seed = access.apply_role_restrictions(grants, users, employees)
-    assert rows_of_spark(stored.join(changed, "user", "left_anti")) == rows_of_spark(
+    assert rows_of_spark(stored.join(changed, "user", "left_semi").select(*stored.columns)) == rows_of_spark(
+        rebuilt.withColumn("name", F.lit(None)).select(*stored.columns))
+    seed = spark.read.parquet(f"{sf001}/user_permission.parquet")
+    assert rows_of_spark(stored.join(changed, "user", "left_anti").select(*stored.columns)) == rows_of_spark(
         seed.join(changed, "user", "left_anti").select(*stored.columns))
     assert spark.read.parquet(violations).where("rule != 'missing_employee'").count() == 0
 
