@@ -144,7 +144,6 @@ def explaining_features(slices: list[tuple], toxic: np.ndarray) -> dict[int, np.
     none is missed because others had explained its texts. Copies of a text add no context.
     """
     least = max(3, int(toxic.sum()) // 100)
-    least = max(3, int(toxic.sum()) // 100)
     low = ~HASH_BITS
     postings = {}
     for length in PREFIX_BYTES:
