@@ -30,7 +30,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity field, trained on the folder's labels, does not find toxic."""
-    train = docs.select("doc_id", "text").join(table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    train = toxicity.labelled_texts(docs, table(spark, sf_dir, "labels"))
     scored = toxicity.tag_toxicity(docs, toxicity.train_toxicity_field(train))
     return without(docs, scored.filter(F.col("score") >= TOXIC))
 

@@ -41,8 +41,7 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of each document, learned from four fifths of the labelled ones."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    train = docs.filter(id_remainder(5) != 0).join(labels, "doc_id").select("text", "toxic")
+    train = toxicity.labelled_texts(docs, table(spark, sf_dir, "labels").filter(id_remainder(5) != 0))
     scored = toxicity.tag_toxicity(docs, toxicity.train_toxicity_field(train))
     return scored.select(
         "doc_id", (F.coalesce(id_remainder(5), F.lit(1)) == 0).alias("held_out"), "score",

@@ -6,19 +6,23 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 
-def rows_per_class(labelled: DataFrame, class_col: str, most: int) -> pd.DataFrame:
-    """At most ``most`` rows of each class, chosen by a hash of the row.
+def draw_per_class(labelled: DataFrame, class_col: str, most: int) -> DataFrame:
+    """Somewhat more than ``most`` rows of each class (all, where there are fewer), with their ``_draw``.
 
-    Rows with a null class are left out. One pass counts the classes; a second brings
-    only the chosen rows to the driver, about ``most`` per class whatever the table's size.
-    The same table gives the same sample, in any partitioning.
+    Rows are chosen by a hash, so the same table gives the same rows in any partitioning.
+    Rows with a null class are left out.
     """
     known = labelled.filter(F.col(class_col).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(class_col).count().collect()}
+    drawn = known.withColumn("_draw", F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / float(1 << 30))
     if not counts:
-        return known.limit(0).toPandas()
+        return drawn
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 1.3 * (most + 20) / n))))
-    draw = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.withColumn("_draw", draw).filter(F.col("_draw") < share[F.col(class_col)]).toPandas()
+    return drawn.filter(F.col("_draw") < share[F.col(class_col)])
+
+
+def rows_per_class(labelled: DataFrame, class_col: str, most: int) -> pd.DataFrame:
+    """At most ``most`` rows of each class on the driver, whatever the table's size."""
+    chosen = draw_per_class(labelled, class_col, most).toPandas()
     chosen = chosen.sort_values(["_draw", *labelled.columns]).groupby(class_col).head(most)
     return chosen.drop(columns="_draw").reset_index(drop=True)

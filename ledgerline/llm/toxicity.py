@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.llm.sampling import rows_per_class
+from ledgerline.llm.sampling import draw_per_class, rows_per_class
 from ledgerline.llm.text_arrays import (
     LOWER, WORD_LETTERS, Words, characters_before, distinct, mix, range_keys, text_slices, words_of,
 )
@@ -239,6 +239,17 @@ def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 40, penalty: fl
     return field
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   label_col: str = "toxic", texts_per_class: int = TEXTS_PER_CLASS) -> DataFrame:
+    """The texts to fit the field on, with their labels.
+
+    The labels are drawn first. They are then few, by ``texts_per_class``, and sent to the
+    documents, so no text is shuffled.
+    """
+    drawn = draw_per_class(labels.select(id_col, label_col), label_col, texts_per_class).drop("_draw")
+    return docs.select(id_col, text_col).join(F.broadcast(drawn), id_col)
+
+
 def train_toxicity_field(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                          texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityField | None:
     """Fit the field on at most ``texts_per_class`` toxic and as many clean documents."""
