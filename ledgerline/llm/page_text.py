@@ -1,7 +1,9 @@
 """Main text of web pages by consensus of each host's pages.
 
-Pages of one host share a layout. Every page votes for the innermost element that holds most
-of its readable text, written as a path of tags and classes without digits. Spark counts the
+Pages of one host share a layout. Every page votes for the element of its article, written as
+a path of tags and classes without digits. That is the innermost element that holds most of the
+readable text, widened to the article or main element around it, and to any element that only
+adds headings and paragraphs, so that a title and lead above the body stay. Spark counts the
 votes per host, and all pages of the host are extracted again from the winning path. A page
 that lacks the path uses its own best element.
 
@@ -29,6 +31,8 @@ from ledgerline.session import write_through
 LEAST_SHARE = 0.8
 #: Elements that hold other blocks and can be a page's main element.
 CONTAINERS = frozenset("article body div main section td".split())
+#: Elements whose text belongs to the article beside them.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split())
@@ -134,18 +138,34 @@ def close_until(stack: list[Element], tags: set[str], borders: frozenset[str] |
 
 
 def best_path(page: str) -> str | None:
-    """Path of the innermost element that holds most of the page's readable text."""
-    held, paths, total = {}, {}, 0
+    """Path of the element that holds the page's article; None if that is the whole page."""
+    held, prose, around, total = {}, {}, {}, 0
     for text, stack in readable(page):
         size = len(text) - text.count(" ")
         if size:
             total += size
-            for element in stack:
-                if element.tag in CONTAINERS:
-                    held[element.number] = held.get(element.number, 0) + size
-                    paths[element.number] = element.path
+            in_prose = size if any(e.tag in PROSE for e in stack) else 0
+            opened = [e for e in stack if e.tag in CONTAINERS or not e.number]
+            for i, element in enumerate(opened):
+                n = element.number
+                if n not in held:
+                    held[n], prose[n], around[n] = 0, 0, opened[:i + 1]
+                held[n] += size
+                prose[n] += in_prose
     most = [n for n, size in held.items() if size >= LEAST_SHARE * total]
-    return paths[max(most)] if most else None
+    return widened(around[max(most)], held, prose).path or None if most else None
+
+
+def widened(around: list[Element], held: dict[int, int], prose: dict[int, int]) -> Element:
+    """The element that holds the whole article, given the one with most of its text and those around that, outermost first."""
+    best = next((e for tag in ("article", "main") for e in reversed(around) if e.tag == tag), around[-1])
+    for element in reversed(around[:around.index(best)]):
+        added = held[element.number] - held[best.number]
+        if added != prose[element.number] - prose[best.number]:
+            break
+        if added:
+            best = element
+    return best
 
 
 def text_under(page: str, path: str | None) -> str | None:

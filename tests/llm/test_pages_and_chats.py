@@ -35,6 +35,24 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_pages(pages.limit(0)).collect() == []
 
 
+def test_title_and_lead_outside_the_body_stay(spark):
+    """Layouts made up for the test; each has its title and lead beside the element with most of the text."""
+    body, clutter = f'<div class="body"><p>{prose(1, 200)}</p></div>', "<div>Unmarked words</div>"
+    head = "<h1>Title</h1><p>Lead</p>"
+    layouts = [
+        f"<body>{CLUTTER}<article>{head}<div>By A. Writer</div>{body}</article>{clutter}{AFTER}</body>",
+        f"<body>{CLUTTER}<main>{head}<div>By A. Writer</div>{body}</main>{clutter}{AFTER}</body>",
+        f"<body>{CLUTTER}<div class='post'>{head}{body}</div>{clutter}{AFTER}</body>",
+        f"<body>{CLUTTER}<main>{head}<article>{body}</article></main>{clutter}{AFTER}</body>",
+        f"{CLUTTER}{head}{body}{AFTER}",
+    ]
+    rows = [(10 * i + k, f"http://host{i}.example/{k}", x) for i, x in enumerate(layouts) for k in range(3)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for page_id, _, _ in rows:
+        author = "By A. Writer " if page_id < 20 else ""
+        assert got[page_id] == f"Title Lead {author}{prose(1, 200)}", page_id
+
+
 def test_articles_of_the_sample_pages(spark, sf0001):
     import re
     rows = {r.page_id: r for r in queries.page_texts(spark, sf0001).collect()}
