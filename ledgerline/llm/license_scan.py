@@ -109,23 +109,31 @@ def phrase_places(number: np.ndarray, text: np.ndarray, phrase: np.ndarray, rari
 
 
 def notice_places(number: np.ndarray, text: np.ndarray, notice: np.ndarray, required: list[np.ndarray],
-                  rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Beginnings that enough rare words agree on, and the share of the notice found there."""
+                  rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of a notice's matches, the share of it found there, and the text of each match.
+
+    Only words of that text count, so a match does not depend on the texts beside it. If the text
+    begins inside the notice, so does the match.
+    """
+    if not len(number):
+        return np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
     voters = np.unique(notice)
     voters = voters[np.argsort(-rarity[voters], kind="stable")[:VOTERS]]
     starts = [np.flatnonzero(number == notice[q]) - q for q in np.flatnonzero(np.isin(notice, voters))]
     start, votes = np.unique(np.concatenate(starts), return_counts=True)
     start = start[votes >= (len(voters) + 1) // 2]
     place = start[:, None] + np.arange(len(notice))
-    inside = np.clip(place, 0, max(len(number) - 1, 0))
-    middle = text[np.clip(start + len(notice) // 2, 0, max(len(number) - 1, 0))] if len(start) else start
-    same = (place == inside) & (number[inside] == notice) & (text[inside] == middle[:, None]) if len(start) else place > 0
-    share = same.mean(1) if len(start) else np.zeros(0)
-    good = share >= LEAST_COVERAGE
+    inside = np.clip(place, 0, len(number) - 1)
+    own = text[inside[:, len(notice) // 2]]
+    same = (place == inside) & (number[inside] == notice) & (text[inside] == own[:, None])
+    share = same.mean(1)
+    good = (share >= LEAST_COVERAGE) & (same[:, np.isin(notice, voters)].sum(1) >= (len(voters) + 1) // 2)
+    first = np.maximum(start, np.searchsorted(text, own))
+    end = np.minimum(start + len(notice), np.searchsorted(text, own, "right"))
     for phrase in required:
         at = phrase_places(number, text, phrase, rarity)
-        good &= np.searchsorted(at, start + len(notice)) > np.searchsorted(at, start)
-    return start[good], share[good]
+        good &= np.searchsorted(at, end) > np.searchsorted(at, first)
+    return first[good], share[good], own[good]
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: tuple[Notice, ...] = NOTICES,
@@ -162,13 +170,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: t
             number = index.lookup(words.key)
             n = np.bincount(words.text, minlength=rows.num_rows)
             first, matches = np.cumsum(n) - n, [[] for _ in range(rows.num_rows)]
-            found = [(label, at, np.ones(len(at)), True) for label, phrase in index.phrases
+            found = [(label, at, np.ones(len(at)), words.text[at], True) for label, phrase in index.phrases
                      for at in [phrase_places(number, words.text, phrase, rarity)]]
             found += [(label, *notice_places(number, words.text, notice, required, rarity), False)
                       for label, notice, required in index.notices]
-            for label, at, share, is_phrase in found:
-                for i, s in zip(np.maximum(at, 0).tolist(), share.tolist()):
-                    text = int(words.text[i])
+            for label, at, share, own, is_phrase in found:
+                for i, s, text in zip(at.tolist(), share.tolist(), own.tolist()):
                     matches[text].append({"label": label, "word": i - int(first[text]), "share": s, "phrase": is_phrase})
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(n), pa.array(matches, pa.list_(match))], ["id", "n_words", "matches"])

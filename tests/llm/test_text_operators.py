@@ -57,6 +57,17 @@ def test_notice_needs_its_key_phrase(spark):
         1: [("MIT", 2, True)], 2: [], 3: [("MIT", 0, False)]}
 
 
+def test_notice_cut_by_a_text_border_stays_with_its_text(spark):
+    """A text that begins inside a notice has the match; words of the text before it neither take nor complete it."""
+    mit, apache = (next(n.text for n in license_scan.NOTICES if n.label == x) for x in ("MIT", "Apache-2.0"))
+    begin, rest = apache.split(" version 2 0 ")
+    rows = [(1, "An unrelated text"), (2, mit.removeprefix("permission ")), (3, f"{begin} version 2 0"), (4, rest)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = license_scan.scan_licenses(docs).collect()
+    notices = {r.doc_id: [(m.label, m.word) for m in r.matches if not m.phrase] for r in found}
+    assert notices == {1: [], 2: [("MIT", 0)], 3: [], 4: []}
+
+
 def repetition_facts(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
