@@ -21,6 +21,7 @@ from ledgerline.session import write_through
 
 #: Documents at least this likely to be toxic go.
 TOXIC = 0.5
+HAS_LETTERS = r"text rlike '\\p{L}'"
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -36,8 +37,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, in a language that the corpus states for other documents."""
-    found = language_id.identify_languages(docs, language_id.train_language_trees(docs))
+    """Documents with letters, in a language that the corpus states for other documents, if it states any."""
+    trees = language_id.train_language_trees(docs)
+    if trees is None:
+        return docs.filter(HAS_LETTERS)
+    found = language_id.identify_languages(docs, trees)
     return without(docs, found.filter(F.col("lang_pred") == language_id.UNDETERMINED))
 
 

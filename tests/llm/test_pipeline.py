@@ -26,3 +26,6 @@ def test_stages_take_odd_and_empty_tables(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() > 0
         assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    # no document states its language: those with letters stay
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 4, 5, 5, 6, 7, 8, 10, 11, 12]
