@@ -13,7 +13,7 @@ folder with the tokenizer files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import language_id, ngram_join, packing, toxicity
 from ledgerline.llm.queries import table, tokenizer_file
@@ -24,16 +24,21 @@ TOXIC = 0.5
 HAS_LETTERS = r"text rlike '\\p{L}'"
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def whole_rows(docs: DataFrame, text: Column) -> DataFrame:
+    """Each document as one value, ``row``, beside its text: a stage decides on the row, whatever its id."""
+    return docs.select(F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns))).alias("row"), text.alias("text"))
+
+
+def documents_of(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents in ``row`` with their own columns."""
+    return rows.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(columns)))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity field, trained on the folder's labels, does not find toxic."""
     train = toxicity.labelled_texts(docs, table(spark, sf_dir, "labels"))
-    scored = toxicity.tag_toxicity(docs, toxicity.train_toxicity_field(train))
-    return without(docs, scored.filter(F.col("score") >= TOXIC))
+    scored = toxicity.tag_toxicity(whole_rows(docs, F.col("text")), toxicity.train_toxicity_field(train), "row")
+    return documents_of(scored.filter(F.col("score") < TOXIC), docs.columns)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +46,22 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     trees = language_id.train_language_trees(docs)
     if trees is None:
         return docs.filter(HAS_LETTERS)
-    found = language_id.identify_languages(docs, trees)
-    return without(docs, found.filter(F.col("lang_pred") == language_id.UNDETERMINED))
+    found = language_id.identify_languages(whole_rows(docs, F.col("text")), trees, "row")
+    return documents_of(found.filter(F.col("lang_pred") != language_id.UNDETERMINED), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
-    return without(docs, ngram_join.near_duplicates(docs).filter("doc_id <> component_id"))
+    """One document of each class of near duplicates: that with the smallest id, or any if none has an id.
+
+    Ids may repeat or be missing, so the documents are written once with a key for each row.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    keyed = write_through(docs.toDF(*names.values()).withColumn("key", F.monotonically_increasing_id()), "corpus-keyed")
+    classes = ngram_join.near_duplicates(keyed, "key", names["text"]).select("key", "component_id")
+    ids = keyed.select("key", F.col(names["doc_id"]).alias("id"))
+    first = classes.join(ids, "key").groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"].alias("key"))
+    rejected = classes.select("key").join(first.select("key"), "key", "left_anti")
+    return keyed.join(rejected, "key", "left_anti").drop("key").toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,18 @@ def test_stages_take_odd_and_empty_tables(spark, tmp_path):
     # no document states its language: those with letters stay
     kept = corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path)).collect()
     assert sorted(r.doc_id or 0 for r in kept) == [0, 4, 5, 5, 6, 7, 8, 10, 11, 12]
+
+
+def test_rows_with_repeated_or_missing_ids_are_decided_one_by_one(spark, tmp_path):
+    """Documents made up for the test: clean texts and insults under shared ids, copies with one id or none."""
+    clean = [(i, prose(i, 80), "en") for i in range(40)]
+    toxic = [(100 + i, f"{prose(400 + i, 40)} you blorkhead {prose(500 + i, 30)}", "en") for i in range(40)]
+    labels = [(i, 1, int(i >= 100)) for i, _, _ in clean + toxic]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    copies = [(7, prose(900, 80), "en")] * 3 + [(None, prose(901, 80), "en")] * 3
+    more = [(100, prose(902, 80), "en"), (None, f"{prose(903, 40)} you blorkhead {prose(904, 30)}", "en")]
+    docs = spark.createDataFrame(clean + toxic + copies + more, "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    want = clean + [copies[0], copies[-1], more[0]]
+    assert sorted(map(str, map(tuple, docs.collect()))) == sorted(map(str, want))
