@@ -22,6 +22,10 @@ from ledgerline.session import write_through
 #: Documents at least this likely to be toxic go.
 TOXIC = 0.5
 HAS_LETTERS = r"text rlike '\\p{L}'"
+#: A text is in no known language if its letters cost more than so many times what the language's own texts need at most,
+FAR_ABOVE = 1.4
+#: besides so many bits for a name or key, which weigh much in a short text.
+SPARE_BITS = 200
 
 
 def whole_rows(docs: DataFrame, text: Column) -> DataFrame:
@@ -41,13 +45,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return documents_of(scored.filter(F.col("score") < TOXIC), docs.columns)
 
 
+def letters_of(text: str) -> Column:
+    """A text column's words of letters."""
+    return F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters, in a language that the corpus states for other documents, if it states any."""
-    trees = language_id.train_language_trees(docs)
-    if trees is None:
+    """Documents with letters, in a language that the corpus states for other documents, if it states any.
+
+    Only letters count, as numbers, keys and signs cost much in any language. A text whose letters
+    cost far more than those of texts known to be in its nearest language is in none of them.
+    """
+    letters = letters_of("text")
+    labelled = language_id.labelled_texts(docs.select(letters.alias("text"), "lang").filter(HAS_LETTERS))
+    if labelled.empty:
         return docs.filter(HAS_LETTERS)
-    found = language_id.identify_languages(whole_rows(docs, F.col("text")), trees, "row")
-    return documents_of(found.filter(F.col("lang_pred") != language_id.UNDETERMINED), docs.columns)
+    trees = language_id.build_trees(list(labelled["text"]), list(labelled["lang"]))
+    most = F.create_map(*(F.lit(x) for k, bits in language_id.left_out_lengths(labelled).items() for x in (k, FAR_ABOVE * bits)))
+    found = language_id.identify_languages(whole_rows(docs, letters), trees, "row")
+    size = F.octet_length(letters_of(f"row.c{docs.columns.index('text')}"))
+    known = F.col("bits_per_byte") <= most[F.col("lang_pred")] + SPARE_BITS / size
+    return documents_of(found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & known), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -136,15 +137,42 @@ def escaping(count: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.maximum(np.where(distinct > 0, p, shorter), 1e-9)
 
 
+def labelled_texts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
+                   texts_per_language: int = TEXTS_PER_LANGUAGE) -> pd.DataFrame:
+    """At most ``texts_per_language`` labelled texts of each language, as ``text`` and ``lang``."""
+    return rows_per_class(
+        labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
+        .filter("length(text) > 0"), "lang", texts_per_language)
+
+
 def train_language_trees(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          texts_per_language: int = TEXTS_PER_LANGUAGE) -> ContextTrees | None:
     """Fit the trees on at most ``texts_per_language`` labelled texts of each language."""
-    rows = rows_per_class(
-        labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-        .filter("length(text) > 0"), "lang", texts_per_language)
+    rows = labelled_texts(labelled, text_col, lang_col, texts_per_language)
     return build_trees(list(rows["text"]), list(rows["lang"])) if len(rows) else None
 
 
+def left_out_lengths(rows: pd.DataFrame) -> dict[str, float]:
+    """Bits per byte that 99 of 100 labelled texts of each language need at most when left out of training.
+
+    Each half of the texts is coded by trees of the other half. A language without a text that is
+    recognised so takes the highest value of the others, or infinity if there is none.
+    """
+    half, found = rows.groupby("lang").cumcount() % 2, {}
+    for left_out in (0, 1):
+        known, rest = rows[half != left_out], rows[half == left_out]
+        if known.empty:
+            continue
+        trees = build_trees(list(known["text"]), list(known["lang"]))
+        for text, language in zip(rest["text"], rest["lang"]):
+            data = np.frombuffer(text.encode(), np.uint8)
+            bits = trees.code_lengths(data, np.array([0, len(data)]))[0]
+            if trees.languages[bits.argmin()] == language:
+                found.setdefault(language, []).append(bits.min() / len(data))
+    lengths = {k: float(np.quantile(v, 0.99)) for k, v in found.items()}
+    return {k: lengths.get(k, max(lengths.values(), default=np.inf)) for k in sorted(set(rows["lang"]))}
+
+
 def identify_languages(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Predict each text's language.

@@ -44,3 +44,14 @@ def test_rows_with_repeated_or_missing_ids_are_decided_one_by_one(spark, tmp_pat
         docs = stage(spark, docs, str(tmp_path))
     want = clean + [copies[0], copies[-1], more[0]]
     assert sorted(map(str, map(tuple, docs.collect()))) == sorted(map(str, want))
+
+
+def test_texts_in_no_stated_language_go(spark, tmp_path):
+    """Documents made up for the test: known prose with and without its language, a foreign text, random letters and a key."""
+    foreign = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto. " * 2
+    letters = " ".join("".join(chr(97 + (i * i * 31 + k * k * 17 + i * k) % 26) for k in range(7)) for i in range(60))
+    rows = [(i, prose(i, 80), "en" if i < 40 else None) for i in range(60)]
+    rows += [(100, foreign, None), (101, letters, None), (102, "the mill turns past key 9f3kq82hx0", None), (103, "12 34", None), (104, "the mill " + "12 " * 400, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id for r in kept} == {*range(60), 102, 104}
