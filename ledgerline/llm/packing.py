@@ -14,6 +14,7 @@ packed as documents of their own; an empty table gives no sequence.
 from __future__ import annotations
 
 import os
+import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -44,6 +45,15 @@ PIECES = pa.schema([
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("input_ids", pa.binary())])
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word is of letters alone, also once the tokenizer has composed and lower-cased it.
+
+    Some letters, such as the Turkish capital dotted I, become a letter and a mark, and the
+    tokenizer joins a mark with the punctuation behind it.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordTokenizer:
     """One worker's tokenizer for texts whose words are encoded apart."""
 
@@ -62,7 +72,7 @@ class WordTokenizer:
         """Ids of distinct words. A comma or full stop behind letters is a token of its own."""
         first, second = [], []
         for word in map(bytes.decode, words):
-            ended = word[-1] in ",." and word[:-1].isalpha()
+            ended = word[-1] in ",." and stays_letters(word[:-1])
             first.append(word[:-1] if ended else word)
             second.append(word[-1] if ended else "")
         items = list(dict.fromkeys([*first, ",", "."]))

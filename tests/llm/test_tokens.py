@@ -83,6 +83,17 @@ def test_packing_places_every_id_once(spark, texts, folder):
     assert used > 0.97 * packing.CAPACITY * (len(by_sequence) - 1)
 
 
+def test_words_are_encoded_as_in_the_whole_text():
+    """Every letter before a comma and a full stop: some become a letter and a mark, which joins the punctuation."""
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
+    letters = [chr(i) for i in (*range(0x3000), *range(0xF900, 0xFFFF)) if chr(i).isalpha()]
+    texts = ["BELGESİ. BELGESİ, belge.", *(f"ab{c}. b{c}, {c}." for c in letters)]
+    got = packing.WordTokenizer(library.to_str())(texts)
+    want = library.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, ids, e in zip(texts, got, want) if ids.tolist() != e.ids] == []
+
+
 def test_packing_checksums_and_empty_table(spark, folder):
     row = queries.packed_documents(spark, folder).filter("doc_id = -7").first()
     assert (row.length, row.doc_tokens, row.ids_crc32) == (1, 1, zlib.crc32(np.array([2], "<u4").tobytes()))
