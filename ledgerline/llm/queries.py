@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    byte_bpe, chat_format, embedding_dedup, language_id, license_scan, ngram_join, packing, page_text, repetition,
-    toxicity,
+    byte_bpe, chat_format, embedding_dedup, language_id, license_scan, nearest_vectors, ngram_join, packing, page_text,
+    repetition, token_alignment, toxicity,
 )
 
 
@@ -113,3 +113,19 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's number of near duplicates, its class, and whether it stays."""
     return embedding_dedup.near_duplicate_vectors(table(spark, sf_dir, "embeddings")).withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, with a digest of the groups."""
+    docs = table(spark, sf_dir, "documents")
+    aligned = token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    found = token_alignment.for_documents(docs, aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", *(F.coalesce(m, F.lit(0)).alias(m) for m in token_alignment.MEASURES),
+                        F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))
