@@ -5,13 +5,16 @@ first. Two sets that are similar enough must share several n-grams among the fir
 each, so only these are indexed: a list of sets for each n-gram, with each set's size and the
 n-gram's position in it.
 
-Lists are read with two kinds of skipping. Within a list, size and position of two entries
-bound their overlap, and entries that cannot reach the threshold are passed over. Across
-sets, answers are derived from those of similar sets: first, every set is compared with the
-leader of its size that it shares most lists with, and takes over the leader's class if they match. Lists
-whose sets all belong to one class are finished. Only in the rest are pairs of different
-classes compared. A large group of near copies so costs one comparison per copy, and no
-link that would join two classes is lost. Equal sets count as one throughout.
+Lists are read with two kinds of skipping. Within a list, only blocks of sets of similar sizes
+meet, and the positions of two entries bound their overlap. Across sets, answers are derived
+from those of similar sets: first, every set is compared with one leader, the set that leads most
+of its lists, and takes over the leader's class if they match. The overlap with the leader then
+says much about all other sets with this leader. If two sets are similar, but their overlap must
+be larger than that of one of them with the leader, then they share an n-gram that the leader
+lacks. So they are compared only if they share one, which few do in a group of edited copies.
+Lists whose sets all belong to one class are finished. A large group of near copies so costs
+one comparison per copy and little more, and no link that would join two classes is lost. Equal
+sets count as one throughout.
 
 Defined cases: a text with fewer words than an n-gram is one n-gram; null, empty and blank
 texts link with nothing; repeated rows fall into one class; a row without an id links with
@@ -28,6 +31,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.text_arrays import LOWER, NOT_SPACE, mix, text_slices, windows_of, words_of
+from ledgerline.llm.worker_store import release
 from ledgerline.session import write_through
 
 WORDS = 5
@@ -38,8 +42,8 @@ HASH_BITS, CELL_BITS = 46, 20
 SLICE_ROWS = 1 << 12
 #: Shared n-grams that the indexed part must show: one in twenty of the set.
 SHARED_PART = 20
-#: Comparisons with a leader before the remaining pairs of classes are compared.
-LEADER_ROUNDS = 1
+#: Sizes of one block differ by at most this factor.
+BLOCK_SIZES = 1.25
 
 
 def sets_of(data: np.ndarray, offsets: np.ndarray, words: int, frequency: np.ndarray | None = None) -> tuple:
@@ -149,36 +153,78 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
         return pairs.select("a", "b").join(y, "b").join(x, "a").mapInArrow(similar, "a long, b long")
 
-    # similar sets share all of the first part that ends first, but for the n-grams that one may lack of the other
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Overlap of each set with its leader, and the first part of what the leader lacks, in corpus order."""
+        release()
+        for rows in batches:
+            overlap, lacks = [], []
+            for x, y in zip(rows.column("x").to_pylist(), rows.column("y").to_pylist()):
+                own, other = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                shared_too = other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own
+                overlap.append(int(shared_too.sum()))
+                rest = own[~shared_too]
+                rest = np.sort(rest | frequency_of(rest) << np.uint64(HASH_BITS)) & np.uint64((1 << HASH_BITS) - 1)
+                # similar sets must share as many of these as their leader's overlap lacks
+                lacks.append(rest[:len(rest) - max(1, -(-percent * len(own) // 100) - overlap[-1]) + 1].view(np.int64))
+            sizes = np.concatenate([[0], np.cumsum([len(x) for x in lacks], dtype=np.int64)])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("a"), rows.column("b"), pa.array(overlap, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *lacks])))], ["s", "l", "o", "lacks"])
+
+    def frequency_of(key: np.ndarray) -> np.ndarray:
+        return shared.value[key >> np.uint64(HASH_BITS - CELL_BITS)].astype(np.uint64)
+
+    # each set's leader: the text that copies were made from shares most of its first part with others
+    block = F.floor(F.log("n") / np.log(BLOCK_SIZES))
+    sized = lists.withColumn("u", block)
+    first = sized.groupBy("h", "u").agg(F.max(F.struct(F.round(F.col("k") / F.col("n") * 20), F.xxhash64("s"), F.col("s").alias("l"), F.col("n").alias("leader_n"))).alias("o"))
+    led = (sized.join(first, ["h", "u"]).groupBy("s", "n", "o").agg(F.count("*").alias("times"))
+           .groupBy("s", "n").agg(F.max_by("o", F.struct("times", "o")).alias("o")).select("s", "n", "o.l", "o.leader_n"))
+    led = write_through(led, "ngram-leaders")
+    x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
+    compared = (led.filter("s <> l").select(F.col("s").alias("a"), F.col("l").alias("b")).join(y, "b").join(x, "a")
+                .mapInArrow(compare, "s long, l long, o long, lacks array<long>"))
+    compared = write_through(compared, "ngram-overlaps")
+    led = led.join(compared.select("s", "o"), "s", "left").withColumn("o", F.coalesce("o", "n"))
+    enough = "{0} >= ceil({1} * (n + {2}) / {3})"
+    matched = F.expr(enough.format("o", percent, "leader_n", 100 + percent))
+    links = led.filter(matched & (F.col("s") != F.col("l"))).select(F.col("s").alias("a"), F.col("l").alias("b"))
+    links = write_through(links, "ngram-links")
+    smallest = led.groupBy("l").agg(F.min("n").alias("least_n"))
+    state = write_through(
+        led.withColumn("open", ~matched).join(smallest, "l").join(connected_components(links).toDF("s", "c"), "s", "left")
+        .withColumn("c", F.coalesce("c", "s")).select("s", "n", "l", "o", "open", "c", "least_n"), "ngram-leaders")
+
+    def unfinished(rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Entries of lists with more than one class."""
+        ends = rows.groupBy(keys).agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low <> high")
+        return rows.join(ends.select(keys), keys, "left_semi")
+
+    def pairs_of(left: DataFrame, right: DataFrame, keys: list[str], condition: str) -> DataFrame:
+        """Pairs of sets of different classes that share a list and meet the condition."""
+        names = {c: f"{c}_2" for c in right.columns if c not in keys}
+        both = left.join(right.withColumnsRenamed(names), keys).filter(f"c <> c_2 and 100 * least(n, n_2) >= {percent} * greatest(n, n_2) and {condition}")
+        return both.select(F.least("s", "s_2").alias("a"), F.greatest("s", "s_2").alias("b")).distinct()
+
+    # sets with one leader, of which at least one doesn't match it: by n-grams that the leader lacks
+    lacking = write_through(unfinished(compared.select("s", F.posexplode("lacks").alias("p", "h")).join(state, "s"), ["l", "h"]), "ngram-lists")
+    # common n-grams come last, and the first one shared must leave room for all that the leader's overlap lacks
+    found = pairs_of(lacking.filter("open"), lacking, ["l", "h"], f"""(s < s_2 or not open_2)
+        and least(n - o - p, n_2 - o_2 - p_2) >= ceil({percent} * (n + n_2) / {100 + percent}) - least(o, o_2)""")
+    # all other pairs: sets with different leaders, and those whose overlap with their leader would do for each other
+    entries = write_through(unfinished(lists.drop("n").join(state, "s"), ["h"]).withColumn("u", block), "ngram-lists")
+    usual = entries.groupBy("h", "l").count().groupBy("h").agg(F.max_by("l", F.struct("count", "l")).alias("usual"))
+    seldom = entries.join(usual, "h").filter((F.col("l") != F.col("usual")) | (F.col("open") & F.expr(enough.format("o", percent, "least_n", 100 + percent))))
+    near = seldom.drop("usual").withColumn("u", F.explode(F.array(*(F.col("u") + i for i in (-1, 0, 1)))))
+    # bounds on the overlap of two sets that share an n-gram at positions p and p_2; similar sets share all of the
+    # first part that ends first, but for the n-grams that one may lack of the other
     spare = "greatest(1, floor({0} / %d)) - ceil(%d * {0} / 100)" % (SHARED_PART, percent)
-    needed = f"least({spare.format('n')}, {spare.format('m')}) + ceil({percent} * (n + m) / {100 + percent})"
-    # bounds on the overlap of two sets that share an n-gram at positions p and q
-    can_match = F.expr(f"""least(k, l) >= {needed} and 100 * least(n, m) >= {percent} * greatest(n, m)
-        and {100 + percent} * (least(p, q) + 1 + least(n - p, m - q) - 1) >= {percent} * (n + m)""")
-    # all n-grams that the sets share up to the last one listed are counted; behind it the shorter rest is the most
-    can_still_match = F.expr(f"count >= {needed} and {100 + percent} * (count + least(n - p, m - q) - 1) >= {percent} * (n + m)")
-    links, classes = None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        open_ = lists.withColumn("c", F.col("s"))
-        if classes is not None:
-            open_ = lists.join(classes.toDF("s", "own"), "s", "left").withColumn("c", F.coalesce("own", "s")).drop("own")
-            ends = open_.groupBy("h").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low <> high")
-            open_ = write_through(open_.join(ends.select("h"), "h", "left_semi"), "ngram-lists")
-        keys, other = ["h"], [F.col("n").alias("m"), F.col("s").alias("b"), F.col("p").alias("q"), F.col("k").alias("l"), F.col("c").alias("d")]
-        leader = open_.select("h", *other)
-        if turn < LEADER_ROUNDS:  # one leader for sets of about one size, the same in most lists of a group of copies
-            keys = ["h", "about"]
-            open_ = open_.withColumn("about", F.floor(F.log("n") / np.log(1.25) + turn / LEADER_ROUNDS))
-            leader = open_.groupBy(keys).agg(F.max(F.struct(F.round(F.col("k") / F.col("n") * 20), F.xxhash64("s", F.lit(turn)), *other)).alias("o")).select(*keys, "o.*")
-        pairs = (open_.join(leader, keys).filter(F.col("c") != F.col("d") if turn < LEADER_ROUNDS else F.col("c") < F.col("d"))
-                 .filter(can_match).groupBy(F.col("s").alias("a"), "b", "n", "m")
-                 .agg(F.count("*").alias("count"), F.max("p").alias("p"), F.max("q").alias("q"))
-                 .filter(can_still_match))
-        if turn < LEADER_ROUNDS:
-            pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        found = write_through(verified(pairs), "ngram-links")
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links)
+    found = found.unionByName(pairs_of(near, entries, ["h", "u"], f"""
+        (l <> l_2 or least(o, o_2) >= ceil({percent} * (n + n_2) / {100 + percent}))
+        and least(k, k_2) >= least({spare.format("n")}, {spare.format("n_2")}) + ceil({percent} * (n + n_2) / {100 + percent})
+        and {100 + percent} * (least(p, p_2) + least(n - p, n_2 - p_2)) >= {percent} * (n + n_2)"""))
+    links = links.unionByName(write_through(verified(write_through(found.distinct(), "ngram-pairs")), "ngram-links"))
+    classes = connected_components(links)
 
     least = (documents.join(classes.toDF("s", "c"), "s", "left").withColumn("c", F.coalesce("c", "s")))
     ids = least.groupBy("c").agg(F.min("id").alias("component_id"))

@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.llm.text_arrays import text_slices
@@ -33,8 +34,10 @@ from ledgerline.llm.word_ids import ranges
 from ledgerline.llm.worker_store import kept
 from ledgerline.session import write_through
 
-#: Words that a worker remembers, about 400 bytes each; it starts afresh beyond that.
-REMEMBERED_WORDS = 400_000
+#: Words that a worker remembers, about 300 bytes each; it starts afresh beyond that.
+REMEMBERED_WORDS = 500_000
+#: New words that are encoded in one text.
+RUN_WORDS = 5_000
 #: Text bytes measured at once.
 SLICE_BYTES = 1 << 20
 #: Pair counts up to this number go to every worker (16 bytes each); more are joined.
@@ -42,6 +45,7 @@ SHARED_PAIRS = 4_000_000
 SPACE = "▁"
 #: White space as both tokenizers see it. A new word starts at a space with none before it.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+BLANKS = {chr(i) for i in range(0x3001) if re.match(f"[{BLANK}]", chr(i))}
 AFTER_BLANK, NEW_WORD = re.compile(f"(?:^|[{BLANK}]) "), re.compile(f"(?<=[^{BLANK}]) ")
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -80,6 +84,7 @@ class WordAligner:
             self.a_bytes[i] = bytes(map(alphabet.get, token)) if all(c in alphabet for c in token) else token.encode()
         pieces = [self.second.id_to_piece(i) for i in range(len(self.second))]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.a_size, self.b_size = (np.array([len(x) for x in of], np.int64) for of in (self.a_bytes, self.b_bytes))
         self.blank = self.second.piece_to_id(SPACE)
         self.by_words = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
         self.forget()
@@ -87,7 +92,7 @@ class WordAligner:
     def forget(self) -> None:
         """Drop all words."""
         self.place: dict[str, int] = {}
-        self.groups: list[str] = []
+        self.groups = pa.array([], pa.string())
         self.faithful = np.zeros(0, bool)
         self.measures = np.zeros((0, len(MEASURES)), np.int64)
         self.links = np.zeros(0, np.int64)
@@ -104,43 +109,62 @@ class WordAligner:
         if new and len(new) + len(self.place) > REMEMBERED_WORDS:
             self.forget()
             new = list(dict.fromkeys(words))
-        if new:
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.align(new)
+        # in one text, a word must end before the space of the next
+        whole = [w for w in new if w and w[-1] not in BLANKS] if self.by_words else []
+        rest = [w for w in new if not w or w[-1] in BLANKS] if self.by_words else new
+        for run in [*(whole[i:i + RUN_WORDS] for i in range(0, len(whole), RUN_WORDS)), rest]:
+            if run:
+                self.place.update(zip(run, range(len(self.place), len(self.place) + len(run))))
+                self.align(run, run is not rest)
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
-    def align(self, words: list[str]) -> None:
-        """Encode distinct words with both tokenizers and find their groups and pairs."""
+    def encode_run(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers and byte lengths of words that stand in one text; none if the text is altered."""
+        text = " ".join(words)
+        a, b = self.first.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, self.second.encode(text)
+        if not b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == f" {text}".encode():
+            return None
+        return np.array(a, np.int64), np.array(b, np.int64), np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1
+
+    def encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers and byte lengths of words one by one; altered words have neither."""
         a = [e.ids for e in self.first.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
         # the second tokenizer adds the space itself, but not to an empty word
         b = [ids or [self.blank] for ids in self.second.encode(words, num_threads=1)]
-        whole = [f" {w}".encode() for w in words]
-        good = np.array([b"".join(map(self.a_bytes.__getitem__, x)) == w == b"".join(map(self.b_bytes.__getitem__, y))
-                         for x, y, w in zip(a, b, whole)], bool)
-        a, b = ([ids if ok else [] for ids, ok in zip(of, good)] for of in (a, b))
-        size = np.array([len(w) * ok for w, ok in zip(whole, good)], np.int64)
-        ids_a, ids_b = (np.array([i for ids in of for i in ids], np.int64) for of in (a, b))
-        end_a, end_b = (np.cumsum([len(names[i]) for ids in of for i in ids], dtype=np.int64) for names, of in ((self.a_bytes, a), (self.b_bytes, b)))
-        ends = np.union1d(end_a, end_b)
-        both = np.intersect1d(end_a, end_b, assume_unique=True)
+        size = np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            whole = f" {word}".encode()
+            if b"".join(map(self.a_bytes.__getitem__, a[i])) == b"".join(map(self.b_bytes.__getitem__, b[i])) == whole:
+                size[i] = len(whole)
+            else:
+                a[i], b[i] = [], []
+        return *(np.array([i for ids in of for i in ids], np.int64) for of in (a, b)), size
+
+    def align(self, words: list[str], together: bool) -> None:
+        """Encode distinct words, in one text where they can stand ``together``, and find their groups and pairs."""
+        ids_a, ids_b, size = together and self.encode_run(words) or self.encode_apart(words)
+        end_a, end_b = np.cumsum(self.a_size[ids_a]), np.cumsum(self.b_size[ids_b])
+        ends = np.sort(np.concatenate([end_a, end_b]), kind="stable")
+        again = np.concatenate([[False], ends[1:] == ends[:-1]])[:len(ends)]
+        ends, both = ends[~again], ends[again]
         pair = ids_a[np.searchsorted(end_a, ends)] << 32 | ids_b[np.searchsorted(end_b, ends)] if len(ends) else ends
         borders = np.cumsum(size)
         measures = np.zeros((len(words), len(MEASURES)), np.int64)
-        measures[:, 0], measures[:, 1] = [len(x) for x in a], [len(x) for x in b]
-        for column, found in ((2, both), (3, ends)):
+        for column, found in enumerate((end_a, end_b, both, ends)):
             measures[:, column] = np.diff(np.searchsorted(found, borders, "right"), prepend=0)
         self.weigh(pair, measures)
-        cuts_a, cuts_b = np.searchsorted(end_a, both, "right").tolist(), np.searchsorted(end_b, both, "right").tolist()
-        text_a, text_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        parts, i, j = [], 0, 0
-        for p, q in zip(cuts_a, cuts_b):
-            parts.append(f"{','.join(text_a[i:p])}|{','.join(text_b[j:q])}")
-            i, j = p, q
-        first = 0
-        for n in measures[:, 2].tolist():
-            self.groups.append(";".join(parts[first:first + n]))
-            first += n
-        self.faithful = np.concatenate([self.faithful, good])
+
+        # the tokens of each group, those of the first tokenizer before the others, each with the sign behind it
+        group = np.concatenate([2 * np.searchsorted(both, end_a), 2 * np.searchsorted(both, end_b) + 1])
+        order = np.argsort(group, kind="stable")
+        group, end = group[order], np.concatenate([end_a, end_b])[order]
+        last = np.concatenate([group[1:] != group[:-1], [True]])[:len(group)]
+        sign = np.where(last, np.where(group % 2 == 0, 1, np.where(np.isin(end, borders), 3, 2)), 0)
+        tokens = pc.binary_join_element_wise(
+            pa.array(np.concatenate([ids_a, ids_b])[order]).cast(pa.string()), pa.array([",", "|", ";", ""]).take(pa.array(sign)), "")
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(measures[:, 0] + measures[:, 1])]), pa.int32()), tokens)
+        self.groups = pa.concat_arrays([self.groups, pc.binary_join(lists, "")])
+        self.faithful = np.concatenate([self.faithful, size > 0])
         self.measures = np.concatenate([self.measures, measures])
         self.links = np.concatenate([self.links, pair])
 
@@ -242,10 +266,9 @@ def align_texts(docs: DataFrame, first_path: str, second_path: str, text_col: st
         if few:
             aligner.use(shared.value)
         for rows, at, size in slices(batches, aligner):
-            found, ends = sums(aligner.measures[at], size), np.cumsum(size).tolist()
-            groups = list(map(aligner.groups.__getitem__, at.tolist()))
-            columns = [rows.column("text_key"), *map(pa.array, found.T),
-                       pa.array([";".join(groups[end - n:end]) for end, n in zip(ends, size.tolist())], pa.string())]
+            found, ends = sums(aligner.measures[at], size), np.concatenate([[0], np.cumsum(size)])
+            groups = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), aligner.groups.take(pa.array(at)))
+            columns = [rows.column("text_key"), *map(pa.array, found.T), pc.binary_join(groups, ";")]
             if not few:
                 links = aligner.measures[:, 3]
                 pair = aligner.links[ranges((np.cumsum(links) - links)[at], links[at])]

@@ -68,13 +68,27 @@ def copies(seed: int) -> list[tuple[int, str]]:
 
 def test_near_duplicates_match_all_pairs(spark, sf0001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
-    rows = [(i + 1000, t) for i, t in rows] + copies(1) + copies(2)[:0] + [r for r in odd_texts()]
+    rows = [(i + 1000, t) for i, t in rows] + copies(1) + [r for r in odd_texts()]
     got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == expected(rows)
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_large_group_of_edited_copies(spark):
+    """Copies made up for the test: most match their original, many match only some others or none."""
+    rng, base, rows = random.Random(6), prose(55, 130).split(), []
+    for i in range(1300):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 5, 7, 10])):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(60)}"
+        if i % 5 == 0:
+            del words[:rng.randrange(12)]
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r[0]: r[1:] for r in ngram_join.near_duplicates(docs).collect()} == expected(rows)
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     got = ngram_join.near_duplicates(docs)
