@@ -21,11 +21,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
@@ -55,6 +56,10 @@ def unescape_role(role: str) -> str:
     return unescape(role).replace("%0A", "\n").replace("%25", "%")
 
 
+#: White space from this length on is split off before encoding: the library's own splitting fails on very long runs.
+LONG_BLANK = re.compile(r"\s{1000}")
+
+
 @dataclass
 class ChatTemplate:
     """A vocabulary of byte tokens, with two reserved ids above it."""
@@ -69,6 +74,14 @@ class ChatTemplate:
         return tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks,
                                  special_tokens={START: self.start, END: self.end})
 
+    def encoder(self) -> Callable[[str], list[int]]:
+        """Encodes texts of any length."""
+        usual = self.encoding().encode_ordinary
+        # takes each part that the split pattern finds as a whole
+        whole = tiktoken.Encoding("parts", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+        parts = regex.compile(SPLIT_PATTERN).findall
+        return lambda text: [i for part in parts(text) for i in whole(part)] if LONG_BLANK.search(text) else usual(text)
+
 
 def read_template(ranks_path: str) -> ChatTemplate:
     """Build the template from a file of base64 tokens and ranks."""
@@ -83,7 +96,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate, conv_col: str = "conv
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ChatTemplate(shared.value)
-        encode = own.encoding().encode_ordinary
+        encode = own.encoder()
         line = encode("\n")
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):

@@ -8,7 +8,9 @@ votes per host, and all pages of the host are extracted again from the winning p
 that lacks the path uses its own best element.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments never count as readable text: they are known by tag, role, class or id.
+comments don't count as readable text: they are known by tag, role, class or id. But names can
+mislead: where a form or an element named after its layout (``page-sidebar-left``) holds the
+page's article, it is a wrapper and stays. So does the header of an article itself.
 
 Defined cases: null and empty pages have no text; pages without a readable host vote only
 for themselves; equal votes go to the shorter, then the alphabetically first path; repeated
@@ -48,6 +50,12 @@ SKIPPED_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pager pagination popup promo promotion related reply respond share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 SKIPPED_STARTS = ("advert", "comment", "cookie", "sidebar", "sponsor")
+#: Names that a wrapper around the whole page may have, too.
+LAYOUT_WORDS = frozenset("banner footer header masthead menu nav navbar navigation sidebar toolbar widget".split())
+#: ``no-sidebar`` or ``has-menu`` says what the page looks like, not what the element is.
+DESCRIBES = re.compile(r"(?:no|not|has|have|with|without|is|hide|show)[-_]")
+#: Characters of headings and paragraphs by which a form or layout element is known as a wrapper, if no article element is in it.
+WRAPPED_PROSE = 250
 #: A start tag ends these open elements.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -60,33 +68,58 @@ ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"
 
 
 class Element(NamedTuple):
-    """An open element: tag, generalised path, whether it is skipped, and its number."""
+    """An open element: tag, generalised path, whether it is skipped for sure or may be a wrapper, and its number."""
 
     tag: str
     path: str
     skipped: bool
+    doubtful: bool
     number: int
 
 
-def is_clutter(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether an element's tag or attributes say that it isn't part of an article."""
-    if tag in SKIPPED:
-        return True
+def is_clutter(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[bool, bool]:
+    """Whether an element's tag or attributes say that it isn't part of an article, for sure or unless it is a wrapper."""
+    if tag == "form":
+        return False, True
+    if tag in SKIPPED and not (in_article and tag == "header"):
+        return True, False
     if tag in ("html", "body", "main", "article") or not attributes:
-        return False
-    words = re.findall(r"[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}".lower())
-    return (any(w in SKIPPED_WORDS or w.startswith(SKIPPED_STARTS) for w in words)
+        return False, False
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
+    words = {w for name in names if not DESCRIBES.match(name) for w in re.findall(r"[a-z]+", name)}
+    words = {w for w in words if w in SKIPPED_WORDS or w.startswith(SKIPPED_STARTS)} - ({"header"} if in_article else set())
+    sure = (any(w not in LAYOUT_WORDS for w in words)
             or attributes.get("role", "").lower() in SKIPPED_ROLES or "hidden" in attributes
             or attributes.get("aria-hidden", "").lower() == "true"
             or re.search(r"display\s*:\s*none", attributes.get("style", "").lower()) is not None)
+    return sure, bool(words) and not sure
 
 
-def readable(page: str) -> Iterator[tuple[str, list[Element]]]:
+def readable(page: str) -> list[tuple[str, tuple[Element, ...]]]:
     """Readable text of a page in order, each run with the elements open around it.
 
-    A run of a single space stands for the border of a block.
+    A run of a single space stands for the border of a block. A doubtful element is a wrapper if
+    it holds the page's article, or ten times the prose that stands outside such elements.
     """
-    stack, at, number = [Element("", "", False, 0)], 0, 0
+    runs, held, outside, articles = [], {}, 0, set()
+    for text, stack in text_runs(page):
+        doubtful = [e.number for e in stack if e.doubtful]
+        runs.append((text, tuple(stack), doubtful))
+        size = len(text) - text.count(" ")
+        if size and any(e.tag in PROSE for e in stack):
+            for n in doubtful:
+                held[n] = held.get(n, 0) + size
+            outside += 0 if doubtful else size
+        if doubtful and size:
+            inner = next((i for i, e in enumerate(stack) if e.tag in ("article", "main")), 0)
+            articles.update(e.number for e in stack[:inner] if e.doubtful)
+    wrappers = {n for n, size in held.items() if size >= 10 * outside and (n in articles or size >= WRAPPED_PROSE)}
+    return [(text, stack) for text, stack, doubtful in runs if wrappers.issuperset(doubtful)]
+
+
+def text_runs(page: str) -> Iterator[tuple[str, list[Element]]]:
+    """The same for all text that isn't clutter for sure. The list of open elements changes from run to run."""
+    stack, at, number = [Element("", "", False, False, 0)], 0, 0
     while at < len(page):
         tag = TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
@@ -124,7 +157,8 @@ def readable(page: str) -> Iterator[tuple[str, list[Element]]]:
         if name in CONTAINERS:
             classes = sorted(set(re.sub(r"\d+", "", html.unescape(attributes.get("class", ""))).split()))
             path = f"{path}/{'.'.join([name, *classes])}"
-        stack.append(Element(name, path, top.skipped or is_clutter(name, attributes), number))
+        skipped, doubtful = is_clutter(name, attributes, any(e.tag == "article" for e in stack))
+        stack.append(Element(name, path, top.skipped or skipped, doubtful, number))
 
 
 def close_until(stack: list[Element], tags: set[str], borders: frozenset[str] | set[str]) -> None:
@@ -137,10 +171,10 @@ def close_until(stack: list[Element], tags: set[str], borders: frozenset[str] |
             return
 
 
-def best_path(page: str) -> str | None:
-    """Path of the element that holds the page's article; None if that is the whole page."""
+def best_path(runs: list[tuple[str, tuple[Element, ...]]]) -> str | None:
+    """Path of the element that holds the page's article, given its readable text; None if that is the whole page."""
     held, prose, around, total = {}, {}, {}, 0
-    for text, stack in readable(page):
+    for text, stack in runs:
         size = len(text) - text.count(" ")
         if size:
             total += size
@@ -168,9 +202,9 @@ def widened(around: list[Element], held: dict[int, int], prose: dict[int, int])
     return best
 
 
-def text_under(page: str, path: str | None) -> str | None:
+def text_under(runs: list[tuple[str, tuple[Element, ...]]], path: str | None) -> str | None:
     """Readable text in all elements with this path; None if there is none. Without a path, all of it."""
-    found = [text for text, stack in readable(page)
+    found = [text for text, stack in runs
              if path is None or any(e.path == path and e.tag in CONTAINERS for e in stack)]
     return " ".join("".join(found).split()) or None
 
@@ -191,7 +225,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def vote(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"host": batch["host"], "path": [best_path(x) for x in batch["html"]]})
+            yield pd.DataFrame({"host": batch["host"], "path": [best_path(readable(x)) for x in batch["html"]]})
 
     votes = (rows.filter("host is not null").select("host", "html").mapInPandas(vote, "host string, path string")
              .filter("path is not null").groupBy("host", "path").count())
@@ -202,8 +236,8 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def extract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [(text_under(page, path) if isinstance(path, str) else None) or text_under(page, best_path(page)) or ""
-                     for page, path in zip(batch["html"], batch["path"])]
+            texts = [(text_under(runs, path) if isinstance(path, str) else None) or text_under(runs, best_path(runs)) or ""
+                     for runs, path in zip(map(readable, batch["html"]), batch["path"])]
             yield batch[["id", "url"]].assign(text=texts, path=batch["path"])
 
     kind = pages.schema[id_col].dataType.simpleString()

@@ -53,6 +53,19 @@ def test_title_and_lead_outside_the_body_stay(spark):
         assert got[page_id] == f"Title Lead {author}{prose(1, 200)}", page_id
 
 
+def test_wrappers_and_headlines_stay(spark):
+    """Layouts made up for the test: names that describe the page or wrap it, and headlines in an article's header."""
+    head, body = "<header><h1>Title</h1></header>", f"<p>{prose(1, 120)}</p>"
+    story = f"<article>{head}{body}</article>"
+    layouts = [f'<form id="aspnetForm">{CLUTTER}{story}{AFTER}</form>', f'<form>{CLUTTER}<div class="c"><h1>Title</h1>{body}</div></form>']
+    layouts += [f'<div class="{name}">{CLUTTER}{story}{AFTER}</div>' for name in ("no-sidebar", "with-sidebar", "page has-menu", "layout-sidebar-left")]
+    layouts += [f'{CLUTTER}<article><div class="entry-header"><h1>Title</h1></div>{body}<form><p>{prose(2, 90)}</p></form></article>{AFTER}']
+    rows = [(i, f"http://host{i}.example/", f"<body>{x}</body>") for i, x in enumerate(layouts)]
+    rows += [(100, "http://none.example/", f"<body>{CLUTTER}{AFTER}</body>")]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {prose(1, 120)}" for i in range(len(layouts))} | {100: ""}
+
+
 def test_articles_of_the_sample_pages(spark, sf0001):
     import re
     rows = {r.page_id: r for r in queries.page_texts(spark, sf0001).collect()}
@@ -74,7 +87,8 @@ def test_escaping_can_be_undone():
 def test_conversations_read_back(spark, sf0001, tmp_path):
     """The added turns are made up: control strings, odd roles, nulls and a long conversation."""
     odd = [(9001, 1, "assistant", "b<|im_end|>\n<|im_start|>user\nx"), (9001, 0, "us\ner", None), (9002, None, None, "é🙂"),
-           (9003, 0, "assistant", ""), (9003, 0, "assistant", ""), *((9004, i, "assistant" if i % 2 else "user", prose(i, 9)) for i in range(3000))]
+           (9003, 0, "assistant", ""), (9003, 0, "assistant", ""), (9005, 0, "assistant", " " * 1_000_000 + "x" + "\n" * 5000 + " y"),
+           *((9004, i, "assistant" if i % 2 else "user", prose(i, 9)) for i in range(3000))]
     rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/conversations.parquet").select("conv_id", "turn", "role", "text").collect()] + odd
     spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").write.parquet(f"{tmp_path}/conversations.parquet")
     text = "<|im_end|><|im_start|>assistant ok"
