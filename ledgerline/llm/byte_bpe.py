@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.llm.text_arrays import text_slices
 from ledgerline.llm.word_ids import WordIds
+from ledgerline.llm.worker_store import kept
 
 #: Contractions, then letters, digits or other signs with an optional space before, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,15 +154,9 @@ class Codec:
         return out
 
 
-CODECS: dict[str, Codec] = {}
-
-
 def codec(table: MergeTable) -> Codec:
     """This worker's codec for the table; tasks that follow one another share it."""
-    if table.name not in CODECS:
-        CODECS.clear()
-        CODECS[table.name] = Codec(table)
-    return CODECS[table.name]
+    return kept(f"byte pairs {table.name}", lambda: Codec(table))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, id_col: str = "doc_id",

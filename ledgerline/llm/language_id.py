@@ -14,16 +14,17 @@ text if no labelled text was given. Ties go to the alphabetically first language
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm.sampling import rows_per_class
 from ledgerline.llm.text_arrays import LOWER, byte_set, text_slices
+from ledgerline.llm.worker_store import release
 
 UNDETERMINED = "und"
 #: Labelled texts per language that the trees are built from.
@@ -173,16 +174,15 @@ def left_out_lengths(rows: pd.DataFrame) -> dict[str, float]:
     return {k: lengths.get(k, max(lengths.values(), default=np.inf)) for k in sorted(set(rows["lang"]))}
 
 
-def identify_languages(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """Predict each text's language.
+Predict = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Returns ``id_col``, ``lang_pred``, ``score`` (the language's posterior probability under
-    equal priors) and ``bits_per_byte`` (the winner's code length; null for ``und``).
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+def predictor(spark: SparkSession, trees: ContextTrees | None) -> Predict:
+    """What a task runs: from ``id`` and ``text`` to the columns of ``identify_languages``."""
+    shared = spark.sparkContext.broadcast(trees)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         model = shared.value
         for rows, data, offsets in text_slices(batches, "text"):
             letters = np.zeros(len(data) + 1, np.int64)
@@ -205,6 +205,30 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, id_col: str
                 pa.array(bits.min(1) / np.maximum(np.diff(offsets), 1), mask=~known),
             ], ["id", "lang_pred", "score", "bits_per_byte"])
 
+    return predict
+
+
+def identify_languages(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """Predict each text's language.
+
+    Returns ``id_col``, ``lang_pred``, ``score`` (the language's posterior probability under
+    equal priors) and ``bits_per_byte`` (the winner's code length; null for ``und``).
+    """
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        predict, f"id {id_type}, lang_pred string, score double, bits_per_byte double").withColumnRenamed("id", id_col)
+        predictor(docs.sparkSession, trees), f"id {id_type}, lang_pred string, score double, bits_per_byte double").withColumnRenamed("id", id_col)
+
+
+def nearest_language(spark: SparkSession, trees: ContextTrees | None) -> Callable[[str | Column], Column]:
+    """``lang_pred`` and ``bits_per_byte`` as a function on text columns, for decisions on rows whose other columns stay in Spark."""
+    predict, names = predictor(spark, trees), ["lang_pred", "bits_per_byte"]
+    nothing = pa.RecordBatch.from_arrays([pa.array([], pa.string()), pa.array([], pa.float64())], names)
+
+    @F.arrow_udf("lang_pred string, bits_per_byte double")
+    def nearest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in texts:
+            batch = pa.RecordBatch.from_arrays([pa.nulls(len(text)), text], ["id", "text"])
+            yield pa.concat_arrays([rows.to_struct_array() for rows in [nothing, *(found.select(names) for found in predict([batch]))]])
+
+    return nearest

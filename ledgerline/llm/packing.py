@@ -13,6 +13,7 @@ packed as documents of their own; an empty table gives no sequence.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import unicodedata
 from bisect import bisect_left, insort
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.llm.text_arrays import text_slices
 from ledgerline.llm.word_ids import WordIds, ranges
+from ledgerline.llm.worker_store import kept
 from ledgerline.session import write_through
 
 CAPACITY = 4096
@@ -103,17 +105,6 @@ class WordTokenizer:
         return np.split(ids, ends[:-1])
 
 
-TOKENIZERS: dict[str, WordTokenizer] = {}
-
-
-def tokenizer(definition: str) -> WordTokenizer:
-    """This worker's tokenizer; tasks that follow one another share it."""
-    if definition not in TOKENIZERS:
-        TOKENIZERS.clear()
-        TOKENIZERS[definition] = WordTokenizer(definition)
-    return TOKENIZERS[definition]
-
-
 def size_classes(capacity: int) -> tuple[list[int], list[int]]:
     """Pieces per bin of each class, in falling piece size: those cut to size, then those for rests."""
     last = max(1, int(1 / SHORTEST_CUT))
@@ -147,14 +138,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+        definition = file.read()
+    name, shared = hashlib.sha256(definition.encode()).hexdigest(), spark.sparkContext.broadcast(definition)
     exact, rests = size_classes(capacity)
 
     def rows_of(pieces: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*pieces), PIECES)], schema=PIECES)
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, waiting = tokenizer(shared.value), {}
+        encode, waiting = kept(f"packing {name}", lambda: WordTokenizer(shared.value)), {}
         number = TaskContext.get().partitionId() << TASK_BITS
         for rows, _, _ in text_slices(batches, "text"):
             out = []

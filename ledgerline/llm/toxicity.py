@@ -18,21 +18,22 @@ text every score is 0. Repeated rows each get their own result row.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm.sampling import draw_per_class, rows_per_class
 from ledgerline.llm.text_arrays import (
     LOWER, WORD_LETTERS, Words, characters_before, distinct, mix, range_keys, text_slices, words_of,
 )
+from ledgerline.llm.worker_store import release
 
 #: Labelled documents of each class that the field is fitted on.
 TEXTS_PER_CLASS = 1500
-#: Weighted words of one training document that count; longer chains only repeat them.
+#: Weighted words of one training sequence; a document with more is cut into several.
 TRAIN_CHAIN = 24
 #: The bits of a hash that identify a feature; training numbers its texts in the others.
 HASH_BITS = np.uint64(2**64 - 2**20)
@@ -89,6 +90,23 @@ def chains(text: np.ndarray, position: np.ndarray, feature: np.ndarray, length:
     return texts, gap, what, length[texts] - position[first + count - 1] - 1
 
 
+def cut_sequences(text: np.ndarray, position: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut texts with many weighted words before every ``TRAIN_CHAIN``-th of them.
+
+    Returns the sequence and position of each weighted word, and the length and text of each
+    sequence. Every word of a text is in one of its sequences.
+    """
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    cut = (place > 0) & (place % TRAIN_CHAIN == 0)
+    starts = np.concatenate([np.zeros(len(lengths), np.int64), position[cut]])
+    source = np.concatenate([np.arange(len(lengths)), text[cut]])
+    order = np.lexsort((starts, source))
+    starts, source = starts[order], source[order]
+    ends = np.where(np.concatenate([source[1:] == source[:-1], [False]])[:len(source)], np.roll(starts, -1), lengths[source])
+    sequence = text + np.cumsum(cut)
+    return sequence, position - starts[sequence], ends - starts, source
+
+
 class Passes:
     """Forward and backward passes over rows of weighted words."""
 
@@ -207,10 +225,10 @@ def fit_field(texts: list[str], toxic: np.ndarray, rounds: int = 40, penalty: fl
         at, feature = field.weighted(data, words)
         found.append((words.text[at] + base, at - np.searchsorted(words.text, words.text[at]), feature))
     text, position, feature = (np.concatenate(x) for x in zip(*found))
-    kept = np.arange(len(text)) - np.searchsorted(text, text) < TRAIN_CHAIN
-    owners, gap, what, tail = chains(text[kept], position[kept], feature[kept], lengths)
-    plain = np.setdiff1d(np.arange(len(texts)), owners)
-    label = (what >= 0) & toxic[owners][:, None]
+    text, position, lengths, source = cut_sequences(text, position, lengths)
+    owners, gap, what, tail = chains(text, position, feature, lengths)
+    plain = np.setdiff1d(np.arange(len(lengths)), owners)
+    label = (what >= 0) & toxic[source[owners]][:, None]
     after_toxic = np.zeros_like(label)
     after_toxic[:, 1:] = label[:, :-1]
     joined = int((label & after_toxic & (gap == 0)).sum())
@@ -259,17 +277,16 @@ def train_toxicity_field(labelled: DataFrame, text_col: str = "text", label_col:
     return fit_field(list(rows["text"]), (rows["toxic"] == 1).to_numpy()) if len(rows) else None
 
 
-def tag_toxicity(docs: DataFrame, field: ToxicityField | None, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Score every text and mark its toxic spans.
+Tag = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Returns ``id_col``, ``score`` and ``spans``: start and end in characters of each run of
-    neighbouring toxic words, with the highest marginal probability in the run.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+def tagger(spark: SparkSession, field: ToxicityField | None) -> Tag:
+    """What a task runs: from ``id`` and ``text`` to ``id``, ``score`` and ``spans``."""
+    shared = spark.sparkContext.broadcast(field)
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def tag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         model = shared.value
         passes = Passes(model.steps, model.weights) if model else None
         for rows, data, offsets in text_slices(batches, "text"):
@@ -298,7 +315,30 @@ def tag_toxicity(docs: DataFrame, field: ToxicityField | None, id_col: str = "do
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(score), pa.array(spans, pa.list_(span))], ["id", "score", "spans"])
 
+    return tag
+
+
+def tag_toxicity(docs: DataFrame, field: ToxicityField | None, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """Score every text and mark its toxic spans.
+
+    Returns ``id_col``, ``score`` and ``spans``: start and end in characters of each run of
+    neighbouring toxic words, with the highest marginal probability in the run.
+    """
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        tag, f"id {id_type}, score double, spans array<struct<start:long,end:long,score:double>>",
+        tagger(docs.sparkSession, field), f"id {id_type}, score double, spans array<struct<start:long,end:long,score:double>>",
     ).withColumnRenamed("id", id_col)
+
+
+def toxicity_score(spark: SparkSession, field: ToxicityField | None) -> Callable[[str | Column], Column]:
+    """The score as a function on text columns, for decisions on rows whose other columns stay in Spark."""
+    tag = tagger(spark, field)
+
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for text in texts:
+            batch = pa.RecordBatch.from_arrays([pa.nulls(len(text)), text], ["id", "text"])
+            yield pa.concat_arrays([pa.array([], pa.float64()), *(rows.column("score") for rows in tag([batch]))])
+
+    return score

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import language_id, license_scan, queries, repetition, text_arrays, toxicity
+from ledgerline.llm import language_id, license_scan, queries, repetition, sampling, text_arrays, toxicity
 from tests.llm.rows import odd_documents, odd_texts, prose
 
 
@@ -154,3 +154,19 @@ def test_toxic_spans_point_at_the_words(spark):
     assert all((r.score >= 0.5) == (r.toxic == 1) for r in got)
     assert all("blorkhead" in r.text[s.start:s.end] or "fool" in r.text[s.start:s.end] or "you" in r.text[s.start:s.end]
                for r in got for s in r.spans) and any(r.spans for r in got)
+
+
+def test_samples_stay_small_with_many_copies(spark):
+    """Rows made up for the test: half of them are one text that is drawn."""
+    rows = spark.range(40_000).select(F.when(F.col("id") % 2 == 0, "copy").otherwise(F.col("id").cast("string")).alias("text"), F.lit("x").alias("kind"))
+    drawn = sampling.draw_per_class(rows, "kind", 300)
+    assert 300 <= drawn.count() <= 600 and drawn.filter("text = 'copy'").count() <= 1
+    assert len(sampling.rows_per_class(rows, "kind", 300)) == 300
+
+
+def test_long_toxic_chains_are_cut_without_loss():
+    text, position = np.array([0] * 60 + [2] * 3), np.array([*range(5, 65), 0, 4, 9])
+    lengths = np.array([80, 7, 12])
+    sequence, place, length, source = toxicity.cut_sequences(text, position, lengths)
+    assert np.bincount(source, length).tolist() == lengths.tolist() and (source[sequence] == text).all()
+    assert np.bincount(sequence).max() == toxicity.TRAIN_CHAIN and (place >= 0).all() and (place < length[sequence]).all()
