@@ -7,6 +7,11 @@ again as the next one's input:
     from corpus_pipeline import run
     run(spark, "/data/corpus").write.parquet("/data/out/sequences")
 
+Each stage decides on rows, whatever their ids: repeated and missing ids are allowed. Null and
+empty texts are not toxic, but have no letters, so they go with the languages; equal rows are near
+duplicates; very long texts are read whole; an empty table gives no sequences. Columns other than
+doc_id, text and lang may have any name and are passed on.
+
 ``/data/corpus`` holds ``documents.parquet`` and ``labels.parquet``; TOKENIZER_DIR names the
 folder with the tokenizer files.
 """
@@ -28,21 +33,11 @@ FAR_ABOVE = 1.4
 SPARE_BITS = 200
 
 
-def whole_rows(docs: DataFrame, text: Column) -> DataFrame:
-    """Each document as one value, ``row``, beside its text: a stage decides on the row, whatever its id."""
-    return docs.select(F.struct(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns))).alias("row"), text.alias("text"))
-
-
-def documents_of(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents in ``row`` with their own columns."""
-    return rows.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(columns)))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity field, trained on the folder's labels, does not find toxic."""
     train = toxicity.labelled_texts(docs, table(spark, sf_dir, "labels"))
-    scored = toxicity.tag_toxicity(whole_rows(docs, F.col("text")), toxicity.train_toxicity_field(train), "row")
-    return documents_of(scored.filter(F.col("score") < TOXIC), docs.columns)
+    score = toxicity.toxicity_score(spark, toxicity.train_toxicity_field(train))
+    return docs.filter(score(F.col("text").cast("string")) < TOXIC)
 
 
 def letters_of(text: str) -> Column:
@@ -62,10 +57,9 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         return docs.filter(HAS_LETTERS)
     trees = language_id.build_trees(list(labelled["text"]), list(labelled["lang"]))
     most = F.create_map(*(F.lit(x) for k, bits in language_id.left_out_lengths(labelled).items() for x in (k, FAR_ABOVE * bits)))
-    found = language_id.identify_languages(whole_rows(docs, letters), trees, "row")
-    size = F.octet_length(letters_of(f"row.c{docs.columns.index('text')}"))
-    known = F.col("bits_per_byte") <= most[F.col("lang_pred")] + SPARE_BITS / size
-    return documents_of(found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & known), docs.columns)
+    found = language_id.nearest_language(spark, trees)(letters)
+    known = found["bits_per_byte"] <= most[found["lang_pred"]] + SPARE_BITS / F.octet_length(letters)
+    return docs.filter((found["lang_pred"] != language_id.UNDETERMINED) & known)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
