@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import SATURDAY, SUNDAY, nth_working_day_after, with_day_ordinal, working_day_calendar
+from ..functions.calendar import SATURDAY, SUNDAY, nth_working_day_after, with_holidays
 from ..functions.columns import (
+    blank_to_null,
     date_in_range,
     is_set,
     is_valid_time,
@@ -21,7 +22,6 @@ from ..functions.columns import (
     text_date,
     time_seconds,
 )
-from ..session import materialize
 from ..sources.changelog import events_of
 from ..sources.tables import drop_copies
 from .changes import SEQ_BLOCK
@@ -127,8 +127,7 @@ def support_due_dates(tickets: DataFrame, holidays: DataFrame) -> DataFrame:
         tickets.where((F.col("desk") == "support") & is_set("engineer_group"))
         .select("name", "company", "issue_level", "opening_date", "opening_time")
     )
-    cal = materialize(working_day_calendar(t, holidays, (SATURDAY, SUNDAY)))
-    t = with_day_ordinal(t, cal)
+    t = with_holidays(t, holidays, (SATURDAY, SUNDAY))
     b = (F.col("is_holiday") | (F.dayofweek("opening_date") == SATURDAY)).cast("int")
     remote = F.col("issue_level") == "Remote Support Team"
     secs = F.when(remote & F.col("is_holiday"), F.lit(8 * 3600)).otherwise(time_seconds("opening_time"))
@@ -136,7 +135,7 @@ def support_due_dates(tickets: DataFrame, holidays: DataFrame) -> DataFrame:
     n = F.when(remote, F.when(late, b + 1).otherwise(b)).when(F.col("issue_level") == "Level 1", 3).otherwise(2)
     closing = F.when(remote, F.when(late, secs - 8 * 3600).otherwise(secs + 4 * 3600)).otherwise(secs)
     t = t.withColumns({"n": n, "_secs": closing}).drop("is_holiday")
-    due = nth_working_day_after(t, cal)
+    due = nth_working_day_after(t, (SATURDAY, SUNDAY))
     return due.select(
         F.col("name").alias("ticket"),
         "due_date",
@@ -155,8 +154,7 @@ def hr_due_dates(tickets: DataFrame, holidays: DataFrame) -> DataFrame:
     t = distinct_tickets(
         tickets.where(F.col("desk") == "hr").select("name", "company", "opening_date", "opening_time")
     )
-    cal = materialize(working_day_calendar(t, holidays, (SATURDAY,)))
-    t = with_day_ordinal(t, cal)
+    t = with_holidays(t, holidays, (SATURDAY,))
     b = (F.col("is_holiday") | (F.dayofweek("opening_date") == SATURDAY)).cast("int")
     secs = F.when(F.col("is_holiday"), F.lit(8 * 3600)).otherwise(time_seconds("opening_time"))
     late = secs >= 18 * 3600
@@ -164,7 +162,7 @@ def hr_due_dates(tickets: DataFrame, holidays: DataFrame) -> DataFrame:
         "n": F.when(late, b + 3).otherwise(b + 2),
         "_secs": F.when(late, secs - 9 * 3600).otherwise(secs + 5 * 3600),
     }).drop("is_holiday")
-    due = nth_working_day_after(t, cal)
+    due = nth_working_day_after(t, (SATURDAY,))
     return due.select(
         F.col("name").alias("ticket"),
         "due_date",
@@ -312,3 +310,30 @@ def mirror_status_columns(tickets: DataFrame, sales_orders: DataFrame) -> DataFr
     so = sales_orders.select(F.lit("sales_order").alias("table_name"), "name", F.col("status").alias("mirrored_status"))
     return t.unionByName(so)
 
+
+def ticket_backlog(tickets: DataFrame, as_of) -> DataFrame:
+    """Tickets opened, closed and still open at the end of every day, per desk and engineer group.
+
+    A closed ticket closes on the day of its resolution, but not before it was opened; closed
+    tickets without a resolution date are left out. Every group has a row for each day from its
+    first ticket to ``as_of``. Tickets are counted per day first, so the running sum reads one
+    row per group and day, however many tickets a group has.
+    """
+    last = F.lit(as_of).cast("date")
+    t = distinct_tickets(tickets.select("name", "desk", "engineer_group", "status", "opening_date", "resolution_date"))
+    is_closed = F.lower(F.trim("status")) == "closed"
+    group = ["desk", "engineer_group"]
+    t = t.where((F.col("opening_date") <= last) & (~is_closed | F.col("resolution_date").isNotNull())).select(
+        "desk", blank_to_null("engineer_group").alias("engineer_group"), "opening_date",
+        F.when(is_closed, F.greatest(F.to_date("resolution_date"), "opening_date")).alias("closed_on"))
+    per_day = t.select(*group, F.explode(F.array(
+        F.struct(F.col("opening_date").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("closed_on").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    )).alias("e")).select(*group, "e.*").where(F.col("day") <= last).groupBy(*group, "day").agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    every_day = t.groupBy(*group).agg(F.min("opening_date").alias("first")).select(
+        *group, F.explode(F.sequence("first", last)).alias("day"), F.lit(0).alias("opened"), F.lit(0).alias("closed"))
+    so_far = Window.partitionBy(*group).orderBy("day")
+    return per_day.unionByName(every_day).groupBy(*group, "day").agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed")
+    ).withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.changelog import first_line_link, latest_states
@@ -140,3 +140,30 @@ def with_total_row(rows: DataFrame, sums: list[str], order: list | None = None)
     helpers = [c for c in keyed.columns if c.startswith("_")]
     return keyed.orderBy(*keys).drop(*helpers)
 
+
+def purchase_price_check(doc_change: DataFrame, days: int = 365) -> DataFrame:
+    """What each purchased item cost against the lowest price that any supplier had quoted in the ``days`` before the order.
+
+    Offers are first reduced to the best one per item and day. A window over an item's days then
+    finds the best of each ordered day, so work grows with the number of days, not with
+    orders times offers, even for an item that is in a tenth of all lines.
+    """
+    def lines(table: str, *columns: str) -> DataFrame:
+        states = latest_states(doc_change, table, ["docstatus", "party", "doc_date", "lines"]).where(F.col("docstatus") == 1)
+        return states.select("name", *columns, "doc_date", F.explode("lines").alias("line")).select(
+            "name", *columns, "doc_date", F.col("line.idx").alias("idx"), F.col("line.item_code").alias("item_code"),
+            F.col("line.qty").alias("qty"), F.col("line.rate").alias("rate"))
+
+    ordered = lines("purchase_order", "party")
+    # the greatest of these is the lowest rate, then the latest day, then the highest name
+    best = lines("supplier_quotation").where((F.col("rate") > 0) & F.col("item_code").isNotNull()).groupBy("item_code", "doc_date").agg(
+        F.max(F.struct((-F.col("rate")).alias("below"), "doc_date", "name")).alias("offer"))
+    asked = ordered.where(F.col("item_code").isNotNull()).select("item_code", "doc_date").distinct()
+    both = best.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    before = Window.partitionBy("item_code").orderBy(F.datediff("doc_date", F.lit("2000-01-01").cast("date"))).rangeBetween(-days, 0)
+    found = both.withColumn("best", F.max("offer").over(before)).where("asked").select("item_code", "doc_date", "best")
+    rate = -F.col("best.below")
+    return ordered.join(found, ["item_code", "doc_date"], "left").select(
+        F.col("name").alias("purchase_order"), F.col("party").alias("supplier"), "idx", "item_code", "qty", "rate",
+        rate.cast("decimal(18,6)").alias("best_rate"), F.col("best.name").alias("best_quotation"),
+        F.round((F.col("rate") - rate) * F.col("qty"), 6).cast("decimal(38,6)").alias("overpaid"))

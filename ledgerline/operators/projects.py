@@ -18,12 +18,15 @@ from ..sources.tables import drop_copies
 DONE_STATUSES = ("Closed", "Completed")
 
 
-def project_states(doc_change: DataFrame) -> DataFrame:
+PROJECT_COLUMNS = ("kind", "party", "link_name", "amount", "doc_date", "docstatus", "status", "lines")
+
+
+def project_states(doc_change: DataFrame, columns: tuple[str, ...] = PROJECT_COLUMNS) -> DataFrame:
     """Current project states: ``name, state_seq, kind (project type), party (customer),
-    link_name (template), amount (percent complete), doc_date (start), docstatus, status, lines``."""
-    return latest_states(
-        doc_change, "project", ["kind", "party", "link_name", "amount", "doc_date", "docstatus", "status", "lines"]
-    )
+    link_name (template), amount (percent complete), doc_date (start), docstatus, status, lines``.
+
+    Only the ``columns`` asked for are read; the task grid (``lines``) is the widest by far."""
+    return latest_states(doc_change, "project", list(columns))
 
 
 def grid_lines(states: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def unlink_removed_tasks(doc_change: DataFrame) -> DataFrame:
 
 def customer_project_status(doc_change: DataFrame) -> DataFrame:
     """Per customer, the latest saved project decides: Close when 100% complete, else Open."""
-    states = project_states(doc_change).where(F.col("party").isNotNull())
+    states = project_states(doc_change, ("party", "amount")).where(F.col("party").isNotNull())
     won = states.groupBy(F.col("party").alias("customer")).agg(
         F.max(F.struct("state_seq", F.col("name").alias("project"), "amount")).alias("w")
     )
@@ -175,27 +178,25 @@ def sync_project_tasks(doc_change: DataFrame) -> DataFrame:
     ).where(F.col("action").isNotNull())
 
 
-def project_defaults(doc_change: DataFrame, sales_orders: DataFrame) -> DataFrame:
+def project_defaults(doc_change: DataFrame, sales_orders: DataFrame, templates: DataFrame) -> DataFrame:
     """A blank or External project type is taken from the sales order; the template follows the type.
 
     The project's sales order is its customer's latest submitted order
-    (``party`` is the customer); the template for a type is the one most
-    recently used by a project of that type. A type that is filled in brings its
-    own template, even where the project had one.
+    (``party`` is the customer). ``templates`` has a ``project_type`` for each
+    template; the first by name counts if a type has several. A type that is filled
+    in brings its own template, even where the project had one.
     """
-    states = project_states(doc_change)
+    states = project_states(doc_change, ("kind", "party", "link_name"))
     needs = ~is_set("kind") | (F.col("kind") == "External")
     orders = sales_orders.where(F.col("docstatus") == 1).groupBy(F.col("customer").alias("party")).agg(
         F.max_by(F.struct(F.col("name").alias("sales_order"), "project_type"),
                  F.struct("transaction_date", "name")).alias("o")
     )
-    templates = states.where(is_set("kind") & is_set("link_name")).groupBy(F.col("kind").alias("project_type")).agg(
-        F.max_by("link_name", "state_seq").alias("template")
-    )
+    by_type = templates.where(is_set("project_type")).groupBy("project_type").agg(F.min("name").alias("template"))
     filled = states.join(orders, "party", "left").withColumn(
         "project_type", F.when(needs, F.coalesce(F.col("o.project_type"), F.col("kind"))).otherwise(F.col("kind"))
     )
-    return filled.join(templates, "project_type", "left").select(
+    return filled.join(by_type, "project_type", "left").select(
         F.col("name").alias("project"), F.col("kind").alias("old_project_type"), "project_type",
         F.col("o.sales_order").alias("sales_order"),
         F.when(needs & ~F.col("project_type").eqNullSafe(F.col("kind")), F.col("template"))

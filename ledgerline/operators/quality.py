@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
+from ..functions.field_mapping import Mapping, map_fields
+from ..functions.form_rules import Allowed, Required, Unique, broken_rules
+from ..functions.links import Fetch, fetch_links
 from ..sources.changelog import latest_states
 from .helpdesk import TICKET_STATUSES, distinct_tickets
 
@@ -45,50 +50,86 @@ def constraint_violations(tickets: DataFrame, leads: DataFrame, sales_orders: Da
     }))
 
 
-def derive_documents(employees: DataFrame, customers: DataFrame, doc_change: DataFrame) -> DataFrame:
-    """Draft documents copied from source documents by same-named fields.
-
-    * exit form from each employee who has Left (with department and designation);
-    * visa process from each Active employee (``name`` becomes ``employee``);
-    * activity from each enabled customer (``name`` becomes ``customer``);
-    * asset return from each asset whose current handover is a submitted,
-      Acknowledged one (``name`` becomes the back-reference; status and
-      series are not copied).
-
-    One long table: ``target_table, source_table, source_name`` plus the
-    copied fields; fields a target does not have are NULL.
+#: Fields of the document types that are drafted from others.
+DRAFT_FIELDS = {
+    "exit_form": ("employee", "employee_name", "company", "department", "designation", "reports_to", "date_of_joining", "status"),
+    "visa_process": ("employee", "employee_name", "company", "department", "designation", "date_of_birth", "status"),
+    "activity": ("customer", "customer_name", "customer_group", "territory", "date", "status"),
+    "asset_handover": ("date", "status", "employee", "employee_name", "reports_to", "department", "designation", "asset_name",
+                       "asset_number", "details", "asset_request_ref"),
+    "asset_return": ("date", "status", "employee", "employee_name", "reports_to", "department", "designation", "asset_name",
+                     "asset_number", "details", "asset_handover_ref"),
+}
+DRAFT_MAPPINGS = (
+    Mapping("employee", "exit_form", {"name": "employee"}, frozenset({"status"})),
+    Mapping("employee", "visa_process", {"name": "employee"}, frozenset({"status"})),
+    Mapping("erp_customer", "activity", {"name": "customer"}),
+    Mapping("asset_request", "asset_handover", {"name": "asset_request_ref", "request_date": "date"}, frozenset({"status"})),
+    Mapping("asset_handover", "asset_return", {"name": "asset_handover_ref"}, frozenset({"status"})),
+)
+#: What documents that name an employee show of them.
+EMPLOYEE_LINKS = [Fetch(c, "employee", "employee", c) for c in ("employee_name", "department", "designation", "reports_to")]
+
+
+def derive_documents(employees: DataFrame, customers: DataFrame, staff_documents: DataFrame, doc_change: DataFrame) -> DataFrame:
+    """Draft documents copied from source documents by same-named fields, as ``DRAFT_MAPPINGS`` declares.
+
+    * exit form from each employee who has Left, visa process from each Active one;
+    * activity from each enabled customer;
+    * asset handover from each Approved asset request;
+    * asset return from each submitted, Acknowledged asset handover.
+
+    One long table: ``target_table, source_table, source_name`` and the fields of all targets;
+    those that a target doesn't have, or that its source can't fill, are NULL.
     """
-    cols = ["employee", "employee_name", "department", "designation", "company", "customer", "customer_name",
-            "asset_number", "reference", "date"]
-
-    def shape(df: DataFrame, target: str, source: str, **fields) -> DataFrame:
-        exprs = [F.lit(target).alias("target_table"), F.lit(source).alias("source_table"),
-                 F.col("name").alias("source_name")]
-        for c in cols:
-            exprs.append((fields[c] if c in fields else F.lit(None)).cast("string" if c != "date" else "date").alias(c))
-        return df.select(*exprs)
-
-    exit_forms = shape(
-        employees.where(F.col("status") == "Left"), "exit_form", "employee",
-        employee=F.col("name"), employee_name=F.trim("employee_name"), department=F.col("department"),
-        designation=F.col("designation"), company=F.col("company"),
-    )
-    visas = shape(
-        employees.where(F.col("status") == "Active"), "visa_process", "employee",
-        employee=F.col("name"), employee_name=F.trim("employee_name"), department=F.col("department"),
-        designation=F.col("designation"), company=F.col("company"), date=F.col("date_of_birth"),
-    )
-    activities = shape(
-        customers.where(F.col("disabled") == 0), "activity", "erp_customer",
-        customer=F.col("name"), customer_name=F.col("customer_name"),
-    )
-    handovers = latest_states(doc_change, "asset_handover", ["docstatus", "status", "party", "link_name", "doc_date"])
-    returns = shape(
-        handovers.where((F.col("docstatus") == 1) & (F.col("status") == "Acknowledged")), "asset_return",
-        "asset_handover", employee=F.col("party"), asset_number=F.col("link_name"), reference=F.col("name"),
-        date=F.col("doc_date"),
-    )
-    return exit_forms.unionByName(visas).unionByName(activities).unionByName(returns)
+    people = {"employee": employees}
+    requests = staff_documents.where((F.col("kind") == "Asset Request") & (F.col("status") == "Approved")).select(
+        "name", "request_date", "status", "employee", "asset_name", "asset_number", "details")
+    handovers = latest_states(doc_change, "asset_handover", ["docstatus", "status", "party", "link_name", "doc_date"]).where(
+        (F.col("docstatus") == 1) & (F.col("status") == "Acknowledged")).select(
+        "name", "status", F.col("party").alias("employee"), F.col("link_name").alias("asset_number"), F.col("doc_date").alias("date"))
+    documents = {
+        "exit_form": employees.where(F.col("status") == "Left"),
+        "visa_process": employees.where(F.col("status") == "Active"),
+        "activity": customers.where(F.col("disabled") == 0),
+        "asset_handover": fetch_links(requests, EMPLOYEE_LINKS, people),
+        "asset_return": fetch_links(handovers, EMPLOYEE_LINKS, people),
+    }
+    drafts = [map_fields(documents[m.target], m, DRAFT_FIELDS[m.target]) for m in DRAFT_MAPPINGS]
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), drafts)
+
+
+PERMISSION_COLUMNS = ("user", "allow", "for_value", "is_default", "apply_to_all_doctypes", "applicable_for", "hide_descendants")
+#: Values that the forms of these documents offer.
+REQUEST_STATUSES = ("Applied", "Approved", "Rejected", "Transferred", "Acknowledged", "Returned", "Received", "Cancelled")
+MEETING_STATUSES = ("Planned", "Invitation Sent", "Completed", "Cancelled")
+TASK_STATUSES = ("Open", "Working", "Pending Review", "Overdue", "Completed", "Cancelled")
+FORM_RULES = {
+    "role_grant": [Required("for_value_required", "for_value", "coalesce(allow, '') not in ('Employee', 'User')"),
+                   Required("applicable_for_required", "applicable_for", "coalesce(apply_to_all_doctypes, 0) <> 1")],
+    "staff_document": [Required("asset_name_required", "asset_name"), Allowed("status_allowed", "status", REQUEST_STATUSES)],
+    "meeting": [Allowed("status_allowed", "status", MEETING_STATUSES)],
+    "employee": [Unique("user_id_unique", ("user_id",))],
+    "project_template": [Unique("project_type_unique", ("project_type",))],
+    "user_permission": [Unique("permission_unique", PERMISSION_COLUMNS)],
+}
+
+
+def form_rule_audit(role_grants: DataFrame, staff_documents: DataFrame, meetings: DataFrame, doc_change: DataFrame,
+                    templates: DataFrame, employees: DataFrame, permissions: DataFrame, project_types) -> DataFrame:
+    """Rows that break the form rules of their document type: ``(table_name, name, rule)``.
+
+    Projects may have one of ``project_types`` and are judged by their current state.
+    """
+    projects = latest_states(doc_change, "project", ["kind", "lines"]).select("name", "kind", F.col("lines.status").alias("task_status"))
+    tables = {
+        "role_grant": role_grants.where(F.col("kind") == "restriction"),
+        "staff_document": staff_documents.where(F.col("kind") == "Asset Request"),
+        "meeting": meetings, "employee": employees, "project_template": templates, "user_permission": permissions,
+        "project": projects,
+    }
+    rules = FORM_RULES | {"project": [Allowed("type_allowed", "kind", tuple(project_types)), Allowed("task_status_allowed", "task_status", TASK_STATUSES)]}
+    return reduce(DataFrame.unionByName, (broken_rules(tables[name], name, own) for name, own in rules.items()))
 
 
 def mirror_document_columns(doc_change: DataFrame) -> DataFrame:

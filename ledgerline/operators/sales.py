@@ -74,19 +74,6 @@ def invoice_audit(sales_orders: DataFrame, invoices: DataFrame, customer: str |
     )
 
 
-def _first_seen_list(rows: DataFrame, keys: list[str], value: str, order: str) -> DataFrame:
-    """``keys`` plus the distinct non-NULL ``value`` s joined by commas, by first ``order``.
-
-    Each value's first position is a partial ``min`` per (keys, value), so the
-    list gathered per key holds one entry per distinct value, not per row.
-    """
-    firsts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.min(order).alias("_first"))
-    return firsts.groupBy(*keys).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_first", value))), lambda e: e[value]), ",")
-        .alias(value)
-    )
-
-
 def open_invoice_statements(invoices: DataFrame) -> DataFrame:
     """Weekly statement per customer and currency of Unpaid and Overdue invoices.
 
@@ -94,29 +81,62 @@ def open_invoice_statements(invoices: DataFrame) -> DataFrame:
     the notification address, else the contact email, distinct in
     first-seen order; contacts likewise.
 
-    One customer may hold a large share of the open invoices, and its row
-    carries all of their names. The list is built by ``ordered_join``: sorted
-    stretches of a customer's invoices are joined in separate tasks and
-    the row concatenates the chunks. No task sorts or gathers a whole
-    customer's invoices. Counts and totals are partial aggregates, and the
-    recipient and contact lists hold one entry per distinct address.
+    One customer may hold a large share of the open invoices, and its row carries all of their
+    names. The invoices are range-partitioned on (customer, currency, due date, name), and each
+    partition sums up its stretch of a customer once: count, total, names, and the addresses in
+    first-seen order. The customer's row then joins a few stretches in order. No task sorts or
+    gathers a whole customer's invoices.
     """
     keys = ["customer", "currency"]
     recipient = F.when(is_set("notification_mail"), F.col("notification_mail")).otherwise(F.col("contact_email"))
-    sel = invoices.where(F.col("status").isin("Unpaid", "Overdue") & (F.col("dont_send_email") == 0)).select(
-        *keys, "outstanding_amount", recipient.alias("recipients"), F.col("contact_display").alias("contacts"),
-        F.struct(F.col("due_date").isNull().alias("no_due"), "due_date", "name").alias("_pos"),
-    )
-    totals = sel.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("invoice_count"),
-        F.sum("outstanding_amount").cast("decimal(38,6)").alias("total_outstanding"),
-    )
-    names = ordered_join(sel, keys, [F.col("_pos")], {"invoices": F.col("_pos.name")})
-    return (
-        totals.join(names, keys)
-        .join(_first_seen_list(sel, keys, "recipients", "_pos"), keys, "left")
-        .join(_first_seen_list(sel, keys, "contacts", "_pos"), keys, "left")
-        .select(*keys, "invoice_count", "total_outstanding", "invoices",
-                F.coalesce("recipients", F.lit("")).alias("recipients"),
-                F.coalesce("contacts", F.lit("")).alias("contacts"))
-    )
+    rows = invoices.where(F.col("status").isin("Unpaid", "Overdue") & (F.col("dont_send_email") == 0)).select(
+        *keys, "outstanding_amount", F.struct(
+            F.struct(F.col("due_date").isNull().alias("no_due"), "due_date", "name").alias("place"), "name",
+            recipient.alias("recipient"), F.col("contact_display").alias("contact")).alias("row"))
+
+    def seen(column: str) -> F.Column:
+        return F.array_compact(F.array_distinct(F.col("rows").getField(column)))
+
+    stretches = rows.repartitionByRange(*keys, "row.place").groupBy(*keys, F.spark_partition_id().alias("stretch")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("outstanding_amount").alias("amount"), F.array_sort(F.collect_list("row")).alias("rows")
+    ).select(*keys, "invoices", "amount", F.struct(
+        F.col("rows")[0]["place"].alias("place"), F.array_join(F.col("rows").getField("name"), ",").alias("names"),
+        seen("recipient").alias("recipients"), seen("contact").alias("contacts")).alias("part"))
+    parts = stretches.groupBy(*keys).agg(
+        F.sum("invoices").alias("invoice_count"), F.sum("amount").cast("decimal(38,6)").alias("total_outstanding"),
+        F.array_sort(F.collect_list("part")).alias("parts"))
+
+    def joined(column: str) -> F.Column:
+        return F.array_join(F.array_distinct(F.flatten(F.col("parts").getField(column))), ",").alias(column)
+
+    return parts.select(*keys, "invoice_count", "total_outstanding", F.array_join(F.col("parts").getField("names"), ",").alias("invoices"),
+                        joined("recipients"), joined("contacts"))
+
+
+def cash_forecast(invoices: DataFrame, sales_orders: DataFrame, as_of) -> DataFrame:
+    """Money expected per month and currency: what is owed on invoices, and what open orders have still to invoice.
+
+    An order's payment schedule is invoiced from its start: as many of its first entries as it has
+    invoices. Dates that are missing or before the month of ``as_of`` count in that month.
+    """
+    this_month = F.trunc(F.lit(as_of).cast("date"), "month")
+
+    def month(day: F.Column) -> F.Column:
+        return F.greatest(F.trunc(day, "month"), this_month).alias("month")
+
+    real = invoices.where(~F.col("status").isin("Return", "Credit Note Issued"))
+    money = "decimal(38,6)"
+    owed = real.where((F.col("docstatus") == 1) & (F.col("outstanding_amount") != 0)).select(
+        month(F.coalesce("due_date", "posting_date")), "currency", F.col("outstanding_amount").cast(money).alias("receivable"),
+        F.lit(0).cast(money).alias("to_invoice"))
+    invoiced = real.where((F.col("docstatus") < 2) & F.col("sales_order").isNotNull()).groupBy(
+        F.col("sales_order").alias("name")).agg(F.count(F.lit(1)).cast("int").alias("invoiced"))
+    orders = sales_orders.where((F.col("docstatus") == 1) & ~F.col("status").isin("Completed", "Closed") & (F.size("payment_schedule") > 0))
+    entries = orders.join(invoiced, "name", "left").select(
+        "currency", F.coalesce("invoiced", F.lit(0)).alias("invoiced"), F.posexplode(F.array_sort("payment_schedule")).alias("place", "entry"))
+    planned = entries.where(F.col("place") >= F.col("invoiced")).select(
+        month(F.col("entry.due_date")), "currency", F.lit(0).cast(money).alias("receivable"),
+        F.coalesce(F.col("entry.payment_amount").cast(money), F.lit(0).cast(money)).alias("to_invoice"))
+    sums = owed.unionByName(planned).groupBy("month", "currency").agg(
+        F.sum("receivable").cast(money).alias("receivable"), F.sum("to_invoice").cast(money).alias("to_invoice"))
+    return sums.withColumn("expected", (F.col("receivable") + F.col("to_invoice")).cast(money))

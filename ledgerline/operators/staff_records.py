@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_set
+from ..functions.links import Fetch, fetch_links
+from ..sources.changelog import latest_states
 
 
 def due_todos(staff_documents: DataFrame, employees: DataFrame, as_of) -> DataFrame:
@@ -49,3 +53,54 @@ def ticket_raisers(tickets: DataFrame, doc_change: DataFrame) -> DataFrame:
     return own.join(first, ["name", "desk"], "left").select(
         F.col("name").alias("ticket"), F.when(is_set("raised_by"), F.col("raised_by")).otherwise(F.col("actor")).alias("raised_by"),
         (~is_set("raised_by") & F.col("actor").isNotNull()).alias("filled"))
+
+
+#: What a document shows of the employee it names, and of their manager.
+STAFF_LINKS = [
+    *(Fetch(c, "employee", "employee", c) for c in ("employee_name", "department", "designation", "reports_to")),
+    Fetch("manager_name", "reports_to", "employee", "employee_name"),
+]
+
+
+def enrich_staff_links(staff_documents: DataFrame, doc_change: DataFrame, meetings: DataFrame, employees: DataFrame) -> DataFrame:
+    """Asset requests, handovers, returns and meetings with the details of each employee they name."""
+    def named(rows: DataFrame, table: str, employee) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), "name", employee.alias("employee"))
+
+    documents = named(staff_documents.where(F.col("kind") == "Asset Request"), "asset_request", F.col("employee"))
+    for table in ("asset_handover", "asset_return"):
+        documents = documents.unionByName(named(latest_states(doc_change, table, ["party"]), table, F.col("party")))
+    documents = documents.unionByName(named(meetings, "meeting", F.explode("company_attendees.employee")))
+    return fetch_links(documents.where(is_set("employee")).distinct(), STAFF_LINKS, {"employee": employees}).select(
+        "table_name", "name", "employee", "employee_name", "department", "designation", "reports_to", "manager_name")
+
+
+def offboarding_gaps(employees: DataFrame, users: DataFrame, permissions: DataFrame, leads: DataFrame, doc_change: DataFrame,
+                     staff_documents: DataFrame, custody: DataFrame) -> DataFrame:
+    """What employees who have left still hold, as ``(employee, kind, item)``.
+
+    ``custody`` has the current ``employee`` of each ``asset``. Everything that can be held is listed with its
+    holder's login, address or employee name, and meets the leavers in one join.
+    """
+    left = employees.where(F.col("status") == "Left")
+    holders = left.select(F.col("name").alias("employee"), F.explode(F.array_distinct(F.array(
+        F.struct(F.lit("login").alias("by"), F.col("user_id").alias("holder")),
+        F.struct(F.lit("address").alias("by"), F.col("company_email").alias("holder")),
+        F.struct(F.lit("name").alias("by"), F.col("name").alias("holder")),
+    ))).alias("h")).select("employee", "h.*").where(is_set("holder"))
+
+    def held(rows: DataFrame, kind: str, holder: str, by: str = "login", item: str = "name") -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.lit(by).alias("by"), F.col(holder).alias("holder"), F.col(item).alias("item"))
+
+    todos = staff_documents.where((F.col("kind") == "To-do") & (F.col("status") == "Open"))
+    items = [
+        held(users.where(F.col("enabled") == 1), "login", "name"),
+        held(permissions, "permission", "user"),
+        held(leads, "lead", "lead_owner"),
+        held(latest_states(doc_change, "opportunity", ["contact_by"]), "opportunity", "contact_by"),
+        held(todos, "to-do", "owner"),
+        held(todos, "to-do", "owner", "address"),
+        held(custody, "asset", "employee", "name", "asset"),
+        held(employees.where(F.col("status") != "Left"), "report", "reports_to", "name"),
+    ]
+    return reduce(DataFrame.unionByName, items).join(holders, ["by", "holder"]).select("employee", "kind", "item").distinct()

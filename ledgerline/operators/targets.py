@@ -43,31 +43,6 @@ def month_name(month: F.Column) -> F.Column:
     return F.date_format(F.make_date(F.lit(2000), month, F.lit(1)), "MMMM")
 
 
-def fiscal_periods(spark, fiscal_year, period: str) -> DataFrame:
-    """The year cut into labelled periods of 1, 3, 6 or 12 months, clipped at year end.
-
-    One row per period: ``period_index`` (1.. in date order), ``label``,
-    ``from_date``, ``to_date``, ``first_month``, ``last_month``.
-    """
-    step = PERIODS[period]
-    count = 12 // step
-    start, year_end = _year_bounds(fiscal_year)
-    df = spark.range(1, count + 1).select(F.col("id").cast("int").alias("period_index"))
-    first = (F.col("period_index") - 1) * step + 1
-    last = F.col("period_index") * step
-    from_date = F.add_months(start, first - 1)
-    to_date = F.least(F.date_sub(F.add_months(start, last), 1), F.date_sub(year_end, 1))
-    label = (
-        F.when(F.lit(step) == 1, F.date_format(from_date, "MMM yyyy"))
-        .when(F.lit(step) == 12, F.lit(str(fiscal_year)))
-        .otherwise(F.concat(F.date_format(from_date, "MMM"), F.lit(" - "), F.date_format(to_date, "MMM yyyy")))
-    )
-    return df.select(
-        "period_index", label.alias("label"), from_date.alias("from_date"), to_date.alias("to_date"),
-        first.cast("int").alias("first_month"), last.cast("int").alias("last_month"),
-    )
-
-
 def period_of_month(month: F.Column, period: str) -> F.Column:
     step = PERIODS[period]
     return (F.floor((month - 1) / step) + 1).cast("int")

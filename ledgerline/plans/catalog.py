@@ -58,6 +58,12 @@ JOBS = {
     "review_todos": pj.review_todos,
     "due_todos": sfj.due_todos,
     "asset_handover_drafts": sfj.asset_handover_drafts,
+    "ticket_backlog": hj.ticket_backlog,
+    "purchase_price_check": dj.purchase_price_check,
+    "cash_forecast": sj.cash_forecast,
+    "offboarding_gaps": sfj.offboarding_gaps,
+    "enrich_staff_links": sfj.enrich_staff_links,
+    "form_rule_audit": prj.form_rule_audit,
     "ticket_raisers": sfj.ticket_raisers,
     "probation_leave": pj.probation_leave,
     "first_year_leave": pj.first_year_leave,
@@ -141,6 +147,12 @@ REFERENCE_SQL = {
     "review_todos": pj.REVIEW_TODOS_SQL,
     "due_todos": sfj.DUE_TODOS_SQL,
     "asset_handover_drafts": sfj.ASSET_HANDOVER_DRAFTS_SQL,
+    "ticket_backlog": hj.TICKET_BACKLOG_SQL,
+    "purchase_price_check": dj.PURCHASE_PRICE_CHECK_SQL,
+    "cash_forecast": sj.CASH_FORECAST_SQL,
+    "offboarding_gaps": sfj.OFFBOARDING_GAPS_SQL,
+    "enrich_staff_links": sfj.ENRICH_STAFF_LINKS_SQL,
+    "form_rule_audit": prj.FORM_RULE_AUDIT_SQL,
     "ticket_raisers": sfj.TICKET_RAISERS_SQL,
     "probation_leave": pj.PROBATION_LEAVE_SQL,
     "first_year_leave": pj.FIRST_YEAR_LEAVE_SQL,

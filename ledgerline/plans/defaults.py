@@ -19,6 +19,9 @@ FISCAL_YEAR = "2024"
 # Business line of the weekly overdue-task digest: its project types.
 BUSINESS_LINE = ("Managed Services", "Telephony")
 
+# Types that a project may have.
+PROJECT_TYPES = ("Managed Services", "Telephony", "Cloud")
+
 # HR roles whose holders keep no Employee permissions.
 HR_ROLES = ("HR User", "HR Manager")
 

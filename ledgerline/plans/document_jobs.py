@@ -176,3 +176,25 @@ periods AS (SELECT table_name, name, period, any_value(status) AS status, min(se
                    arg_min(moment, seq) AS entered_at FROM numbered GROUP BY ALL)
 SELECT *, lead(entered_at) OVER (PARTITION BY table_name, name ORDER BY period) AS left_at FROM periods
 """
+
+
+def purchase_price_check(spark: SparkSession, folder: str, days: int = 365) -> DataFrame:
+    return pr.purchase_price_check(Tables(spark, folder).doc_change, days)
+
+
+PURCHASE_PRICE_CHECK_SQL = """
+WITH st AS (
+    SELECT * FROM (SELECT * FROM doc_change WHERE table_name IN ('purchase_order', 'supplier_quotation')
+                   QUALIFY row_number() OVER (PARTITION BY table_name, name ORDER BY seq DESC) = 1) WHERE docstatus = 1),
+ln AS (SELECT table_name, name, party, doc_date, unnest(lines) AS l FROM st),
+offer AS (SELECT name, doc_date, l.item_code AS item_code, l.rate AS rate FROM ln WHERE table_name = 'supplier_quotation' AND l.rate > 0),
+best AS (
+    SELECT o.name, o.l.idx AS idx, f.rate, f.name AS quotation FROM ln o JOIN offer f ON f.item_code = o.l.item_code
+        AND f.doc_date BETWEEN o.doc_date - INTERVAL 365 DAY AND o.doc_date
+    WHERE o.table_name = 'purchase_order'
+    QUALIFY row_number() OVER (PARTITION BY o.name, o.l.idx ORDER BY f.rate, f.doc_date DESC, f.name DESC) = 1)
+SELECT o.name AS purchase_order, o.party AS supplier, o.l.idx AS idx, o.l.item_code AS item_code, o.l.qty AS qty, o.l.rate AS rate,
+       b.rate AS best_rate, b.quotation AS best_quotation,
+       round(CAST((o.l.rate - b.rate) AS DECIMAL(18,6)) * CAST(o.l.qty AS DECIMAL(18,6)), 6) AS overpaid
+FROM ln o LEFT JOIN best b ON b.name = o.name AND b.idx = o.l.idx WHERE o.table_name = 'purchase_order'
+"""

@@ -238,3 +238,22 @@ SELECT DISTINCT 'ticket' AS table_name, name, status AS mirrored_status FROM tic
 UNION ALL
 SELECT 'sales_order', name, status FROM sales_order
 """
+
+
+def ticket_backlog(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
+    return hd.ticket_backlog(Tables(spark, folder).ticket, as_of)
+
+
+TICKET_BACKLOG_SQL = f"""
+WITH t AS (
+    SELECT DISTINCT ON (name) name, desk, nullif(engineer_group, '') AS engineer_group, opening_date, resolution_date,
+           lower(trim(status)) = 'closed' AS is_closed
+    FROM ticket WHERE opening_date <= DATE '{D.AS_OF}'),
+k AS (SELECT *, CASE WHEN is_closed THEN greatest(CAST(resolution_date AS DATE), opening_date) END AS closed_on
+      FROM t WHERE NOT is_closed OR resolution_date IS NOT NULL),
+d AS (SELECT desk, engineer_group, CAST(unnest(generate_series(min(opening_date), DATE '{D.AS_OF}', INTERVAL 1 DAY)) AS DATE) AS day
+      FROM k GROUP BY desk, engineer_group)
+SELECT d.desk, d.engineer_group, d.day, count(*) FILTER (k.opening_date = d.day) AS opened, count(*) FILTER (k.closed_on = d.day) AS closed,
+       count(*) FILTER (k.opening_date <= d.day AND (k.closed_on IS NULL OR k.closed_on > d.day)) AS open_at_end
+FROM d JOIN k ON k.desk = d.desk AND k.engineer_group IS NOT DISTINCT FROM d.engineer_group GROUP BY 1, 2, 3
+"""

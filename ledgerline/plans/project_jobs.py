@@ -85,7 +85,7 @@ def sync_project_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_defaults(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return pj.project_defaults(t.doc_change, t.sales_order)
+    return pj.project_defaults(t.doc_change, t.sales_order, t.project_template)
 
 
 def failed_message_requeue(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,42 @@ SELECT DISTINCT * FROM (
 
 def derive_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return ql.derive_documents(t.employee, t.erp_customer, t.doc_change)
+    return ql.derive_documents(t.employee, t.erp_customer, t.staff_document, t.doc_change)
+
+
+def form_rule_audit(spark: SparkSession, folder: str, project_types=D.PROJECT_TYPES) -> DataFrame:
+    t = Tables(spark, folder)
+    return ql.form_rule_audit(t.role_grant, t.staff_document, t.meeting, t.doc_change, t.project_template, t.employee,
+                              t.user_permission, project_types)
+
+
+_ALLOWED_TYPES = ", ".join(f"'{p}'" for p in D.PROJECT_TYPES)
+
+FORM_RULE_AUDIT_SQL = f"""
+WITH {_state_cte("st", "project")},
+found AS (
+    SELECT 'role_grant' AS table_name, name, 'for_value_required' AS rule FROM role_grant
+    WHERE kind = 'restriction' AND coalesce(for_value, '') = '' AND coalesce(allow, '') NOT IN ('Employee', 'User')
+    UNION ALL SELECT 'role_grant', name, 'applicable_for_required' FROM role_grant
+    WHERE kind = 'restriction' AND coalesce(applicable_for, '') = '' AND apply_to_all_doctypes IS DISTINCT FROM 1
+    UNION ALL SELECT 'staff_document', name, 'asset_name_required' FROM staff_document
+    WHERE kind = 'Asset Request' AND coalesce(asset_name, '') = ''
+    UNION ALL SELECT 'staff_document', name, 'status_allowed' FROM staff_document
+    WHERE kind = 'Asset Request' AND status <> '' AND status NOT IN
+        ('Applied', 'Approved', 'Rejected', 'Transferred', 'Acknowledged', 'Returned', 'Received', 'Cancelled')
+    UNION ALL SELECT 'meeting', name, 'status_allowed' FROM meeting
+    WHERE status <> '' AND status NOT IN ('Planned', 'Invitation Sent', 'Completed', 'Cancelled')
+    UNION ALL SELECT 'project', name, 'type_allowed' FROM st WHERE kind <> '' AND kind NOT IN ({_ALLOWED_TYPES})
+    UNION ALL SELECT DISTINCT 'project', name, 'task_status_allowed' FROM (SELECT name, unnest(lines) AS ln FROM st)
+    WHERE ln.status <> '' AND ln.status NOT IN ('Open', 'Working', 'Pending Review', 'Overdue', 'Completed', 'Cancelled')
+    UNION ALL SELECT 'employee', name, 'user_id_unique' FROM employee WHERE user_id <> ''
+    QUALIFY count(*) OVER (PARTITION BY user_id) > 1
+    UNION ALL SELECT 'project_template', name, 'project_type_unique' FROM project_template WHERE project_type <> ''
+    QUALIFY count(*) OVER (PARTITION BY project_type) > 1
+    UNION ALL SELECT 'user_permission', name, 'permission_unique' FROM user_permission QUALIFY count(*) OVER (
+        PARTITION BY "user", allow, for_value, is_default, apply_to_all_doctypes, applicable_for, hide_descendants) > 1)
+SELECT * FROM found
+"""
 
 
 def event_digest(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:

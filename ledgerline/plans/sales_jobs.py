@@ -247,3 +247,25 @@ SELECT CAST(date_trunc('month', creation) AS DATE) AS month, nullif(sales_person
 FROM crm_lead LEFT JOIN (SELECT lead, sum(base_net_amount) AS amount FROM line GROUP BY lead) o ON o.lead = crm_lead.name
 GROUP BY ALL
 """
+
+
+def cash_forecast(spark: SparkSession, folder: str, as_of=D.AS_OF) -> DataFrame:
+    t = Tables(spark, folder)
+    return sales.cash_forecast(t.sales_invoice, t.sales_order, as_of)
+
+
+CASH_FORECAST_SQL = f"""
+WITH inv AS (SELECT * FROM sales_invoice WHERE status NOT IN ('Return', 'Credit Note Issued')),
+n AS (SELECT sales_order, count(*) AS invoiced FROM inv WHERE docstatus < 2 AND sales_order IS NOT NULL GROUP BY sales_order),
+entry AS (
+    SELECT name, currency, e.due_date AS due_date, e.payment_amount AS amount,
+           row_number() OVER (PARTITION BY name ORDER BY e.idx NULLS FIRST, e.due_date NULLS FIRST, e.payment_amount NULLS FIRST) AS place
+    FROM (SELECT name, currency, unnest(payment_schedule) AS e FROM sales_order WHERE docstatus = 1 AND status NOT IN ('Completed', 'Closed'))),
+due AS (
+    SELECT coalesce(due_date, posting_date) AS day, currency, outstanding_amount AS receivable, 0 AS to_invoice
+    FROM inv WHERE docstatus = 1 AND outstanding_amount <> 0
+    UNION ALL SELECT due_date, currency, 0, coalesce(amount, 0) FROM entry LEFT JOIN n ON n.sales_order = entry.name WHERE place > coalesce(invoiced, 0))
+SELECT CAST(greatest(date_trunc('month', day), date_trunc('month', DATE '{D.AS_OF}')) AS DATE) AS month, currency, sum(receivable) AS receivable,
+       sum(to_invoice) AS to_invoice, sum(receivable) + sum(to_invoice) AS expected
+FROM due GROUP BY 1, 2
+"""

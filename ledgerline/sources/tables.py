@@ -1,4 +1,4 @@
-"""Reading the ERP tables (scan_documents).
+"""Reading the ERP tables.
 
 Each table is one Parquet dataset ``<folder>/<name>.parquet``. Reads are lazy:
 operators select the columns and rows they need, and Catalyst pushes those
@@ -69,39 +69,9 @@ def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
 
 
-def scan_documents(df: DataFrame, fields=None, filters: dict | None = None,
-                   not_in: dict | None = None, order_by=None, limit: int | None = None) -> DataFrame:
-    """A field list with ``=``, list (``IN``) and ``NOT IN`` filters, order and limit.
-
-    ``filters`` maps a column to a value (equality), a list (membership) or a
-    ``(op, value)`` pair with op one of ``= != < <= > >=``.
-    """
-    ops = {
-        "=": lambda c, v: c == v, "!=": lambda c, v: c != v, "<": lambda c, v: c < v,
-        "<=": lambda c, v: c <= v, ">": lambda c, v: c > v, ">=": lambda c, v: c >= v,
-    }
-    for column, value in (filters or {}).items():
-        c = F.col(column)
-        if isinstance(value, tuple):
-            df = df.where(ops[value[0]](c, F.lit(value[1])))
-        elif isinstance(value, (list, set)):
-            df = df.where(c.isin(list(value)))
-        else:
-            df = df.where(c == F.lit(value))
-    for column, values in (not_in or {}).items():
-        df = df.where(~F.col(column).isin(list(values)))
-    if fields:
-        df = df.select(*fields)
-    if order_by:
-        df = df.orderBy(*order_by)
-    if limit is not None:
-        df = df.limit(limit)
-    return df
-
-
 def nest_children(parents: DataFrame, children: DataFrame, into: str, parent_key: str = "name",
                   child_key: str = "parent", order: str = "idx") -> DataFrame:
-    """Parents with their child rows as an array of structs in ``order`` (nest_children).
+    """Parents with their child rows as an array of structs in ``order``.
 
     Children are grouped per parent (a document's own rows, so each group
     is bounded by one document) and left-joined; a parent without children

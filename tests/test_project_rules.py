@@ -137,5 +137,6 @@ def test_progress_and_template_follow_the_deciding_project(spark):
     assert [tuple(r) for r in projects.task_progress(log).collect()] == [("K2", "P1", 0)]
     orders = spark.createDataFrame([("SO-1", "C1", 1, "2024-01-01", "Cloud")],
                                    "name string, customer string, docstatus int, transaction_date string, project_type string")
-    got = {r.project: (r.project_type, r.project_template) for r in projects.project_defaults(log, orders).collect()}
-    assert got == {"P1": ("Cloud", "T-cloud"), "P2": ("Cloud", "T-cloud")}
+    templates = spark.createDataFrame([("T-cloud-2", "Cloud"), ("T-cloud-1", "Cloud"), ("T-none", None)], "name string, project_type string")
+    got = {r.project: (r.project_type, r.project_template) for r in projects.project_defaults(log, orders, templates).collect()}
+    assert got == {"P1": ("Cloud", "T-cloud"), "P2": ("Cloud", "T-cloud-1")}
