@@ -54,7 +54,7 @@ def test_drafts_take_each_field_from_its_own(spark, sf001):
     drafts = JOBS["derive_documents"](spark, sf001)
     assert {r[0] for r in drafts.select("target_table").distinct().collect()} == {"exit_form", "visa_process", "activity", "asset_handover", "asset_return"}
     visas = drafts.where("target_table = 'visa_process'")
-    assert visas.where("date is not null or status is not null").isEmpty() and not visas.where("date_of_birth is not null").isEmpty()
+    assert "status" not in drafts.columns and visas.where("date is not null").isEmpty() and not visas.where("date_of_birth is not null").isEmpty()
 
 
 @pytest.mark.parametrize("weekend", [(SATURDAY,), (SATURDAY, SUNDAY)])
