@@ -35,7 +35,7 @@ from ledgerline.llm.worker_store import kept
 from ledgerline.session import write_through
 
 #: Words that a worker remembers, about 300 bytes each; it starts afresh beyond that.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 750_000
 #: New words that are encoded in one text.
 RUN_WORDS = 5_000
 #: Text bytes measured at once.
@@ -46,7 +46,7 @@ SPACE = "▁"
 #: White space as both tokenizers see it. A new word starts at a space with none before it.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BLANKS = {chr(i) for i in range(0x3001) if re.match(f"[{BLANK}]", chr(i))}
-AFTER_BLANK, NEW_WORD = re.compile(f"(?:^|[{BLANK}]) "), re.compile(f"(?<=[^{BLANK}]) ")
+AFTER_BLANK, NEW_WORD = re.compile(f" (?<=[{BLANK}] )"), re.compile(f"(?<=[^{BLANK}]) ")
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -69,7 +69,7 @@ def byte_alphabet() -> dict[str, int]:
 class WordAligner:
     """One worker's two tokenizers and the words that it has aligned."""
 
-    def __init__(self, definition: str, model: bytes) -> None:
+    def __init__(self, definition: str, model: bytes, with_groups: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
         from tokenizers import Tokenizer
@@ -77,6 +77,7 @@ class WordAligner:
         self.first, self.second = Tokenizer.from_str(definition), sentencepiece.SentencePieceProcessor(model_proto=model)
         self.first.encode_special_tokens = True
         self.counts: PairCounts | None = None
+        self.with_groups = with_groups
         alphabet = byte_alphabet()
         vocabulary = self.first.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -101,7 +102,7 @@ class WordAligner:
         """The text's words that can be encoded apart, without the space before each."""
         if not self.by_words:
             return [text]
-        return NEW_WORD.split(text) if AFTER_BLANK.search(text) else text.split(" ")
+        return NEW_WORD.split(text) if text[:1] == " " or AFTER_BLANK.search(text) else text.split(" ")
 
     def places(self, words: list[str]) -> np.ndarray:
         """Numbers of the words among those remembered; new ones are aligned first."""
@@ -153,6 +154,11 @@ class WordAligner:
         for column, found in enumerate((end_a, end_b, both, ends)):
             measures[:, column] = np.diff(np.searchsorted(found, borders, "right"), prepend=0)
         self.weigh(pair, measures)
+        self.faithful = np.concatenate([self.faithful, size > 0])
+        self.measures = np.concatenate([self.measures, measures])
+        self.links = np.concatenate([self.links, pair])
+        if not self.with_groups:
+            return
 
         # the tokens of each group, those of the first tokenizer before the others, each with the sign behind it
         group = np.concatenate([2 * np.searchsorted(both, end_a), 2 * np.searchsorted(both, end_b) + 1])
@@ -164,9 +170,6 @@ class WordAligner:
             pa.array(np.concatenate([ids_a, ids_b])[order]).cast(pa.string()), pa.array([",", "|", ";", ""]).take(pa.array(sign)), "")
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(measures[:, 0] + measures[:, 1])]), pa.int32()), tokens)
         self.groups = pa.concat_arrays([self.groups, pc.binary_join(lists, "")])
-        self.faithful = np.concatenate([self.faithful, size > 0])
-        self.measures = np.concatenate([self.measures, measures])
-        self.links = np.concatenate([self.links, pair])
 
     def weigh(self, pair: np.ndarray, measures: np.ndarray) -> None:
         """Fill in the last two measures of words with these pairs."""
@@ -224,7 +227,7 @@ def align_texts(docs: DataFrame, first_path: str, second_path: str, text_col: st
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links of every pair, added up over many texts."""
-        aligner = kept("token alignment", lambda: WordAligner(*files.value))
+        aligner = kept("token pairs", lambda: WordAligner(*files.value, with_groups=False))
         pairs, counts, waiting = [], [], 0
 
         def result() -> pa.RecordBatch:
@@ -262,7 +265,7 @@ def align_texts(docs: DataFrame, first_path: str, second_path: str, text_col: st
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Measures and groups of every text; its pairs as well if their counts have to be joined."""
-        aligner = kept("token alignment", lambda: WordAligner(*files.value))
+        aligner = kept("token groups", lambda: WordAligner(*files.value, with_groups=True))
         if few:
             aligner.use(shared.value)
         for rows, at, size in slices(batches, aligner):
