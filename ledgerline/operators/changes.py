@@ -144,23 +144,50 @@ def asset_custody(doc_change: DataFrame) -> DataFrame:
                       F.col("w.handover_date").alias("handover_date"))
 
 
-def document_status_periods(doc_change: DataFrame) -> DataFrame:
+def document_status_periods(doc_change: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     """Which status each document had, from when to when.
 
     Neighbouring events with one status form a period. Event times can run backwards, so an
     event's moment is the latest time seen in its document so far. Repeated deliveries are
-    dropped after the shuffle on the document, which all later steps share.
+    dropped.
+
+    A document's events are cut into ``seq`` blocks of width ``block``, so no task holds more of one
+    document however long its history is. Each block gives its runs of equal status; one row per
+    block then tells how many periods began before it, whether its first run goes on from the block
+    before, and the latest time so far.
     """
-    document = ["table_name", "name"]
-    events = drop_copies(doc_change.select(*document, "seq", "status", "event_time").repartition(*document), [*document, "seq"])
-    in_order = Window.partitionBy(*document).orderBy("seq")
-    periods = (
-        events.withColumn("_new", F.coalesce(F.col("status") != F.lag("status").over(in_order), F.lit(True)).cast("int"))
-        .withColumn("_moment", F.max("event_time").over(in_order))
-        .withColumn("period", F.sum("_new").over(in_order).cast("int"))
-        .groupBy(*document, "period")
+    events = doc_change.select(
+        # a struct, as two documents without a name are equal then
+        F.struct("table_name", "name").alias("document"), F.floor(F.col("seq") / block).alias("_blk"), "seq", "status", "event_time")
+    events = drop_copies(events.repartition("document", "_blk"), ["document", "_blk", "seq"])
+    in_block = Window.partitionBy("document", "_blk").orderBy("seq")
+    runs = (
+        events.withColumn("_new", (F.row_number().over(in_block) > 1) & ~F.col("status").eqNullSafe(F.lag("status").over(in_block)))
+        .withColumn("_moment", F.max("event_time").over(in_block))
+        .withColumn("_run", F.sum(F.col("_new").cast("int")).over(in_block))
+        .groupBy("document", "_blk", "_run")
         .agg(F.max("status").alias("status"), F.min("seq").alias("first_seq"), F.count("*").alias("events"),
-             F.min("_moment").alias("entered_at"))
+             F.min("_moment").alias("_from"), F.max("_moment").alias("_to"))
+    )
+    by_block = Window.partitionBy("document").orderBy("_blk")
+    carried = (
+        runs.groupBy("document", "_blk")
+        .agg(F.min_by("status", "_run").alias("_first"), F.max_by("status", "_run").alias("_last"),
+             F.max("_run").alias("_last_run"), F.max("_to").alias("_to"))
+        .withColumn("_goes_on", (F.row_number().over(by_block) > 1) & F.col("_first").eqNullSafe(F.lag("_last").over(by_block)))
+        .withColumn("_periods", F.sum(F.col("_last_run") + 1 - F.col("_goes_on").cast("int")).over(by_block))
+        .select("document", "_blk", (F.col("_periods") - F.col("_last_run")).alias("_first_period"),
+                F.max("_to").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    )
+    # a run's moment is where its own period begins and where the one before ends
+    own, period, moment = F.col("_own"), F.col("_first_period") + F.col("_run"), F.greatest("_from", "_before")
+    return (
+        runs.join(carried, ["document", "_blk"])
+        .withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+        .groupBy("document", F.when(own, period).otherwise(period - 1).cast("int").alias("period"))
+        .agg(F.max(F.when(own, F.col("status"))).alias("status"), F.min(F.when(own, F.col("first_seq"))).alias("first_seq"),
+             F.sum(F.when(own, F.col("events"))).alias("events"), F.min(F.when(own, moment)).alias("entered_at"),
+             F.min(F.when(~own, moment)).alias("left_at"))
+        .where("period > 0")
+        .select("document.*", "period", "status", "first_seq", "events", "entered_at", "left_at")
     )
-    return periods.select(*document, "period", "status", "first_seq", "events", "entered_at",
-                          F.lead("entered_at").over(Window.partitionBy(*document).orderBy("period")).alias("left_at"))
