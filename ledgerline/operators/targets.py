@@ -96,36 +96,66 @@ def monthly_targets(tree_nodes: DataFrame, fiscal_year) -> DataFrame:
     )
 
 
-def member_sales(sales_orders: DataFrame, order_lines: DataFrame, fiscal_year, month: int | None = None) -> DataFrame:
-    """Share-weighted sales per (member, item_group, month) of one fiscal year, or of one month of it.
+def order_shares(sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """What each sales-team member sold in each order: ``parent``, ``date``, ``member``, ``item_group``, ``qty``, ``amount``.
 
-    Distinct lines (parent, idx) of submitted orders dated in the year,
-    times each sales-team member's allocated percentage / 100.
+    Distinct lines (parent, idx) of the orders, times each member's allocated percentage / 100.
     """
-    start, end = _year_bounds(fiscal_year)
-    if month is not None:
-        start, end = F.add_months(start, month - 1), F.add_months(start, month)
-    orders = sales_orders.where(
-        (F.col("docstatus") == 1) & (F.col("transaction_date") >= start) & (F.col("transaction_date") < end)
-    ).select(F.col("name").alias("parent"), F.month("transaction_date").alias("month"), "sales_team")
     lines = (
         order_lines.select("parent", "idx", "item_group", "stock_qty", "base_net_amount")
-        .join(orders.select("parent"), "parent", "left_semi")
+        .join(sales_orders.select(F.col("name").alias("parent")), "parent", "left_semi")
         .transform(lambda d: drop_copies(d, ["parent", "idx"]))
         .groupBy("parent", "item_group")
         .agg(F.sum("stock_qty").alias("qty"), F.sum("base_net_amount").alias("amount"))
     )
-    team = orders.select("parent", "month", F.explode("sales_team").alias("m")).select(
-        "parent", "month", F.col("m.sales_person").alias("member"), F.col("m.allocated_percentage").alias("pct")
-    )
-    return (
-        lines.join(team, "parent")
-        .groupBy("member", "item_group", "month")
-        .agg(
-            F.sum(F.col("qty") * F.col("pct") / 100).alias("qty"),
-            F.sum(F.col("amount") * F.col("pct") / 100).alias("amount"),
-        )
-    )
+    team = sales_orders.select(F.col("name").alias("parent"), F.col("transaction_date").alias("date"), F.explode("sales_team").alias("m"))
+    share = F.col("m.allocated_percentage")
+    return lines.join(team, "parent").select(
+        "parent", "date", F.col("m.sales_person").alias("member"), "item_group",
+        (F.col("qty") * share / 100).alias("qty"), (F.col("amount") * share / 100).alias("amount"))
+
+
+def member_sales(sales_orders: DataFrame, order_lines: DataFrame, fiscal_year, month: int | None = None) -> DataFrame:
+    """Share-weighted sales per (member, item_group, month) of one fiscal year's submitted orders, or of one month of it."""
+    start, end = _year_bounds(fiscal_year)
+    if month is not None:
+        start, end = F.add_months(start, month - 1), F.add_months(start, month)
+    orders = sales_orders.where(
+        (F.col("docstatus") == 1) & (F.col("transaction_date") >= start) & (F.col("transaction_date") < end))
+    return order_shares(orders, order_lines).groupBy("member", "item_group", F.month("date").alias("month")).agg(
+        F.sum("qty").alias("qty"), F.sum("amount").alias("amount"))
+
+
+#: What stored sales are summed by.
+SALES_KEY = ["year", "month", "member", "item_group"]
+
+
+def corrected_sales(stored: DataFrame | None, changed: DataFrame, sales_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Rows that bring stored sales up to date after orders (``changed.name``) were added, edited, cancelled or deleted.
+
+    Stored sales are one table, so that its parts are never out of step: a row for each order with
+    its ``shares``, and rows without a ``name`` with the sums by :data:`SALES_KEY`. An order's old
+    shares leave the sums and its present ones enter; other orders are not read. The returned rows
+    replace those with the same name and key. Sums that fall to nothing stay as zeros.
+    """
+    names = changed.select("name").where(F.col("name").isNotNull()).distinct()
+    orders = sales_orders.where(F.col("docstatus") == 1).join(names, "name", "left_semi")
+    share = F.struct(F.year("date").alias("year"), F.month("date").alias("month"), "member", "item_group", "qty", "amount")
+    present = order_shares(orders, order_lines).groupBy(F.col("parent").alias("name")).agg(F.collect_list(share).alias("shares"))
+    present = names.join(present, "name", "left")
+    moved = present.select(F.inline("shares")).withColumn("_moved", F.lit(True))
+    if stored is not None:
+        left = stored.join(names, "name", "left_semi").select(F.inline("shares"))
+        left = left.select(*SALES_KEY, (-F.col("qty")).alias("qty"), (-F.col("amount")).alias("amount"), F.lit(True).alias("_moved"))
+        sums = stored.where(F.col("name").isNull()).select(*SALES_KEY, "qty", "amount", F.lit(False).alias("_moved"))
+        moved = moved.unionByName(left).unionByName(sums)
+    sums = moved.groupBy(*SALES_KEY).agg(F.sum("qty").alias("qty"), F.sum("amount").alias("amount"), F.bool_or("_moved").alias("_moved"))
+    return present.unionByName(sums.where("_moved").drop("_moved"), allowMissingColumns=True)
+
+
+def stored_member_sales(stored: DataFrame, fiscal_year) -> DataFrame:
+    """:func:`member_sales` of one fiscal year, read from stored sales."""
+    return stored.where(F.col("name").isNull() & (F.col("year") == int(fiscal_year))).select("member", "item_group", "month", "qty", "amount")
 
 
 def achieved_rollup(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines: DataFrame, fiscal_year,
@@ -135,10 +165,13 @@ def achieved_rollup(tree_nodes: DataFrame, sales_orders: DataFrame, order_lines:
     Sales under no target appear nowhere; months without sales give 0. With
     ``month``, only that month's orders are read.
     """
-    targets = (targets if targets is not None else sales_targets(tree_nodes, fiscal_year)).select(
-        "sales_person", "item_group"
-    ).distinct()
-    sales = member_sales(sales_orders, order_lines, fiscal_year, month)
+    targets = targets if targets is not None else sales_targets(tree_nodes, fiscal_year)
+    return rolled_up(tree_nodes, targets, member_sales(sales_orders, order_lines, fiscal_year, month))
+
+
+def rolled_up(tree_nodes: DataFrame, targets: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sales per (member, item_group, month) summed up both trees to the targets' nodes."""
+    targets = targets.select("sales_person", "item_group").distinct()
     persons = descendants_of(tree_nodes, "sales_person", targets.select(F.col("sales_person").alias("ancestor")))
     groups = descendants_of(tree_nodes, "item_group", targets.select(F.col("item_group").alias("ancestor")))
     rolled = (

@@ -14,7 +14,8 @@ overwritten), and appended tables skip rows that an earlier run stored.
 * user permissions: the rows of users whose roles changed are replaced
   (including users left with none), and users lacking an employee are
   appended to a violations table;
-* weekly overdue-task digests: one outbox message per business line.
+* weekly overdue-task digests: one outbox message per business line;
+* monthly sales per sales person and item group: corrected by changed orders only.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ordering import ordered_join
-from ..operators import access, crm, helpdesk, projects, workforce
+from ..operators import access, crm, helpdesk, projects, targets, workforce
 from ..sources import sinks
 from ..sources.tables import Tables
 from . import defaults as D
@@ -160,3 +161,23 @@ def send_weekly_overdue_digests(spark: SparkSession, folder: str, outbox_path: s
                                 recipients: list[str], as_of=D.AS_OF) -> None:
     """Append the weekly digests that earlier runs did not store."""
     sinks.write_outbox(spark, weekly_overdue_digests(spark, folder, business_lines, recipients, as_of), outbox_path)
+
+
+def update_stored_sales(spark: SparkSession, folder: str, sales_path: str, changed: DataFrame | None = None,
+                        version: int | None = None) -> int:
+    """Correct the stored monthly sales for the ``changed`` orders (``name``), by default for all; returns the version.
+
+    Orders that changed since the last update are those with events in the change log since then.
+    An order given twice is harmless. With ``version``, a repeated update is skipped.
+    """
+    t = Tables(spark, folder)
+    stored = sinks.read_snapshot(spark, sales_path) if version is None else sinks.read_snapshot_before(spark, sales_path, version)
+    rows = targets.corrected_sales(stored, t.sales_order if changed is None else changed, t.sales_order, t.sales_order_line)
+    return sinks.merge_snapshot(spark, sales_path, rows, ["name", *targets.SALES_KEY], version=version)
+
+
+def achieved_from_stored_sales(spark: SparkSession, folder: str, sales_path: str, fiscal_year=D.FISCAL_YEAR) -> DataFrame:
+    """Achieved quantity and amount per target and month, without reading any order."""
+    nodes = Tables(spark, folder).tree_node
+    sales = targets.stored_member_sales(sinks.read_snapshot(spark, sales_path), fiscal_year)
+    return targets.rolled_up(nodes, targets.sales_targets(nodes, fiscal_year), sales)
