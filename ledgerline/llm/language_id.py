@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm.sampling import rows_per_class
-from ledgerline.llm.text_arrays import LOWER, byte_set, text_slices
+from ledgerline.llm.text_arrays import LOWER, SCORED_BYTES, byte_set, text_slices
 from ledgerline.llm.worker_store import release
 
 UNDETERMINED = "und"
@@ -184,7 +184,7 @@ def predictor(spark: SparkSession, trees: ContextTrees | None) -> Predict:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
         model = shared.value
-        for rows, data, offsets in text_slices(batches, "text"):
+        for rows, data, offsets in text_slices(batches, "text", SCORED_BYTES):
             letters = np.zeros(len(data) + 1, np.int64)
             np.cumsum(ASCII_LETTERS[data], out=letters[1:])
             known = letters[offsets[1:]] > letters[offsets[:-1]]

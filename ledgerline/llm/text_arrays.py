@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once; temporary arrays take about thirty times as much.
 SLICE_BYTES = 4 << 20
+#: Text bytes that a model scores at once; it looks up several numbers for each byte, which take about a hundred times as much.
+SCORED_BYTES = 1 << 20
 HASH_BLOCK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
@@ -115,11 +117,10 @@ def range_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix(keys)
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
-    """All maximal runs of ``word_bytes`` in each text, in order."""
-    none = np.zeros(0, np.int64)
+def runs_of(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all maximal runs of ``word_bytes`` in each text, in order."""
     if not len(data):
-        return Words(none, none, none, none.astype(np.uint64))
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = word_bytes[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -129,7 +130,14 @@ def words_of(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> W
     first[edges] = inside[edges]
     edges = offsets[1:][filled] - 1
     last[edges] = inside[edges]
-    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words_of(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
+    """All maximal runs of ``word_bytes`` in each text, in order, with their hashes."""
+    start, end = runs_of(data, offsets, word_bytes)
+    if not len(start):
+        return Words(start, start, end, np.zeros(0, np.uint64))
     return Words(np.searchsorted(offsets, start, "right") - 1, start, end, range_keys(data, start, end))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerline.llm.sampling import draw_per_class, rows_per_class
 from ledgerline.llm.text_arrays import (
-    LOWER, WORD_LETTERS, Words, characters_before, distinct, mix, range_keys, text_slices, words_of,
+    LOWER, SCORED_BYTES, WORD_LETTERS, Words, characters_before, distinct, mix, range_keys, text_slices, words_of,
 )
 from ledgerline.llm.worker_store import release
 
@@ -289,7 +289,7 @@ def tagger(spark: SparkSession, field: ToxicityField | None) -> Tag:
         release()
         model = shared.value
         passes = Passes(model.steps, model.weights) if model else None
-        for rows, data, offsets in text_slices(batches, "text"):
+        for rows, data, offsets in text_slices(batches, "text", SCORED_BYTES):
             score, spans = np.zeros(rows.num_rows), [[] for _ in range(rows.num_rows)]
             if passes:
                 lower = LOWER[data]

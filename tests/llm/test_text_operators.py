@@ -170,3 +170,20 @@ def test_long_toxic_chains_are_cut_without_loss():
     sequence, place, length, source = toxicity.cut_sequences(text, position, lengths)
     assert np.bincount(source, length).tolist() == lengths.tolist() and (source[sequence] == text).all()
     assert np.bincount(sequence).max() == toxicity.TRAIN_CHAIN and (place >= 0).all() and (place < length[sequence]).all()
+
+
+def test_scoring_a_large_batch_takes_little_memory(spark):
+    """Numbers for each byte stand in memory for a small part of a batch at a time."""
+    import tracemalloc
+
+    import pyarrow as pa
+    texts = [prose(i, 400) for i in range(2500)]
+    batch = pa.RecordBatch.from_arrays([pa.nulls(len(texts)), pa.array(texts)], ["id", "text"])
+    trees = language_id.build_trees(texts[:40], ["en", "de", "fr", "es"] * 10)
+    predict = language_id.predictor(spark, trees)
+    assert batch.nbytes > 5 << 20
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in predict([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and most < 200 << 20
