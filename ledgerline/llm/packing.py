@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -24,8 +23,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.llm.text_arrays import text_slices
-from ledgerline.llm.word_ids import WordIds, ranges
+from ledgerline.llm.text_arrays import LOWER, NOT_SPACE, byte_set, runs_of, text_slices
+from ledgerline.llm.word_ids import WordIds, distinct_strings, spread
 from ledgerline.llm.worker_store import kept
 from ledgerline.session import write_through
 
@@ -42,18 +41,24 @@ REPACK_IDS = 2_000_000
 #: Sequence numbers: a task's number stands above these bits, repacked ones from the top bit on.
 TASK_BITS, REPACKED = 32, 1 << 62
 
+PLAIN_LETTERS, STOPS = byte_set((97, 122)), byte_set((44, 44), (46, 46))
+
 PIECES = pa.schema([
     ("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("input_ids", pa.binary())])
 
 
-def stays_letters(word: str) -> bool:
-    """Whether a word is of letters alone, also once the tokenizer has composed and lower-cased it.
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all words of lower-cased texts that the tokenizer encodes apart.
 
-    Some letters, such as the Turkish capital dotted I, become a letter and a mark, and the
-    tokenizer joins a mark with the punctuation behind it.
+    White space separates them, and a comma or full stop behind plain letters is a word of its own.
+    Other letters may become a letter and a mark, which the tokenizer joins with the punctuation.
     """
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+    start, end = runs_of(data, offsets, NOT_SPACE)
+    others = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(~PLAIN_LETTERS[data], out=others[1:])
+    mark = end[(end - start > 1) & STOPS[data[end - 1]] & (others[end - 1] == others[start])] - 1
+    return np.sort(np.concatenate([start, mark]), kind="stable"), np.sort(np.concatenate([end, mark]), kind="stable")
 
 
 class WordTokenizer:
@@ -70,27 +75,20 @@ class WordTokenizer:
         self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.word_ids = WordIds(self.encode_words, TOKENIZED_WORDS)
 
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of distinct words. A comma or full stop behind letters is a token of its own."""
-        first, second = [], []
-        for word in map(bytes.decode, words):
-            ended = word[-1] in ",." and stays_letters(word[:-1])
-            first.append(word[:-1] if ended else word)
-            second.append(word[-1] if ended else "")
-        items = list(dict.fromkeys([*first, ",", "."]))
-        letters = [x for x in items if x.isalpha()]
-        other = [x for x in items if not x.isalpha()]
-        runs = [self.encode_run(of[i:i + ENCODED_WORDS], of is letters) for of in (letters, other) for i in range(0, len(of), ENCODED_WORDS)]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words."""
+        plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        order = np.argsort(~plain, kind="stable")
+        items, n = [words[i] for i in order], int(plain.sum())
+        runs = [self.encode_run(items[i:min(i + ENCODED_WORDS, last)], last == n)
+                for first, last in ((0, n), (n, len(items))) for i in range(first, last, ENCODED_WORDS)]
         ids, length = (np.concatenate(x) for x in zip(*runs))
-        start, place = np.cumsum(length) - length, dict(zip([*letters, *other], range(len(items)))) | {"": -1}
-        at = np.array([[place[x], place[y]] for x, y in zip(first, second)], np.int64)
-        size = np.where(at >= 0, length[at], 0)
-        return ids[ranges(start[at].ravel(), size.ravel())], size.sum(1)
+        return spread(ids, length, np.argsort(order))
 
     def encode_run(self, words: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some words; those of letters alone go as one text, as each ends with a word-end token."""
         if letters:
-            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.int32)
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
             ends = np.flatnonzero(self.word_end[ids])
             if len(ends) == len(words):
                 return ids, np.diff(ends, prepend=-1)
@@ -99,9 +97,12 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text. The tokenizer ignores case and white space, so words are lower-cased and split first."""
-        words = [(t or "").encode().lower().split() for t in texts]
-        ids, size = self.word_ids([w for of in words for w in of])
-        ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum([len(of) for of in words])]
+        raw = [(t or "").encode() for t in texts]
+        data, offsets = LOWER[np.frombuffer(b"".join(raw), np.uint8)], np.cumsum([0, *map(len, raw)])
+        start, end = split_words(data, offsets)
+        words, which = distinct_strings(data[NOT_SPACE[data]], end - start)
+        ids, size = spread(*self.word_ids(words), which)
+        ends = np.concatenate([[0], np.cumsum(size)])[np.searchsorted(start, offsets[1:])]
         return np.split(ids, ends[:-1])
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 #: Words whose ids a worker remembers; it starts afresh beyond that.
 REMEMBERED_WORDS = 500_000
@@ -24,6 +25,19 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
 
 
+def distinct_strings(data: np.ndarray, length: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct strings among those that lie in ``data`` one behind the other, and the number of each one's string."""
+    ends = np.concatenate([[0], np.cumsum(length)])
+    found = pa.Array.from_buffers(pa.large_string(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
+    return found.dictionary.to_pylist(), found.indices.to_numpy()
+
+
+def spread(ids: np.ndarray, length: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each string in ``which`` in a row and their number, from those of the distinct strings."""
+    start = np.cumsum(length) - length
+    return ids[ranges(start[which], length[which])], length[which]
+
+
 class WordIds:
     """Looks up the ids of words, encoding those not met before."""
 

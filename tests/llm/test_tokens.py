@@ -98,3 +98,15 @@ def test_packing_checksums_and_empty_table(spark, folder):
     row = queries.packed_documents(spark, folder).filter("doc_id = -7").first()
     assert (row.length, row.doc_tokens, row.ids_crc32) == (1, 1, zlib.crc32(np.array([2], "<u4").tobytes()))
     assert packing.pack_documents(odd_documents(spark).limit(0), queries.tokenizer_file("word_bpe_49k.json")).collect() == []
+
+
+def test_distinct_words_are_looked_up_once():
+    """Ids of a text's words come from its distinct parts, so a repeated text adds no look-up."""
+    with open(queries.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = packing.WordTokenizer(file.read())
+    asked, text = [], prose(3, 400)
+    look_up = encode.word_ids
+    encode.word_ids = lambda words: asked.append(len(words)) or look_up(words)
+    one, = encode([text])
+    many = encode([text] * 50)
+    assert asked[0] == asked[1] < 400 and all((ids == one).all() for ids in many)
