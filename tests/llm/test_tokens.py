@@ -100,6 +100,22 @@ def test_packing_checksums_and_empty_table(spark, folder):
     assert packing.pack_documents(odd_documents(spark).limit(0), queries.tokenizer_file("word_bpe_49k.json")).collect() == []
 
 
+def test_sure_edges_keep_every_word():
+    """Random strings, made up for this test, of signs that the split pattern treats differently."""
+    import random
+
+    import regex
+    split, draw = regex.compile(byte_bpe.SPLIT_PATTERN), random.Random(1)
+    signs = ["a", "B", "s", "ll", "'", "1", ",", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "　", "é", "漢", "“", "\x00", "🙂", "́", "٣"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(20_000)]
+    raw = [t.encode() for t in texts]
+    data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+    edges = byte_bpe.sure_edges(data, offsets)
+    assert set(offsets) <= set(edges)
+    parts = [data[a:b].tobytes().decode() for a, b in zip(edges[:-1], edges[1:])]
+    assert [w for p in parts for w in split.findall(p)] == [w for t in texts for w in split.findall(t)]
+
+
 def test_distinct_words_are_looked_up_once():
     """Ids of a text's words come from its distinct parts, so a repeated text adds no look-up."""
     with open(queries.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
