@@ -27,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.text_arrays import LOWER, NOT_SPACE, mix, text_slices, windows_of, words_of
@@ -44,6 +44,8 @@ SLICE_ROWS = 1 << 12
 SHARED_PART = 20
 #: Sizes of one block differ by at most this factor.
 BLOCK_SIZES = 1.25
+#: Columns of 64 bits in a set's sketch.
+SKETCH = [f"b{i}" for i in range(16)]
 
 
 def sets_of(data: np.ndarray, offsets: np.ndarray, words: int, frequency: np.ndarray | None = None) -> tuple:
@@ -71,6 +73,17 @@ def sets_of(data: np.ndarray, offsets: np.ndarray, words: int, frequency: np.nda
     return text, key, size, mix(whole + size.astype(np.uint64)).view(np.int64)
 
 
+def sketches_of(text: np.ndarray, key: np.ndarray, rows: int) -> np.ndarray:
+    """Whether an odd number of a set's members falls on each bit: one row of 64-bit words for each set.
+
+    Where two sketches differ, one of the sets has a member that the other lacks, so that the
+    number of different bits is never above the number of such members.
+    """
+    bits = np.zeros((rows, len(SKETCH)), np.uint64)
+    np.bitwise_xor.at(bits, (text, (key >> np.uint64(6)).astype(np.int64) % len(SKETCH)), np.uint64(1) << (key & np.uint64(63)))
+    return bits.view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """Classes of documents whose n-gram sets are linked by a similarity of ``percent`` or more.
@@ -122,24 +135,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def shows(n: str) -> Column:
         return F.greatest(F.lit(1), F.floor(F.col(n) * percent / (100 * SHARED_PART)))
 
+    # most n-grams occur in one set only and go where their list is put together
     entries = texts.mapInArrow(index, "h long, s long, n long, p long").repartition("h").distinct()
-    lists = write_through(in_lists(entries), "ngram-lists")
+    whole_list = Window.partitionBy("h")
+    entries = entries.withColumn("low", F.min("s").over(whole_list)).withColumn("high", F.max("s").over(whole_list))
+    lists = write_through(entries.filter("low <> high").drop("low", "high"), "ngram-lists")
     # k: how much of a set's first part others have too; its share is highest for the text that copies were made from
     able = lists.groupBy("s", "n").count().filter(F.col("count") >= shows("n")).select("s", F.col("count").alias("k"))
     lists = write_through(in_lists(lists.join(able, "s")), "ngram-lists")
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text", most_rows=SLICE_ROWS):
-            _, key, size, whole = sets_of(data, offsets, words)
+            text, key, size, whole = sets_of(data, offsets, words)
             raw, ends = key.tobytes(), 8 * np.cumsum(size)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(whole), pa.array([raw[e - 8 * n:e] for e, n in zip(ends, size)], pa.binary())], ["s", "members"])
+                [pa.array(whole), pa.array([raw[e - 8 * n:e] for e, n in zip(ends, size)], pa.binary()), pa.array(size),
+                 *(pa.array(bits) for bits in sketches_of(text, key, len(size)).T)], ["s", "members", "n", *SKETCH])
 
     documents = facts.filter("n > 0 and id is not null").groupBy("s").agg(F.min("id").alias("id"))
     wanted = documents.join(lists.select("s").distinct(), "s", "left_semi").select("id")
-    sets = write_through(texts.join(wanted, "id", "left_semi").select("text").mapInArrow(members, "s long, members binary")
+    sets = write_through(texts.join(wanted, "id", "left_semi").select("text").mapInArrow(members, ", ".join(["s long, members binary, n long", *(f"{b} long" for b in SKETCH)]))
                          .dropDuplicates(["s"]), "ngram-members")
 
+    sketches = sets.drop("members")
+    few_differences = f"{100 + percent} * ({' + '.join(f'bit_count({b} ^ {b}_2)' for b in SKETCH)}) <= {100 - percent} * (n + n_2)"
+
+    def with_members(pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) with the members of both sets, x and y; sets in no pair stay where they are."""
+        x, y = (sets.select(F.col("s").alias(one), F.col("members").alias(name)).join(pairs.select(one).distinct(), one, "left_semi")
+                for one, name in (("a", "x"), ("b", "y")))
+        return pairs.join(y, "b").join(x, "a")
+
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             good = []
@@ -149,10 +175,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 good.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
-        return pairs.select("a", "b").join(y, "b").join(x, "a").mapInArrow(similar, "a long, b long")
-
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Overlap of each set with its leader, and the first part of what the leader lacks, in corpus order."""
         release()
@@ -181,8 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     led = (sized.join(first, ["h", "u"]).groupBy("s", "n", "o").agg(F.count("*").alias("times"))
            .groupBy("s", "n").agg(F.max_by("o", F.struct("times", "o")).alias("o")).select("s", "n", "o.l", "o.leader_n"))
     led = write_through(led, "ngram-leaders")
-    x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
-    compared = (led.filter("s <> l").select(F.col("s").alias("a"), F.col("l").alias("b")).join(y, "b").join(x, "a")
+    compared = (with_members(led.filter("s <> l").select(F.col("s").alias("a"), F.col("l").alias("b")))
                 .mapInArrow(compare, "s long, l long, o long, lacks array<long>"))
     compared = write_through(compared, "ngram-overlaps")
     led = led.join(compared.select("s", "o"), "s", "left").withColumn("o", F.coalesce("o", "n"))
@@ -207,10 +228,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return both.select(F.least("s", "s_2").alias("a"), F.greatest("s", "s_2").alias("b")).distinct()
 
     # sets with one leader, of which at least one doesn't match it: by n-grams that the leader lacks
-    lacking = write_through(unfinished(compared.select("s", F.posexplode("lacks").alias("p", "h")).join(state, "s"), ["l", "h"]), "ngram-lists")
+    lacking = unfinished(compared.select("s", F.posexplode("lacks").alias("p", "h")).join(state, "s"), ["l", "h"])
+    lacking = write_through(lacking.join(sketches.drop("n"), "s"), "ngram-lists")
     # common n-grams come last, and the first one shared must leave room for all that the leader's overlap lacks
     found = pairs_of(lacking.filter("open"), lacking, ["l", "h"], f"""(s < s_2 or not open_2)
-        and least(n - o - p, n_2 - o_2 - p_2) >= ceil({percent} * (n + n_2) / {100 + percent}) - least(o, o_2)""")
+        and least(n - o - p, n_2 - o_2 - p_2) >= ceil({percent} * (n + n_2) / {100 + percent}) - least(o, o_2)
+        and {few_differences}""")
     # all other pairs: sets with different leaders, and those whose overlap with their leader would do for each other
     entries = write_through(unfinished(lists.drop("n").join(state, "s"), ["h"]).withColumn("u", block), "ngram-lists")
     usual = entries.groupBy("h", "l").count().groupBy("h").agg(F.max_by("l", F.struct("count", "l")).alias("usual"))
@@ -219,11 +242,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # bounds on the overlap of two sets that share an n-gram at positions p and p_2; similar sets share all of the
     # first part that ends first, but for the n-grams that one may lack of the other
     spare = "greatest(1, floor({0} / %d)) - ceil(%d * {0} / 100)" % (SHARED_PART, percent)
-    found = found.unionByName(pairs_of(near, entries, ["h", "u"], f"""
+    others = pairs_of(near, entries, ["h", "u"], f"""
         (l <> l_2 or least(o, o_2) >= ceil({percent} * (n + n_2) / {100 + percent}))
         and least(k, k_2) >= least({spare.format("n")}, {spare.format("n_2")}) + ceil({percent} * (n + n_2) / {100 + percent})
-        and {100 + percent} * (least(p, p_2) + least(n - p, n_2 - p_2)) >= {percent} * (n + n_2)"""))
-    links = links.unionByName(write_through(verified(write_through(found.distinct(), "ngram-pairs")), "ngram-links"))
+        and {100 + percent} * (least(p, p_2) + least(n - p, n_2 - p_2)) >= {percent} * (n + n_2)""")
+    others = (others.join(sketches.withColumnRenamed("s", "a"), "a")
+              .join(sketches.toDF(*(f"{c}_2" for c in sketches.columns)).withColumnRenamed("s_2", "b"), "b").filter(few_differences))
+    found = write_through(found.unionByName(others.select("a", "b")).distinct(), "ngram-pairs")
+    links = links.unionByName(write_through(with_members(found).mapInArrow(similar, "a long, b long"), "ngram-links"))
     classes = connected_components(links)
 
     least = (documents.join(classes.toDF("s", "c"), "s", "left").withColumn("c", F.coalesce("c", "s")))
