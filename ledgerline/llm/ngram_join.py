@@ -11,7 +11,8 @@ from those of similar sets: first, every set is compared with one leader, the se
 of its lists, and takes over the leader's class if they match. The overlap with the leader then
 says much about all other sets with this leader. If two sets are similar, but their overlap must
 be larger than that of one of them with the leader, then they share an n-gram that the leader
-lacks. So they are compared only if they share one, which few do in a group of edited copies.
+lacks. So they are compared only if they share one, which few do in a group of edited copies,
+and if short sketches of both sets don't already show too many differences.
 Lists whose sets all belong to one class are finished. A large group of near copies so costs
 one comparison per copy and little more, and no link that would join two classes is lost. Equal
 sets count as one throughout.
@@ -45,7 +46,7 @@ SHARED_PART = 20
 #: Sizes of one block differ by at most this factor.
 BLOCK_SIZES = 1.25
 #: Columns of 64 bits in a set's sketch.
-SKETCH = [f"b{i}" for i in range(16)]
+SKETCH = [f"b{i}" for i in range(32)]
 
 
 def sets_of(data: np.ndarray, offsets: np.ndarray, words: int, frequency: np.ndarray | None = None) -> tuple:
@@ -127,22 +128,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 [pa.array(key[kept].view(np.int64)), pa.array(whole[text]), pa.array(size[text]), pa.array(place[kept])],
                 ["h", "s", "n", "p"])
 
-    def in_lists(entries: DataFrame) -> DataFrame:
-        """Entries of lists with more than one set."""
-        ends = entries.groupBy("h").agg(F.min("s").alias("low"), F.max("s").alias("high")).filter("low <> high")
-        return entries.join(ends.select("h"), "h", "left_semi")
+    def in_lists(entries: DataFrame, keys: list[str], of: str) -> DataFrame:
+        """Entries of lists with more than one value of a column, put together by one shuffle."""
+        ends = Window.partitionBy(*keys)
+        entries = entries.withColumn("low", F.min(of).over(ends)).withColumn("high", F.max(of).over(ends))
+        return entries.filter("low <> high").drop("low", "high")
 
     def shows(n: str) -> Column:
         return F.greatest(F.lit(1), F.floor(F.col(n) * percent / (100 * SHARED_PART)))
 
-    # most n-grams occur in one set only and go where their list is put together
     entries = texts.mapInArrow(index, "h long, s long, n long, p long").repartition("h").distinct()
-    whole_list = Window.partitionBy("h")
-    entries = entries.withColumn("low", F.min("s").over(whole_list)).withColumn("high", F.max("s").over(whole_list))
-    lists = write_through(entries.filter("low <> high").drop("low", "high"), "ngram-lists")
+    lists = write_through(in_lists(entries, ["h"], "s"), "ngram-lists")
     # k: how much of a set's first part others have too; its share is highest for the text that copies were made from
-    able = lists.groupBy("s", "n").count().filter(F.col("count") >= shows("n")).select("s", F.col("count").alias("k"))
-    lists = write_through(in_lists(lists.join(able, "s")), "ngram-lists")
+    lists = in_lists(lists.withColumn("k", F.count("*").over(Window.partitionBy("s"))).filter(F.col("k") >= shows("n")), ["h"], "s")
+    # o: the entry that leads a list's sets of one block of sizes
+    block = F.floor(F.log("n") / np.log(BLOCK_SIZES))
+    leading = F.struct(F.round(F.col("k") / F.col("n") * 20), F.xxhash64("s"), F.col("s").alias("l"), F.col("n").alias("leader_n"))
+    lists = lists.withColumn("u", block).withColumn("o", F.max(leading).over(Window.partitionBy("h", "u")))
+    lists = write_through(lists.select("h", "s", "n", "p", "k", "u", "o.l", "o.leader_n"), "ngram-lists")
+    # each set's leader: the text that copies were made from shares most of its first part with others
+    led = (lists.groupBy("s", "n", "l", "leader_n").agg(F.count("*").alias("times")).groupBy("s", "n")
+           .agg(F.max(F.struct("times", F.xxhash64("l"), "l", "leader_n")).alias("o")).select("s", "n", "o.l", "o.leader_n"))
+    led = write_through(led, "ngram-leaders")
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text", most_rows=SLICE_ROWS):
@@ -153,11 +160,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  *(pa.array(bits) for bits in sketches_of(text, key, len(size)).T)], ["s", "members", "n", *SKETCH])
 
     documents = facts.filter("n > 0 and id is not null").groupBy("s").agg(F.min("id").alias("id"))
-    wanted = documents.join(lists.select("s").distinct(), "s", "left_semi").select("id")
+    wanted = documents.join(led, "s", "left_semi").select("id")
     sets = write_through(texts.join(wanted, "id", "left_semi").select("text").mapInArrow(members, ", ".join(["s long, members binary, n long", *(f"{b} long" for b in SKETCH)]))
-                         .dropDuplicates(["s"]), "ngram-members")
+                         .dropDuplicates(["s"]).join(led.select("s", "l"), "s")
+                         .join(led.select(F.col("l").alias("s")).distinct().withColumn("leads", F.lit(True)), "s", "left"), "ngram-members")
 
-    sketches = sets.drop("members")
+    sketches = sets.select("s", "n", *SKETCH)
     few_differences = f"{100 + percent} * ({' + '.join(f'bit_count({b} ^ {b}_2)' for b in SKETCH)}) <= {100 - percent} * (n + n_2)"
 
     def with_members(pairs: DataFrame) -> DataFrame:
@@ -196,14 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def frequency_of(key: np.ndarray) -> np.ndarray:
         return shared.value[key >> np.uint64(HASH_BITS - CELL_BITS)].astype(np.uint64)
 
-    # each set's leader: the text that copies were made from shares most of its first part with others
-    block = F.floor(F.log("n") / np.log(BLOCK_SIZES))
-    sized = lists.withColumn("u", block)
-    first = sized.groupBy("h", "u").agg(F.max(F.struct(F.round(F.col("k") / F.col("n") * 20), F.xxhash64("s"), F.col("s").alias("l"), F.col("n").alias("leader_n"))).alias("o"))
-    led = (sized.join(first, ["h", "u"]).groupBy("s", "n", "o").agg(F.count("*").alias("times"))
-           .groupBy("s", "n").agg(F.max_by("o", F.struct("times", "o")).alias("o")).select("s", "n", "o.l", "o.leader_n"))
-    led = write_through(led, "ngram-leaders")
-    compared = (with_members(led.filter("s <> l").select(F.col("s").alias("a"), F.col("l").alias("b")))
+    leaders = sets.filter("leads").select(F.col("s").alias("b"), F.col("members").alias("y"))
+    compared = (sets.filter("s <> l").select(F.col("s").alias("a"), F.col("l").alias("b"), F.col("members").alias("x")).join(leaders, "b")
                 .mapInArrow(compare, "s long, l long, o long, lacks array<long>"))
     compared = write_through(compared, "ngram-overlaps")
     led = led.join(compared.select("s", "o"), "s", "left").withColumn("o", F.coalesce("o", "n"))
@@ -216,11 +218,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         led.withColumn("open", ~matched).join(smallest, "l").join(connected_components(links).toDF("s", "c"), "s", "left")
         .withColumn("c", F.coalesce("c", "s")).select("s", "n", "l", "o", "open", "c", "least_n"), "ngram-leaders")
 
-    def unfinished(rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Entries of lists with more than one class."""
-        ends = rows.groupBy(keys).agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low <> high")
-        return rows.join(ends.select(keys), keys, "left_semi")
-
     def pairs_of(left: DataFrame, right: DataFrame, keys: list[str], condition: str) -> DataFrame:
         """Pairs of sets of different classes that share a list and meet the condition."""
         names = {c: f"{c}_2" for c in right.columns if c not in keys}
@@ -228,17 +225,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return both.select(F.least("s", "s_2").alias("a"), F.greatest("s", "s_2").alias("b")).distinct()
 
     # sets with one leader, of which at least one doesn't match it: by n-grams that the leader lacks
-    lacking = unfinished(compared.select("s", F.posexplode("lacks").alias("p", "h")).join(state, "s"), ["l", "h"])
+    lacking = in_lists(compared.select("s", F.posexplode("lacks").alias("p", "h")).join(state, "s"), ["l", "h"], "c")
     lacking = write_through(lacking.join(sketches.drop("n"), "s"), "ngram-lists")
     # common n-grams come last, and the first one shared must leave room for all that the leader's overlap lacks
     found = pairs_of(lacking.filter("open"), lacking, ["l", "h"], f"""(s < s_2 or not open_2)
         and least(n - o - p, n_2 - o_2 - p_2) >= ceil({percent} * (n + n_2) / {100 + percent}) - least(o, o_2)
         and {few_differences}""")
     # all other pairs: sets with different leaders, and those whose overlap with their leader would do for each other
-    entries = write_through(unfinished(lists.drop("n").join(state, "s"), ["h"]).withColumn("u", block), "ngram-lists")
-    usual = entries.groupBy("h", "l").count().groupBy("h").agg(F.max_by("l", F.struct("count", "l")).alias("usual"))
-    seldom = entries.join(usual, "h").filter((F.col("l") != F.col("usual")) | (F.col("open") & F.expr(enough.format("o", percent, "least_n", 100 + percent))))
-    near = seldom.drop("usual").withColumn("u", F.explode(F.array(*(F.col("u") + i for i in (-1, 0, 1)))))
+    entries = in_lists(lists.select("h", "s", "p", "k", "u").join(state, "s"), ["h"], "c")
+    entries = entries.withColumn("times", F.count("*").over(Window.partitionBy("h", "l")))
+    usual = F.max(F.struct("times", "l")).over(Window.partitionBy("h"))["l"]
+    entries = write_through(entries.withColumn("usual", F.col("l") == usual).drop("times"), "ngram-lists")
+    seldom = entries.filter(~F.col("usual") | (F.col("open") & F.expr(enough.format("o", percent, "least_n", 100 + percent))))
+    near = seldom.withColumn("u", F.explode(F.array(*(F.col("u") + i for i in (-1, 0, 1)))))
     # bounds on the overlap of two sets that share an n-gram at positions p and p_2; similar sets share all of the
     # first part that ends first, but for the n-grams that one may lack of the other
     spare = "greatest(1, floor({0} / %d)) - ceil(%d * {0} / 100)" % (SHARED_PART, percent)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import embedding_dedup, ngram_join
 from ledgerline.llm.components import connected_components
+from ledgerline.session import write_through
 from tests.llm.rows import odd_documents, odd_texts, prose
 
 
@@ -75,7 +76,7 @@ def test_near_duplicates_match_all_pairs(spark, sf0001):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
-def test_large_group_of_edited_copies(spark):
+def edited_copies() -> list[tuple[int, str]]:
     """Copies made up for the test: most match their original, many match only some others or none."""
     rng, base, rows = random.Random(6), prose(55, 130).split(), []
     for i in range(1300):
@@ -85,10 +86,42 @@ def test_large_group_of_edited_copies(spark):
         if i % 5 == 0:
             del words[:rng.randrange(12)]
         rows.append((i, " ".join(words)))
+    return rows
+
+
+def test_large_group_of_edited_copies(spark):
+    rows = edited_copies()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     assert {r[0]: r[1:] for r in ngram_join.near_duplicates(docs).collect()} == expected(rows)
 
 
+def test_edited_copies_make_few_pairs_and_are_indexed_once(spark, monkeypatch, capsys):
+    tables, plans = {}, {}
+
+    def noted(df, purpose):
+        if purpose not in plans:
+            df.explain()
+            plans[purpose] = capsys.readouterr().out
+        tables[purpose] = write_through(df, purpose)
+        return tables[purpose]
+
+    monkeypatch.setattr(ngram_join, "write_through", noted)
+    rows = edited_copies()
+    ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert plans["ngram-lists"].count("MapInArrow") == 1
+    # nearly all pairs that are compared in full are similar
+    assert 0 < tables["ngram-pairs"].count() < 1.2 * tables["ngram-links"].count()
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(4)
+    for size in (1, 30, 900, 9000):
+        common, own = rng.integers(0, 1 << 46, size, np.uint64), rng.integers(0, 1 << 46, size // 9 + 1, np.uint64)
+        text = np.repeat([0, 1], [size, size + len(own)])
+        one, other = ngram_join.sketches_of(text, np.concatenate([common, common, own]), 2).view(np.uint64)
+        assert 0 < np.bitwise_count(one ^ other).sum() <= len(own)
+
+
 def test_near_duplicates_of_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     got = ngram_join.near_duplicates(docs)
