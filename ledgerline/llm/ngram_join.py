@@ -47,6 +47,8 @@ SHARED_PART = 20
 BLOCK_SIZES = 1.25
 #: Columns of 64 bits in a set's sketch.
 SKETCH = [f"b{i}" for i in range(32)]
+#: Bits that mark by their ids which texts are read once more; other texts on a marked bit are read in vain.
+MARKED = 1 << 25
 
 
 def sets_of(data: np.ndarray, offsets: np.ndarray, words: int, frequency: np.ndarray | None = None) -> tuple:
@@ -151,17 +153,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
            .agg(F.max(F.struct("times", F.xxhash64("l"), "l", "leader_n")).alias("o")).select("s", "n", "o.l", "o.leader_n"))
     led = write_through(led, "ngram-leaders")
 
+    documents = facts.filter("n > 0 and id is not null").groupBy("s").agg(F.min("id").alias("id"))
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKED))
+    asked = (documents.join(led, "s", "left_semi").select(place.alias("place")).groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toPandas())
+    marks = np.zeros(MARKED // 64, np.int64)
+    marks[asked["word"].to_numpy(np.int64)] = asked["bits"].to_numpy(np.int64)
+    marked = spark.sparkContext.broadcast(marks)
+
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches, "text", most_rows=SLICE_ROWS):
+        places = ((rows, rows.column("place").to_numpy()) for rows in batches)
+        wanted = (rows.filter(pa.array(marked.value[at // 64] >> at % 64 & 1 == 1)) for rows, at in places)
+        for _, data, offsets in text_slices(wanted, "text", most_rows=SLICE_ROWS):
             text, key, size, whole = sets_of(data, offsets, words)
             raw, ends = key.tobytes(), 8 * np.cumsum(size)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(whole), pa.array([raw[e - 8 * n:e] for e, n in zip(ends, size)], pa.binary()), pa.array(size),
                  *(pa.array(bits) for bits in sketches_of(text, key, len(size)).T)], ["s", "members", "n", *SKETCH])
 
-    documents = facts.filter("n > 0 and id is not null").groupBy("s").agg(F.min("id").alias("id"))
-    wanted = documents.join(led, "s", "left_semi").select("id")
-    sets = write_through(texts.join(wanted, "id", "left_semi").select("text").mapInArrow(members, ", ".join(["s long, members binary, n long", *(f"{b} long" for b in SKETCH)]))
+    sets = write_through(texts.filter("id is not null").select("text", place.alias("place")).mapInArrow(members, ", ".join(["s long, members binary, n long", *(f"{b} long" for b in SKETCH)]))
                          .dropDuplicates(["s"]).join(led.select("s", "l"), "s")
                          .join(led.select(F.col("l").alias("s")).distinct().withColumn("leads", F.lit(True)), "s", "left"), "ngram-members")
 

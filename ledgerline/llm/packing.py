@@ -29,6 +29,8 @@ from ledgerline.llm.worker_store import kept
 from ledgerline.session import write_through
 
 CAPACITY = 4096
+#: Text bytes encoded at once; their words and ids take many times as much.
+SLICE_BYTES = 1 << 20
 END_OF_DOCUMENT = 2
 #: Rests shorter than this share of the capacity are not cut again.
 SHORTEST_CUT = 1 / 16
@@ -149,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, waiting = kept(f"packing {name}", lambda: WordTokenizer(shared.value)), {}
         number = TaskContext.get().partitionId() << TASK_BITS
-        for rows, _, _ in text_slices(batches, "text"):
+        for rows, _, _ in text_slices(batches, "text", SLICE_BYTES):
             out = []
             for doc, ids in zip(rows.column("id").to_pylist(), encode(rows.column("text").to_pylist())):
                 raw, start, total = np.append(ids, end_id).astype("<u4").tobytes(), 0, len(ids) + 1
