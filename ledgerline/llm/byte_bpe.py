@@ -200,7 +200,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN,
         for rows, data, offsets in text_slices(batches, "text", BATCH_BYTES):
             edges = sure_edges(data, offsets) if pattern == SPLIT_PATTERN else np.unique(offsets)
             parts, which = distinct_strings(data, np.diff(edges))
-            words = [[p] if pattern == SPLIT_PATTERN and p[p[0] == " ":].isalpha() else split.findall(p) for p in parts]
+            words = [[p] if pattern == SPLIT_PATTERN and p[p[0] == " ":].isalpha() else split.findall(p) for p in parts.to_pylist()]
             ids, size = own.word_ids([w for of in words for w in of])
             ends = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0, *map(len, words)])]
             ids, size = spread(ids, np.diff(ends), which)

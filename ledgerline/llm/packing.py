@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerline.llm.text_arrays import LOWER, NOT_SPACE, byte_set, runs_of, text_slices
-from ledgerline.llm.word_ids import WordIds, distinct_strings, spread
+from ledgerline.llm.word_ids import WordTable, distinct_strings, spread
 from ledgerline.llm.worker_store import kept
 from ledgerline.session import write_through
 
@@ -34,8 +34,8 @@ SLICE_BYTES = 1 << 20
 END_OF_DOCUMENT = 2
 #: Rests shorter than this share of the capacity are not cut again.
 SHORTEST_CUT = 1 / 16
-#: Words whose ids a worker remembers, about 200 bytes each.
-TOKENIZED_WORDS = 1_200_000
+#: Bytes of words and ids that a worker remembers: more than a million words.
+REMEMBERED_BYTES = 64 << 20
 #: Words given to the tokenizer at once.
 ENCODED_WORDS = 5_000
 #: Ids of unfinished bins that one task packs again.
@@ -75,7 +75,7 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.word_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.word_ids = WordIds(self.encode_words, TOKENIZED_WORDS)
+        self.word_ids = WordTable(self.encode_words, REMEMBERED_BYTES)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words."""
@@ -168,6 +168,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
                         own.clear()
             if out:
                 yield rows_of(out)
+            # else Arrow keeps what the largest batches and slices took
+            pa.default_memory_pool().release_unused()
         if rest := [(*piece[:4], None, None, piece[4]) for own in waiting.values() for piece in own]:
             yield rows_of(rest)
 

@@ -126,3 +126,41 @@ def test_distinct_words_are_looked_up_once():
     one, = encode([text])
     many = encode([text] * 50)
     assert asked[0] == asked[1] < 400 and all((ids == one).all() for ids in many)
+
+
+def test_remembered_words_take_little_memory():
+    """Many distinct words, made up for this test: each may take 80 bytes with its ids."""
+    import tracemalloc
+
+    import pyarrow as pa
+    with open(queries.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = packing.WordTokenizer(file.read())
+    encode(["start"])
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+        for first in range(0, 100_000, 20_000):
+            encode([" ".join(f"w{i}" for i in range(first, first + 20_000))])
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 80 * 100_000
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("one_hash", [False, True])
+@pytest.mark.parametrize("most_bytes", [0, 1 << 20])
+def test_words_keep_their_ids_whatever_is_remembered(monkeypatch, one_hash, most_bytes):
+    """Words with one hash are told apart, and forgotten words are encoded again."""
+    import pyarrow as pa
+
+    from ledgerline.llm import word_ids
+    if one_hash:
+        monkeypatch.setattr(word_ids, "range_keys", lambda data, start, end: np.full(len(start), 7, np.uint64))
+
+    def encode(words):
+        raw = [w.encode() for w in words]
+        return np.frombuffer(b"".join(raw), np.uint8).astype(np.int32), np.array([len(w) for w in raw])
+
+    table = word_ids.WordTable(encode, most_bytes)
+    for words in (["b", "añ"], ["añ", "c", "b"], [], ["long" * 99, "b"], ["c", "long" * 99, "d"]):
+        ids, length = table(pa.array(words, pa.large_string()))
+        assert [bytes(x.astype(np.uint8)).decode() for x in np.split(ids, np.cumsum(length))[:-1]] == words
