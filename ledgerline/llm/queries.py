@@ -117,8 +117,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in each document, with a digest of the groups."""
     docs = table(spark, sf_dir, "documents")
-    aligned = token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
-    found = token_alignment.for_documents(docs, aligned.withColumn("groups_sha256", digest).drop("groups"))
+    aligned = token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"),
+                                          of_groups=lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise(""))
+    found = token_alignment.for_documents(docs, aligned.withColumnRenamed("groups", "groups_sha256"))
     return found.select("doc_id", *(F.coalesce(m, F.lit(0)).alias(m) for m in token_alignment.MEASURES),
                         F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))

@@ -6,7 +6,9 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 import sentencepiece
 
@@ -94,3 +96,22 @@ def test_alignment_of_odd_and_empty_tables(spark):
     assert token_alignment.for_documents(docs, token_alignment.align_texts(docs, *FILES)).count() == len(odd_texts())
     nothing = docs.limit(0)
     assert token_alignment.for_documents(nothing, token_alignment.align_texts(nothing, *FILES)).collect() == []
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    """Marks behind letters are parts of their own, unless a token of either vocabulary could lie across the cut."""
+    with open(FILES[0], encoding="utf-8") as file, open(FILES[1], "rb") as model:
+        aligner = token_alignment.PartAligner(file.read(), model.read())
+    data = np.frombuffer(" stone stone, stone. école! x\u3000 y".encode(), np.uint8)
+    starts = token_alignment.parts_of(data, np.array([0]), aligner.kinds)
+    parts = [bytes(x).decode() for x in np.split(data, starts[1:])]
+    assert parts == [" stone", " stone", ",", " stone", ".", " école", "!", " x\u3000 y"]
+    aligner.places(sorted(set(parts)))
+    assert len(aligner.place) == 6
+
+
+def test_groups_can_be_stored_as_a_digest(spark):
+    docs = odd_documents(spark)
+    plain = {bytes(r.text_key): r.groups for r in token_alignment.align_texts(docs, *FILES).collect()}
+    lengths = token_alignment.align_texts(docs, *FILES, of_groups=F.length).collect()
+    assert {bytes(r.text_key): r.groups for r in lengths} == {key: len(groups) for key, groups in plain.items()}
