document_status_periods: shuffle events once and cut only long histories

Symptom: the status history shuffled twice what it read: 99 MB written and 99 MB read for 0.05 GB of change log.
Evidence: all events were shuffled twice, for the periods and for the summary of their blocks, and then all periods once more, only because a few of them may cross a block.
Fix: only documents with more than 131,072 events are cut into blocks; all others are finished where their events land. The list of such documents is broadcast, as it holds at most one for that many events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 451 -> 295 s, shuffle 1.01 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.20 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 445 -> 235 MB; at 6 GB of input CPU 1600 -> 799 s, shuffle 6.12 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.22 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 990 -> 604 MB; with hot keys, at 1 GB of input CPU 440 -> 290 s, shuffle 1.01 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.20 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 445 -> 235 MB.

@@ -151,43 +151,85 @@ def document_status_periods(doc_change: DataFrame, block: int = SEQ_BLOCK) -> Da
     event's moment is the latest time seen in its document so far. Repeated deliveries are
     dropped.
 
-    A document's events are cut into ``seq`` blocks of width ``block``, so no task holds more of one
-    document however long its history is. Each block gives its runs of equal status; one row per
-    block then tells how many periods began before it, whether its first run goes on from the block
-    before, and the latest time so far.
+    Events are shuffled once, to their document. Only a document with more than an eighth of ``block``
+    events is cut into ``seq`` blocks of width ``block``, so no task holds more of one document however
+    long its history is. One row per such block then tells what came before it and how its last period ends.
     """
-    events = doc_change.select(
-        # a struct, as two documents without a name are equal then
-        F.struct("table_name", "name").alias("document"), F.floor(F.col("seq") / block).alias("_blk"), "seq", "status", "event_time")
-    events = drop_copies(events.repartition("document", "_blk"), ["document", "_blk", "seq"])
+    # a struct, as two documents without a name are equal then
+    events = doc_change.where("seq is not null").select(F.struct("table_name", "name").alias("document"), "seq", "status", "event_time")
+    # at most one document for every eighth of a block of events, so this table stays small
+    cut = F.col("count") > block // 8
+    long = F.broadcast(events.groupBy("document").count().where(cut))
+    seq_block = F.when(cut, F.floor(F.col("seq") / block)).otherwise(0).alias("_blk")
+    columns = ["document", seq_block, "seq", "status", "event_time"]
+    runs = _status_runs(events.join(long, "document", "left").select(*columns))
+    around = _around_blocks(_status_runs(events.join(long, "document").select(*columns)))
+
+    next_run = F.lead(F.struct("_from")).over(Window.partitionBy("document", "_blk").orderBy("_run"))
+    last, goes_on, known = F.col("_next_run").isNull(), F.coalesce("_goes_on", F.lit(False)), F.col("_known")
+    return (
+        runs.withColumn("_next_run", next_run)
+        .join(around, ["document", "_blk"], "left")
+        .where(~goes_on | (F.col("_run") > 0))
+        .withColumn("period", (F.coalesce("_begun", F.lit(0)) + F.col("_run") + 1 - goes_on.cast("int")).cast("int"))
+        .select(
+            "document.*", "period", "status", "first_seq",
+            (F.col("events") + F.when(last, F.coalesce("_more", F.lit(0))).otherwise(0)).alias("events"),
+            F.coalesce(F.greatest("_from", "_before"), F.when(known["period"] == F.col("period"), known["moment"])).alias("entered_at"),
+            F.coalesce(F.when(last, F.col("_next")).otherwise(F.greatest("_next_run._from", "_before")),
+                       F.when(known["period"] == F.col("period") + 1, known["moment"])).alias("left_at"))
+    )
+
+
+def _status_runs(events: DataFrame) -> DataFrame:
+    """Runs of equal status in each block of a document, numbered from 0."""
     in_block = Window.partitionBy("document", "_blk").orderBy("seq")
-    runs = (
-        events.withColumn("_new", (F.row_number().over(in_block) > 1) & ~F.col("status").eqNullSafe(F.lag("status").over(in_block)))
+    return (
+        drop_copies(events.repartition("document", "_blk"), ["document", "_blk", "seq"])
+        .withColumn("_new", (F.row_number().over(in_block) > 1) & ~F.col("status").eqNullSafe(F.lag("status").over(in_block)))
         .withColumn("_moment", F.max("event_time").over(in_block))
         .withColumn("_run", F.sum(F.col("_new").cast("int")).over(in_block))
         .groupBy("document", "_blk", "_run")
         .agg(F.max("status").alias("status"), F.min("seq").alias("first_seq"), F.count("*").alias("events"),
              F.min("_moment").alias("_from"), F.max("_moment").alias("_to"))
     )
+
+
+def _around_blocks(runs: DataFrame) -> DataFrame:
+    """What each block of a document needs to know of the document's other blocks.
+
+    * ``_goes_on``: whether its first run belongs to a period begun earlier
+    * ``_begun``, ``_before``: periods begun, and the latest time seen, in earlier blocks
+    * ``_more``, ``_next``: events that later blocks add to its last period, and when the next one begins
+    * ``_known``: the document's first period with a time, as its first events may have none
+    """
     by_block = Window.partitionBy("document").orderBy("_blk")
-    carried = (
-        runs.groupBy("document", "_blk")
-        .agg(F.min_by("status", "_run").alias("_first"), F.max_by("status", "_run").alias("_last"),
-             F.max("_run").alias("_last_run"), F.max("_to").alias("_to"))
-        .withColumn("_goes_on", (F.row_number().over(by_block) > 1) & F.col("_first").eqNullSafe(F.lag("_last").over(by_block)))
-        .withColumn("_periods", F.sum(F.col("_last_run") + 1 - F.col("_goes_on").cast("int")).over(by_block))
-        .select("document", "_blk", (F.col("_periods") - F.col("_last_run")).alias("_first_period"),
-                F.max("_to").over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    )
-    # a run's moment is where its own period begins and where the one before ends
-    own, period, moment = F.col("_own"), F.col("_first_period") + F.col("_run"), F.greatest("_from", "_before")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("document").orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    document = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, second, timed, goes_on = F.col("_first"), F.col("_second"), F.col("_timed"), F.col("_goes_on")
+    seen_before = F.col("_seen") - F.col("_events")
+
+    def begins(after, moment):
+        return F.struct(after.alias("after"), F.greatest(moment, "_before").alias("moment"))
+
+    # the first period that begins in a block: the document's events before it, and its moment
+    new_period = F.when(~goes_on, begins(seen_before, first["_from"])).when(second.isNotNull(), begins(seen_before + first["events"], second["_from"]))
+    known = F.struct((F.col("_begun") + timed["_run"] + 1 - goes_on.cast("int")).alias("period"), timed["_from"].alias("moment"))
     return (
-        runs.join(carried, ["document", "_blk"])
-        .withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
-        .groupBy("document", F.when(own, period).otherwise(period - 1).cast("int").alias("period"))
-        .agg(F.max(F.when(own, F.col("status"))).alias("status"), F.min(F.when(own, F.col("first_seq"))).alias("first_seq"),
-             F.sum(F.when(own, F.col("events"))).alias("events"), F.min(F.when(own, moment)).alias("entered_at"),
-             F.min(F.when(~own, moment)).alias("left_at"))
-        .where("period > 0")
-        .select("document.*", "period", "status", "first_seq", "events", "entered_at", "left_at")
+        runs.groupBy("document", "_blk")
+        .agg(F.min_by(F.struct("status", "events", "_from"), "_run").alias("_first"),
+             F.max(F.when(F.col("_run") == 1, F.struct("_from"))).alias("_second"),
+             F.min(F.when(F.col("_from").isNotNull(), F.struct("_run", "_from"))).alias("_timed"),
+             F.max_by("status", "_run").alias("_last"), F.max("_run").alias("_last_run"),
+             F.sum("events").alias("_events"), F.max("_to").alias("_to"))
+        .withColumn("_goes_on", (F.row_number().over(by_block) > 1) & first["status"].eqNullSafe(F.lag("_last").over(by_block)))
+        .withColumn("_begun", F.coalesce(F.sum(F.col("_last_run") + 1 - goes_on.cast("int")).over(earlier), F.lit(0)))
+        .withColumn("_before", F.max("_to").over(earlier))
+        .withColumn("_seen", F.sum("_events").over(by_block))
+        .withColumn("_total", F.sum("_events").over(document))
+        .withColumn("_known", F.first(F.when(timed.isNotNull(), known), ignorenulls=True).over(document))
+        .withColumn("_later", F.last(new_period, ignorenulls=True).over(later))
+        .select("document", "_blk", "_goes_on", "_begun", "_before", "_known", F.col("_later.moment").alias("_next"),
+                (F.coalesce("_later.after", "_total") - F.col("_seen")).alias("_more"))
     )

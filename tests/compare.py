@@ -53,3 +53,21 @@ def assert_same(spark_df, folder: str, sql: str):
     assert len(got) == len(want), (len(got), len(want))
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:5]
+
+
+def shuffled(df, metric: str) -> int:
+    """Compute ``df`` and add up a metric of its shuffles: ``shuffleRecordsWritten``, or ``dataSize`` in bytes."""
+    df.collect()
+    total, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        else:
+            if name == "ShuffleExchangeExec":
+                total += plan.metrics().apply(metric).value()
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return total

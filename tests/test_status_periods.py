@@ -9,6 +9,8 @@ import random
 from ledgerline.operators.changes import document_status_periods
 from ledgerline.sources import sinks
 
+from .compare import shuffled
+
 EVENT = "table_name string, name string, seq long, status string, event_time timestamp"
 
 
@@ -44,6 +46,27 @@ def test_status_periods_equal_a_replay_across_blocks(spark):
     assert document_status_periods(table.limit(0)).count() == 0
 
 
+def test_only_long_histories_are_cut_and_events_are_shuffled_once(spark):
+    draw = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    documents = {}
+    for seq in range(3000):
+        # a fifth of the events belong to one document, whose first ones have no time
+        name = "hot" if seq % 5 == 0 else draw.choice([None, *map(str, range(500))])
+        moment = None if name == "hot" and seq < 700 else start + dt.timedelta(minutes=seq + draw.randint(-90, 90))
+        status = draw.choice(["Open", "Closed", None]) if seq % 1000 < 300 else "Open"
+        documents.setdefault(name, []).append((seq, status, moment))
+    rows = [("task", name, *event) for name, events in documents.items() for event in events]
+    periods = document_status_periods(spark.createDataFrame(rows + rows[::9] + [("task", "hot", None, "Lost", start)], EVENT), 250)
+    got = {}
+    for r in periods.orderBy("period").collect():
+        got.setdefault(r["name"], []).append(tuple(r)[2:])
+    assert got == {name: replay(events) for name, events in documents.items()}
+    short = spark.createDataFrame([row for row in rows if row[1] != "hot"], EVENT).coalesce(1)
+    # each event, and a count for each document
+    assert shuffled(document_status_periods(short), "shuffleRecordsWritten") <= short.count() + len(documents)
+
+
 def test_merges_write_changed_rows_and_fold_at_intervals(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
     path = str(tmp_path / "table")
