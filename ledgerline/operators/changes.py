document_snapshot_merge: shuffle whole rows for the latest events only

Symptom: the current state of documents shuffled almost twice what it read: 93 MB written and 93 MB read for 0.05 GB of change log.
Evidence: every event was shuffled with all its columns by seq, to drop repeated deliveries, and then again by document.
Fix: repeated deliveries only matter for the count of events. They are found by document and seq alone and taken off the count, so each task reduces its documents to their latest events before other columns are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 226 s, shuffle 0.95 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 319 -> 201 MB; at 6 GB of input CPU 828 -> 636 s, shuffle 5.91 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.20 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 471 MB; with hot keys, at 1 GB of input CPU 270 -> 234 s, shuffle 0.96 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 201 MB.

@@ -76,21 +76,28 @@ SNAPSHOT_COLUMNS = ["action", "docstatus", "status", "party", "link_name", "doc_
 def document_snapshot(doc_change: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current state of every document: its highest-seq event, ``last_seq`` and distinct ``events``.
 
-    Redelivered events (equal ``seq``) are dropped first, with a map-side
-    partial step, so copies never travel together. The per-document
-    ``max``, ``count`` and ``max_by`` are then partial aggregates too: a
-    document with a very long history is reduced on the map side to one row
-    per task before the shuffle on the document key.
+    Redelivered events (equal ``seq``) can't change which event is the latest, only the count. They
+    are found by the documents' keys and ``seq`` alone, so no other column is shuffled for them.
     """
-    columns = columns or SNAPSHOT_COLUMNS
-    packed = F.struct(*[F.col(c) for c in columns])
+    event = ["table_name", "name", "seq"]
+    copies = drop_copies(doc_change.select(*event), event, count_as="_copies")
+    return latest_events(doc_change, copies.withColumn("_repeats", F.col("_copies") - 1), columns or SNAPSHOT_COLUMNS)
+
+
+def latest_events(events: DataFrame, repeats: DataFrame, columns: list[str]) -> DataFrame:
+    """Each document's highest-seq event, and how many ``events`` it has without the ``_repeats``.
+
+    Maximum and sum are partial aggregates: a document with a very long history is reduced to one
+    row per task before the shuffle on the document key.
+    """
+    latest = F.when(F.col("seq").isNotNull(), F.struct("seq", *columns))
+    counted = events.select("table_name", "name", latest.alias("_latest"), F.lit(1).alias("events"))
+    taken_off = repeats.where("_repeats > 0").select("table_name", "name", (-F.col("_repeats")).alias("events"))
     return (
-        doc_change.select("table_name", "name", "seq", *columns)
-        .transform(lambda d: drop_copies(d, ["seq"]))
+        counted.unionByName(taken_off, allowMissingColumns=True)
         .groupBy("table_name", "name")
-        .agg(F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("events"),
-             F.max_by(packed, F.col("seq")).alias("_s"))
-        .select("table_name", "name", "last_seq", "events", *[F.col(f"_s.{c}").alias(c) for c in columns])
+        .agg(F.max("_latest").alias("_latest"), F.sum("events").alias("events"))
+        .select("table_name", "name", F.col("_latest.seq").alias("last_seq"), "events", *[f"_latest.{c}" for c in columns])
     )
 
 

@@ -51,7 +51,7 @@ class Tables:
         return self[name]
 
 
-def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+def drop_copies(df: DataFrame, keys: list[str], count_as: str | None = None) -> DataFrame:
     """One row per ``keys``, for tables whose rows equal in ``keys`` are copies.
 
     The change log repeats redelivered events under one ``seq``, the ticket
@@ -64,9 +64,11 @@ def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     on the map side however many there are. A whole-row ``distinct`` would
     group on every column, so Catalyst could not prune the columns a caller
     drops afterwards; with per-column ``max`` they fall away before the scan.
+    ``count_as`` adds a column with the number of copies there were of each row.
     """
     others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
+    counts = {count_as: F.count("*")} if count_as else {}
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in others], *[n.alias(c) for c, n in counts.items()]).select(*df.columns, *counts)
 
 
 def nest_children(parents: DataFrame, children: DataFrame, into: str, parent_key: str = "name",

@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+from ledgerline.operators.changes import document_snapshot
 from ledgerline.operators.procurement import request_order_dates
 
+from .compare import shuffled
 from .conftest import data_root
 
 
@@ -40,3 +42,16 @@ def test_request_order_dates_tolerates_orders_without_lines(spark):
     assert sorted(tuple(r) for r in got.collect()) == [("MR-A", dt.date(2024, 3, 9), dt.date(2024, 3, 5))]
     # A narrower projection re-plans the same rule; it must not fail on the empty line lists.
     assert got.select("material_request").distinct().count() == 1
+
+
+def test_snapshot_shuffles_the_columns_of_latest_events_only(spark):
+    """Documents made up for the test: repeats, missing names, parties and seqs, and a long history with long texts."""
+    rows = [("task", "long", seq, "Open", f"{seq:01000}") for seq in range(1, 501)]
+    rows += [("task", None, 7001, "Open", "A"), ("task", None, 7002, None, None), ("lead", "L", 7003, "Lost", "B"), ("lead", "M", None, "New", "C")]
+    events = spark.createDataFrame(rows + rows[::2] + rows[-2:-1] * 3, "table_name string, name string, seq long, status string, party string").coalesce(2)
+    got = document_snapshot(events, ["status", "party"])
+    assert {tuple(r) for r in got.collect()} == {
+        ("task", "long", 500, 500, "Open", f"{500:01000}"), ("task", None, 7002, 2, None, None),
+        ("lead", "L", 7003, 1, "Lost", "B"), ("lead", "M", None, 1, None, None)}
+    assert document_snapshot(events.limit(0), ["status"]).isEmpty()
+    assert shuffled(got, "dataSize") < 100_000
